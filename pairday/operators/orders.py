@@ -31,6 +31,7 @@ class Reason(StrEnum):
     NO_CUSTOMER = "no_customer"
     NO_EMAIL = "no_email"
     NO_ORDER_NUMBER = "no_order_number"
+    LATE = "late"
 
 
 def reject_if(condition: Column, reason: Reason) -> Column:

@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairday.plans.trial import Trial
 from pairday.sinks.tables import read_parquet
-from pairday.sources.streams import FolderTopic
 from pairday.sources.tables import table_path
 from pairday.streaming.first_of_day import MESSAGE, MailingJob, ResendFilterJob
 from pairday.streaming.ingest import TYPED_ORDER, IngestJob
 from pairday.streaming.live_totals import FeedHealthJob, QualifiedDaysJob
 from pairday.streaming.reminders import REMINDER, ReminderJob
-from pairday.streaming.replay import Replay, replay_tables
 from pairday.streaming.upserts import ContactsJob, CurrentOrdersJob
 
 
 def order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the typed order table that the ingest job fills."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = IngestJob(replay.sources[0], replay.folder("orders"), replay.folder("quarantine"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = IngestJob(trial.sources[0], trial.folder("orders"), trial.folder("quarantine"))
+    trial.run(job)
     return read_parquet(spark, [job.table], TYPED_ORDER).select(
         "partition_id",
         "log_offset",
@@ -38,60 +37,60 @@ def order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualified_customer_days_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have qualified on each day, the unfinished last day included."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = QualifiedDaysJob(replay.sources[0], replay.folder("qualified_days"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = QualifiedDaysJob(trial.sources[0], trial.folder("qualified_days"))
+    trial.run(job)
     return job.read(spark)
 
 
 def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of undecodable, unusable, delayed and undated records."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = FeedHealthJob(replay.sources[0], replay.folder("feed_health"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = FeedHealthJob(trial.sources[0], trial.folder("feed_health"))
+    trial.run(job)
     return job.read(spark)
 
 
 def promo_half_pair_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reminders for every day that has ended, which it does with the next day's first record."""
-    replay = replay_tables(spark, data_dir, "order_topic", lateness="0 seconds")
-    job = ReminderJob(replay.sources[0], replay.folder("reminders"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic", lateness="0 seconds")
+    job = ReminderJob(trial.sources[0], trial.folder("reminders"))
+    trial.run(job)
     return read_parquet(spark, [job.table], REMINDER)
 
 
 def order_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every purchase, over the archive and the stream."""
-    replay = replay_tables(spark, data_dir, "order_topic")
+    trial = Trial(spark, data_dir, "order_topic")
     archive = table_path(data_dir, "order_history")
     job = CurrentOrdersJob(
-        replay.sources[0], archive, replay.folder("purchases"), replay.folder("set_aside")
+        trial.sources[0], archive, trial.folder("purchases"), trial.folder("set_aside")
     )
-    replay.run(job)
+    trial.run(job)
     return job.read(spark)
 
 
 def customer_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's newest email address, over the archive and the stream."""
-    replay = replay_tables(spark, data_dir, "order_topic")
+    trial = Trial(spark, data_dir, "order_topic")
     archive = table_path(data_dir, "order_history")
-    job = ContactsJob(replay.sources[0], archive, replay.folder("contacts"))
-    replay.run(job)
+    job = ContactsJob(trial.sources[0], archive, trial.folder("contacts"))
+    trial.run(job)
     return job.read(spark)
 
 
 def order_resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders left once those that a sender repeated on the same day are removed."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = ResendFilterJob(replay.sources[0], replay.folder("orders"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = ResendFilterJob(trial.sources[0], trial.folder("orders"))
+    trial.run(job)
     columns = "partition_id long, log_offset long, customer_number string, order_day date"
     return read_parquet(spark, [job.table], columns)
 
 
 def promo_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per customer and day, from the records of the sink topic."""
-    replay = Replay(spark, FolderTopic(table_path(data_dir, "promo_topic"), "published_at"))
-    job = MailingJob(replay.sources[0], replay.folder("outbox"), replay.folder("set_aside"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "promo_topic")
+    job = MailingJob(trial.sources[0], trial.folder("outbox"), trial.folder("set_aside"))
+    trial.run(job)
     return read_parquet(spark, [job.outbox], MESSAGE)

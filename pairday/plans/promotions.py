@@ -3,32 +3,31 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairday.jobs.backfill import QUALIFYING_ORDER, backfill
+from pairday.plans.trial import Trial, stored_topic
 from pairday.schemas import SAVED_FLAGS
 from pairday.settings import Codec, Emit, Promotion, StreamSettings, ValueFormat
 from pairday.sinks.tables import read_parquet
 from pairday.sinks.topics import FolderSink
 from pairday.sources.commits import folder_from_commits
-from pairday.sources.streams import FolderTopic, TextFolder
+from pairday.sources.streams import TextFolder
 from pairday.sources.tables import read_table, table_path
 from pairday.storage import work_folder
 from pairday.streaming.created_days import CreatedDayJob
 from pairday.streaming.promotion import Feed, PromotionJob, export_flags
-from pairday.streaming.replay import Replay, replay_tables
 from pairday.streaming.rules import RulesJob
 from pairday.streaming.runner import wait_for
 
 _RECORD_ID = "partition_id long, log_offset long"
 
 
-def _job(replay: Replay, *feeds: Feed, **options) -> PromotionJob:
-    """A job that publishes to the replay's folder and, by default, reads its one plain topic."""
+def _job(trial: Trial, *feeds: Feed, **options) -> PromotionJob:
+    """A job that publishes to the trial's folder and, by default, reads its one plain topic."""
     return PromotionJob(
-        feeds or [Feed(replay.sources[0])],
-        FolderSink(replay.folder("published")),
-        replay.folder("quarantine"),
+        feeds or [Feed(trial.sources[0])],
+        FolderSink(trial.folder("published")),
+        trial.folder("quarantine"),
         **options,
     )
 
@@ -45,43 +44,43 @@ def _as_orders(spark: SparkSession, sink: FolderSink, tags: str) -> DataFrame:
 
 def promo_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records published for each order from the moment its customer has both products."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = _job(replay)
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = _job(trial)
+    trial.run(job)
     return _as_records(spark, job.sink)
 
 
 def promo_order_job_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the old handling of orders without a customer, for comparing deployments."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = _job(replay, legacy_keys=True, report=replay.folder("report"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = _job(trial, legacy_keys=True, report=trial.folder("report"))
+    trial.run(job)
     return _as_records(spark, job.sink)
 
 
 def promo_gzip_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records published for outside senders, whose orders arrive compressed."""
-    replay = replay_tables(spark, data_dir, "gzip_topic")
-    job = _job(replay, Feed(replay.sources[0], Codec.GZIP, "gzip"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "gzip_topic")
+    job = _job(trial, Feed(trial.sources[0], Codec.GZIP, "gzip"))
+    trial.run(job)
     return _as_records(spark, job.sink)
 
 
 def promo_once_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the order that completes the pair, so that a customer gets one promotion a day."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = _job(replay, promotion=Promotion(emit=Emit.FIRST), value_format=ValueFormat.RAW)
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = _job(trial, promotion=Promotion(emit=Emit.FIRST), value_format=ValueFormat.RAW)
+    trial.run(job)
     published = job.sink.read(spark, f"order_day date, {_RECORD_ID}", "customer_number", "payload")
     return published.select("customer_number", "order_day", "partition_id", "log_offset", "payload")
 
 
 def promo_merged_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifying orders when a customer's plain and compressed orders count together."""
-    replay = replay_tables(spark, data_dir, "order_topic", "gzip_topic")
-    plain, compressed = replay.sources
-    job = _job(replay, Feed(plain), Feed(compressed, Codec.GZIP, "gzip"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic", "gzip_topic")
+    plain, compressed = trial.sources
+    job = _job(trial, Feed(plain), Feed(compressed, Codec.GZIP, "gzip"))
+    trial.run(job)
     published = _as_orders(spark, job.sink, "order_day date, feed string")
     return published.select("feed", *published.drop("feed").columns)
 
@@ -90,32 +89,32 @@ def promo_resume_from_offsets_job(
     spark: SparkSession, data_dir: str, group: str = "promo-mail"
 ) -> DataFrame:
     """The qualifying orders when the job starts, without flags, where ``group`` left off."""
-    replay = replay_tables(spark, data_dir, "order_topic")
+    trial = Trial(spark, data_dir, "order_topic")
     positioned = folder_from_commits(
-        FolderTopic(table_path(data_dir, "order_topic")),
+        stored_topic(data_dir, "order_topic"),
         read_table(spark, data_dir, "offset_commits"),
         group,
-        replay.settings.checkpoint,
+        trial.settings.checkpoint,
     )
-    job = _job(replay, Feed(replace(positioned, path=replay.sources[0].path)))
-    replay.run(job)
+    job = _job(trial, Feed(replace(trial.sources[0], start_offsets=positioned.start_offsets)))
+    trial.run(job)
     return _as_orders(spark, job.sink, "order_day date")
 
 
 def promo_resume_from_saved_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifying orders when the job takes over the flags of a stopped deployment."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    job = _job(replay, saved_flags=table_path(data_dir, "saved_flags"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    job = _job(trial, saved_flags=table_path(data_dir, "saved_flags"))
+    trial.run(job)
     return _as_orders(spark, job.sink, "order_day date, needs_saved_flags boolean")
 
 
 def open_flag_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags still live when the job has read the whole topic, ready to be handed over."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    replay.run(_job(replay))
-    flags = replay.folder("saved_flags")
-    export_flags(spark, replay.settings.checkpoint, flags)
+    trial = Trial(spark, data_dir, "order_topic")
+    trial.run(_job(trial))
+    flags = trial.folder("saved_flags")
+    export_flags(spark, trial.settings.checkpoint, flags)
     return read_parquet(spark, [flags], SAVED_FLAGS)
 
 
@@ -125,28 +124,28 @@ def promo_live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     It dates orders by when it sees them, so a backlog counts as one day and far more of it
     qualifies than by arrival time. ``python -m pairday promote`` runs the same job on Kafka.
     """
-    replay = replay_tables(spark, data_dir, "order_topic", trigger_interval="1 second")
-    job = _job(replay, wall_clock=True)
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic", trigger_interval="1 second")
+    job = _job(trial, wall_clock=True)
+    trial.run(job)
     return _as_records(spark, job.sink)
 
 
 def promo_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that qualify by creation day, with those that were late or undated."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    sink = FolderSink(replay.folder("published"))
-    job = CreatedDayJob(replay.sources[0], sink, replay.folder("late"), replay.folder("quarantine"))
-    replay.run(job)
+    trial = Trial(spark, data_dir, "order_topic")
+    sink = FolderSink(trial.folder("published"))
+    job = CreatedDayJob(trial.sources[0], sink, trial.folder("late"), trial.folder("quarantine"))
+    trial.run(job)
     qualified = _as_orders(spark, sink, "created_day date, outcome string")
     return qualified.unionByName(read_parquet(spark, [job.late_orders], qualified.schema))
 
 
 def promo_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once for every configured promotion that sends it out."""
-    replay = replay_tables(spark, data_dir, "order_topic")
-    sink = FolderSink(replay.folder("published"))
+    trial = Trial(spark, data_dir, "order_topic")
+    sink = FolderSink(trial.folder("published"))
     rules = table_path(data_dir, "promo_rules")
-    replay.run(RulesJob(replay.sources[0], rules, sink, replay.folder("quarantine")))
+    trial.run(RulesJob(trial.sources[0], rules, sink, trial.folder("quarantine")))
     published = _as_orders(spark, sink, "local_day date, rule_id long")
     return published.select("rule_id", *published.drop("rule_id").columns)
 

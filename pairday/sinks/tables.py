@@ -33,13 +33,24 @@ def _write_pending(rows: DataFrame, table: Folder, partition_by: Sequence[str])
 
 
 def write_once(rows: DataFrame, path: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``rows`` as the folder ``name`` under ``path``, unless an earlier attempt has."""
+    """Store ``rows`` as the folder ``name`` under ``path``, unless an earlier attempt has.
+
+    A stream signs the folders it writes. Started with a new checkpoint it would count its batches
+    from 0 again, and must not take another run's output for its own.
+    """
     table = Folder(rows.sparkSession, path)
-    if (table / name).exists():
+    target = table / name
+    stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    signature = f"_writer-{stream_id or 'batch'}"
+    if not target.exists():
+        pending = _write_pending(rows, table, partition_by)
+        (pending / signature).create()
+        pending.move_to(target)
+    elif not (target / signature).exists():
+        raise FileExistsError(f"{target.path} was written under another checkpoint")
+    elif stream_id:
         # A repeated micro-batch must still be computed, or its state would not be saved.
         rows.write.format("noop").mode("append").save()
-    else:
-        _write_pending(rows, table, partition_by).move_to(table / name)
 
 
 def append_batch(

@@ -20,7 +20,8 @@ class Source(Protocol):
 
     Attributes:
         record_id: The columns that identify a record and order those that arrived together.
-        repeats_records: Whether the same record can be delivered more than once.
+        repeats_records: Whether the same record can be delivered more than once. Records then
+            also have ``delivered_at``, from which on they are remembered to recognise a repeat.
     """
 
     record_id: ClassVar[tuple[str, ...]]
@@ -91,12 +92,16 @@ class FolderTopic:
     Attributes:
         start_offsets: Path of a table of ``partition_id`` and ``start_offset``. Records before
             their partition's start are not read.
+        in_arrival_order: A promise that no record is delivered late. Records are then remembered
+            from their arrival rather than from the landing of their file, which is what keeps the
+            state small when old data is replayed.
     """
 
     path: str
     time_column: str = "arrived_at"
     files_per_batch: int | None = None
     start_offsets: str | None = None
+    in_arrival_order: bool = False
 
     record_id: ClassVar = RECORD_ID
     repeats_records: ClassVar = True
@@ -104,7 +109,8 @@ class FolderTopic:
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The rows stored so far, as a batch."""
         reader = spark.read.schema(topic_schema(self.time_column))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        rows = reader.parquet(self.path, recursiveFileLookup=True)
+        return rows.withColumnRenamed(self.time_column, "arrived_at")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored records, and those of files that land later."""
@@ -113,11 +119,14 @@ class FolderTopic:
             # The file source takes folders and patterns, so a single file is given as a pattern.
             parent, name = posixpath.split(path)
             path = posixpath.join(parent, f"{{{name}}}")
+        delivered_at = "arrived_at" if self.in_arrival_order else "_metadata.file_modification_time"
         records = (
             _file_reader(spark, self.files_per_batch)
             .schema(topic_schema(self.time_column))
             .parquet(path, recursiveFileLookup=True)
-            .select(*RECORD_ID, F.col(self.time_column).alias("arrived_at"), "record_value")
+            .withColumnRenamed(self.time_column, "arrived_at")
+            .withColumn("delivered_at", F.col(delivered_at))
+            .drop("record_key")
         )
         if not self.start_offsets:
             return records

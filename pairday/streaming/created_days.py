@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pairday.functions.days import created_time
 from pairday.operators.created_days import CREATED_DAY, Outcome, with_outcomes
-from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap, without_accepted_values
+from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
 from pairday.operators.pairs import SIGHTINGS, with_sightings
 from pairday.session import cached
 from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings, ValueFormat
@@ -70,18 +70,15 @@ class CreatedDayJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         parsed = parse(unwrap(stream, self.codec), SKU_PATH, "created_at")
-        records = (
-            with_sightings(parsed, self.promotion, created_time(F.col("order.created_at")))
-            .withColumnRenamed("order_day", "created_day")
-            .drop("order", "skus")
-        )
+        records = with_sightings(parsed, self.promotion, created_time(F.col("order.created_at")))
+        records = records.withColumnRenamed("order_day", "created_day")
         dated = accepted(records).select(*CREATED_DAY, *SIGHTINGS).dropna(subset="created_day")
         carried = (
             runner.distinct_per_task(dated)
             .groupBy("customer_number")
             .transformWithState(CurrentDay(), f"customer_number string, {_DAY}", "Update", "None")
         )
-        records = runner.each_once(without_accepted_values(records), self.source)
+        records = runner.passed_on(records, self.source, *CREATED_DAY, *SIGHTINGS, "payload")
         return runner.start_with_state(records, carried, self.name, settings, self._write)
 
     def _write(self, records: DataFrame, carried: DataFrame, batch_id: int) -> None:

@@ -12,15 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairday.functions.days import UTC, day_end, local_day
-from pairday.operators.orders import (
-    Reason,
-    accepted,
-    mail_address,
-    parse,
-    reject_if,
-    unwrap,
-    without_accepted_values,
-)
+from pairday.operators.orders import Reason, accepted, mail_address, parse, reject_if, unwrap
 from pairday.operators.published import unquote
 from pairday.settings import Codec, StreamSettings
 from pairday.sinks.tables import append_batch
@@ -91,17 +83,16 @@ class MailingJob:
         stream = runner.open_stream(spark, self.source, settings)
         parsed = parse(unquote(stream), "order_number", "customer.email", "customer.first_name")
         email = mail_address(F.col("order.customer.email"))
-        records = parsed.withColumns(
-            {
-                "reason": reject_if(email.isNull(), Reason.NO_EMAIL),
-                "mail_day": local_day("arrived_at", self.zone),
-                "email": email,
-                "first_name": F.col("order.customer.first_name"),
-                "order_number": F.col("order.order_number"),
-            }
-        ).drop("order", "payload")
+        message = {
+            "mail_day": local_day("arrived_at", self.zone),
+            "email": email,
+            "first_name": F.col("order.customer.first_name"),
+            "order_number": F.col("order.order_number"),
+        }
+        reason = reject_if(email.isNull(), Reason.NO_EMAIL)
+        records = parsed.withColumns({**message, "reason": reason})
         new = _new_today(accepted(records), "customer_number", "mail_day", self.zone)
-        records = runner.each_once(without_accepted_values(records), self.source)
+        records = runner.passed_on(records, self.source, "customer_number", *message)
         return runner.start_with_state(records, new, self.name, settings, self._write)
 
     def _write(self, records: DataFrame, new: DataFrame, batch_id: int) -> None:

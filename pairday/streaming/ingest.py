@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairday.functions.days import created_time, local_day
-from pairday.operators.orders import accepted, parse, unwrap, without_accepted_values
+from pairday.operators.orders import accepted, parse, unwrap
 from pairday.schemas import ORDER_COLUMNS, ORDER_DDL, ORDER_JSON
 from pairday.session import cached
 from pairday.settings import Codec, StreamSettings
@@ -38,8 +38,7 @@ class IngestJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         parsed = parse(unwrap(stream, self.codec), *ORDER_JSON.fieldNames())
-        records = without_accepted_values(parsed).drop("payload", "skus")
-        records = runner.each_once(records, self.source)
+        records = runner.passed_on(parsed, self.source, "customer_number", "order")
         return runner.start_stream(records, self.name, settings, self._write)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:

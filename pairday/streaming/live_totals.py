@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairday.functions.days import HOUR, created_time, day_end, seconds_between
+from pairday.functions.days import HOUR, created_time, day_end, seconds_between, time_slot
 from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
 from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, completion, with_sightings
 from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings
@@ -33,11 +33,9 @@ class QualifiedDaysJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         orders = accepted(parse(unwrap(stream, self.codec), SKU_PATH))
-        sightings = with_sightings(orders, self.promotion).select(
-            *runner.arrival_order(self.source), *CUSTOMER_DAY, *SIGHTINGS
-        )
+        sighted, order = with_sightings(orders, self.promotion), runner.arrival_order(self.source)
         qualified = (
-            runner.each_once(sightings, self.source)
+            runner.each_once(sighted, order, *CUSTOMER_DAY, *SIGHTINGS)
             .select("*", runner.expiry(stream, day_end("order_day", self.promotion.zone)))
             .groupBy(*CUSTOMER_DAY, "expires_at")
             .agg(
@@ -80,8 +78,9 @@ class FeedHealthJob:
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
-        records = parse(unwrap(stream, self.codec), "created_at").select(
-            *runner.arrival_order(self.source),
+        records = runner.each_once(
+            parse(unwrap(stream, self.codec), "created_at"),
+            runner.arrival_order(self.source),
             F.col("payload").isNotNull().alias("decoded"),
             F.col("reason").isNull().alias("is_order"),
             seconds_between(created_time(F.col("order.created_at")), "arrived_at").alias("delay"),
@@ -95,11 +94,13 @@ class FeedHealthJob:
             "delayed_orders": F.count_if(is_order & (delay > self.delay_limit)),
             "undated_orders": F.count_if(is_order & delay.isNull()),
         }
+        hour = time_slot("arrived_at", HOUR)
         hours = (
-            runner.each_once(records, self.source)
-            .groupBy(F.window("arrived_at", "1 hour"))
+            records.withColumn("hour_start", F.timestamp_seconds(hour * HOUR))
+            .select("*", runner.expiry(stream, F.timestamp_seconds((hour + 1) * HOUR)))
+            .groupBy("hour_start", "expires_at")
             .agg(*(count.alias(name) for name, count in counts.items()))
-            .select(F.col("window.start").alias("hour_start"), *counts)
+            .drop("expires_at")
         )
         return runner.start_stream(hours, self.name, settings, self._stored.upsert)
 

@@ -7,7 +7,7 @@ it when the day has ended. Each batch's orders are then joined to the flags of t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from pyspark.sql.types import StructField, StructType
 from pairday.functions.days import day_end, last_millisecond_before, local_day
 from pairday.operators.orders import (
     SKU_PATH,
+    Reason,
     accepted,
     parse,
+    reject_if,
     unwrap,
     with_legacy_keys,
     without_accepted_values,
@@ -53,7 +55,8 @@ class PromotionJob:
 
     Attributes:
         feeds: What to read. Of records that arrived together, the earlier feed's come first.
-        quarantine: Table for the records that are no orders, each with its reason.
+        quarantine: Table for the records that are no orders, each with its reason, and for orders
+            that were delivered after the flags of their day had been cleared.
         saved_flags: Table of flags to take over from another deployment, read on the first start.
             Published records then tell in ``needs_saved_flags`` whether they rest on one.
         legacy_keys: Treat payloads without a customer as older deployments did, publishing a
@@ -86,13 +89,10 @@ class PromotionJob:
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
         records = self._records(spark, settings)
-        completions = self._completions(records, self._inherited_flags(spark, settings))
-        records = without_accepted_values(records).select(
-            "feed", *self._order, *CUSTOMER_DAY, "payload", "keyless", "reason", "record_value"
-        )
-        if any(feed.source.repeats_records for feed in self.feeds):
-            records = records.dropDuplicates(self._order)
-        return runner.start_with_state(records, completions, self.name, settings, self._write)
+        flags = self._flags(records, self._inherited_flags(spark, settings))
+        carried = ("feed", *CUSTOMER_DAY, "payload", "keyless", "reason", "record_value")
+        records = runner.each_once(without_accepted_values(records), self._order, *carried)
+        return runner.start_with_state(records, flags, self.name, settings, self._write)
 
     def _records(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
         feeds = (
@@ -101,7 +101,8 @@ class PromotionJob:
             )
             for rank, feed in enumerate(self.feeds)
         )
-        records = parse(reduce(DataFrame.unionByName, feeds), SKU_PATH)
+        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+        records = parse(records, SKU_PATH)
         if self.legacy_keys:
             records = with_legacy_keys(records)
         else:
@@ -126,8 +127,8 @@ class PromotionJob:
             F.col("product_two").alias("has_b"),
         )
 
-    def _completions(self, records: DataFrame, inherited: DataFrame | None) -> DataFrame:
-        """Where the pair was completed, for each customer and day that a batch touches."""
+    def _flags(self, records: DataFrame, inherited: DataFrame | None) -> DataFrame:
+        """What was seen and where the pair was completed, for each customer day in a batch."""
         position = F.struct(*self._order)
         # ``export_flags`` reads the first three back from the state store by their places.
         flags = [
@@ -145,14 +146,18 @@ class PromotionJob:
             records.select("*", expires_at)
             .groupBy(*CUSTOMER_DAY, "expires_at")
             .agg(*flags)
-            .where(F.col("seen_a") & F.col("seen_b"))
             .drop("expires_at")
         )
 
-    def _write(self, records: DataFrame, completions: DataFrame, batch_id: int) -> None:
+    def _write(self, records: DataFrame, flags: DataFrame, batch_id: int) -> None:
+        # Days that have ended get no flags, so they are those before the first that has some.
+        first_open_day = flags.agg(F.min("order_day")).scalar()
+        too_late = ~(F.col("order_day") >= first_open_day).eqNullSafe(True)
+        checked = records.withColumn("reason", reject_if(too_late, Reason.LATE))
         tags = ["feed", *self._order]
-        runner.set_aside(records, tags, self.quarantine, batch_id)
+        runner.set_aside(checked, [*tags, "payload"], self.quarantine, batch_id)
 
+        completions = flags.dropna(subset="completed_at").drop(*_EXPORTED)
         position = F.struct(*self._order)
         due = lookup_join(accepted(records), completions, CUSTOMER_DAY, self._order).where(
             is_due(position, F.col("completed_at"), self.promotion.emit)

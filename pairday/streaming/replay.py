@@ -1,6 +1,7 @@
 """Playing stored topics through a streaming job in order of arrival."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -8,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairday.settings import StreamSettings
+from pairday.sinks.tables import write_once
 from pairday.sources.streams import FolderTopic
-from pairday.sources.tables import table_path
-from pairday.storage import Folder, work_folder
+from pairday.storage import Folder
 from pairday.streaming.runner import Job, wait_for
 
 BATCH_BYTES = "spark.pairday.replay.batchBytes"
@@ -18,53 +19,57 @@ _BYTES_PER_PARTITION = 64 * 2**20
 
 
 class Replay:
-    """One bounded run of a job over topics whose stored rows lie in any order.
+    """A bounded run of a job over finished topics whose stored rows lie in any order.
 
     Topics that fit one micro-batch are read where they are, since no job depends on the order
     within a batch. Larger ones are cut once into spans of arrival time, the same for all topics,
     and handed to the job span by span, so that neither a batch nor the state grows with them.
     A batch is 64 MB of stored data per shuffle partition, or ``spark.pairday.replay.batchBytes``.
+    The spans are kept with the checkpoint, so an interrupted replay resumes where it stopped.
 
     Attributes:
         sources: What the job must read in place of each of the given topics.
-        settings: What the job is started with, including any ``StreamSettings`` given by name.
     """
 
-    def __init__(self, spark: SparkSession, *topics: FolderTopic, **settings: str) -> None:
+    def __init__(
+        self, spark: SparkSession, topics: Sequence[FolderTopic], settings: StreamSettings
+    ) -> None:
         self._spark = spark
         self._topics = topics
-        self._work = Folder(spark, work_folder(spark, "replay"))
+        self._work = Folder(spark, settings.checkpoint) / "replay"
 
         stored = sum(Folder(spark, topic.path).size() for topic in topics)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         batch_bytes = int(spark.conf.get(BATCH_BYTES, str(partitions * _BYTES_PER_PARTITION)))
         self._spans = math.ceil(stored / batch_bytes)
-        needed = max(spark.sparkContext.defaultParallelism, stored // _BYTES_PER_PARTITION)
+        self._is_cut = self._spans > 1 or self._work.exists()
 
+        useful = max(spark.sparkContext.defaultParallelism, stored // _BYTES_PER_PARTITION)
+        self.settings = replace(
+            settings, state_partitions=settings.state_partitions or min(partitions, useful)
+        )
         self.sources = [
-            replace(topic, path=self.folder(f"inbox-{index}")) if self._spans > 1 else topic
-            for index, topic in enumerate(topics)
+            replace(topic, files_per_batch=None, in_arrival_order=True) for topic in topics
         ]
-        self.settings = StreamSettings(
-            self.folder("checkpoint"), state_partitions=min(partitions, needed), **settings
-        )
-
-    def folder(self, name: str) -> str:
-        """A path in this run's working folder, for an output of the job."""
-        return (self._work / name).path
+        if self._is_cut:
+            inbox = (self._work / "inbox").path
+            self.sources = [
+                replace(source, path=f"{inbox}/*/topic={index}", time_column="arrived_at")
+                for index, source in enumerate(self.sources)
+            ]
 
     def run(self, job: Job) -> None:
         """Run ``job`` until it has read every record."""
-        if self._spans <= 1:
+        if not self._is_cut:
             self._catch_up(job)
             return
-        staged = self._cut_into_spans()
-        for span in range(self._spans):
-            for spans, source in zip(staged, self.sources):
-                inbox = Folder(self._spark, source.path)
-                inbox.create()
-                if (files := spans / f"span={span}").exists():
-                    files.move_to(inbox / str(span))
+        waiting, inbox = self._work / "waiting", self._work / "inbox"
+        if waiting.exists():
+            self._catch_up(job)
+        else:
+            write_once(self._with_spans(), self._work.path, "waiting", ["span", "topic"])
+        for span in sorted(waiting.names("span="), key=lambda name: int(name.split("=")[1])):
+            (waiting / span).move_to(inbox / span)
             self._catch_up(job)
 
     def _catch_up(self, job: Job) -> None:
@@ -74,22 +79,13 @@ class Replay:
             query.stop()
         wait_for(query)
 
-    def _cut_into_spans(self) -> list[Folder]:
-        tables = [
-            topic.snapshot(self._spark).withColumn("_millis", F.unix_millis(topic.time_column))
-            for topic in self._topics
-        ]
-        times = reduce(DataFrame.union, (table.select("_millis") for table in tables))
-        first, last = times.agg(F.min("_millis"), F.max("_millis")).fillna(0).first()
+    def _with_spans(self) -> DataFrame:
+        tables = (
+            topic.snapshot(self._spark).withColumn("topic", F.lit(index))
+            for index, topic in enumerate(self._topics)
+        )
+        records, millis = reduce(DataFrame.union, tables), F.unix_millis("arrived_at")
+        first, last = records.agg(F.min(millis), F.max(millis)).fillna(0).first()
         width = (last - first) // self._spans + 1
-        staged = [self._work / f"spans-{index}" for index in range(len(tables))]
-        for table, spans in zip(tables, staged):
-            cut = table.withColumn("span", F.floor((F.col("_millis") - first) / width))
-            cut = cut.drop("_millis").hint("rebalance", "span")
-            cut.write.partitionBy("span").parquet(spans.path)
-        return staged
-
-
-def replay_tables(spark: SparkSession, data_dir: str, *names: str, **settings: str) -> Replay:
-    """A ``Replay`` of the named source topics of a data folder."""
-    return Replay(spark, *(FolderTopic(table_path(data_dir, name)) for name in names), **settings)
+        spans = records.withColumn("span", F.floor((millis - first) / width))
+        return spans.hint("rebalance", "span", "topic")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from pyspark.sql.types import StructType
 
 from pairday.functions.days import day_end
-from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap, without_accepted_values
+from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
 from pairday.operators.pairs import SIGHTINGS
 from pairday.operators.rules import emitted_orders, rule_sightings
 from pairday.settings import Codec, StreamSettings, ValueFormat
@@ -79,7 +79,7 @@ class RulesJob:
         """Start the job, or resume it if its checkpoint exists."""
         rules = load_rules(spark, self.rules)
         stream = runner.open_stream(spark, self.source, settings)
-        records = parse(unwrap(stream, self.codec), SKU_PATH).drop("order")
+        records = parse(unwrap(stream, self.codec), SKU_PATH)
 
         midnight = F.unix_millis(day_end("local_day", F.col("time_zone")))
         sightings = rule_sightings(accepted(records), rules, keep_unmatched=True).select(
@@ -93,7 +93,7 @@ class RulesJob:
             )
             .drop("expires_ms")
         )
-        records = runner.each_once(without_accepted_values(records), self.source)
+        records = runner.passed_on(records, self.source, "customer_number", "skus", "payload")
         write = partial(self._write, rules)
         return runner.start_with_state(records, carried, self.name, settings, write)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairday.operators.orders import rejected
+from pairday.operators.orders import rejected, without_accepted_values
 from pairday.session import cached, session_settings
 from pairday.settings import StreamSettings
 from pairday.sinks.tables import append_batch
@@ -45,19 +45,36 @@ def arrival_order(source: Source) -> list[str]:
     return ["arrived_at", *source.record_id]
 
 
-def each_once(records: DataFrame, source: Source) -> DataFrame:
-    """Drop repeated deliveries of a record, also across batches and restarts."""
-    return records.dropDuplicates(arrival_order(source)) if source.repeats_records else records
-
-
 def expiry(records: DataFrame, instant: Column) -> Column:
-    """``instant`` as a state key, ``expires_at``, whose state ends when the watermark reaches it.
+    """``instant`` as the column ``expires_at``: state ends when the watermark reaches it.
 
     It acts like the end of a ``window``, which cannot follow days that change their length.
     """
     return instant.alias("expires_at", metadata=records.schema["arrived_at"].metadata)
 
 
+def each_once(records: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
+    """``identity`` and ``columns`` of each record once, however often a source delivers it.
+
+    Records are remembered from their delivery, so one that is stored late is not dropped for it.
+    """
+    if "delivered_at" not in records.columns:
+        return records.select(*identity, *columns)
+    delivered_at = F.greatest("delivered_at", "arrived_at")
+    return (
+        records.select(*identity, *columns, expiry(records, delivered_at))
+        .withMetadata("arrived_at", {})
+        .dropDuplicatesWithinWatermark(list(identity))
+        .drop("expires_at")
+    )
+
+
+def passed_on(records: DataFrame, source: Source, *columns: str) -> DataFrame:
+    """Each record once, with its place in ``source``, ``columns`` and what ``set_aside`` needs."""
+    slim = without_accepted_values(records)
+    return each_once(slim, arrival_order(source), *columns, "reason", "record_value")
+
+
 def set_aside(records: DataFrame, tags: Sequence[str], path: str, batch_id: int) -> None:
     """Append a batch's rejected records, with reason and original bytes, to a quarantine table."""
     append_batch(rejected(records).select(*tags, "reason", "record_value"), path, batch_id)

@@ -19,7 +19,6 @@ from pairday.operators.orders import (
     parse,
     reject_if,
     unwrap,
-    without_accepted_values,
 )
 from pairday.schemas import ARCHIVE_ORDER, TABLES, TOPIC_ORDER
 from pairday.session import cached
@@ -93,8 +92,7 @@ class CurrentOrdersJob:
         parsed = parse(unwrap(stream, self.codec), "order_number", "status", "totals.grand")
         unnumbered = F.col("order.order_number").isNull()
         checked = parsed.withColumn("reason", reject_if(unnumbered, Reason.NO_ORDER_NUMBER))
-        records = without_accepted_values(checked).drop("payload")
-        records = runner.each_once(records, self.source)
+        records = runner.passed_on(checked, self.source, "customer_number", "order")
         return runner.start_stream(records, self.name, settings, self._write)
 
     def _load(self, orders: DataFrame) -> None:
