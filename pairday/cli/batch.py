@@ -23,7 +23,7 @@ _NEW = "the table to create"
 _DAYS = "the table whose days are replaced"
 
 
-def _plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def plans_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the plan modules that takes a session and a data folder."""
     return {
         name: plan
@@ -45,7 +45,7 @@ def _table(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:
 
 def _run_plan(spark: SparkSession, args: Namespace) -> None:
     """Run a report, model or trial over a data folder, and print or store its result."""
-    result = _plans()[args.plan](spark, args.data)
+    result = plans_by_name()[args.plan](spark, args.data)
     if args.table:
         result.write.parquet(args.table)
     else:
@@ -121,5 +121,5 @@ def add_commands(commands) -> None:
     command(commands, "republish", _republish, source=_ARCHIVE, table=_NEW)
 
     add = command(commands, "run", _run_plan, data="the folder of tables").add_argument
-    add("plan", choices=sorted(_plans()), metavar="PLAN", help="one of: %(choices)s")
+    add("plan", choices=sorted(plans_by_name()), metavar="PLAN", help="one of: %(choices)s")
     add("--table", metavar="PATH", help="store the result here instead of printing its first rows")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairday.functions.days import day_start
+from pairday.models.clustering import best_kmeans
 from pairday.operators.skew import lookup_join
 from pairday.session import cached
 from pairday.settings import STANDARD_PROMOTION, Promotion
@@ -62,9 +63,8 @@ def with_tastes(histories: DataFrame, tastes: int, features: int = 8192) -> Data
         ]
     )
     vectors = weighting.fit(histories).transform(histories).select(*histories.columns, "features")
-    with cached(vectors):
-        means = KMeans(k=tastes, predictionCol="taste", maxIter=12, seed=0).fit(vectors)
-        return materialize(means.transform(vectors).drop("features"))
+    means = best_kmeans(vectors, KMeans(k=tastes, predictionCol="taste", maxIter=12))
+    return materialize(means.transform(vectors).drop("features"))
 
 
 def _best_sellers(customers: DataFrame) -> DataFrame:

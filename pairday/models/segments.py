@@ -6,8 +6,8 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairday.models.clustering import best_kmeans
 from pairday.operators.pairs import CUSTOMER_DAY, with_sightings
-from pairday.session import cached
 from pairday.settings import STANDARD_PROMOTION, Promotion
 from pairday.storage import materialize
 
@@ -47,10 +47,8 @@ def fit_segments(profiles: DataFrame, segments: int = 5, starts: int = 2) -> Pip
     )
     vectors = features.transform(profiles)
     scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors)
-    with cached(scaler.transform(vectors).select("features")) as scaled:
-        means = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02)
-        runs = [means.setSeed(seed).fit(scaled) for seed in range(starts)]
-    best = min(runs, key=lambda run: run.summary.trainingCost)
+    means = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02)
+    best = best_kmeans(scaler.transform(vectors), means, starts)
     return PipelineModel([*features.stages, scaler, best])
 
 

@@ -60,7 +60,9 @@ def quoted_payload(value):
 
 
 def quote(payload):
-    return json.dumps(payload, ensure_ascii=False)
+    """JSON for a scalar, with the upper-case hex digits that published records have."""
+    literal = json.dumps(payload, ensure_ascii=False)
+    return re.sub(r"\\(?:u(....)|.)", lambda m: f"\\u{m[1].upper()}" if m[1] else m[0], literal)
 
 
 def document(payload):
