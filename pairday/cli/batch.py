@@ -92,8 +92,8 @@ def _compress(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Shape order texts into keyed records."""
     texts, order = _table(spark, args, "order_payloads"), ["arrived_at", "payload_id"]
-    sink = FolderSink(args.sink)
-    payloads.publish_payloads(texts, order, sink, args.quarantine, args.value_format)
+    sink = FolderSink(args.sink, args.value_format)
+    payloads.publish_payloads(texts, order, sink, args.quarantine)
 
 
 def _republish(spark: SparkSession, args: Namespace) -> None:

@@ -4,6 +4,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 
 from pyspark.sql import SparkSession
 
+from pairday.cli.options import value_format
 from pairday.schemas import TABLES
 from pairday.settings import StreamSettings
 from pairday.sinks.topics import BrokerSink, ConsoleSink, FolderSink, Sink
@@ -48,6 +49,7 @@ def publishing(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("publishing").add_argument
     add("--sink", required=True, help="kafka:TOPIC, console or the path of a folder")
     add("--producer", **_SETTINGS, help="a setting for the producer alone")
+    value_format(parser)
 
 
 def _needed(args: Namespace, option: str, purpose: str):
@@ -86,8 +88,9 @@ def sink_from(args: Namespace) -> Sink:
     """The sink that ``--sink`` names."""
     if args.sink.startswith(_KAFKA):
         brokers = _needed(args, "brokers", "to publish to Kafka")
-        return BrokerSink(brokers, args.sink.removeprefix(_KAFKA), dict(args.kafka + args.producer))
-    return ConsoleSink() if args.sink == "console" else FolderSink(args.sink)
+        producer = dict(args.kafka + args.producer)
+        return BrokerSink(brokers, args.sink.removeprefix(_KAFKA), producer, args.value_format)
+    return ConsoleSink() if args.sink == "console" else FolderSink(args.sink, args.value_format)
 
 
 def settings_from(args: Namespace) -> StreamSettings:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pairday.cli.endpoints import publishing, reading, settings_from, sink_from, source_from
-from pairday.cli.options import codec, command, emit, pair, promotion_from, value_format, zone
+from pairday.cli.options import codec, command, emit, pair, promotion_from, zone
 from pairday.settings import Codec
 from pairday.sources.streams import FolderTopic, Source
 from pairday.streaming.created_days import CreatedDayJob
@@ -54,7 +54,6 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
             sink_from(args),
             args.quarantine,
             promotion_from(args),
-            args.value_format,
             saved_flags=args.saved_flags,
             legacy_keys=args.legacy_keys,
             wall_clock=args.wall_clock,
@@ -71,14 +70,14 @@ def _export_flags(spark: SparkSession, args: Namespace) -> None:
 
 def _promote_by_rules(spark: SparkSession, args: Namespace) -> None:
     """Run every promotion of a rules table, tagging records with their rule."""
-    settings = args.rules, sink_from(args), args.quarantine, args.codec, args.value_format
+    settings = args.rules, sink_from(args), args.quarantine, args.codec
     _run(spark, args, lambda source: RulesJob(source, *settings))
 
 
 def _promote_by_created_day(spark: SparkSession, args: Namespace) -> None:
     """Detect the pair by the day orders were created rather than the day they arrived."""
     outputs = sink_from(args), args.late_orders, args.quarantine
-    settings = promotion_from(args), args.codec, args.value_format
+    settings = promotion_from(args), args.codec
     _run(spark, args, lambda source: CreatedDayJob(source, *outputs, *settings))
 
 
@@ -129,7 +128,7 @@ def _mail(spark: SparkSession, args: Namespace) -> None:
 def add_commands(commands) -> None:
     """Add the streaming commands to the parser's ``commands``."""
     orders = (reading, codec)
-    detector = (*orders, publishing, value_format)
+    detector = (*orders, publishing)
 
     add = command(
         commands, "promote", _promote, *detector, pair, emit, quarantine=_QUARANTINE
@@ -152,7 +151,8 @@ def add_commands(commands) -> None:
     paths = {"rules": "the rules table", "quarantine": _QUARANTINE}
     command(commands, "promote-by-rules", _promote_by_rules, *detector, **paths)
     paths = {"late_orders": "table for late and undated orders", "quarantine": _QUARANTINE}
-    command(commands, "promote-by-created-day", _promote_by_created_day, *detector, pair, **paths)
+    options = (*detector, pair, emit)
+    command(commands, "promote-by-created-day", _promote_by_created_day, *options, **paths)
 
     command(commands, "remind", _remind, *orders, pair, table=_TABLE)
     command(commands, "qualified-days", _qualified_days, *orders, pair, table=_TABLE)

@@ -47,7 +47,8 @@ def without_line_breaks(text: Column) -> Column:
 
 def to_string_literal(text: Column) -> Column:
     """``text`` in double quotes, with only quotes, backslashes and control characters escaped."""
-    return F.when(text.isNotNull(), F.btrim(F.to_json(F.array(text)), F.lit("[]")))
+    in_brackets = F.when(text.isNotNull(), F.to_json(F.array(text)).cast("binary"))
+    return bind(in_brackets, lambda data: F.substring(data, 2, F.length(data) - 2)).cast("string")
 
 
 def from_string_literal(text: Column) -> Column:

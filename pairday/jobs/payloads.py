@@ -22,8 +22,8 @@ from pairday.operators.orders import (
 )
 from pairday.schemas import ARCHIVE_ORDER, ORDER_JSON, RECORD_ID, TOPIC_ORDER
 from pairday.session import cached
-from pairday.settings import Codec, ValueFormat
-from pairday.sinks.topics import Sink, keyed_records
+from pairday.settings import Codec
+from pairday.sinks.topics import CONTENT, Sink
 
 log = logging.getLogger(__name__)
 
@@ -67,17 +67,13 @@ def compress_payloads(payloads: DataFrame, table: str) -> None:
 
 
 def publish_payloads(
-    payloads: DataFrame,
-    order: Sequence[str],
-    sink: Sink,
-    dead_letters: str,
-    value_format: ValueFormat = ValueFormat.JSON_STRING,
+    payloads: DataFrame, order: Sequence[str], sink: Sink, dead_letters: str
 ) -> None:
     """Publish order texts keyed by customer, in ``order``; the rest go to ``dead_letters``."""
     missing = F.when(F.col("payload").isNull(), Reason.NO_VALUE.value)
     with cached(parse(payloads.withColumn("reason", missing)).drop("order")) as parsed:
         rejected(parsed).select(*order, "reason", "payload").write.parquet(dead_letters)
-        sink.publish(keyed_records(accepted(parsed), order, value_format), order, batch_id=0)
+        sink.publish(accepted(parsed).select(*CONTENT, *order), order, batch_id=0)
 
 
 def republish_archive(history: DataFrame, folder: str, partitions: int = 1024) -> None:

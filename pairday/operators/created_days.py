@@ -10,8 +10,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairday.operators.pairs import SIGHTINGS, completion
+from pairday.operators.pairs import SIGHTINGS, completion, is_due
 from pairday.operators.skew import spread_join
+from pairday.settings import Emit
 
 CREATED_DAY = ("customer_number", "created_day")
 
@@ -25,7 +26,7 @@ class Outcome(StrEnum):
 
 
 def with_outcomes(
-    orders: DataFrame, order: Sequence[str], carried: DataFrame | None = None
+    orders: DataFrame, order: Sequence[str], carried: DataFrame | None = None, emit: Emit = Emit.ALL
 ) -> DataFrame:
     """Add ``outcome`` to orders with sightings and a ``created_day``, taken in ``order``.
 
@@ -49,7 +50,7 @@ def with_outcomes(
     outcome = (
         F.when(F.col("created_day").isNull(), Outcome.UNDATED.value)
         .when(position > F.col("closed_at"), Outcome.LATE.value)
-        .when(position >= F.col("completed_at"), Outcome.QUALIFIED.value)
+        .when(is_due(position, F.col("completed_at"), emit), Outcome.QUALIFIED.value)
     )
     settled = spread_join(orders, days, CREATED_DAY, order, "left")
     return settled.select(*orders.columns, outcome.alias("outcome"))

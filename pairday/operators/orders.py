@@ -4,6 +4,7 @@ Whatever their source, orders come out with ``arrived_at``, ``customer_number``
 """
 
 from enum import StrEnum
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,15 +103,19 @@ def parse(records: DataFrame, *paths: str) -> DataFrame:
     customer get a ``reason``.
     """
     order = F.col("order")
-    shape = order_shape(CUSTOMER_PATH, *paths)
     fault = F.when(order.isNull(), Reason.NOT_JSON.value).when(
         _customer(order).isNull(), Reason.NO_CUSTOMER.value
     )
     columns = {"customer_number": _customer(order), "reason": F.coalesce("reason", fault)}
     if {"products", SKU_PATH}.intersection(paths):
         columns["skus"] = held_skus(order["products"])
-    parsed = records.withColumn("order", pinned(read_shape(F.col("payload"), shape)))
-    return parsed.withColumns(columns)
+    return records.withColumn("order", _parsed_payload(paths)).withColumns(columns)
+
+
+@cache
+def _parsed_payload(paths: tuple[str, ...]) -> Column:
+    """Kept for reuse, as building the expression takes hundreds of calls into the JVM."""
+    return pinned(read_shape(F.col("payload"), order_shape(CUSTOMER_PATH, *paths)))
 
 
 def with_legacy_keys(records: DataFrame) -> DataFrame:

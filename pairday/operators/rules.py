@@ -8,10 +8,11 @@ import zoneinfo
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairday.functions.days import UTC, day_end, day_start, last_millisecond_before, local_day
+from pairday.functions.days import UTC, day_end, last_millisecond_before, local_day
+from pairday.functions.expressions import pinned
 from pairday.operators.orders import accepted
 from pairday.operators.pairs import SIGHTINGS, completion, is_due
 from pairday.operators.skew import broadcast_if_small, spread_join
@@ -48,51 +49,52 @@ def usable_rules(checked: DataFrame) -> DataFrame:
     return broadcast_if_small(rules)
 
 
-def rule_sightings(orders: DataFrame, rules: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-    """Each order once per rule in force and product of that rule that it holds.
-
-    With ``keep_unmatched`` every order also gives at least one row, if need be with a null rule.
-    """
-    watched = rules.withColumn("watched", F.explode(F.array_distinct(F.array("sku_a", "sku_b"))))
-    lines = orders.withColumn("sku", F.explode_outer("skus"))
-    day = local_day("arrived_at", F.col("time_zone"))
-    in_force = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
-    matches = (F.col("sku") == F.col("watched")) & in_force
-    return lines.join(watched, matches, "left" if keep_unmatched else "inner").withColumns(
-        {
-            "local_day": day,
-            "has_a": F.col("sku") == F.col("sku_a"),
-            "has_b": F.col("sku") == F.col("sku_b"),
-        }
+def rule_sightings(orders: DataFrame, rules: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One narrow row for each order, rule in force, and product of that rule which it holds."""
+    watched = rules.withColumn("sku", F.explode(F.array_distinct(F.array("sku_a", "sku_b"))))
+    zone, day = F.col("time_zone"), F.col("local_day")
+    return (
+        orders.select("customer_number", *order, F.explode("skus").alias("sku"))
+        .join(watched, "sku")
+        .withColumn("local_day", pinned(local_day("arrived_at", zone)))
+        .where(day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day)))
+        .select(
+            *RULE_DAY,
+            day_end(day, zone).alias("midnight"),
+            "emit_mode",
+            (F.col("sku") == F.col("sku_a")).alias("has_a"),
+            (F.col("sku") == F.col("sku_b")).alias("has_b"),
+            *order,
+        )
     )
 
 
+def utc_days_left(instant: Column | str) -> Column:
+    """The UTC days from ``instant`` to a rule's ``midnight``, by which later orders are found."""
+    return F.sequence(local_day(instant), local_day(last_millisecond_before("midnight")))
+
+
 def emitted_orders(
-    orders: DataFrame, rules: DataFrame, order: Sequence[str], carried: DataFrame | None = None
+    orders: DataFrame, rules: DataFrame, order: Sequence[str], earlier: DataFrame | None = None
 ) -> DataFrame:
     """Each order once for every rule that sends it out, with ``rule_id`` and ``local_day``.
 
-    ``carried`` holds sightings from before these orders. Having no position, they sort first.
+    ``earlier`` holds ``rule_sightings`` that count in addition to those of these orders.
     """
     position = F.struct(*order)
-    sightings = rule_sightings(orders, rules).select(*RULE_DAY, *SIGHTINGS, *order)
-    if carried is not None:
-        sightings = sightings.unionByName(carried, allowMissingColumns=True)
-
-    zone = F.col("time_zone")
-    first, last = day_start("local_day", zone), last_millisecond_before(day_end("local_day", zone))
+    sightings = rule_sightings(orders, rules, order)
+    if earlier is not None:
+        sightings = sightings.unionByName(earlier)
     completed = (
-        sightings.groupBy(*RULE_DAY)
+        sightings.groupBy(*RULE_DAY, "midnight", "emit_mode")
         .agg(completion(position).alias("completed_at"))
         .dropna(subset="completed_at")
-        .join(rules.select("rule_id", "time_zone", "emit_mode"), "rule_id")
-        # A local day overlaps only a few UTC days, by which it can be joined to later orders.
-        .withColumn("utc_day", F.explode(F.sequence(local_day(first), local_day(last))))
+        .withColumn("utc_day", F.explode(utc_days_left("completed_at.arrived_at")))
     )
     dated = orders.withColumn("utc_day", local_day("arrived_at"))
     return (
         spread_join(dated, completed, ["customer_number", "utc_day"], order)
-        .where(local_day("arrived_at", zone) == F.col("local_day"))
+        .where(F.col("arrived_at") < F.col("midnight"))
         .where(is_due(position, F.col("completed_at"), F.col("emit_mode")))
         .select("rule_id", "local_day", *orders.columns)
     )

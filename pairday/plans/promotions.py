@@ -12,7 +12,7 @@ from pairday.sinks.tables import read_parquet
 from pairday.sinks.topics import FolderSink
 from pairday.sources.commits import folder_from_commits
 from pairday.sources.streams import TextFolder
-from pairday.sources.tables import read_table, table_path
+from pairday.sources.tables import read_for_decoding, read_table, table_path
 from pairday.storage import work_folder
 from pairday.streaming.created_days import CreatedDayJob
 from pairday.streaming.promotion import Feed, PromotionJob, export_flags
@@ -22,14 +22,13 @@ from pairday.streaming.runner import wait_for
 _RECORD_ID = "partition_id long, log_offset long"
 
 
-def _job(trial: Trial, *feeds: Feed, **options) -> PromotionJob:
+def _job(
+    trial: Trial, *feeds: Feed, value_format: ValueFormat = ValueFormat.JSON_STRING, **options
+) -> PromotionJob:
     """A job that publishes to the trial's folder and, by default, reads its one plain topic."""
-    return PromotionJob(
-        feeds or [Feed(trial.sources[0])],
-        FolderSink(trial.folder("published")),
-        trial.folder("quarantine"),
-        **options,
-    )
+    sink = FolderSink(trial.folder("published"), value_format)
+    feeds = feeds or [Feed(trial.sources[0])]
+    return PromotionJob(feeds, sink, trial.folder("quarantine"), **options)
 
 
 def _as_records(spark: SparkSession, sink: FolderSink) -> DataFrame:
@@ -155,7 +154,7 @@ def promo_backfill_job(
 ) -> DataFrame:
     """The qualifying orders recomputed as a batch, with days in the shop's own ``zone``."""
     work = work_folder(spark, "backfill")
-    topic = read_table(spark, data_dir, "order_topic")
+    topic = read_for_decoding(spark, data_dir, "order_topic")
     backfill(topic, f"{work}/orders", f"{work}/quarantine", Promotion(zone=zone))
     return read_parquet(spark, [f"{work}/orders"], QUALIFYING_ORDER)
 
@@ -163,8 +162,7 @@ def promo_backfill_job(
 def replay_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The qualifying orders in a ``folder`` of text files with one encoded order per line."""
     work = work_folder(spark, "file-replay")
-    sink = FolderSink(f"{work}/published")
-    feeds = [Feed(TextFolder(folder))]
-    job = PromotionJob(feeds, sink, f"{work}/quarantine", value_format=ValueFormat.RAW)
+    sink = FolderSink(f"{work}/published", ValueFormat.RAW)
+    job = PromotionJob([Feed(TextFolder(folder))], sink, f"{work}/quarantine")
     wait_for(job.start(spark, StreamSettings(f"{work}/checkpoint")))
     return sink.read(spark, "file_name string, line_no int", "customer_number", "payload")

@@ -14,7 +14,7 @@ from pairday.schemas import RECORD_ID, topic_schema
 from pairday.settings import STANDARD_PROMOTION
 from pairday.sinks.tables import read_parquet
 from pairday.sinks.topics import FolderSink
-from pairday.sources.tables import read_table
+from pairday.sources.tables import read_for_decoding, read_table
 from pairday.storage import work_folder
 
 VALUE_PATHS = {
@@ -39,7 +39,7 @@ _RECORD_ID = "partition_id long, log_offset long"
 def payload_base64_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable text of every record that decodes."""
     table = work_folder(spark, "payloads")
-    payloads.decode_topic(read_table(spark, data_dir, "order_topic"), table)
+    payloads.decode_topic(read_for_decoding(spark, data_dir, "order_topic"), table)
     columns = f"{_RECORD_ID}, payload string, byte_count int, well_formed boolean"
     return read_parquet(spark, [table], columns)
 
@@ -56,7 +56,7 @@ def gzip_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def gzip_payload_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order text compressed, beside its size before."""
     table = work_folder(spark, "compressed")
-    payloads.compress_payloads(read_table(spark, data_dir, "order_payloads"), table)
+    payloads.compress_payloads(read_for_decoding(spark, data_dir, "order_payloads"), table)
     return read_parquet(spark, [table], "payload_id long, raw_bytes int, compressed binary")
 
 
@@ -64,7 +64,7 @@ def output_record_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order text as the keyed record that was published, or as failed if it has no key."""
     work = work_folder(spark, "records")
     sink, failures = FolderSink(f"{work}/published"), f"{work}/dead_letters"
-    texts = read_table(spark, data_dir, "order_payloads")
+    texts = read_for_decoding(spark, data_dir, "order_payloads")
     payloads.publish_payloads(texts, ["arrived_at", "payload_id"], sink, failures)
     published = sink.read(spark, "payload_id long", key="record_key", value="record_value")
     failed = read_parquet(spark, [failures], "payload_id long")
@@ -87,14 +87,14 @@ def order_history_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that is no order, with the reason and its original bytes."""
     table = work_folder(spark, "dead-letters")
-    dead_letters.collect_dead_letters(read_table(spark, data_dir, "order_topic"), table)
+    dead_letters.collect_dead_letters(read_for_decoding(spark, data_dir, "order_topic"), table)
     return read_parquet(spark, [table], dead_letters.DEAD_LETTER)
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected records that a repair of their encoding turns into orders."""
     work = work_folder(spark, "redrive")
-    letters = rejected(parse(unwrap(read_table(spark, data_dir, "order_topic"))))
+    letters = rejected(parse(unwrap(read_for_decoding(spark, data_dir, "order_topic"))))
     dead_letters.redrive(letters, f"{work}/recovered", f"{work}/dead_letters")
     recovered = read_parquet(spark, [f"{work}/recovered"], f"{topic_schema()}, repair string")
     customer = F.col("record_key").alias("customer_number")
@@ -104,7 +104,7 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per product line of every order."""
     table = work_folder(spark, "order-lines")
-    order_tables.store_order_lines(read_table(spark, data_dir, "order_topic"), table)
+    order_tables.store_order_lines(read_for_decoding(spark, data_dir, "order_topic"), table)
     return read_parquet(spark, [table], order_tables.ORDER_LINE)
 
 
@@ -119,7 +119,7 @@ def json_path_values(
     spark: SparkSession, data_dir: str, paths: Mapping[str, JsonPath] = VALUE_PATHS
 ) -> DataFrame:
     """The value at each of ``paths`` in every order text, ``''`` where there is none."""
-    texts = read_table(spark, data_dir, "order_payloads")
+    texts = read_for_decoding(spark, data_dir, "order_payloads")
     return payload_fields.with_values(texts, paths).select("payload_id", *paths)
 
 
@@ -127,7 +127,7 @@ def json_path_objects(
     spark: SparkSession, data_dir: str, paths: Mapping[str, JsonPath] = OBJECT_PATHS
 ) -> DataFrame:
     """The members of the object at each of ``paths`` in every order text, whatever they are."""
-    texts = read_table(spark, data_dir, "order_payloads")
+    texts = read_for_decoding(spark, data_dir, "order_payloads")
     return payload_fields.with_objects(texts, paths).select("payload_id", *paths)
 
 
@@ -135,7 +135,7 @@ def json_path_product_lists(
     spark: SparkSession, data_dir: str, skus: Sequence[str] = PROMOTED_SKUS
 ) -> DataFrame:
     """The lines of every order text that have one of ``skus``."""
-    texts = read_table(spark, data_dir, "order_payloads")
+    texts = read_for_decoding(spark, data_dir, "order_payloads")
     matched = payload_fields.with_matching_lines(texts, skus, ["quantity", "sale_price"])
     return matched.select("payload_id", "matches")
 
@@ -143,10 +143,10 @@ def json_path_product_lists(
 def json_path_string_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skus and the item names of every order text."""
     fields = {"skus": "sku", "item_names": "item_name"}
-    texts = read_table(spark, data_dir, "order_payloads")
+    texts = read_for_decoding(spark, data_dir, "order_payloads")
     return payload_fields.with_line_texts(texts, fields).select("payload_id", *fields)
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type that occurs in the order texts."""
-    return field_census(read_table(spark, data_dir, "order_payloads"))
+    return field_census(read_for_decoding(spark, data_dir, "order_payloads"))

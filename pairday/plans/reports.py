@@ -19,31 +19,37 @@ from pairday.operators.rules import backtest
 from pairday.schemas import ARCHIVE_ORDER, RECORD_ID, TOPIC_ORDER
 from pairday.settings import Promotion
 from pairday.sources.rules import load_rules
-from pairday.sources.tables import read_archive, read_table, table_path
-from pairday.storage import work_folder
+from pairday.sources.tables import read_archive, read_for_decoding, read_table, table_path
+from pairday.storage import materialize, work_folder
 
 
 def _topic_orders(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
-    return topic_orders(read_table(spark, data_dir, "order_topic"), *paths)
+    return topic_orders(read_for_decoding(spark, data_dir, "order_topic"), *paths)
+
+
+def _stored_topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For reports that go over the orders twice: decoded once, into a narrow working table."""
+    orders = _topic_orders(spark, data_dir, SKU_PATH)
+    return materialize(orders.select(*TOPIC_ORDER, "customer_number", "skus"))
 
 
 def order_flag_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's sku tests and running flags, which tell why it did or did not go out."""
-    trace = promotion_reports.flag_trace(_topic_orders(spark, data_dir, SKU_PATH), TOPIC_ORDER)
+    trace = promotion_reports.flag_trace(_stored_topic_orders(spark, data_dir), TOPIC_ORDER)
     flags = trace.colRegex("`(has|seen)_.*`")
     return trace.select(*RECORD_ID, "customer_number", "order_day", "day_seq", flags)
 
 
 def promo_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many customers bought one or both products and how many orders went out."""
-    return promotion_reports.daily_funnel(_topic_orders(spark, data_dir, SKU_PATH), TOPIC_ORDER)
+    return promotion_reports.daily_funnel(_stored_topic_orders(spark, data_dir), TOPIC_ORDER)
 
 
 def flag_expiry_timers(
     spark: SparkSession, data_dir: str, zone: str = "Australia/Sydney"
 ) -> DataFrame:
     """When each customer's flags are set and when they expire, with days in ``zone``."""
-    topic = read_table(spark, data_dir, "order_topic")
+    topic = read_for_decoding(spark, data_dir, "order_topic")
     orders = topic_orders(topic, SKU_PATH)
     return promotion_reports.flag_lifetimes(orders, topic, Promotion(zone=zone))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairday.session import session_settings
 from pairday.storage import Folder
 
 Schema = StructType | str | None
@@ -71,7 +72,9 @@ def replace_days(
     (day,) = covered.columns
     prefix = f"{day}="
     table = Folder(rows.sparkSession, path)
-    pending = _write_pending(rows.hint("rebalance", day, *also_by), table, [day, *also_by])
+    # Big days are split over tasks. Merging small ones would save no file, only take turns.
+    with session_settings(table.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pending = _write_pending(rows.hint("rebalance", day, *also_by), table, [day, *also_by])
 
     stored, written = set(table.names(prefix)), set(pending.names(prefix))
     outdated = stored & written

@@ -11,25 +11,27 @@ from pairday.functions.encoding import to_string_literal
 from pairday.settings import ValueFormat
 from pairday.sinks.tables import append_batch, read_parquet
 
+CONTENT = ("customer_number", "payload")
+
 
 class Sink(Protocol):
-    """A destination for records with binary ``key`` and ``value``; other columns describe them."""
+    """A destination for orders, each sent with its customer as key and its payload as value."""
+
+    def publish(self, orders: DataFrame, order: Sequence[str], batch_id: int) -> None:
+        """Send one batch so that a reader sees each customer's records in ``order``.
 
-    def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
-        """Send one batch so that a reader sees the records of each key in ``order``."""
+        All columns besides ``customer_number`` and ``payload`` are tags that describe a record.
+        """
 
 
-def keyed_records(
-    orders: DataFrame, tags: Sequence[str], value_format: ValueFormat = ValueFormat.JSON_STRING
-) -> DataFrame:
-    """Shape orders into records: the customer as ``key``, the payload as ``value``, both UTF-8."""
+def _keyed_records(orders: DataFrame, value_format: ValueFormat) -> DataFrame:
     value = F.col("payload")
     if ValueFormat(value_format) is ValueFormat.JSON_STRING:
         value = to_string_literal(value)
     return orders.select(
         F.col("customer_number").cast("binary").alias("key"),
         value.cast("binary").alias("value"),
-        *tags,
+        *(name for name in orders.columns if name not in CONTENT),
     )
 
 
@@ -38,10 +40,12 @@ class FolderSink:
     """Exactly-once delivery to Parquet. Read in path order, each key's records are in order."""
 
     path: str
+    value_format: ValueFormat = ValueFormat.JSON_STRING
 
-    def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
+    def publish(self, orders: DataFrame, order: Sequence[str], batch_id: int) -> None:
         """Write one batch; a busy key runs over several consecutive files."""
-        append_batch(records.orderBy("key", *order), self.path, batch_id)
+        records = _keyed_records(orders.orderBy("customer_number", *order), self.value_format)
+        append_batch(records, self.path, batch_id)
 
     def read(
         self, spark: SparkSession, tags: str, key: str = "key", value: str = "value"
@@ -59,6 +63,7 @@ class BrokerSink:
     servers: str
     topic: str
     producer: Mapping[str, str] = field(default_factory=dict, repr=False)
+    value_format: ValueFormat = ValueFormat.JSON_STRING
 
     def options(self) -> dict[str, str]:
         """Options for Spark's Kafka writer."""
@@ -69,8 +74,8 @@ class BrokerSink:
             "topic": self.topic,
         }
 
-    def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
-        """Send one batch. Descriptive columns become headers, by which readers can drop repeats.
+    def publish(self, orders: DataFrame, order: Sequence[str], batch_id: int) -> None:
+        """Send one batch. Tags become headers, by which a reader can drop repeats.
 
         Kafka keeps order only within one producer, so here a key's share of the batch has to go
         through one task. It streams through a sort that spills, and is bounded by the batch.
@@ -79,20 +84,21 @@ class BrokerSink:
             F.struct(
                 F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")
             )
-            for name in records.drop("key", "value").columns
+            for name in orders.drop(*CONTENT).columns
         ]
-        ordered = records.repartition("key").sortWithinPartitions("key", *order)
-        message = ordered.select("key", "value", F.array(*headers).alias("headers"))
-        message.write.format("kafka").options(**self.options()).mode("append").save()
+        ordered = orders.repartition("customer_number").sortWithinPartitions(*order)
+        messages = _keyed_records(ordered, self.value_format).select(
+            "key", "value", F.array(*headers).alias("headers")
+        )
+        messages.write.format("kafka").options(**self.options()).mode("append").save()
 
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the first ``rows`` records of each batch, for trying a job out."""
+    """Prints the first ``rows`` orders of each batch, for trying a job out."""
 
     rows: int = 20
 
-    def publish(self, records: DataFrame, order: Sequence[str], batch_id: int) -> None:
+    def publish(self, orders: DataFrame, order: Sequence[str], batch_id: int) -> None:
         """Print one batch."""
-        readable = {name: F.col(name).cast("string") for name in ("key", "value")}
-        records.orderBy(*order).withColumns(readable).show(self.rows, truncate=False)
+        orders.orderBy(*order).show(self.rows, truncate=False)

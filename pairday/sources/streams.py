@@ -18,14 +18,14 @@ from pairday.storage import Folder
 class Source(Protocol):
     """Something a streaming job can read.
 
+    A source that may deliver a record more than once also gives ``delivered_at``, from which on
+    the record is remembered in order to recognise a repeat.
+
     Attributes:
         record_id: The columns that identify a record and order those that arrived together.
-        repeats_records: Whether the same record can be delivered more than once. Records then
-            also have ``delivered_at``, from which on they are remembered to recognise a repeat.
     """
 
     record_id: ClassVar[tuple[str, ...]]
-    repeats_records: ClassVar[bool]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records as a streaming DataFrame."""
@@ -56,7 +56,6 @@ class BrokerTopic:
     records_per_batch: int | None = None
 
     record_id: ClassVar = RECORD_ID
-    repeats_records: ClassVar = False
 
     def options(self) -> dict[str, str]:
         """Options for Spark's Kafka reader."""
@@ -74,7 +73,10 @@ class BrokerTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The topic's records. A producer's clock cannot date one in the future and end a day."""
-        messages = spark.readStream.format("kafka").options(**self.options()).load()
+        # Without minPartitions, a partition that holds a third of a batch is read by one task.
+        tasks = spark.conf.get("spark.sql.shuffle.partitions")
+        reader = spark.readStream.format("kafka").option("minPartitions", tasks)
+        messages = reader.options(**self.options()).load()
         return messages.select(
             F.col("partition").cast("long").alias("partition_id"),
             F.col("offset").alias("log_offset"),
@@ -95,6 +97,7 @@ class FolderTopic:
         in_arrival_order: A promise that no record is delivered late. Records are then remembered
             from their arrival rather than from the landing of their file, which is what keeps the
             state small when old data is replayed.
+        tasks: Deal each batch out to this many tasks, for files too few to keep all cores busy.
     """
 
     path: str
@@ -102,9 +105,9 @@ class FolderTopic:
     files_per_batch: int | None = None
     start_offsets: str | None = None
     in_arrival_order: bool = False
+    tasks: int | None = None
 
     record_id: ClassVar = RECORD_ID
-    repeats_records: ClassVar = True
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The rows stored so far, as a batch."""
@@ -128,6 +131,8 @@ class FolderTopic:
             .withColumn("delivered_at", F.col(delivered_at))
             .drop("record_key")
         )
+        if self.tasks:
+            records = records.repartition(self.tasks, *RECORD_ID)
         if not self.start_offsets:
             return records
         starts = spark.read.schema("partition_id long, start_offset long").parquet(
@@ -153,7 +158,6 @@ class TextFolder:
     files_per_batch: int | None = None
 
     record_id: ClassVar = ("file_name", "line_no")
-    repeats_records: ClassVar = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines of the folder's files."""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pairday.operators.orders import archived_orders
-from pairday.schemas import TABLES
+from pairday.schemas import RECORD_ID, TABLES
+from pairday.storage import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +18,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of encoded orders, dealt out to all cores if its files alone would not be.
+
+    Orders compress so well that a few megabytes of Parquet are seconds of decoding.
+    """
+    rows = read_table(spark, data_dir, name)
+    if not Folder(spark, table_path(data_dir, name)).is_read_by_few_tasks():
+        return rows
+    identity = [column for column in rows.columns if column in (*RECORD_ID, "payload_id")]
+    return rows.repartition(spark.sparkContext.defaultParallelism, *identity)
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of the archive, with repeated rows still there."""
     return archived_orders(read_table(spark, data_dir, "order_history"))

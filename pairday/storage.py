@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,14 @@ class Folder:
         return file_system.isFile(location)
 
     def size(self) -> int:
-        """Bytes stored under the path."""
+        """Bytes stored under the path, which may be a pattern."""
         file_system, location = self._resolve()
-        return file_system.getContentSummary(location).getLength()
+        matches = file_system.globStatus(location) or []
+        return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def is_read_by_few_tasks(self) -> bool:
+        """Whether a scan would leave most cores idle, since Spark makes no very small splits."""
+        return self.size() < _SMALLEST_SPLIT * self.spark.sparkContext.defaultParallelism / 2
 
     def names(self, prefix: str = "") -> list[str]:
         """Sorted names of the entries that start with ``prefix``; none if there is no folder."""

@@ -2,50 +2,79 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from pairday.functions.days import created_time
 from pairday.operators.created_days import CREATED_DAY, Outcome, with_outcomes
 from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
 from pairday.operators.pairs import SIGHTINGS, with_sightings
 from pairday.session import cached
-from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings, ValueFormat
+from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings
 from pairday.sinks.tables import append_batch
-from pairday.sinks.topics import Sink, keyed_records
+from pairday.sinks.topics import CONTENT, Sink
 from pairday.sources.streams import Source
 from pairday.streaming import runner
 
-_DAY = "created_day date, has_a boolean, has_b boolean"
-_Carried = Row(*CREATED_DAY, *SIGHTINGS)
+# The latest creation day of any of a customer's orders, and of one with each product.
+_DAYS = StructType([StructField(name, DateType()) for name in ("created_day", "day_a", "day_b")])
+_CUSTOMER_DAYS = StructType([StructField("customer_number", StringType()), *_DAYS])
+_ARROW_BATCHES_PER_CHUNK = 100
 
 
-class CurrentDay(StatefulProcessor):
-    """Keeps a customer's latest creation day and its two flags, however long they stay away.
+class LatestDays(StatefulProcessor):
+    """Keeps a customer's latest creation days, however long the customer stays away.
 
-    For every batch in which the customer orders, it gives back what held before that batch.
+    It gives back the days as they were before the batch. A built-in aggregate would only tell
+    what they are after it, which is too late to judge the orders within the batch.
     """
 
-    def __init__(self) -> None:
-        self._layout = StructType.fromDDL(_DAY)
-
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("current_day", self._layout)
+        self._state = handle.getValueState("latest_days", _DAYS)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        current = before = self._state.get()
-        for _, day, has_a, has_b in rows:
-            if current is None or day > current[0]:
-                current = (day, has_a, has_b)
-            elif day == current[0]:
-                current = (day, current[1] or has_a, current[2] or has_b)
-        if current != before:
-            self._state.update(current)
-        if before is not None:
-            yield _Carried(*key, *before)
+        before = self._state.get()
+        latest = before or (None,) * len(_DAYS)
+        for row in rows:
+            latest = tuple(map(_later, latest, row[1:]))
+        if latest != before:
+            self._state.update(latest)
+        if before:
+            yield Row(*_CUSTOMER_DAYS.fieldNames())(*key, *before)
+
+
+def _later(left: date | None, right: date | None) -> date | None:
+    return max(left, right) if left and right else left or right
+
+
+def _latest_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine each customer's rows before the shuffle, which Spark does not for custom state."""
+    for chunk in batched(batches, _ARROW_BATCHES_PER_CHUNK):
+        customers = pa.Table.from_batches(chunk).group_by("customer_number", use_threads=False)
+        latest = customers.aggregate([(name, "max") for name in _DAYS.fieldNames()])
+        yield from latest.rename_columns(_CUSTOMER_DAYS.fieldNames()).to_batches()
+
+
+def _carried_days(orders: DataFrame) -> DataFrame:
+    """The current day and flags that each customer in a batch had before it."""
+    day = F.col("created_day")
+    days = {"day_a": F.when(F.col("has_a"), day), "day_b": F.when(F.col("has_b"), day)}
+    return (
+        orders.where(day.isNotNull())
+        .withColumns(days)
+        .select(*_CUSTOMER_DAYS.fieldNames())
+        .mapInArrow(_latest_per_task, _CUSTOMER_DAYS)
+        .groupBy("customer_number")
+        .transformWithState(LatestDays(), _CUSTOMER_DAYS, "Update", "None")
+        .withColumns({"has_a": F.col("day_a") == day, "has_b": F.col("day_b") == day})
+        .select(*CREATED_DAY, *SIGHTINGS)
+    )
 
 
 @dataclass(frozen=True)
@@ -63,31 +92,27 @@ class CreatedDayJob:
     quarantine: str
     promotion: Promotion = STANDARD_PROMOTION
     codec: Codec = Codec.BASE64
-    value_format: ValueFormat = ValueFormat.JSON_STRING
     name: str = "promotion_by_created_day"
 
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         parsed = parse(unwrap(stream, self.codec), SKU_PATH, "created_at")
-        records = with_sightings(parsed, self.promotion, created_time(F.col("order.created_at")))
-        records = records.withColumnRenamed("order_day", "created_day")
-        dated = accepted(records).select(*CREATED_DAY, *SIGHTINGS).dropna(subset="created_day")
-        carried = (
-            runner.distinct_per_task(dated)
-            .groupBy("customer_number")
-            .transformWithState(CurrentDay(), f"customer_number string, {_DAY}", "Update", "None")
-        )
-        records = runner.passed_on(records, self.source, *CREATED_DAY, *SIGHTINGS, "payload")
+        dated = with_sightings(parsed, self.promotion, created_time(F.col("order.created_at")))
+        dated = dated.withColumnRenamed("order_day", "created_day")
+        order = runner.arrival_order(self.source)
+        records = runner.narrowed(dated, order, *CREATED_DAY, *SIGHTINGS, "payload")
+        records = runner.shared(records, order)
+        carried = _carried_days(accepted(records))
+        records = runner.each_once(records, order)
         return runner.start_with_state(records, carried, self.name, settings, self._write)
 
     def _write(self, records: DataFrame, carried: DataFrame, batch_id: int) -> None:
         order = runner.arrival_order(self.source)
         runner.set_aside(records, order, self.quarantine, batch_id)
-        tags = [*order, "created_day", "outcome"]
-        settled = with_outcomes(accepted(records), order, carried).dropna(subset="outcome")
-        with cached(settled.select(*tags, "customer_number", "payload")) as orders:
+        settled = with_outcomes(accepted(records), order, carried, self.promotion.emit)
+        settled = settled.select(*CONTENT, *order, "created_day", "outcome")
+        with cached(settled.dropna(subset="outcome")) as orders:
             qualified = F.col("outcome") == Outcome.QUALIFIED.value
             append_batch(orders.where(~qualified), self.late_orders, batch_id)
-            published = keyed_records(orders.where(qualified), tags, self.value_format)
-            self.sink.publish(published, order, batch_id)
+            self.sink.publish(orders.where(qualified), order, batch_id)

@@ -49,14 +49,16 @@ class ResendFilterJob:
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
-        payloads = accepted(unwrap(stream, self.codec)).withColumns(
-            {
-                "order_day": local_day("arrived_at", self.zone),
-                "digest": F.unhex(F.sha2("payload", 256)),
-            }
+        order = runner.arrival_order(self.source)
+        orders = accepted(parse(unwrap(stream, self.codec))).select(
+            *order,
+            "customer_number",
+            local_day("arrived_at", self.zone).alias("order_day"),
+            "payload",
+            F.unhex(F.sha2("payload", 256)).alias("digest"),
         )
-        new = _new_today(payloads, "digest", "order_day", self.zone)
-        orders = accepted(parse(payloads)).drop("record_value", "reason", "order")
+        orders = runner.shared(orders, order)
+        new = _new_today(orders, "digest", "order_day", self.zone)
         return runner.start_with_state(orders, new, self.name, settings, self._write)
 
     def _write(self, orders: DataFrame, new: DataFrame, batch_id: int) -> None:
@@ -90,9 +92,11 @@ class MailingJob:
             "order_number": F.col("order.order_number"),
         }
         reason = reject_if(email.isNull(), Reason.NO_EMAIL)
-        records = parsed.withColumns({**message, "reason": reason})
+        checked = parsed.withColumns({**message, "reason": reason})
+        order = runner.arrival_order(self.source)
+        records = runner.shared(runner.narrowed(checked, order, "customer_number", *message), order)
         new = _new_today(accepted(records), "customer_number", "mail_day", self.zone)
-        records = runner.passed_on(records, self.source, "customer_number", *message)
+        records = runner.each_once(records, order)
         return runner.start_with_state(records, new, self.name, settings, self._write)
 
     def _write(self, records: DataFrame, new: DataFrame, batch_id: int) -> None:

@@ -38,7 +38,8 @@ class IngestJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         parsed = parse(unwrap(stream, self.codec), *ORDER_JSON.fieldNames())
-        records = runner.passed_on(parsed, self.source, "customer_number", "order")
+        order = runner.arrival_order(self.source)
+        records = runner.each_once(runner.narrowed(parsed, order, "customer_number", "order"), order)
         return runner.start_stream(records, self.name, settings, self._write)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:

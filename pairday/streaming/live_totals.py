@@ -33,9 +33,9 @@ class QualifiedDaysJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         orders = accepted(parse(unwrap(stream, self.codec), SKU_PATH))
-        sighted, order = with_sightings(orders, self.promotion), runner.arrival_order(self.source)
+        order, sighted = runner.arrival_order(self.source), with_sightings(orders, self.promotion)
         qualified = (
-            runner.each_once(sighted, order, *CUSTOMER_DAY, *SIGHTINGS)
+            runner.each_once(runner.narrowed(sighted, order, *CUSTOMER_DAY, *SIGHTINGS), order)
             .select("*", runner.expiry(stream, day_end("order_day", self.promotion.zone)))
             .groupBy(*CUSTOMER_DAY, "expires_at")
             .agg(
@@ -78,14 +78,14 @@ class FeedHealthJob:
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
-        records = runner.each_once(
+        order = runner.arrival_order(self.source)
+        records = runner.narrowed(
             parse(unwrap(stream, self.codec), "created_at"),
-            runner.arrival_order(self.source),
+            order,
             F.col("payload").isNotNull().alias("decoded"),
-            F.col("reason").isNull().alias("is_order"),
             seconds_between(created_time(F.col("order.created_at")), "arrived_at").alias("delay"),
         )
-        decoded, is_order, delay = F.col("decoded"), F.col("is_order"), F.col("delay")
+        decoded, is_order, delay = F.col("decoded"), F.col("reason").isNull(), F.col("delay")
         counts = {
             "records": F.count("*"),
             "undecodable": F.count_if(~decoded),
@@ -96,7 +96,8 @@ class FeedHealthJob:
         }
         hour = time_slot("arrived_at", HOUR)
         hours = (
-            records.withColumn("hour_start", F.timestamp_seconds(hour * HOUR))
+            runner.each_once(records, order)
+            .withColumn("hour_start", F.timestamp_seconds(hour * HOUR))
             .select("*", runner.expiry(stream, F.timestamp_seconds((hour + 1) * HOUR)))
             .groupBy("hour_start", "expires_at")
             .agg(*(count.alias(name) for name, count in counts.items()))

@@ -25,13 +25,13 @@ from pairday.operators.orders import (
     with_legacy_keys,
     without_accepted_values,
 )
-from pairday.operators.pairs import CUSTOMER_DAY, completion, is_due, with_sightings
+from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, completion, is_due, with_sightings
 from pairday.operators.skew import lookup_join
 from pairday.schemas import SAVED_FLAGS
 from pairday.session import session_settings
-from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings, ValueFormat
+from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings
 from pairday.sinks.tables import append_batch, write_once
-from pairday.sinks.topics import Sink, keyed_records
+from pairday.sinks.topics import CONTENT, Sink
 from pairday.sources.streams import Source
 from pairday.storage import Folder
 from pairday.streaming import runner
@@ -69,7 +69,6 @@ class PromotionJob:
     sink: Sink
     quarantine: str
     promotion: Promotion = STANDARD_PROMOTION
-    value_format: ValueFormat = ValueFormat.JSON_STRING
     saved_flags: str | None = None
     legacy_keys: bool = False
     wall_clock: bool = False
@@ -84,14 +83,16 @@ class PromotionJob:
 
     @property
     def _order(self) -> list[str]:
-        return ["arrived_at", "feed_rank", *self.feeds[0].source.record_id]
+        rank = ["feed_rank"] if len(self.feeds) > 1 else []
+        return ["arrived_at", *rank, *self.feeds[0].source.record_id]
 
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
-        records = self._records(spark, settings)
+        columns = ("feed", *CUSTOMER_DAY, *SIGHTINGS, "payload", "keyless")
+        records = runner.narrowed(self._records(spark, settings), self._order, *columns)
+        records = runner.shared(records, self._order)
         flags = self._flags(records, self._inherited_flags(spark, settings))
-        carried = ("feed", *CUSTOMER_DAY, "payload", "keyless", "reason", "record_value")
-        records = runner.each_once(without_accepted_values(records), self._order, *carried)
+        records = runner.each_once(records, self._order)
         return runner.start_with_state(records, flags, self.name, settings, self._write)
 
     def _records(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -169,10 +170,8 @@ class PromotionJob:
             tags.append("needs_saved_flags")
         if self.legacy_keys:
             keyed = ~F.col("keyless")
-            due = due.withColumns(
-                {name: F.when(keyed, F.col(name)) for name in ("customer_number", "payload")}
-            )
-        self.sink.publish(keyed_records(due, tags, self.value_format), self._order, batch_id)
+            due = due.withColumns({name: F.when(keyed, F.col(name)) for name in CONTENT})
+        self.sink.publish(due.select(*CONTENT, *tags), self._order, batch_id)
 
         if self.report:
             counts = records.agg(

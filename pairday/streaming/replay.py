@@ -48,15 +48,16 @@ class Replay:
         self.settings = replace(
             settings, state_partitions=settings.state_partitions or min(partitions, useful)
         )
-        self.sources = [
-            replace(topic, files_per_batch=None, in_arrival_order=True) for topic in topics
-        ]
+        self.sources = [self._source(index, topic) for index, topic in enumerate(topics)]
+
+    def _source(self, index: int, topic: FolderTopic) -> FolderTopic:
+        source = replace(topic, files_per_batch=None, in_arrival_order=True)
         if self._is_cut:
-            inbox = (self._work / "inbox").path
-            self.sources = [
-                replace(source, path=f"{inbox}/*/topic={index}", time_column="arrived_at")
-                for index, source in enumerate(self.sources)
-            ]
+            inbox = self._work / "inbox" / "*" / f"topic={index}"
+            return replace(source, path=inbox.path, time_column="arrived_at")
+        if Folder(self._spark, topic.path).is_read_by_few_tasks():
+            return replace(source, tasks=self._spark.sparkContext.defaultParallelism)
+        return source
 
     def run(self, job: Job) -> None:
         """Run ``job`` until it has read every record."""

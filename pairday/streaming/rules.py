@@ -1,61 +1,24 @@
 """Running every promotion of a rules table on one order stream."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from pairday.functions.days import day_end
+from pairday.functions.days import day_end, local_day
 from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
 from pairday.operators.pairs import SIGHTINGS
-from pairday.operators.rules import emitted_orders, rule_sightings
-from pairday.settings import Codec, StreamSettings, ValueFormat
-from pairday.sinks.topics import Sink, keyed_records
+from pairday.operators.rules import RULE_DAY, emitted_orders, rule_sightings, utc_days_left
+from pairday.settings import Codec, StreamSettings
+from pairday.sinks.topics import CONTENT, Sink
 from pairday.sources.rules import load_rules
 from pairday.sources.streams import Source
 from pairday.streaming import runner
 
-_FLAG = "rule_id long, local_day date, has_a boolean, has_b boolean, expires_ms long"
-_Carried = Row("customer_number", "rule_id", "local_day", *SIGHTINGS, "expires_ms")
-
-
-class RuleFlags(StatefulProcessor):
-    """Keeps a customer's flags for all rules, each until its rule's local midnight.
-
-    For every batch in which the customer orders, it gives back the flags set in earlier batches.
-    """
-
-    def __init__(self) -> None:
-        self._layout = StructType.fromDDL(f"flags array<struct<{_FLAG}>>")
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._state = handle.getValueState("flags", self._layout)
-
-    def _stored(self) -> set[tuple]:
-        state = self._state.get()
-        return {tuple(flag) for flag in state[0]} if state else set()
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known = self._stored()
-        new = {tuple(row[1:]) for row in rows if row["rule_id"] is not None} - known
-        if new:
-            self._state.update((sorted(known | new),))
-            for midnight in {flag[-1] for flag in new} - {flag[-1] for flag in known}:
-                self._handle.registerTimer(midnight)
-        return (_Carried(*key, *flag) for flag in known)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        now = expiredTimerInfo.getExpiryTimeInMs()
-        if live := [flag for flag in self._stored() if flag[-1] > now]:
-            self._state.update((sorted(live),))
-        else:
-            self._state.clear()
-        return iter(())
+# A busy customer's sightings are thinned out in this many groups rather than in one task.
+_THINNING_LANES = 32
 
 
 @dataclass(frozen=True)
@@ -72,36 +35,49 @@ class RulesJob:
     sink: Sink
     quarantine: str
     codec: Codec = Codec.BASE64
-    value_format: ValueFormat = ValueFormat.JSON_STRING
     name: str = "promotion_rules"
 
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
-        rules = load_rules(spark, self.rules)
+        rules, order = load_rules(spark, self.rules), runner.arrival_order(self.source)
         stream = runner.open_stream(spark, self.source, settings)
-        records = parse(unwrap(stream, self.codec), SKU_PATH)
-
-        midnight = F.unix_millis(day_end("local_day", F.col("time_zone")))
-        sightings = rule_sightings(accepted(records), rules, keep_unmatched=True).select(
-            "customer_number", "rule_id", "local_day", *SIGHTINGS, midnight.alias("expires_ms")
-        )
-        carried = (
-            runner.distinct_per_task(sightings)
-            .groupBy("customer_number")
-            .transformWithState(
-                RuleFlags(), f"customer_number string, {_FLAG}", "Update", "EventTime"
+        parsed = parse(unwrap(stream, self.codec), SKU_PATH)
+        records = runner.narrowed(parsed, order, "customer_number", "skus", "payload")
+        records = runner.shared(records, order)
+        flags = self._flags(accepted(records), rules)
+        records, write = runner.each_once(records, order), partial(self._write, rules)
+        return runner.start_with_state(records, flags, self.name, settings, write)
+
+    def _flags(self, orders: DataFrame, rules: DataFrame) -> DataFrame:
+        """For the customers in a batch, a sighting in proof of each flag they have under any rule.
+
+        A flag is kept until its rule's local midnight. An order must find its customer's flags
+        without knowing their rules, so they are also listed per customer and UTC day.
+        """
+        order = runner.arrival_order(self.source)
+        sightings = rule_sightings(orders, rules, order).withMetadata("arrived_at", {})
+        lane = F.pmod(F.hash(*order), F.lit(_THINNING_LANES)).alias("lane")
+        new_flags = (
+            sightings.select("*", lane, runner.expiry(orders, F.col("midnight")))
+            .dropDuplicates([*RULE_DAY, *SIGHTINGS, "lane", "expires_at"])
+            .select(
+                "customer_number",
+                F.struct(*sightings.columns).alias("flag"),
+                F.explode(utc_days_left("arrived_at")).alias("utc_day"),
             )
-            .drop("expires_ms")
         )
-        records = runner.passed_on(records, self.source, "customer_number", "skus", "payload")
-        write = partial(self._write, rules)
-        return runner.start_with_state(records, carried, self.name, settings, write)
+        visits = orders.select("customer_number", local_day("arrived_at").alias("utc_day"))
+        return (
+            new_flags.unionByName(visits, allowMissingColumns=True)
+            .select("*", runner.expiry(orders, day_end("utc_day")))
+            .groupBy("customer_number", "expires_at")
+            .agg(F.collect_list("flag").alias("flags"))
+            .select(F.inline("flags"))
+        )
 
-    def _write(
-        self, rules: DataFrame, records: DataFrame, carried: DataFrame, batch_id: int
-    ) -> None:
+    def _write(self, rules: DataFrame, records: DataFrame, flags: DataFrame, batch_id: int) -> None:
         order = runner.arrival_order(self.source)
         runner.set_aside(records, order, self.quarantine, batch_id)
-        due = emitted_orders(accepted(records), rules, order, carried)
-        published = keyed_records(due, [*order, "rule_id", "local_day"], self.value_format)
+        due = emitted_orders(accepted(records), rules, order, flags)
+        published = due.select(*CONTENT, *order, "rule_id", "local_day")
         self.sink.publish(published, [*order, "rule_id"], batch_id)

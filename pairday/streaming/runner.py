@@ -1,11 +1,9 @@
 """What all streaming jobs share: opening a source, keeping state, starting and waiting."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from itertools import batched
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,6 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _PROGRESS_POLL_SECONDS = 30
-_ARROW_BATCHES_PER_CHUNK = 100
 
 
 class Job(Protocol):
@@ -53,44 +50,48 @@ def expiry(records: DataFrame, instant: Column) -> Column:
     return instant.alias("expires_at", metadata=records.schema["arrived_at"].metadata)
 
 
-def each_once(records: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
-    """``identity`` and ``columns`` of each record once, however often a source delivers it.
+def narrowed(records: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
+    """``identity`` and ``columns`` of the records, and what ``each_once`` and ``set_aside`` need."""
+    upkeep = [name for name in ("delivered_at", "reason", "record_value") if name in records.columns]
+    return without_accepted_values(records).select(*identity, *columns, *upkeep)
+
+
+def shared(records: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """``records`` spread evenly, and read and decoded once however many branches use them.
+
+    Spark reuses a shuffle only between branches whose plans below it stay equal. So the columns
+    cross it packed into one value, and the keys under other names, out of the optimizer's reach.
+    """
+    keys = {f"_{name}": name for name in identity}
+    packed = F.array(F.struct(*records.drop(*identity).columns)).alias("_packed")
+    return (
+        records.select(*(F.col(name).alias(key) for key, name in keys.items()), packed)
+        .repartition(*keys)
+        .select(*(F.col(key).alias(name) for key, name in keys.items()), F.inline_outer("_packed"))
+    )
+
+
+def each_once(records: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each record once, however often a source that has ``delivered_at`` delivers it.
 
     Records are remembered from their delivery, so one that is stored late is not dropped for it.
     """
     if "delivered_at" not in records.columns:
-        return records.select(*identity, *columns)
-    delivered_at = F.greatest("delivered_at", "arrived_at")
+        return records
     return (
-        records.select(*identity, *columns, expiry(records, delivered_at))
+        records.select("*", expiry(records, F.greatest("delivered_at", "arrived_at")))
+        .drop("delivered_at")
         .withMetadata("arrived_at", {})
         .dropDuplicatesWithinWatermark(list(identity))
         .drop("expires_at")
     )
 
 
-def passed_on(records: DataFrame, source: Source, *columns: str) -> DataFrame:
-    """Each record once, with its place in ``source``, ``columns`` and what ``set_aside`` needs."""
-    slim = without_accepted_values(records)
-    return each_once(slim, arrival_order(source), *columns, "reason", "record_value")
-
-
 def set_aside(records: DataFrame, tags: Sequence[str], path: str, batch_id: int) -> None:
     """Append a batch's rejected records, with reason and original bytes, to a quarantine table."""
     append_batch(rejected(records).select(*tags, "reason", "record_value"), path, batch_id)
 
 
-def distinct_per_task(rows: DataFrame) -> DataFrame:
-    """Thin out equal rows before a shuffle, which Spark does not do ahead of custom state."""
-    return rows.mapInArrow(_distinct_chunks, rows.schema.toNullable())
-
-
-def _distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batched(batches, _ARROW_BATCHES_PER_CHUNK):
-        table = pa.Table.from_batches(chunk)
-        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def start_stream(
     stream: DataFrame,
     name: str,
@@ -114,11 +115,14 @@ def start_stream(
     else:
         writer = writer.trigger(availableNow=True)
 
+    cores = stream.sparkSession.sparkContext.defaultParallelism
     tuning = {
         **ROCKSDB_STATE,
         # Batches are cached for seconds and consist mostly of unique text.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+        # By default Spark starts one task for each file of a batch, just to list it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     if not settings.trigger_interval and not emits_on_expiry:
         # A closing batch would only drop expired state, which the next run does anyway.

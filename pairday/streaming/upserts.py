@@ -92,7 +92,8 @@ class CurrentOrdersJob:
         parsed = parse(unwrap(stream, self.codec), "order_number", "status", "totals.grand")
         unnumbered = F.col("order.order_number").isNull()
         checked = parsed.withColumn("reason", reject_if(unnumbered, Reason.NO_ORDER_NUMBER))
-        records = runner.passed_on(checked, self.source, "customer_number", "order")
+        columns = runner.narrowed(checked, TOPIC_ORDER, "customer_number", "order")
+        records = runner.each_once(columns, TOPIC_ORDER)
         return runner.start_stream(records, self.name, settings, self._write)
 
     def _load(self, orders: DataFrame) -> None:

@@ -176,9 +176,10 @@ def test_committed_offsets_place_only_the_first_start(spark, shop, caplog):
 
 def test_legacy_keys_publish_null_records_and_report_their_number(shop):
     keyless = json.dumps({"products": [{"sku": A}]})
+    shop.sink = replace(shop.sink, value_format=ValueFormat.RAW)
 
     shop.run(
-        job_for(shop, legacy_keys=True, report=shop.path("report"), value_format=ValueFormat.RAW),
+        job_for(shop, legacy_keys=True, report=shop.path("report")),
         record(1, at(0), keyless),
         record(2, at(0), order_text("", B)),
         record(3, at(0), "made-up junk"),
@@ -212,6 +213,11 @@ def test_text_files_are_read_once_each_and_bad_lines_keep_their_place(shop):
     assert_rows(quarantined, [("b 1+1%.txt", 3, "bad_base64")])
 
 
+def test_the_source_is_read_once_for_both_the_flags_and_the_orders(shop):
+    query = shop.run(job_for(shop), *(record(n, at(0), order_text("c1", A)) for n in range(5)))
+    assert query.lastProgress.numInputRows == 5
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, shop):
     before = spark.conf.getAll
     shop.run(job_for(shop), record(1, at(0), order_text("c1")))

@@ -195,7 +195,8 @@ def test_each_rule_clears_its_flags_at_its_own_midnight(shop, caplog):
     )
 
     assert_rows(shop.table("published", "rule_id long, log_offset long"), [(1, 4), (1, 5)])
-    assert [state_rows(q, "transformWithStateInPySparkExec") for q in (first, second)] == [2, 1]
+    # The second batch sets two more flags, and the two set before midnight in Tokyo are cleared.
+    assert [state_rows(query, "dedupe") for query in (first, second)] == [3, 3 + 2 - 2]
     assert "rule 3 is not used: unknown_zone" in caplog.text
 
 
