@@ -75,7 +75,7 @@ def value_format(parser: ArgumentParser) -> None:
         type=ValueFormat,
         choices=list(ValueFormat),
         default=ValueFormat.JSON_STRING,
-        help="publish the order quoted as one JSON string, or as it came",
+        help="publish the order quoted as one JSON string, as it came, or gzipped",
     )
 
 

@@ -13,9 +13,10 @@ from pairday.sinks.topics import FolderSink
 from pairday.sources.commits import folder_from_commits
 from pairday.sources.streams import TextFolder
 from pairday.sources.tables import read_for_decoding, read_table, table_path
-from pairday.storage import work_folder
+from pairday.storage import Folder, work_folder
 from pairday.streaming.created_days import CreatedDayJob
 from pairday.streaming.promotion import Feed, PromotionJob, export_flags
+from pairday.streaming.replay import sized_for
 from pairday.streaming.rules import RulesJob
 from pairday.streaming.runner import wait_for
 
@@ -164,5 +165,6 @@ def replay_text_files(spark: SparkSession, folder: str) -> DataFrame:
     work = work_folder(spark, "file-replay")
     sink = FolderSink(f"{work}/published", ValueFormat.RAW)
     job = PromotionJob([Feed(TextFolder(folder))], sink, f"{work}/quarantine")
-    wait_for(job.start(spark, StreamSettings(f"{work}/checkpoint")))
+    settings = sized_for(spark, StreamSettings(f"{work}/checkpoint"), Folder(spark, folder).size())
+    wait_for(job.start(spark, settings))
     return sink.read(spark, "file_name string, line_no int", "customer_number", "payload")

@@ -20,10 +20,11 @@ class Emit(StrEnum):
 
 
 class ValueFormat(StrEnum):
-    """How a published record carries the order: quoted as one JSON string, or as it came."""
+    """How a published record carries the order: as one JSON string, as it came, or gzipped."""
 
     JSON_STRING = "json_string"
     RAW = "raw"
+    GZIP = "gzip"
 
 
 @dataclass(frozen=True)

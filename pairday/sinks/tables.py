@@ -17,6 +17,9 @@ from pairday.storage import Folder
 
 Schema = StructType | str | None
 
+# Giving many small days to one task would save no file, only write them one after the other.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema = None) -> DataFrame:
     """Read Parquet folders. With a ``schema``, get just its columns, even if there are no files."""
@@ -72,8 +75,7 @@ def replace_days(
     (day,) = covered.columns
     prefix = f"{day}="
     table = Folder(rows.sparkSession, path)
-    # Big days are split over tasks. Merging small ones would save no file, only take turns.
-    with session_settings(table.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(table.spark, _USE_ALL_CORES):
         pending = _write_pending(rows.hint("rebalance", day, *also_by), table, [day, *also_by])
 
     stored, written = set(table.names(prefix)), set(pending.names(prefix))

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairday.functions.compression import to_gzip
 from pairday.functions.encoding import to_string_literal
 from pairday.settings import ValueFormat
 from pairday.sinks.tables import append_batch, read_parquet
@@ -26,8 +27,11 @@ class Sink(Protocol):
 
 def _keyed_records(orders: DataFrame, value_format: ValueFormat) -> DataFrame:
     value = F.col("payload")
-    if ValueFormat(value_format) is ValueFormat.JSON_STRING:
-        value = to_string_literal(value)
+    match ValueFormat(value_format):
+        case ValueFormat.JSON_STRING:
+            value = to_string_literal(value)
+        case ValueFormat.GZIP:
+            value = to_gzip(value.cast("binary"))
     return orders.select(
         F.col("customer_number").cast("binary").alias("key"),
         value.cast("binary").alias("value"),

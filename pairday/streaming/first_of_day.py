@@ -1,7 +1,7 @@
 """Jobs that let through only the first record of its kind each day.
 
-``dropDuplicates`` alone would keep an arbitrary one of the records that share a batch. Here it
-only tells which kinds are new, and the batch's earliest record of each is picked by aggregation.
+``dropDuplicates`` would keep an arbitrary one of the records that share a batch, and send all of
+a common kind to one task. So the state is an aggregate, the least position of each kind and day.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pairday.functions.days import UTC, day_end, local_day
 from pairday.operators.orders import Reason, accepted, mail_address, parse, reject_if, unwrap
 from pairday.operators.published import unquote
+from pairday.operators.skew import broadcast_if_small
 from pairday.settings import Codec, StreamSettings
 from pairday.sinks.tables import append_batch
 from pairday.sources.streams import Source
@@ -24,16 +25,19 @@ MESSAGE = (
 )
 
 
-def _new_today(records: DataFrame, kind: str, day: str, zone: str) -> DataFrame:
-    """Each ``kind`` in the first batch that has it on a ``day``, forgotten when that day ends."""
-    kinds = records.select(kind, day, runner.expiry(records, day_end(day, zone)))
-    return kinds.dropDuplicates().drop("expires_at")
+def _first_positions(records: DataFrame, kind: str, order: Sequence[str], zone: str) -> DataFrame:
+    """Where each ``kind`` in a batch first occurred on its day; forgotten when that day ends."""
+    midnight = day_end(local_day("arrived_at", zone), zone)
+    return (
+        records.select(kind, *order, runner.expiry(records, midnight))
+        .groupBy(kind, "expires_at")
+        .agg(F.min(F.struct(*order)).alias("first"))
+        .select("first.*")
+    )
 
 
-def _earliest(records: DataFrame, new: DataFrame, order: Sequence[str]) -> DataFrame:
-    rest = F.struct(*records.drop(*new.columns).columns)
-    earliest = records.groupBy(*new.columns).agg(F.min_by(rest, F.struct(*order)).alias("first"))
-    return earliest.join(new, new.columns, "left_semi").select(*new.columns, "first.*")
+def _only_first(records: DataFrame, firsts: DataFrame) -> DataFrame:
+    return records.join(broadcast_if_small(firsts), firsts.columns, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -50,20 +54,21 @@ class ResendFilterJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         order = runner.arrival_order(self.source)
-        orders = accepted(parse(unwrap(stream, self.codec))).select(
-            *order,
+        orders = runner.narrowed(
+            accepted(parse(unwrap(stream, self.codec))),
+            order,
             "customer_number",
             local_day("arrived_at", self.zone).alias("order_day"),
             "payload",
             F.unhex(F.sha2("payload", 256)).alias("digest"),
         )
-        orders = runner.shared(orders, order)
-        new = _new_today(orders, "digest", "order_day", self.zone)
-        return runner.start_with_state(orders, new, self.name, settings, self._write)
+        orders = runner.shared(orders.drop("reason", "record_value"), order)
+        firsts = _first_positions(orders, "digest", order, self.zone)
+        orders = runner.each_once(orders.drop("digest"), order)
+        return runner.start_with_state(orders, firsts, self.name, settings, self._write)
 
-    def _write(self, orders: DataFrame, new: DataFrame, batch_id: int) -> None:
-        kept = _earliest(orders, new, runner.arrival_order(self.source))
-        append_batch(kept.drop("digest"), self.table, batch_id)
+    def _write(self, orders: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        append_batch(_only_first(orders, firsts), self.table, batch_id)
 
 
 @dataclass(frozen=True)
@@ -95,12 +100,11 @@ class MailingJob:
         checked = parsed.withColumns({**message, "reason": reason})
         order = runner.arrival_order(self.source)
         records = runner.shared(runner.narrowed(checked, order, "customer_number", *message), order)
-        new = _new_today(accepted(records), "customer_number", "mail_day", self.zone)
+        firsts = _first_positions(accepted(records), "customer_number", order, self.zone)
         records = runner.each_once(records, order)
-        return runner.start_with_state(records, new, self.name, settings, self._write)
+        return runner.start_with_state(records, firsts, self.name, settings, self._write)
 
-    def _write(self, records: DataFrame, new: DataFrame, batch_id: int) -> None:
-        order = runner.arrival_order(self.source)
-        runner.set_aside(records, order, self.set_aside, batch_id)
-        usable = accepted(records).drop("reason", "record_value")
-        append_batch(_earliest(usable, new, order), self.outbox, batch_id)
+    def _write(self, records: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        runner.set_aside(records, firsts.columns, self.set_aside, batch_id)
+        messages = _only_first(records.drop("reason", "record_value"), firsts)
+        append_batch(messages, self.outbox, batch_id)

@@ -18,6 +18,13 @@ BATCH_BYTES = "spark.pairday.replay.batchBytes"
 _BYTES_PER_PARTITION = 64 * 2**20
 
 
+def sized_for(spark: SparkSession, settings: StreamSettings, stored_bytes: int) -> StreamSettings:
+    """``settings`` with no more state partitions than an input of known size has use for."""
+    useful = max(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_PER_PARTITION)
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful)
+    return replace(settings, state_partitions=settings.state_partitions or partitions)
+
+
 class Replay:
     """A bounded run of a job over finished topics whose stored rows lie in any order.
 
@@ -44,10 +51,7 @@ class Replay:
         self._spans = math.ceil(stored / batch_bytes)
         self._is_cut = self._spans > 1 or self._work.exists()
 
-        useful = max(spark.sparkContext.defaultParallelism, stored // _BYTES_PER_PARTITION)
-        self.settings = replace(
-            settings, state_partitions=settings.state_partitions or min(partitions, useful)
-        )
+        self.settings = sized_for(spark, settings, stored)
         self.sources = [self._source(index, topic) for index, topic in enumerate(topics)]
 
     def _source(self, index: int, topic: FolderTopic) -> FolderTopic:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: opening a source, keeping state, starting and waiting."""
 
 import logging
+import zlib
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
@@ -100,12 +101,13 @@ def start_stream(
     *,
     emits_on_expiry: bool = False,
 ) -> StreamingQuery:
-    """Start ``stream`` under ``name`` and pass each micro-batch to ``write``.
+    """Start ``stream`` and pass each micro-batch to ``write``.
 
+    The query's name stays the same over restarts and differs between deployments of one job.
     State normally gives its rows as they change; with ``emits_on_expiry``, only once they end.
     """
     writer = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(f"{name}_{zlib.crc32(settings.checkpoint.encode()):08x}")
         .outputMode("append" if emits_on_expiry else "update")
         .option("checkpointLocation", settings.checkpoint)
         .foreachBatch(write)

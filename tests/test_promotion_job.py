@@ -1,6 +1,7 @@
 """The production job over several batches, stops and crashes."""
 
 import base64
+import gzip
 import json
 import os
 from dataclasses import dataclass, replace
@@ -100,6 +101,39 @@ def test_a_crash_within_a_batch_neither_loses_nor_doubles_output(shop, after_pub
     assert_rows(shop.table("quarantine", "log_offset long, reason string"), [(3, "not_json")])
 
 
+@dataclass
+class SinkAfterLostExecutor:
+    """Drops every cached block first, as the loss of the executors that held them would."""
+
+    sink: Sink
+
+    def publish(self, records, order, batch_id):
+        context = records.sparkSession.sparkContext
+        blocks = context._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+        for rdd_id in context._jsc.getPersistentRDDs():
+            blocks.removeRdd(rdd_id, True)
+        self.sink.publish(records, order, batch_id)
+
+
+def test_a_batch_whose_cache_is_lost_midway_is_recomputed_alike(shop):
+    job = replace(job_for(shop), sink=SinkAfterLostExecutor(shop.sink))
+    completing = record(2, at(0, 10), order_text("c1", B))
+
+    shop.run(job, record(1, at(0, 9), order_text("c1", A)))
+    shop.run(job, completing, completing)
+    shop.run(job, completing, record(3, at(0, 11), order_text("c1")))
+
+    assert shop.published_offsets() == [2, 3]
+
+
+def test_orders_can_be_published_compressed(shop):
+    shop.sink = replace(shop.sink, value_format=ValueFormat.GZIP)
+    shop.run(job_for(shop), record(1, at(0), order_text("c1", A, B)))
+
+    (value,) = shop.table("published", "value binary").first()
+    assert gzip.decompress(value).decode() == order_text("c1", A, B)
+
+
 def test_an_order_stored_after_its_day_was_cleared_is_quarantined(shop, caplog):
     job = job_for(shop)
     late = order_text("c1", A, B)
