@@ -16,7 +16,7 @@ class _Parser(argparse.ArgumentParser):
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Its result has ``run``, to be called with a session and itself."""
+    """The parser of all commands. The parsed arguments name their command as ``run``."""
     parser = _Parser(prog="pairday", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     streams.add_commands(commands)

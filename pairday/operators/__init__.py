@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks; none of them reads or publishes a table."""
+"""DataFrame-to-DataFrame building blocks. A few keep working tables; none publishes one."""

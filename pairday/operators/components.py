@@ -1,6 +1,6 @@
 """Connected components of a graph with text ids.
 
-Rounds of large-star and small-star (Kiveris et al., "Connected Components in MapReduce and
+Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) turn every component into a star around its smallest id, in a number of steps that
 grows with the logarithm of its size. In between, each task merges what its own edges connect,
 which settles most small components at once.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pairday.functions.days import UTC, day_end, last_millisecond_before, local_day
 from pairday.functions.expressions import pinned
 from pairday.operators.orders import accepted
-from pairday.operators.pairs import SIGHTINGS, completion, is_due
+from pairday.operators.pairs import completion, is_due
 from pairday.operators.skew import broadcast_if_small, spread_join
 from pairday.settings import Emit
 

@@ -32,7 +32,7 @@ class LatestDays(StatefulProcessor):
     """Keeps a customer's latest creation days, however long the customer stays away.
 
     It gives back the days as they were before the batch. A built-in aggregate would only tell
-    what they are after it, which is too late to judge the orders within the batch.
+    what they are after it, which is too late to settle the orders within the batch.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:

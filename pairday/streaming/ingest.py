@@ -39,7 +39,8 @@ class IngestJob:
         stream = runner.open_stream(spark, self.source, settings)
         parsed = parse(unwrap(stream, self.codec), *ORDER_JSON.fieldNames())
         order = runner.arrival_order(self.source)
-        records = runner.each_once(runner.narrowed(parsed, order, "customer_number", "order"), order)
+        columns = runner.narrowed(parsed, order, "customer_number", "order")
+        records = runner.each_once(columns, order)
         return runner.start_stream(records, self.name, settings, self._write)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:

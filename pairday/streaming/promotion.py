@@ -23,7 +23,6 @@ from pairday.operators.orders import (
     reject_if,
     unwrap,
     with_legacy_keys,
-    without_accepted_values,
 )
 from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, completion, is_due, with_sightings
 from pairday.operators.skew import lookup_join
@@ -199,7 +198,7 @@ def export_flags(spark: SparkSession, checkpoint: str, path: str) -> None:
         named = StructType([StructField(name, f.dataType) for name, f in zip(names, layout)])
         state = stored.withColumn("value", F.col("value").cast(named)).select("key.*", "value.*")
         seen_a, seen_b = F.col("seen_a"), F.col("seen_b")
-        now = state.agg(F.max("last_arrival")).scalar()
+        now = state.agg(F.coalesce(F.max("last_arrival"), F.timestamp_seconds(F.lit(0)))).scalar()
         live = state.where((F.col("expires_at") > now) & (seen_a | seen_b))
         live.dropna(subset="customer_number").select(
             "customer_number",

@@ -52,9 +52,10 @@ def expiry(records: DataFrame, instant: Column) -> Column:
 
 
 def narrowed(records: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
-    """``identity`` and ``columns`` of the records, and what ``each_once`` and ``set_aside`` need."""
-    upkeep = [name for name in ("delivered_at", "reason", "record_value") if name in records.columns]
-    return without_accepted_values(records).select(*identity, *columns, *upkeep)
+    """``identity`` and ``columns`` with what ``each_once`` and ``set_aside`` need."""
+    delivery = ["delivered_at"] if "delivered_at" in records.columns else []
+    slim = without_accepted_values(records)
+    return slim.select(*identity, *columns, *delivery, "reason", "record_value")
 
 
 def shared(records: DataFrame, identity: Sequence[str]) -> DataFrame:

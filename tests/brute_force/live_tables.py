@@ -65,7 +65,8 @@ def promo_half_pair_reminders(data):
 
 def order_current_upsert(data):
     versions = sorted(archive(data) + orders(data), key=lambda order: order.arrived)
-    for key, group in grouped(versions, lambda o: (o.customer, text(o.root, "order_number"))).items():
+    purchases = grouped(versions, lambda o: (o.customer, text(o.root, "order_number")))
+    for key, group in purchases.items():
         if key[1] is not None:
             last = group[-1]
             status, grand = text(last.root, "status"), amount(last.root, "totals", "grand")
@@ -74,7 +75,7 @@ def order_current_upsert(data):
 
 def customer_contact_upsert(data):
     for customer, group in grouped(archive(data) + orders(data), lambda o: o.customer).items():
-        known = [(order.created or order.arrived, _email(order)) for order in group if _email(order)]
+        known = [(o.created or o.arrived, _email(o)) for o in group if _email(o)]
         newest = max((time for time, _ in known), default=None)
         email = min((email for time, email in known if time == newest), default=None)
         yield customer, email, newest, max(order.arrived for order in group)

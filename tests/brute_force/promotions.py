@@ -1,6 +1,7 @@
 """The detector in each of its settings."""
 
 from datetime import UTC, datetime, time
+from operator import itemgetter
 from zoneinfo import ZoneInfo, available_timezones
 
 from tests.brute_force.reading import (
@@ -52,7 +53,8 @@ def promo_order_job_compat(data):
 
 
 def promo_once_per_day_job(data):
-    return [(o.customer, o.day, *o.id, o.payload) for o in qualifying(orders(data), first_only=True)]
+    due = qualifying(orders(data), first_only=True)
+    return [(o.customer, o.day, *o.id, o.payload) for o in due]
 
 
 def promo_backfill_job(data, zone="Europe/Berlin"):
@@ -61,7 +63,7 @@ def promo_backfill_job(data, zone="Europe/Berlin"):
 
 
 def current_commits(data):
-    rows = sorted(table(data, "offset_commits"), key=lambda c: (c["committed_at"], c["next_offset"]))
+    rows = sorted(table(data, "offset_commits"), key=itemgetter("committed_at", "next_offset"))
     return {(row["consumer_group"], row["partition_id"]): row for row in rows}
 
 

@@ -107,8 +107,10 @@ def promo_rolling_24h(data):
 
 
 def promo_clock_disagreements(data):
-    arrival = set(_qualified(archive(data)))
-    created = set(_qualified(archive(data), lambda o: (o.customer, (o.created or o.arrived).date())))
+    def created_day(order):
+        return order.customer, (order.created or order.arrived).date()
+
+    arrival, created = set(_qualified(archive(data))), set(_qualified(archive(data), created_day))
     return [(*key, "arrival" if key in arrival else "created") for key in arrival ^ created]
 
 

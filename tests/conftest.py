@@ -7,9 +7,8 @@ from tests.made_up import OddShop, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = local_session(memory="8g")
-    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     # No result may depend on the session's zone, so the tests run in one far from UTC.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Marquesas")
     return session

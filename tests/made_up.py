@@ -155,7 +155,8 @@ class OddShop(random.Random):
     def gzip_record(self, payload: str) -> tuple:
         data = payload.encode()
         packed, two_members = gzip.compress(data), gzip.compress(data[:9]) + gzip.compress(data[9:])
-        variants = [data, packed[:-3], packed[:-8] + bytes(8), zlib.compress(data), two_members, b""]
+        wrong_checksum = packed[:-8] + bytes(8)
+        variants = [data, packed[:-3], wrong_checksum, zlib.compress(data), two_members, b""]
         return None, self.base64_value(packed if self.random() < 0.8 else self.choice(variants))
 
     def published_record(self, payload: str) -> tuple:

@@ -55,8 +55,8 @@ def test_each_command_fills_its_table(spark, odd_data, tmp_path, line):
 
 
 def test_feeds_with_their_own_codecs_are_merged_and_their_flags_exported(spark, odd_data, tmp_path):
-    merged = f"promote {STREAM} --merge gzip {{gzip_topic}} gzip --replay --sink {{table}} {{aside}}"
-    run(merged, odd_data, tmp_path)
+    merged = "--merge gzip {gzip_topic} gzip --replay --sink {table} {aside}"
+    run(f"promote {STREAM} {merged}", odd_data, tmp_path)
     run("export-flags --checkpoint {out}/checkpoint --table {out}/flags", odd_data, tmp_path)
 
     published = spark.read.parquet(str(tmp_path / "table"))

@@ -64,7 +64,8 @@ def test_republished_orders_decode_to_the_archived_fields(spark, data):
     for message_id, arrived_at, key, value in found:
         decoded = json.loads(plain_payload(value.encode()), parse_float=Decimal)
         decoded |= {"message_id": message_id, "arrived_at": arrived_at}
-        assert (key, decoded) == (expected[message_id].customer, _as_sent(expected[message_id].root))
+        assert key == expected[message_id].customer
+        assert decoded == _as_sent(expected[message_id].root)
         assert len(value) % 4 == 0
 
 
@@ -237,7 +238,8 @@ def test_uplift_covers_every_customer(spark, sample_data, empty_data):
 
 def test_uplift_finds_a_planted_effect_despite_uneven_mailing(spark, tmp_path):
     chance = random.Random(0)
-    usual, effect, mail_share = {"AA": 100, "BB": 300}, {"AA": 40, "BB": -10}, {"AA": 0.2, "BB": 0.7}
+    usual, effect = {"AA": 100, "BB": 300}, {"AA": 40, "BB": -10}
+    mail_share = {"AA": 0.2, "BB": 0.7}
     history, mails = [], []
     for number in range(2000):
         country = chance.choice(["AA", "BB"])

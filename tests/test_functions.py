@@ -51,7 +51,9 @@ def assert_alike(values, found, expected):
 
 
 texts = st.text('ab~{}[]:,"\\ \n\x1f0-.eé', max_size=6)
-numbers = st.from_regex(r"-?(0|[1-9][0-9]{0,19})(\.[0-9]{1,18})?([eE][+-]?[0-9]{1,2})?", fullmatch=True)
+numbers = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,19})(\.[0-9]{1,18})?([eE][+-]?[0-9]{1,2})?", fullmatch=True
+)
 scalars = st.one_of(texts, numbers, numbers.map(Number), st.sampled_from(ODD_VALUES))
 values = st.recursive(
     scalars,
@@ -94,7 +96,7 @@ def _repeats_a_name(payload):
 
 @pytest.fixture(scope="module")
 def payloads():
-    fixed = ["", " ", "null", '{"a":NaN}', "﻿{}", '{"a":{"b":1,}}', '{"a":[1,}}', "{1:2}"]
+    fixed = ["", " ", "null", '{"a":NaN}', "\ufeff{}", '{"a":{"b":1,}}', '{"a":[1,}}', "{1:2}"]
     generated = examples(orders, 1000) + examples(edited(orders), 1500)
     return [None, *fixed, *(payload for payload in generated if not _repeats_a_name(payload))]
 
@@ -148,7 +150,7 @@ def test_a_shape_names_only_fields_of_the_order_format():
 
 
 def test_only_strict_base64_decodes(spark):
-    near_misses = st.text("QUJD+/-_= \r\n ", max_size=9).map(str.encode)
+    near_misses = st.text("QUJD+/-_= \r\n\u2003", max_size=9).map(str.encode)
     encoded = st.binary(max_size=70).map(base64.b64encode)
     inputs = [None, *examples(near_misses, 3000), *examples(encoded | st.binary(max_size=4), 300)]
 
@@ -167,8 +169,8 @@ def test_bytes_become_text_and_one_line_of_base64(spark):
 
 
 def test_string_literals_escape_only_what_they_must(spark):
-    inputs = [None, "", '[a"\\/\b\t\n\f\r\x1f\x7fé😀 ]']
-    literals = [None, '""', '"[a\\"\\\\/\\b\\t\\n\\f\\r\\u001F\x7fé😀 ]"']
+    inputs = [None, "", '[a"\\/\b\t\n\f\r\x1f\x7fé😀\u2028]']
+    literals = [None, '""', '"[a\\"\\\\/\\b\\t\\n\\f\\r\\u001F\x7fé😀\u2028]"']
 
     assert evaluate(spark, encoding.to_string_literal, inputs) == literals
     assert evaluate(spark, encoding.from_string_literal, literals) == inputs

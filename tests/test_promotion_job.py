@@ -56,15 +56,14 @@ def test_the_second_of_two_orders_completes_the_pair_and_goes_out_unchanged(shop
 @pytest.mark.parametrize(("emit", "offsets"), [(Emit.ALL, [3, 4, 6, 8]), (Emit.FIRST, [3, 8])])
 def test_flags_survive_restarts_and_end_with_their_day(shop, emit, offsets):
     job = job_for(shop, promotion=Promotion(emit=emit))
-    completing = record(3, at(0, 10), order_text("c1", B))
+    has_a, has_b, both = order_text("c1", A), order_text("c1", B), order_text("c1", A, B)
+    completing = record(3, at(0, 10), has_b)
 
-    shop.run(job, record(1, at(0, 9), order_text("c1", A)), record(2, at(0, 9), order_text("c2", B)))
+    shop.run(job, record(1, at(0, 9), has_a), record(2, at(0, 9), order_text("c2", B)))
     shop.run(job, completing)
     shop.run(job, completing, record(4, at(0, 10), order_text("c1")))
-    shop.run(
-        job, record(6, at(0, 23.9), order_text("c1", A, B)), record(7, at(1, 0), order_text("c1", B))
-    )
-    shop.run(job, record(8, at(1, 5), order_text("c1", A)))
+    shop.run(job, record(6, at(0, 23.9), both), record(7, at(1, 0), has_b))
+    shop.run(job, record(8, at(1, 5), has_a))
     last = shop.run(job, record(9, at(1, 6), order_text("c2", A)))
 
     assert shop.published_offsets() == offsets
@@ -180,7 +179,8 @@ def test_flags_are_handed_from_one_deployment_to_the_next(spark, tmp_path):
 
     job = job_for(new, saved_flags=old.path("flags"))
     new.run(job, record(3, at(1, 13), order_text("c2", B)))
-    write_rows(old.folder / "flags" / "later.parquet", SAVED_FLAGS, [("c2", True, True, end_of_day)])
+    saved_later = [("c2", True, True, end_of_day)]
+    write_rows(old.folder / "flags" / "later.parquet", SAVED_FLAGS, saved_later)
     new.run(
         job,
         record(4, at(1, 14), order_text("c1", B)),

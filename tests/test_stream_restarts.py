@@ -162,13 +162,16 @@ def test_an_old_order_that_arrives_late_does_not_change_the_address(spark, shop,
 
 def test_a_customers_current_day_outlasts_restarts_and_long_absence(shop):
     def created(offset, arrival_day, day, *skus):
-        return record(offset, at(arrival_day), order_text("c1", *skus, created_at=at(day).isoformat()))
+        text = order_text("c1", *skus, created_at=at(day).isoformat())
+        return record(offset, at(arrival_day), text)
 
     job = CreatedDayJob(shop.topic, shop.sink, shop.path("late"), shop.path("quarantine"))
 
     shop.run(job, created(1, 1, 1, A))
     crash_and_recover(shop, job)
-    shop.run(job, created(2, 90, 0, A, B), created(3, 90, 1, B), created(4, 90, 2), created(5, 90, 1))
+    shop.run(
+        job, created(2, 90, 0, A, B), created(3, 90, 1, B), created(4, 90, 2), created(5, 90, 1)
+    )
 
     assert shop.published_offsets() == [3]
     assert_rows(shop.table("late", "log_offset long, outcome string"), [(2, "late"), (5, "late")])
