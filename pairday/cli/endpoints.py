@@ -30,11 +30,10 @@ def reading(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("reading").add_argument
     add("--source", required=True, help="kafka:TOPIC, text:FOLDER or the path of a stored topic")
     add("--brokers", help="Kafka bootstrap servers")
-    add("--group", help="consumer group")
+    add("--group", help="consumer group, from whose committed offsets a new job starts")
     add("--kafka", **_SETTINGS, help="a setting for consumer and producer, such as for security")
     add("--consumer", **_SETTINGS, help="a setting for the consumer alone")
-    add("--commits", metavar="PATH", help="first start from the group's offsets in this commit log")
-    add("--partitions", type=int, help="number of the Kafka topic's partitions, for --commits")
+    add("--commits", metavar="PATH", help="the log of the group's offsets in a stored topic")
     add("--batch-limit", type=int, help="most Kafka records, or files, in one micro-batch")
 
     add = parser.add_argument_group("running").add_argument
@@ -52,7 +51,7 @@ def publishing(parser: ArgumentParser) -> None:
     value_format(parser)
 
 
-def _needed(args: Namespace, option: str, purpose: str):
+def _needed(args: Namespace, option: str, purpose: str) -> str:
     if (value := getattr(args, option)) is None:
         raise SystemExit(f"pairday: --{option} is needed {purpose}")
     return value
@@ -61,27 +60,24 @@ def _needed(args: Namespace, option: str, purpose: str):
 def source_from(
     spark: SparkSession, args: Namespace, address: str, time_column: str = "arrived_at"
 ) -> Source:
-    """The source at ``address``. The main source starts from ``--commits`` if those are given."""
+    """The source at ``address``, placed at the offsets of ``--group`` if there is one."""
     if address.startswith(_TEXT):
         return TextFolder(address.removeprefix(_TEXT), args.batch_limit)
     if address.startswith(_KAFKA):
-        topic = BrokerTopic(
+        live = BrokerTopic(
             _needed(args, "brokers", "to read from Kafka"),
             address.removeprefix(_KAFKA),
             args.group,
             dict(args.kafka + args.consumer),
             records_per_batch=args.batch_limit,
         )
-    else:
-        topic = FolderTopic(address, time_column, args.batch_limit)
+        return broker_from_commits(spark, live) if args.group else live
+    stored = FolderTopic(address, time_column, args.batch_limit)
     if not args.commits or address != args.source:
-        return topic
-
-    group = _needed(args, "group", "with --commits")
+        return stored
     commits = spark.read.schema(TABLES["offset_commits"]).parquet(args.commits)
-    if isinstance(topic, BrokerTopic):
-        return broker_from_commits(topic, commits, _needed(args, "partitions", "with --commits"))
-    return folder_from_commits(topic, commits, group, args.checkpoint)
+    group = _needed(args, "group", "with --commits")
+    return folder_from_commits(stored, commits, group, args.checkpoint)
 
 
 def sink_from(args: Namespace) -> Sink:

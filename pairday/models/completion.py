@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairday.functions.days import HOUR, day_end, seconds_between
-from pairday.operators.pairs import CUSTOMER_DAY, both_seen, with_sightings
+from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, both_seen, with_sightings
 from pairday.schemas import ARCHIVE_ORDER
 from pairday.settings import STANDARD_PROMOTION, Promotion
 from pairday.storage import materialize
@@ -47,14 +47,10 @@ def opening_orders(orders: DataFrame, promotion: Promotion = STANDARD_PROMOTION)
 
     The features come from that order and from the customer's earlier days, never from later.
     """
-    opening = F.struct(
-        *ARCHIVE_ORDER,
-        "has_a",
-        "has_b",
-        "status",
-        F.col("shipping.method.description").alias("delivery"),
-        F.log(F.size("skus")).alias("log_skus"),
-    )
+    delivery = F.col("shipping.method.description").alias("delivery")
+    narrow = orders.select(*ARCHIVE_ORDER, "customer_number", "skus", "status", delivery)
+    log_skus = F.log(F.size("skus")).alias("log_skus")
+    opening = F.struct(*ARCHIVE_ORDER, *SIGHTINGS, "status", "delivery", log_skus)
     earlier = (
         Window.partitionBy("customer_number")
         .orderBy("order_day")
@@ -62,7 +58,7 @@ def opening_orders(orders: DataFrame, promotion: Promotion = STANDARD_PROMOTION)
     )
     hours_left = seconds_between("arrived_at", day_end("order_day", promotion.zone)) / HOUR
     return (
-        with_sightings(orders, promotion)
+        with_sightings(narrow, promotion)
         .where(F.col("has_a") | F.col("has_b"))
         .groupBy(*CUSTOMER_DAY)
         .agg(F.min(opening).alias("opening"), both_seen().alias("completed"))

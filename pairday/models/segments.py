@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pairday.models.clustering import best_kmeans
 from pairday.operators.pairs import CUSTOMER_DAY, with_sightings
+from pairday.schemas import ARCHIVE_ORDER
 from pairday.settings import STANDARD_PROMOTION, Promotion
 from pairday.storage import materialize
 
@@ -19,11 +20,12 @@ _ADD_LOGARITHMS = """
 
 def customer_profiles(orders: DataFrame, promotion: Promotion = STANDARD_PROMOTION) -> DataFrame:
     """Per customer: orders, spend, days since their last order, and share with a promoted sku."""
-    sighted = with_sightings(orders, promotion)
+    narrow = orders.select(*ARCHIVE_ORDER, "customer_number", "skus", "totals.grand")
+    sighted = with_sightings(narrow, promotion)
     promoted = (F.col("has_a") | F.col("has_b")).cast("int").alias("promoted")
     today = sighted.agg(F.max("order_day")).scalar()
     return (
-        sighted.select("message_id", *CUSTOMER_DAY, "totals.grand", promoted)
+        sighted.select("message_id", *CUSTOMER_DAY, "grand", promoted)
         .distinct()
         .groupBy("customer_number")
         .agg(

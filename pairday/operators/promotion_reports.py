@@ -83,6 +83,27 @@ def flag_lifetimes(
     )
 
 
+def flag_load(orders: DataFrame, promotion: Promotion = STANDARD_PROMOTION) -> DataFrame:
+    """How a day's state builds up: customers seen and flagged by the end of each hour of it.
+
+    Hours are counted from the day's start; one in which neither number grows has no row.
+    """
+    flagged_at = F.when(F.col("has_a") | F.col("has_b"), F.col("arrived_at"))
+    firsts = {"customers": F.min("arrived_at"), "flagged_customers": F.min(flagged_at)}
+    hour = F.floor(seconds_between(day_start("order_day", promotion.zone), "since") / HOUR)
+    so_far = Window.partitionBy("order_day").orderBy("hour")
+    return (
+        with_sightings(orders, promotion)
+        .groupBy(*CUSTOMER_DAY)
+        .agg(*(first.alias(name) for name, first in firsts.items()))
+        .unpivot("order_day", list(firsts), "counted_in", "since")
+        .dropna(subset="since")
+        .groupBy("order_day", hour.cast("int").alias("hour"))
+        .agg(*(F.count_if(F.col("counted_in") == name).alias(name) for name in firsts))
+        .withColumns({name: F.sum(name).over(so_far) for name in firsts})
+    )
+
+
 def daily_funnel(
     orders: DataFrame, order: Sequence[str], promotion: Promotion = STANDARD_PROMOTION
 ) -> DataFrame:
@@ -123,15 +144,17 @@ def revocations(
     decides for all of them. An order without a number is a purchase by itself.
     """
     position = F.struct(*order)
-    is_void = F.col("status").eqNullSafe("cancelled") | F.col("payment_details.status").eqNullSafe(
-        "declined"
+    cancelled = F.col("status").eqNullSafe("cancelled")
+    declined = F.col("payment_details.status").eqNullSafe("declined")
+    versions = orders.select(
+        *order, "customer_number", "order_number", "skus", (cancelled | declined).alias("void")
     )
     sighting = F.when(F.col("has_a") | F.col("has_b"), F.struct("order_day", *SIGHTINGS))
     sightings = (
-        with_sightings(orders, promotion)
+        with_sightings(versions, promotion)
         .groupBy("customer_number", "order_number", F.when(F.isnull("order_number"), position))
         # At most three different sightings a day, however many versions a purchase has.
-        .agg(F.max_by(is_void, position).alias("void"), F.collect_set(sighting).alias("sightings"))
+        .agg(F.max_by("void", position).alias("void"), F.collect_set(sighting).alias("sightings"))
         .select("customer_number", "void", F.inline("sightings"))
     )
     lost_a, lost_b = f"lost_{promotion.sku_a}", f"lost_{promotion.sku_b}"

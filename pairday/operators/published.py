@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pairday.functions.encoding import from_string_literal, utf8_text
 from pairday.functions.expressions import pinned
-from pairday.operators.orders import Reason, parse
+from pairday.operators.orders import SKU_PATH, Reason, accepted, parse
+from pairday.operators.pairs import CUSTOMER_DAY, with_sightings
 from pairday.operators.skew import with_group_values
 from pairday.schemas import RECORD_ID
+from pairday.settings import STANDARD_PROMOTION, Promotion
 from pairday.storage import materialize
 
 _PUBLISH_ORDER = ("published_at", *RECORD_ID)
@@ -46,3 +48,21 @@ def audit_published(topic: DataFrame) -> DataFrame:
     return with_group_values(records, ["digest"], original, RECORD_ID).select(
         *RECORD_ID, verdict.alias("verdict"), "customer_number"
     )
+
+
+def days_with_lost_records(
+    topic: DataFrame, promotion: Promotion = STANDARD_PROMOTION
+) -> DataFrame:
+    """Customer days whose first readable record holds neither promoted product.
+
+    The order that completes a pair always holds one, so on such a day an earlier record is lost or
+    unreadable, or the publisher's flags outlived their day.
+    """
+    orders = with_sightings(accepted(parse(unquote(topic), SKU_PATH)), promotion, "published_at")
+    first = F.struct(*_PUBLISH_ORDER, (F.col("has_a") | F.col("has_b")).alias("promoted"))
+    return (
+        orders.groupBy(*CUSTOMER_DAY)
+        .agg(F.min(first).alias("first"))
+        .where(~F.col("first.promoted"))
+        .select(*CUSTOMER_DAY, *(f"first.{name}" for name in _PUBLISH_ORDER))
+    )

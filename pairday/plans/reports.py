@@ -14,7 +14,7 @@ from pairday.operators import (
 )
 from pairday.operators.orders import SKU_PATH, topic_orders
 from pairday.operators.pairs import same_day_events
-from pairday.operators.published import audit_published
+from pairday.operators.published import audit_published, days_with_lost_records
 from pairday.operators.rules import backtest
 from pairday.schemas import ARCHIVE_ORDER, RECORD_ID, TOPIC_ORDER
 from pairday.settings import Promotion
@@ -54,6 +54,11 @@ def flag_expiry_timers(
     return promotion_reports.flag_lifetimes(orders, topic, Promotion(zone=zone))
 
 
+def flag_state_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers the detector holds state for, hour by hour, for sizing its store."""
+    return promotion_reports.flag_load(_topic_orders(spark, data_dir, SKU_PATH))
+
+
 def qualified_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's customers and days with both products, and the evidence."""
     return promotion_reports.qualified_days(read_archive(spark, data_dir), ARCHIVE_ORDER)
@@ -146,7 +151,12 @@ def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every record of the sink topic."""
-    return audit_published(read_table(spark, data_dir, "promo_topic"))
+    return audit_published(read_for_decoding(spark, data_dir, "promo_topic"))
+
+
+def promo_topic_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer days in the sink topic that lack the order which completed the pair."""
+    return days_with_lost_records(read_for_decoding(spark, data_dir, "promo_topic"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def write_once(rows: DataFrame, path: str, name: str, partition_by: Sequence[str
     signature = f"_writer-{stream_id or 'batch'}"
     if not target.exists():
         pending = _write_pending(rows, table, partition_by)
-        (pending / signature).create()
+        (pending / signature).touch()
         pending.move_to(target)
     elif not (target / signature).exists():
         raise FileExistsError(f"{target.path} was written under another checkpoint")

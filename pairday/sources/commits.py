@@ -1,9 +1,10 @@
 """Starting a source where a consumer group left off, and at the end where it has no commit."""
 
 import logging
+from contextlib import closing
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairday.operators.offsets import current_commits
@@ -17,47 +18,53 @@ _KAFKA_END = -1
 _STARTS = "start_offsets"
 
 
-def _committed(commits: DataFrame, group: str) -> DataFrame:
-    own = commits.where(F.col("consumer_group") == group)
-    return current_commits(own).select("partition_id", "next_offset")
-
-
 def folder_from_commits(
     topic: FolderTopic, commits: DataFrame, group: str, checkpoint: str
 ) -> FolderTopic:
     """``topic`` without the records that ``group`` has read.
 
     The starting points are fixed on the first call and kept with the job's ``checkpoint``, so
-    commits made later do not move a running job. Their table also reports, by a null
-    ``next_offset``, the partitions without a commit.
+    commits made later do not move a running job.
     """
     spark = commits.sparkSession
     stored = Folder(spark, checkpoint) / _STARTS
     if not stored.exists():
         ends = topic.snapshot(spark).groupBy("partition_id").agg(F.max("log_offset").alias("last"))
-        starts = ends.join(_committed(commits, group), "partition_id", "full").select(
+        committed = current_commits(commits.where(F.col("consumer_group") == group))
+        starts = ends.join(committed, "partition_id", "full").select(
             "partition_id",
             "next_offset",
             F.coalesce("next_offset", F.col("last") + 1).alias("start_offset"),
         )
         write_once(starts, checkpoint, _STARTS)
         starts = read_parquet(spark, [stored.path], starts.schema)
-        if uncommitted := starts.where(F.col("next_offset").isNull()).count():
-            log.warning(
-                "%d partitions have no commit of %s and start at their end, see %s",
-                uncommitted,
-                group,
-                stored.path,
-            )
+        uncommitted = starts.where(F.col("next_offset").isNull()).select("partition_id")
+        _report_uncommitted([partition for (partition,) in uncommitted.collect()], group)
     return replace(topic, start_offsets=stored.path)
 
 
-def broker_from_commits(topic: BrokerTopic, commits: DataFrame, partitions: int) -> BrokerTopic:
-    """``topic``, which has ``partitions`` partitions, starting from its group's commits."""
-    if not topic.group:
-        raise ValueError("starting from commits needs a consumer group")
-    known = _committed(commits, topic.group).where(F.col("partition_id").between(0, partitions - 1))
-    offsets = dict(known.collect())
-    if uncommitted := sorted(set(range(partitions)).difference(offsets)):
-        log.warning("partitions %s have no commit and start at their end", uncommitted)
-    return replace(topic, start_offsets={p: offsets.get(p, _KAFKA_END) for p in range(partitions)})
+def broker_from_commits(spark: SparkSession, topic: BrokerTopic) -> BrokerTopic:
+    """``topic``, starting from the offsets that the broker holds for its consumer group.
+
+    Spark uses them on a job's first start only; after that its checkpoint decides.
+    """
+    with closing(_admin_client(spark, topic)) as admin:
+        description = admin.describeTopics([topic.topic]).allTopicNames().get()[topic.topic]
+        commits = admin.listConsumerGroupOffsets(topic.group).partitionsToOffsetAndMetadata().get()
+    offsets = {info.partition(): _KAFKA_END for info in description.partitions()}
+    for place, commit in commits.items():
+        if place.topic() == topic.topic and commit is not None:
+            offsets[place.partition()] = commit.offset()
+    _report_uncommitted([p for p, offset in offsets.items() if offset == _KAFKA_END], topic.group)
+    return replace(topic, start_offsets=offsets)
+
+
+def _admin_client(spark: SparkSession, topic: BrokerTopic):
+    """Kafka's own admin client, which comes with Spark's Kafka connector."""
+    settings = {**topic.consumer, "bootstrap.servers": topic.servers}
+    return spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+
+
+def _report_uncommitted(partitions: list[int], group: str) -> None:
+    if partitions:
+        log.warning("%s has no commit for partitions %s", group, sorted(partitions))

@@ -42,7 +42,7 @@ class BrokerTopic:
 
     Attributes:
         group: The consumer group to present to the broker. Spark keeps its progress in its
-            checkpoint and neither reads nor commits the group's offsets.
+            checkpoint; ``pairday.sources.commits`` starts a job from the group's offsets.
         consumer: Consumer settings such as ``security.protocol``, passed through unchanged.
         start_offsets: Where each partition starts on the first run, -1 meaning its end.
             Without them, every partition starts at its end.
@@ -169,9 +169,11 @@ class TextFolder:
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.posexplode(F.split("value", r"\r\n?|\n")).alias("index", "line"),
         )
-        return lines.where(F.col("line") != "").select(
+        records = lines.where(F.col("line") != "").select(
             "file_name",
             (F.col("index") + 1).alias("line_no"),
             "arrived_at",
             F.col("line").cast("binary").alias("record_value"),
         )
+        # One task has to number a file's lines, but decoding them is what takes the time.
+        return records.repartition(*self.record_id)

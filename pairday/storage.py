@@ -52,10 +52,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def create(self) -> None:
-        """Make the folder if it is missing."""
+    def touch(self) -> None:
+        """Make an empty file at the path."""
         file_system, location = self._resolve()
-        file_system.mkdirs(location)
+        file_system.createNewFile(location)
 
     def move_to(self, target: "Folder") -> None:
         """Rename to ``target``, which must not exist yet."""

@@ -2,14 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from pairday.functions.days import created_time
 from pairday.operators.created_days import CREATED_DAY, Outcome, with_outcomes
@@ -22,8 +21,9 @@ from pairday.sinks.topics import CONTENT, Sink
 from pairday.sources.streams import Source
 from pairday.streaming import runner
 
-# The latest creation day of any of a customer's orders, and of one with each product.
-_DAYS = StructType([StructField(name, DateType()) for name in ("created_day", "day_a", "day_b")])
+# The latest creation day of any of a customer's orders, and of one with each product. They are
+# days since the epoch, because senders write dates that Python's own type cannot hold.
+_DAYS = StructType([StructField(name, IntegerType()) for name in ("day", "day_a", "day_b")])
 _CUSTOMER_DAYS = StructType([StructField("customer_number", StringType()), *_DAYS])
 _ARROW_BATCHES_PER_CHUNK = 100
 
@@ -49,8 +49,8 @@ class LatestDays(StatefulProcessor):
             yield Row(*_CUSTOMER_DAYS.fieldNames())(*key, *before)
 
 
-def _later(left: date | None, right: date | None) -> date | None:
-    return max(left, right) if left and right else left or right
+def _later(*days: int | None) -> int | None:
+    return max((day for day in days if day is not None), default=None)
 
 
 def _latest_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,17 +63,21 @@ def _latest_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _carried_days(orders: DataFrame) -> DataFrame:
     """The current day and flags that each customer in a batch had before it."""
-    day = F.col("created_day")
-    days = {"day_a": F.when(F.col("has_a"), day), "day_b": F.when(F.col("has_b"), day)}
+    day = F.col("day")
     return (
-        orders.where(day.isNotNull())
-        .withColumns(days)
+        orders.dropna(subset="created_day")
+        .withColumn("day", F.unix_date("created_day"))
+        .withColumns({"day_a": F.when(F.col("has_a"), day), "day_b": F.when(F.col("has_b"), day)})
         .select(*_CUSTOMER_DAYS.fieldNames())
         .mapInArrow(_latest_per_task, _CUSTOMER_DAYS)
         .groupBy("customer_number")
         .transformWithState(LatestDays(), _CUSTOMER_DAYS, "Update", "None")
-        .withColumns({"has_a": F.col("day_a") == day, "has_b": F.col("day_b") == day})
-        .select(*CREATED_DAY, *SIGHTINGS)
+        .select(
+            "customer_number",
+            F.date_from_unix_date(day).alias("created_day"),
+            (F.col("day_a") == day).alias("has_a"),
+            (F.col("day_b") == day).alias("has_b"),
+        )
     )
 
 

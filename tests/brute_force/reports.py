@@ -55,6 +55,18 @@ def flag_expiry_timers(data, zone="Australia/Sydney"):
         yield customer, day, group[0].arrived, expires, hours, held(group) >= PAIR, expired
 
 
+def flag_state_load(data):
+    for day, group in grouped(orders(data), lambda order: order.day).items():
+        before = (0, 0)
+        for hour in range(24):
+            so_far = [order for order in group if order.arrived.hour <= hour]
+            flagged = {order.customer for order in so_far if order.skus & PAIR}
+            counts = len({order.customer for order in so_far}), len(flagged)
+            if counts != before:
+                yield day, hour, *counts
+            before = counts
+
+
 def qualified_customer_days(data):
     for key, group in _qualified(archive(data)).items():
         firsts = (min(order.arrived for order in group if sku in order.skus) for sku in (A, B))
@@ -220,6 +232,12 @@ def promo_topic_audit(data):
         yield *record.id, verdict, record.customer
 
 
+def promo_topic_lost_records(data):
+    for key, (first, *_) in grouped(orders(data, "promo_topic"), customer_day).items():
+        if not first.skus & PAIR:
+            yield *key, first.arrived, *first.id
+
+
 def topic_offset_audit(data):
     for partition, rows in grouped(table(data, "order_topic"), lambda r: r["partition_id"]).items():
         offsets = sorted({row["log_offset"] for row in rows})

@@ -1,6 +1,7 @@
 """The command line, and the Kafka settings that it passes on. No broker is contacted."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +13,7 @@ from pairday.sources.tables import table_path
 from tests.brute_force import promotions as slow
 from tests.brute_force.reading import A, B
 from tests.compare import assert_rows, rows_of
-from tests.made_up import at, order_text, record, write_rows, write_tables
+from tests.made_up import at, order_text, record, write_rows
 
 STREAM = "--source {order_topic} --checkpoint {out}/checkpoint"
 COMMANDS = [
@@ -67,8 +68,25 @@ def test_feeds_with_their_own_codecs_are_merged_and_their_flags_exported(spark,
     assert not spark.read.parquet(str(tmp_path / "flags")).isEmpty()
 
 
+def returning(**results):
+    """A stand-in for a Java object whose named methods give the named results."""
+    return Mock(**{f"{method}.return_value": result for method, result in results.items()})
+
+
 @pytest.fixture
-def kafka_arguments(tmp_path):
+def kafka_arguments(tmp_path, monkeypatch):
+    partitions = returning(partitions=[returning(partition=number) for number in range(3)])
+    offsets = {
+        returning(topic="orders", partition=0): returning(offset=7),
+        returning(topic="orders", partition=1): None,
+        returning(topic="other", partition=2): returning(offset=5),
+    }
+    admin = returning(
+        describeTopics=returning(allTopicNames=returning(get={"orders": partitions})),
+        listConsumerGroupOffsets=returning(partitionsToOffsetAndMetadata=returning(get=offsets)),
+    )
+    monkeypatch.setattr("pairday.sources.commits._admin_client", lambda spark, topic: admin)
+
     # The broker address is made up for the test.
     settings = tmp_path / "job.args"
     settings.write_text(
@@ -82,11 +100,8 @@ def kafka_arguments(tmp_path):
     return ["promote", f"@{settings}"]
 
 
-def test_kafka_settings_and_committed_offsets_are_passed_through(spark, tmp_path, kafka_arguments):
-    commits = [("promo-mail", 0, 9, at(0)), ("promo-mail", 0, 7, at(1)), ("other", 1, 5, at(0))]
-    log = table_path(write_tables(tmp_path, offset_commits=commits), "offset_commits")
-    more = ["--commits", log, "--partitions", "2", "--batch-limit", "1000"]
-    args = build_parser().parse_args(kafka_arguments + more)
+def test_kafka_settings_and_committed_offsets_are_passed_through(spark, kafka_arguments):
+    args = build_parser().parse_args([*kafka_arguments, "--batch-limit", "1000"])
 
     assert source_from(spark, args, args.source).options() == {
         "kafka.bootstrap.servers": "broker.invalid:9093",
@@ -94,7 +109,7 @@ def test_kafka_settings_and_committed_offsets_are_passed_through(spark, tmp_path
         "kafka.metadata.max.age.ms": "10000",
         "kafka.group.id": "promo-mail",
         "subscribe": "orders",
-        "startingOffsets": '{"orders": {"0": 7, "1": -1}}',
+        "startingOffsets": '{"orders": {"0": 7, "1": -1, "2": -1}}',
         "maxOffsetsPerTrigger": "1000",
     }
     assert sink_from(args).options() == {

@@ -205,7 +205,7 @@ def test_committed_offsets_place_only_the_first_start(spark, shop, caplog):
     shop.run(job_from(("g", 0, 99, at(1))))
 
     assert shop.published_offsets() == [2, 3, 12]
-    assert "1 partitions have no commit" in caplog.text
+    assert "g has no commit for partitions [1]" in caplog.text
 
 
 def test_legacy_keys_publish_null_records_and_report_their_number(shop):

@@ -177,6 +177,16 @@ def test_a_customers_current_day_outlasts_restarts_and_long_absence(shop):
     assert_rows(shop.table("late", "log_offset long, outcome string"), [(2, "late"), (5, "late")])
 
 
+def test_created_times_at_the_ends_of_the_calendar_do_not_stop_the_job(shop):
+    stamps = ["0001-01-01T00:00:00+10:00", "9999-12-31T23:59:59-05:00", "1970-01-01T00:00:00Z"]
+    records = [record(n, at(0), order_text("c1", A, B, created_at=s)) for n, s in enumerate(stamps)]
+    job = CreatedDayJob(shop.topic, shop.sink, shop.path("late"), shop.path("quarantine"))
+
+    shop.run(job, *records)
+
+    assert shop.published_offsets() == [0, 1]
+
+
 def test_each_rule_clears_its_flags_at_its_own_midnight(shop, caplog):
     rules = [
         (1, A, B, "UTC", "all", None, None),
