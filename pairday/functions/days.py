@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTC = "UTC"
-MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 

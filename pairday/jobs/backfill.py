@@ -41,7 +41,7 @@ def backfill(
     """Write a stored topic's qualifying orders to ``table``, split by local day.
 
     A run replaces, in both tables, the days it has records for and leaves the others. Orders are
-    parsed once and judged as narrow rows; payloads are fetched again only for those that qualify.
+    parsed once and compared as narrow rows; payloads are fetched again only for those that qualify.
     """
     if first_day:
         topic = topic.where(F.col("arrived_at") >= day_start(F.lit(first_day), promotion.zone))
@@ -49,16 +49,13 @@ def backfill(
         topic = topic.where(F.col("arrived_at") < day_end(F.lit(last_day), promotion.zone))
 
     parsed = with_sightings(parse(unwrap(topic, codec), SKU_PATH), promotion)
-    records = materialize(
-        without_accepted_values(parsed).select(
-            *TOPIC_ORDER, *CUSTOMER_DAY, *SIGHTINGS, "reason", "record_value"
-        )
-    )
+    narrow = (*TOPIC_ORDER, *CUSTOMER_DAY, *SIGHTINGS, "reason", "record_value")
+    records = materialize(without_accepted_values(parsed).select(*narrow).distinct())
     store_dead_letters(rejected(records), records, quarantine, promotion.zone)
 
     day = F.col("order_day").alias("local_day")
     due = qualifying_rows(accepted(records), CUSTOMER_DAY, TOPIC_ORDER, promotion.emit)
-    due = materialize(due.select(*RECORD_ID, "customer_number", day).distinct())
+    due = materialize(due.select(*RECORD_ID, "customer_number", day))
     fetched = topic.select(*TOPIC_ORDER, "record_value").join(
         broadcast_if_small(due), list(RECORD_ID)
     )
@@ -71,7 +68,7 @@ def backfill_shopper_days(
 ) -> DataFrame:
     """The archived orders that qualify on the shopper's own day.
 
-    Orders without a created time cannot be judged and are listed in a new table ``undated``.
+    Orders without a created time have no such day and are listed in a new table ``undated``.
     """
     orders = archived_orders(history)
     orders.where(created_time(F.col("created_at")).isNull()).select(

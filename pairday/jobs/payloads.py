@@ -86,9 +86,7 @@ def republish_archive(history: DataFrame, folder: str, partitions: int = 1024) -
     records = archived_orders(history).select(
         *ARCHIVE_ORDER, F.col("customer_number").alias("record_key"), F.to_json(order).alias("text")
     )
-    # One range shuffle serves both to bring repeated rows together and to order the files.
-    ordered = records.repartitionByRange(*ARCHIVE_ORDER).distinct()
-    ordered.sortWithinPartitions(*ARCHIVE_ORDER).select(
+    records.distinct().orderBy(*ARCHIVE_ORDER).select(
         F.pmod(F.xxhash64("record_key"), F.lit(partitions)).alias("partition_id"),
         F.col("message_id").alias("log_offset"),
         "arrived_at",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pairday.functions.days import local_day
 from pairday.operators.pairs import CUSTOMER_DAY
 from pairday.operators.skew import lookup_join
+from pairday.session import shuffle_partitions
 from pairday.storage import materialize
 
 PAIR = ("sku_a", "sku_b")
@@ -48,8 +49,7 @@ def _stripes(rows: DataFrame) -> DataFrame:
 
 def _spread(stripes: DataFrame, *keys: str) -> DataFrame:
     """Stripes are few and small before they are expanded, so Spark must not coalesce them."""
-    partitions = int(stripes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stripes.repartition(partitions, *keys)
+    return stripes.repartition(shuffle_partitions(stripes.sparkSession), *keys)
 
 
 def _sku_counts(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -83,7 +83,7 @@ def sku_pairs(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
         .withColumn("customers", F.lit(1))
     )
     mixed = baskets.where(~F.col("one_order")).select(*CUSTOMER_DAY)
-    parts = _order_skus(orders).where(F.size("skus") > 1)
+    parts = _order_skus(orders).where(F.size("skus") > 1).distinct()
     in_orders = (
         _stripes(lookup_join(parts, mixed, CUSTOMER_DAY, ["skus"], "left_semi"))
         .select(*CUSTOMER_DAY, *pair)
@@ -121,17 +121,14 @@ def frequent_bundles(
     total = baskets.count()
     needed = max(min_baskets, -(-total // one_in))
     common = _without_rare(baskets, _sku_counts(baskets, needed))
-    stripes = common.select(F.array().cast("array<string>").alias("bundle"), "skus")
-
-    levels = []
-    for _ in range(2, max_size + 1):
-        if levels:
-            stripes = _narrowed(stripes, levels[-1])
-        stripes = _stripes(stripes).select(_grown().alias("bundle"), "skus")
-        if not levels:
-            stripes = _spread(stripes, "bundle", "skus")
-        counts = stripes.select("bundle", F.explode("skus").alias("sku")).groupBy("bundle", "sku")
-        levels.append(materialize(counts.count().where(F.col("count") >= needed)))
+    empty = F.array().cast("array<string>").alias("bundle")
+    whole = common.select(F.hash(*CUSTOMER_DAY).alias("basket"), empty, "skus")
+
+    stripes = _spread(_extended(whole), "basket", "bundle")
+    levels = [_frequent(stripes, needed)]
+    for _ in range(2, max_size):
+        stripes = _extended(_narrowed(stripes, levels[-1]))
+        levels.append(_frequent(stripes, needed))
 
     return reduce(DataFrame.union, levels).select(
         _grown().alias("skus"),
@@ -145,10 +142,24 @@ def _grown() -> Column:
     return F.concat("bundle", F.array("sku"))
 
 
+def _extended(stripes: DataFrame) -> DataFrame:
+    """Move each of a stripe's skus in turn into its bundle."""
+    return _stripes(stripes).select("basket", _grown().alias("bundle"), "skus")
+
+
+def _frequent(stripes: DataFrame, needed: int) -> DataFrame:
+    """Each bundle and further ``sku`` that are together in at least ``needed`` baskets, stored."""
+    counts = stripes.select("bundle", F.explode("skus").alias("sku")).groupBy("bundle", "sku")
+    return materialize(counts.count().where(F.col("count") >= needed))
+
+
 def _narrowed(stripes: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep in each stripe only the skus that make a frequent set with its bundle."""
     extensions = frequent.groupBy("bundle").agg(F.collect_list("sku").alias("extensions"))
-    extensions = extensions.where(F.size("extensions") > 1)
-    return lookup_join(stripes.where(F.size("skus") > 1), extensions, ["bundle"], ["skus"]).select(
-        "bundle", F.array_intersect("skus", "extensions").alias("skus")
+    growable = lookup_join(
+        stripes.where(F.size("skus") > 1),
+        extensions.where(F.size("extensions") > 1),
+        ["bundle"],
+        spread_by=["basket"],
     )
+    return growable.withColumn("skus", F.array_intersect("skus", "extensions")).drop("extensions")

@@ -26,6 +26,7 @@ from pairday.operators.pairs import (
 )
 from pairday.operators.skew import with_group_values, with_running_values
 from pairday.settings import STANDARD_PROMOTION, Promotion
+from pairday.storage import materialize
 
 
 def flag_trace(
@@ -120,8 +121,10 @@ def daily_funnel(
     qualifies = position >= F.col("completed_at")
     seen_a, seen_b = F.col("seen_a"), F.col("seen_b")
     neither = ~F.col("has_a") & ~F.col("has_b")
+    # The sightings are gone over twice, and are stored so that orders are decoded only once.
+    sightings = materialize(sightings_once(orders, order, promotion))
     return (
-        with_group_values(sightings_once(orders, order, promotion), CUSTOMER_DAY, day_values, order)
+        with_group_values(sightings, CUSTOMER_DAY, day_values, order)
         .groupBy("order_day")
         .agg(
             F.count("*").alias("orders"),

@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairday.functions.days import MINUTE, time_slot
+from pairday.session import shuffle_partitions
+from pairday.storage import materialize
 
 LANES = 4096
 BROADCAST_ROWS = "spark.pairday.broadcastRows"
@@ -94,32 +95,40 @@ def with_running_values(
 ) -> DataFrame:
     """Add sums and maxima over each key's rows up to and including the current one.
 
-    ``order`` starts with a timestamp. Rows are sorted within a key and minute only; what came
-    before that minute is carried in from a summary that has one row per key and minute.
+    The rows are cut into equal ranges of key and order, and sorted within a key and range only.
+    What a key had in earlier ranges is carried in from a summary. Only one key can cross each cut,
+    so that summary has fewer rows than there are ranges and is safe to broadcast.
     """
     measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
 
-    slotted = rows.withColumn("_minute", time_slot(order[0], MINUTE))
-    earlier_minutes = (
-        Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    # The cuts come from a sample, so they are stored for both readers to see the same ones.
+    ranged = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
-    before = [fold(name).over(earlier_minutes).alias(name) for name, _, fold, _ in measures]
+    earlier_ranges = (
+        Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = [fold(name).over(earlier_ranges).alias(name) for name, _, fold, _ in measures]
+    continues = F.count("*").over(earlier_ranges) > 0
     carried = (
-        slotted.groupBy(*keys, "_minute")
+        ranged.groupBy(*keys, "_range")
         .agg(*(fold(value).alias(name) for name, value, fold, _ in measures))
-        .select(*keys, "_minute", F.struct(*before).alias("_before"))
+        .select(*keys, "_range", F.when(continues, F.struct(*before)).alias("_before"))
+        .dropna(subset="_before")
     )
-    this_minute = (
-        Window.partitionBy(*keys, "_minute")
+    this_range = (
+        Window.partitionBy(*keys, "_range")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = {
-        name: combine(F.col("_before")[name], fold(value).over(this_minute))
+        name: combine(F.col("_before")[name], fold(value).over(this_range))
         for name, value, fold, combine in measures
     }
-    return slotted.join(carried, [*keys, "_minute"]).withColumns(totals).drop("_minute", "_before")
+    one_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    continued = one_per_task.join(F.broadcast(carried), [*keys, "_range"], "left")
+    return continued.withColumns(totals).select(*rows.columns, *totals)
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pairday.operators.skew import broadcast_if_small
 from pairday.schemas import RECORD_ID, topic_schema
+from pairday.session import shuffle_partitions
 from pairday.storage import Folder
 
 
@@ -74,8 +75,7 @@ class BrokerTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """The topic's records. A producer's clock cannot date one in the future and end a day."""
         # Without minPartitions, a partition that holds a third of a batch is read by one task.
-        tasks = spark.conf.get("spark.sql.shuffle.partitions")
-        reader = spark.readStream.format("kafka").option("minPartitions", tasks)
+        reader = spark.readStream.format("kafka").option("minPartitions", shuffle_partitions(spark))
         messages = reader.options(**self.options()).load()
         return messages.select(
             F.col("partition").cast("long").alias("partition_id"),

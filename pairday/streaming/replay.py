@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairday.session import shuffle_partitions
 from pairday.settings import StreamSettings
 from pairday.sinks.tables import write_once
 from pairday.sources.streams import FolderTopic
@@ -21,7 +22,7 @@ _BYTES_PER_PARTITION = 64 * 2**20
 def sized_for(spark: SparkSession, settings: StreamSettings, stored_bytes: int) -> StreamSettings:
     """``settings`` with no more state partitions than an input of known size has use for."""
     useful = max(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_PER_PARTITION)
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), useful)
+    partitions = min(shuffle_partitions(spark), useful)
     return replace(settings, state_partitions=settings.state_partitions or partitions)
 
 
@@ -46,7 +47,7 @@ class Replay:
         self._work = Folder(spark, settings.checkpoint) / "replay"
 
         stored = sum(Folder(spark, topic.path).size() for topic in topics)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(spark)
         batch_bytes = int(spark.conf.get(BATCH_BYTES, str(partitions * _BYTES_PER_PARTITION)))
         self._spans = math.ceil(stored / batch_bytes)
         self._is_cut = self._spans > 1 or self._work.exists()

@@ -56,7 +56,10 @@ def test_the_pair_rule_equals_a_running_window_without_a_big_task(rows):
     assert_evenly_spread(found)
 
 
-def test_running_values_equal_a_window_without_a_big_task(rows):
+@pytest.mark.parametrize("all_at_once", [False, True])
+def test_running_values_equal_a_window_without_a_big_task(rows, all_at_once):
+    if all_at_once:
+        rows = rows.withColumn("time", F.timestamp_seconds(F.lit(0)))
     so_far = Window.partitionBy("key").orderBy("time", "id")
     last_a = F.when(F.col("has_a"), F.col("time"))
 
