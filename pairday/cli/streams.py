@@ -17,7 +17,7 @@ from pairday.streaming.promotion import Feed, PromotionJob, export_flags
 from pairday.streaming.reminders import ReminderJob
 from pairday.streaming.replay import Replay
 from pairday.streaming.rules import RulesJob
-from pairday.streaming.runner import Job, wait_for
+from pairday.streaming.runner import Job, run_job
 from pairday.streaming.upserts import ContactsJob, CurrentOrdersJob
 
 _QUARANTINE = "table for the records that cannot be used"
@@ -36,7 +36,7 @@ def _run(
     addresses = [args.source, *more_sources]
     sources = [source_from(spark, args, address, time_column) for address in addresses]
     if not args.replay:
-        wait_for(job_for(*sources).start(spark, settings_from(args)))
+        run_job(spark, job_for(*sources), settings_from(args))
     elif all(isinstance(source, FolderTopic) for source in sources):
         replay = Replay(spark, sources, settings_from(args))
         replay.run(job_for(*replay.sources))

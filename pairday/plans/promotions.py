@@ -18,7 +18,7 @@ from pairday.streaming.created_days import CreatedDayJob
 from pairday.streaming.promotion import Feed, PromotionJob, export_flags
 from pairday.streaming.replay import sized_for
 from pairday.streaming.rules import RulesJob
-from pairday.streaming.runner import wait_for
+from pairday.streaming.runner import run_job
 
 _RECORD_ID = "partition_id long, log_offset long"
 
@@ -166,5 +166,5 @@ def replay_text_files(spark: SparkSession, folder: str) -> DataFrame:
     sink = FolderSink(f"{work}/published", ValueFormat.RAW)
     job = PromotionJob([Feed(TextFolder(folder))], sink, f"{work}/quarantine")
     settings = sized_for(spark, StreamSettings(f"{work}/checkpoint"), Folder(spark, folder).size())
-    wait_for(job.start(spark, settings))
+    run_job(spark, job, settings)
     return sink.read(spark, "file_name string, line_no int", "customer_number", "payload")

@@ -2,12 +2,9 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SETTINGS_LOCK = RLock()
-
 
 def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
     """A quiet single-machine session for tests and trials."""
@@ -34,18 +31,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of the block."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pairday.settings import StreamSettings
 from pairday.sinks.tables import write_once
 from pairday.sources.streams import FolderTopic
 from pairday.storage import Folder
-from pairday.streaming.runner import Job, wait_for
+from pairday.streaming.runner import Job, run_job
 
 BATCH_BYTES = "spark.pairday.replay.batchBytes"
 _BYTES_PER_PARTITION = 64 * 2**20
@@ -79,11 +79,7 @@ class Replay:
             self._catch_up(job)
 
     def _catch_up(self, job: Job) -> None:
-        query = job.start(self._spark, self.settings)
-        if self.settings.trigger_interval:
-            query.processAllAvailable()
-            query.stop()
-        wait_for(query)
+        run_job(self._spark, job, self.settings, until_caught_up=True)
 
     def _with_spans(self) -> DataFrame:
         tables = (

@@ -3,6 +3,7 @@
 import logging
 import zlib
 from collections.abc import Callable, Sequence
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _PROGRESS_POLL_SECONDS = 30
+_STARTING = Lock()
 
 
 class Job(Protocol):
@@ -118,21 +120,19 @@ def start_stream(
     else:
         writer = writer.trigger(availableNow=True)
 
-    cores = stream.sparkSession.sparkContext.defaultParallelism
     tuning = {
         **ROCKSDB_STATE,
         # Batches are cached for seconds and consist mostly of unique text.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
-        # By default Spark starts one task for each file of a batch, just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     if not settings.trigger_interval and not emits_on_expiry:
         # A closing batch would only drop expired state, which the next run does anyway.
         tuning["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if settings.state_partitions:
         tuning["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    with session_settings(stream.sparkSession, tuning):
+    # A query copies the session's settings as it starts, so they are needed for that moment only.
+    with _STARTING, session_settings(stream.sparkSession, tuning):
         return writer.start()
 
 
@@ -165,7 +165,26 @@ def start_with_state(
     return start_stream(both, name, settings, write_both)
 
 
-def wait_for(query: StreamingQuery) -> None:
+def run_job(
+    spark: SparkSession, job: Job, settings: StreamSettings, until_caught_up: bool = False
+) -> StreamingQuery:
+    """Run ``job`` to its end; one without an end until it is stopped, or ``until_caught_up``."""
+    # By default the file source starts one task for each file of a batch, just to list it.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with session_settings(spark, listing):
+        query = job.start(spark, settings)
+        try:
+            if until_caught_up and settings.trigger_interval:
+                query.processAllAvailable()
+                query.stop()
+            _wait_for(query)
+        finally:
+            query.stop()
+    return query
+
+
+def _wait_for(query: StreamingQuery) -> None:
     """Block until ``query`` ends, warning of records that came later than the job allows for."""
     reported, ended = -1, False
     while not ended:

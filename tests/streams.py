@@ -10,7 +10,7 @@ from pairday.settings import StreamSettings
 from pairday.sinks.tables import read_parquet
 from pairday.sinks.topics import FolderSink
 from pairday.sources.streams import FolderTopic
-from pairday.streaming.runner import Job, wait_for
+from pairday.streaming.runner import Job, run_job
 from tests.made_up import write_rows
 
 
@@ -36,9 +36,7 @@ class Deployment:
         """Deliver ``records`` as one batch and run ``job`` until it has read them."""
         if records:
             self.land(*records)
-        query = job.start(self.spark, self.settings)
-        wait_for(query)
-        return query
+        return run_job(self.spark, job, self.settings)
 
     def forget_last_commit(self) -> None:
         """Leave things as a crash would between a batch's output and its commit."""
