@@ -90,7 +90,7 @@ def sku_pairs(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
         .distinct()
         .withColumn("joint", F.lit(1))
     )
-    pairs = (
+    pairs = materialize(
         in_baskets.unionByName(in_orders, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(*(F.sum(name).alias(name) for name in ("baskets", "joint", "customers")))

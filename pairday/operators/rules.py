@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairday.functions.days import UTC, day_end, last_millisecond_before, local_day
+from pairday.functions.days import UTC, day_end, day_start, last_millisecond_before, local_day
 from pairday.functions.expressions import pinned
 from pairday.operators.orders import accepted
 from pairday.operators.pairs import completion, is_due
@@ -60,6 +60,7 @@ def rule_sightings(orders: DataFrame, rules: DataFrame, order: Sequence[str]) ->
         .where(day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day)))
         .select(
             *RULE_DAY,
+            day_start(day, zone).alias("day_start"),
             day_end(day, zone).alias("midnight"),
             "emit_mode",
             (F.col("sku") == F.col("sku_a")).alias("has_a"),
@@ -81,12 +82,12 @@ def emitted_orders(
 
     ``earlier`` holds ``rule_sightings`` that count in addition to those of these orders.
     """
-    position = F.struct(*order)
+    position, arrived_at = F.struct(*order), F.col("arrived_at")
     sightings = rule_sightings(orders, rules, order)
     if earlier is not None:
         sightings = sightings.unionByName(earlier)
     completed = (
-        sightings.groupBy(*RULE_DAY, "midnight", "emit_mode")
+        sightings.groupBy(*RULE_DAY, "day_start", "midnight", "emit_mode")
         .agg(completion(position).alias("completed_at"))
         .dropna(subset="completed_at")
         .withColumn("utc_day", F.explode(utc_days_left("completed_at.arrived_at")))
@@ -94,7 +95,7 @@ def emitted_orders(
     dated = orders.withColumn("utc_day", local_day("arrived_at"))
     return (
         spread_join(dated, completed, ["customer_number", "utc_day"], order)
-        .where(F.col("arrived_at") < F.col("midnight"))
+        .where((arrived_at >= F.col("day_start")) & (arrived_at < F.col("midnight")))
         .where(is_due(position, F.col("completed_at"), F.col("emit_mode")))
         .select("rule_id", "local_day", *orders.columns)
     )

@@ -44,7 +44,7 @@ def spread_join(
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
     The rows are dealt into lanes by ``spread_by``, and each lookup row is copied to just the lanes
-    in which its key occurs. So only big groups pay for being split.
+    in which its key occurs. So only big groups pay for being split. ``rows`` is read twice.
     """
     laned = _with_lane(rows, spread_by)
     copies = lookup.join(laned.select(*keys, "_lane").distinct(), list(keys))

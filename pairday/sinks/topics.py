@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
 from pairday.functions.compression import to_gzip
 from pairday.functions.encoding import to_string_literal
@@ -39,6 +40,13 @@ def _keyed_records(orders: DataFrame, value_format: ValueFormat) -> DataFrame:
     )
 
 
+def _header(tag: StructField) -> Column:
+    """A tag as a Kafka header of text; an instant as milliseconds since the epoch."""
+    value = F.unix_millis(tag.name) if isinstance(tag.dataType, TimestampType) else F.col(tag.name)
+    text = value.cast("string").cast("binary")
+    return F.struct(F.lit(tag.name).alias("key"), text.alias("value"))
+
+
 @dataclass(frozen=True)
 class FolderSink:
     """Exactly-once delivery to Parquet. Read in path order, each key's records are in order."""
@@ -84,12 +92,7 @@ class BrokerSink:
         Kafka keeps order only within one producer, so here a key's share of the batch has to go
         through one task. It streams through a sort that spills, and is bounded by the batch.
         """
-        headers = [
-            F.struct(
-                F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")
-            )
-            for name in orders.drop(*CONTENT).columns
-        ]
+        headers = [_header(tag) for tag in orders.drop(*CONTENT).schema]
         ordered = orders.repartition("customer_number").sortWithinPartitions(*order)
         messages = _keyed_records(ordered, self.value_format).select(
             "key", "value", F.array(*headers).alias("headers")

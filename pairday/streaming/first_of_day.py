@@ -29,15 +29,15 @@ def _first_positions(records: DataFrame, kind: str, order: Sequence[str], zone:
     """Where each ``kind`` in a batch first occurred on its day; forgotten when that day ends."""
     midnight = day_end(local_day("arrived_at", zone), zone)
     return (
-        records.select(kind, *order, runner.expiry(records, midnight))
+        records.select("*", runner.expiry(records, midnight))
         .groupBy(kind, "expires_at")
-        .agg(F.min(F.struct(*order)).alias("first"))
-        .select("first.*")
+        .agg(F.min(F.struct(*runner.as_read(order))).alias("first"))
+        .select(*(f"first.{name}" for name in order))
     )
 
 
 def _only_first(records: DataFrame, firsts: DataFrame) -> DataFrame:
-    return records.join(broadcast_if_small(firsts), firsts.columns, "left_semi")
+    return records.join(broadcast_if_small(firsts), firsts.columns, "left_semi").drop("read_at")
 
 
 @dataclass(frozen=True)

@@ -129,7 +129,7 @@ class PromotionJob:
 
     def _flags(self, records: DataFrame, inherited: DataFrame | None) -> DataFrame:
         """What was seen and where the pair was completed, for each customer day in a batch."""
-        position = F.struct(*self._order)
+        position = F.struct(*runner.as_read(self._order))
         # ``export_flags`` reads the first three back from the state store by their places.
         flags = [
             F.bool_or("has_a").alias("seen_a"),
@@ -158,7 +158,7 @@ class PromotionJob:
         runner.set_aside(checked, [*tags, "payload"], self.quarantine, batch_id)
 
         completions = flags.dropna(subset="completed_at").drop(*_EXPORTED)
-        position = F.struct(*self._order)
+        position = F.struct(*runner.as_read(self._order))
         due = lookup_join(accepted(records), completions, CUSTOMER_DAY, self._order).where(
             is_due(position, F.col("completed_at"), self.promotion.emit)
         )

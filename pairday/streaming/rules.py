@@ -54,9 +54,9 @@ class RulesJob:
         A flag is kept until its rule's local midnight. An order must find its customer's flags
         without knowing their rules, so they are also listed per customer and UTC day.
         """
-        order = runner.arrival_order(self.source)
+        order = runner.as_read(runner.arrival_order(self.source))
         sightings = rule_sightings(orders, rules, order).withMetadata("arrived_at", {})
-        lane = F.pmod(F.hash(*order), F.lit(_THINNING_LANES)).alias("lane")
+        lane = F.pmod(F.hash(*self.source.record_id), F.lit(_THINNING_LANES)).alias("lane")
         new_flags = (
             sightings.select("*", lane, runner.expiry(orders, F.col("midnight")))
             .dropDuplicates([*RULE_DAY, *SIGHTINGS, "lane", "expires_at"])
@@ -78,6 +78,6 @@ class RulesJob:
     def _write(self, rules: DataFrame, records: DataFrame, flags: DataFrame, batch_id: int) -> None:
         order = runner.arrival_order(self.source)
         runner.set_aside(records, order, self.quarantine, batch_id)
-        due = emitted_orders(accepted(records), rules, order, flags)
+        due = emitted_orders(accepted(records), rules, runner.as_read(order), flags)
         published = due.select(*CONTENT, *order, "rule_id", "local_day")
         self.sink.publish(published, [*order, "rule_id"], batch_id)

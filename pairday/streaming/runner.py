@@ -45,6 +45,15 @@ def arrival_order(source: Source) -> list[str]:
     return ["arrived_at", *source.record_id]
 
 
+def as_read(order: Sequence[str]) -> list[str]:
+    """The order in which ``shared`` records take effect: by micro-batch, and then by ``order``.
+
+    For a source that delivers in order, that is just ``order``. But a record from a lagging
+    partition must count after those already dealt with, or it would change what held for them.
+    """
+    return ["read_at", *order]
+
+
 def expiry(records: DataFrame, instant: Column) -> Column:
     """``instant`` as the column ``expires_at``: state ends when the watermark reaches it.
 
@@ -65,9 +74,11 @@ def shared(records: DataFrame, identity: Sequence[str]) -> DataFrame:
 
     Spark reuses a shuffle only between branches whose plans below it stay equal. So the columns
     cross it packed into one value, and the keys under other names, out of the optimizer's reach.
+    The time of the micro-batch, which a repeated batch keeps, is added as ``read_at``.
     """
     keys = {f"_{name}": name for name in identity}
-    packed = F.array(F.struct(*records.drop(*identity).columns)).alias("_packed")
+    read_at = F.current_timestamp().alias("read_at")
+    packed = F.array(F.struct(read_at, *records.drop(*identity).columns)).alias("_packed")
     return (
         records.select(*(F.col(name).alias(key) for key, name in keys.items()), packed)
         .repartition(*keys)
@@ -125,10 +136,9 @@ def start_stream(
         # Batches are cached for seconds and consist mostly of unique text.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+        # Unless expiry gives output, it can wait for the next batch of records.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_expiry),
     }
-    if not settings.trigger_interval and not emits_on_expiry:
-        # A closing batch would only drop expired state, which the next run does anyway.
-        tuning["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if settings.state_partitions:
         tuning["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     # A query copies the session's settings as it starts, so they are needed for that moment only.

@@ -70,6 +70,17 @@ def test_flags_survive_restarts_and_end_with_their_day(shop, emit, offsets):
     assert state_rows(last, "stateStoreSave") == 2
 
 
+@pytest.mark.parametrize(("emit", "offsets"), [(Emit.ALL, [2, 3]), (Emit.FIRST, [2])])
+def test_a_lagging_partition_neither_loses_nor_doubles_a_promotion(shop, emit, offsets):
+    job = job_for(shop, promotion=Promotion(emit=emit))
+
+    shop.run(job, record(1, at(0, 10), order_text("c1", B)))
+    shop.run(job, record(2, at(0, 9.8), order_text("c1", A), partition=1))
+    shop.run(job, record(3, at(0, 9.9), order_text("c1", B), partition=1))
+
+    assert shop.published_offsets() == offsets
+
+
 def test_a_day_of_25_hours_keeps_its_flags_to_its_end(shop):
     job = job_for(shop, promotion=Promotion(zone="Australia/Sydney"))
     day_start, day_end = at(8, 13), at(9, 14)

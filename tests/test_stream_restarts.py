@@ -117,6 +117,7 @@ def test_no_second_mail_goes_out_after_a_restart(shop):
 
     shop.run(job, published(1, at(0, 8), " "), published(2, at(0, 9), "first@example.org"))
     crash_and_recover(shop, job)
+    shop.run(job, published(0, at(0, 8.5), "lagging@example.org"))
     shop.run(job, published(3, at(0, 10), "b@example.org"), published(4, at(1), "c@example.org"))
 
     outbox = shop.table("outbox", "mail_day date, email string")
@@ -213,6 +214,19 @@ def test_each_rule_clears_its_flags_at_its_own_midnight(shop, caplog):
     assert "rule 3 is not used: unknown_zone" in caplog.text
 
 
+def test_a_lagging_order_completes_a_rule_only_within_its_own_local_day(shop):
+    rules = [(1, A, B, "Asia/Tokyo", "all", None, None)]
+    write_rows(shop.folder / "rules.parquet", TABLES["promo_rules"], rules)
+    job = RulesJob(shop.topic, shop.path("rules.parquet"), shop.sink, shop.path("quarantine"))
+    before_midnight, after_midnight = at(0, 14.9), at(0, 15.1)
+
+    shop.run(job, record(1, at(0, 15.5), order_text("c1", B)))
+    shop.run(job, record(2, after_midnight, order_text("c1", A), partition=1))
+    shop.run(job, record(3, before_midnight, order_text("c1"), partition=2))
+
+    assert shop.published_offsets() == [2]
+
+
 @dataclass
 class InterruptedJob:
     job: Job
