@@ -1,13 +1,14 @@
 """Commands that run batch jobs and ready-made plans."""
 
 import inspect
+import json
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairday.cli.options import codec, command, emit, pair, promotion_from, value_format
+from pairday.cli.options import SETTINGS, codec, command, emit, pair, promotion_from, value_format
 from pairday.jobs import dead_letters, order_tables, payloads
 from pairday.jobs.backfill import backfill
 from pairday.plans import live_tables, promotions, records, reports, targeting
@@ -35,6 +36,16 @@ def plans_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _parameters(plan: Callable[..., DataFrame], given: dict[str, str]) -> dict[str, object]:
+    """Read each given text as the kind of value that the plan has as that parameter's default."""
+    _, _, *optional = inspect.signature(plan).parameters.values()
+    readers = {str: str, date: date.fromisoformat}
+    known = {option.name: readers.get(type(option.default), json.loads) for option in optional}
+    if given.keys() - known.keys():
+        raise SystemExit(f"pairday: the parameters of {plan.__name__} are {list(known)}")
+    return {name: known[name](text) for name, text in given.items()}
+
+
 def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
     return FolderTopic(args.source).snapshot(spark)
 
@@ -45,7 +56,8 @@ def _table(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:
 
 def _run_plan(spark: SparkSession, args: Namespace) -> None:
     """Run a report, model or trial over a data folder, and print or store its result."""
-    result = plans_by_name()[args.plan](spark, args.data)
+    plan = plans_by_name()[args.plan]
+    result = plan(spark, args.data, **_parameters(plan, dict(args.set)))
     if args.table:
         result.write.parquet(args.table)
     else:
@@ -123,3 +135,4 @@ def add_commands(commands) -> None:
     add = command(commands, "run", _run_plan, data="the folder of tables").add_argument
     add("plan", choices=sorted(plans_by_name()), metavar="PLAN", help="one of: %(choices)s")
     add("--table", metavar="PATH", help="store the result here instead of printing its first rows")
+    add("--set", **SETTINGS, help="a parameter of the plan; lists and mappings as JSON")

@@ -1,10 +1,10 @@
 """Options for where a streaming job reads and publishes, and for how it runs."""
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
-from pairday.cli.options import value_format
+from pairday.cli.options import SETTINGS, value_format
 from pairday.schemas import TABLES
 from pairday.settings import StreamSettings
 from pairday.sinks.topics import BrokerSink, ConsoleSink, FolderSink, Sink
@@ -15,24 +15,14 @@ _KAFKA = "kafka:"
 _TEXT = "text:"
 
 
-def _setting(text: str) -> tuple[str, str]:
-    name, equals, value = text.partition("=")
-    if not name or not equals:
-        raise ArgumentTypeError("expected NAME=VALUE")
-    return name, value
-
-
-_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-
-
 def reading(parser: ArgumentParser) -> None:
     """The options that ``source_from`` and ``settings_from`` read."""
     add = parser.add_argument_group("reading").add_argument
     add("--source", required=True, help="kafka:TOPIC, text:FOLDER or the path of a stored topic")
     add("--brokers", help="Kafka bootstrap servers")
     add("--group", help="consumer group, from whose committed offsets a new job starts")
-    add("--kafka", **_SETTINGS, help="a setting for consumer and producer, such as for security")
-    add("--consumer", **_SETTINGS, help="a setting for the consumer alone")
+    add("--kafka", **SETTINGS, help="a setting for consumer and producer, such as for security")
+    add("--consumer", **SETTINGS, help="a setting for the consumer alone")
     add("--commits", metavar="PATH", help="the log of the group's offsets in a stored topic")
     add("--batch-limit", type=int, help="most Kafka records, or files, in one micro-batch")
 
@@ -47,7 +37,7 @@ def publishing(parser: ArgumentParser) -> None:
     """The options that ``sink_from`` reads."""
     add = parser.add_argument_group("publishing").add_argument
     add("--sink", required=True, help="kafka:TOPIC, console or the path of a folder")
-    add("--producer", **_SETTINGS, help="a setting for the producer alone")
+    add("--producer", **SETTINGS, help="a setting for the producer alone")
     value_format(parser)
 
 

@@ -1,6 +1,6 @@
 """Options that several commands share."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -28,6 +28,17 @@ def command(
     return parser
 
 
+def name_and_value(text: str) -> tuple[str, str]:
+    """The two sides of an argument of the form ``NAME=VALUE``."""
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+SETTINGS = {"type": name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
 def codec(parser: ArgumentParser) -> None:
     """``--codec``."""
     parser.add_argument(

@@ -12,7 +12,6 @@ from pairday.operators.orders import (
     accepted,
     archived_orders,
     parse,
-    rejected,
     unwrap,
     without_accepted_values,
 )
@@ -51,7 +50,7 @@ def backfill(
     parsed = with_sightings(parse(unwrap(topic, codec), SKU_PATH), promotion)
     narrow = (*TOPIC_ORDER, *CUSTOMER_DAY, *SIGHTINGS, "reason", "record_value")
     records = materialize(without_accepted_values(parsed).select(*narrow).distinct())
-    store_dead_letters(rejected(records), records, quarantine, promotion.zone)
+    store_dead_letters(records, quarantine, promotion.zone)
 
     day = F.col("order_day").alias("local_day")
     due = qualifying_rows(accepted(records), CUSTOMER_DAY, TOPIC_ORDER, promotion.emit)

@@ -13,20 +13,26 @@ from pairday.settings import Codec
 from pairday.sinks.tables import replace_days
 
 DEAD_LETTER = (
-    "partition_id long, log_offset long, arrived_at timestamp, reason string, record_value binary"
+    "partition_id long, log_offset long, arrived_at timestamp, reason string, "
+    "record_value binary, day date"
 )
 
 
-def store_dead_letters(letters: DataFrame, read: DataFrame, table: str, zone: str = UTC) -> None:
-    """Make ``letters`` the content of ``table`` for the days on which ``read`` has records."""
+def dead_letters_in(parsed: DataFrame, zone: str = UTC) -> DataFrame:
+    """The rejected ones among ``parsed`` records, each once, with their ``day`` in ``zone``."""
     day = local_day("arrived_at", zone).alias("day")
-    rows = letters.select(*TOPIC_ORDER, "reason", "record_value", day).distinct()
-    replace_days(rows, table, read.select(day), also_by=["reason"])
+    return rejected(parsed).select(*TOPIC_ORDER, "reason", "record_value", day).distinct()
+
+
+def store_dead_letters(parsed: DataFrame, table: str, zone: str = UTC) -> None:
+    """Replace, in a table split by day and reason, the days on which ``parsed`` has records."""
+    covered = parsed.select(local_day("arrived_at", zone).alias("day"))
+    replace_days(dead_letters_in(parsed, zone), table, covered, also_by=["reason"])
 
 
 def collect_dead_letters(topic: DataFrame, table: str, codec: Codec = Codec.BASE64) -> None:
-    """Store a topic's unusable records, split by day and reason. A rerun adds none twice."""
-    store_dead_letters(rejected(parse(unwrap(topic, codec))), topic, table)
+    """Store a topic's unusable records. A rerun adds none twice."""
+    store_dead_letters(parse(unwrap(topic, codec)), table)
 
 
 def _first_repair(value: Column) -> Column:
@@ -55,12 +61,12 @@ def redrive(letters: DataFrame, recovered: str, table: str) -> None:
     arrival time, with the ``repair`` that worked: ``plain`` for a value that was never encoded,
     ``relaxed`` for loose base64, ``double`` for one that was encoded twice.
     """
-    once = letters.select(*TOPIC_ORDER, "reason", "record_value").distinct()
-    with cached(once.withColumn("fix", pinned(_first_repair(F.col("record_value"))))) as tried:
+    with cached(letters.withColumn("fix", pinned(_first_repair(F.col("record_value"))))) as tried:
         tried.dropna(subset="fix").select(
             *TOPIC_ORDER,
             F.col("fix.customer_number").alias("record_key"),
             to_base64(F.col("fix.payload")).cast("binary").alias("record_value"),
             "fix.repair",
         ).write.parquet(recovered)
-        store_dead_letters(tried.where(F.col("fix").isNull()), tried, table)
+        beyond_repair = tried.where(F.col("fix").isNull()).drop("fix")
+        replace_days(beyond_repair, table, tried.select("day"), also_by=["reason"])

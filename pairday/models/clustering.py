@@ -1,18 +1,22 @@
 """K-means that also copes with very few customers."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml import Transformer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 
 from pairday.session import cached
 
 
-def best_kmeans(points: DataFrame, means: KMeans, starts: int = 1) -> KMeansModel:
-    """The tightest of ``starts`` fits of ``means`` to the non-empty ``features`` of ``points``."""
+def best_kmeans(points: DataFrame, means: KMeans, starts: int = 1) -> Transformer:
+    """The tightest of ``starts`` fits of ``means`` to the ``features`` of ``points``."""
     with cached(points.select("features")) as features:
-        # Spark can fail when asked for more clusters than there are different points.
+        # Spark fails when asked for more clusters than there are different points.
         different = features.distinct().limit(means.getK()).count()
+        if different < 2:
+            one_cluster = f"SELECT *, 0 AS {means.getPredictionCol()} FROM __THIS__"
+            return SQLTransformer(statement=one_cluster)
         runs = [
-            means.fit(features, {means.k: max(2, different), means.seed: seed})
-            for seed in range(starts)
+            means.fit(features, {means.k: different, means.seed: seed}) for seed in range(starts)
         ]
     return min(runs, key=lambda run: run.summary.trainingCost)

@@ -9,9 +9,8 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,16 +54,14 @@ def purchase_histories(orders: DataFrame, cutoff: date, promotion: Promotion) ->
 
 def with_tastes(histories: DataFrame, tastes: int, features: int = 8192) -> DataFrame:
     """Add ``taste``, one of ``tastes`` groups of customers with similar purchases."""
-    weighting = Pipeline(
-        stages=[
-            HashingTF(inputCol="bought", outputCol="hashed", numFeatures=features),
-            IDF(inputCol="hashed", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
-    vectors = weighting.fit(histories).transform(histories).select(*histories.columns, "features")
-    means = best_kmeans(vectors, KMeans(k=tastes, predictionCol="taste", maxIter=12))
-    return materialize(means.transform(vectors).drop("features"))
+    hashing = HashingTF(inputCol="bought", outputCol="hashed", numFeatures=features, binary=True)
+    # One customer without purchases keeps every weight above zero, which the cosine needs.
+    bought = histories.select("bought").union(histories.sparkSession.range(1).select(F.array()))
+    weighting = IDF(inputCol="hashed", outputCol="features").fit(hashing.transform(bought))
+    vectors = weighting.transform(hashing.transform(histories))
+    means = KMeans(k=tastes, predictionCol="taste", distanceMeasure="cosine", maxIter=12)
+    grouped = best_kmeans(vectors, means).transform(vectors)
+    return materialize(grouped.select(*histories.columns, "taste"))
 
 
 def _best_sellers(customers: DataFrame) -> DataFrame:
@@ -116,11 +113,7 @@ def recommend(
     tastes: int = 24,
 ) -> HitRates:
     """Write ranked offers learned from orders before ``cutoff``, and rate them on later orders."""
-    histories = materialize(purchase_histories(orders, cutoff, promotion))
-    if histories.isEmpty():
-        customers = histories.withColumn("taste", F.lit(0))
-    else:
-        customers = with_tastes(histories, tastes)
+    customers = with_tastes(materialize(purchase_histories(orders, cutoff, promotion)), tastes)
     with cached(with_offers(customers, count).drop("bought")) as offered:
         ranked = offered.select("customer_number", F.posexplode("offers").alias("rank", "sku"))
         ranked.withColumn("rank", F.col("rank") + 1).write.parquet(table)

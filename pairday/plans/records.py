@@ -9,7 +9,7 @@ from pairday.functions.json_nodes import JsonPath
 from pairday.jobs import dead_letters, order_tables, payloads
 from pairday.operators import payload_fields
 from pairday.operators.census import field_census
-from pairday.operators.orders import parse, rejected, unwrap
+from pairday.operators.orders import parse, unwrap
 from pairday.schemas import RECORD_ID, topic_schema
 from pairday.settings import STANDARD_PROMOTION
 from pairday.sinks.tables import read_parquet
@@ -88,13 +88,14 @@ def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that is no order, with the reason and its original bytes."""
     table = work_folder(spark, "dead-letters")
     dead_letters.collect_dead_letters(read_for_decoding(spark, data_dir, "order_topic"), table)
-    return read_parquet(spark, [table], dead_letters.DEAD_LETTER)
+    return read_parquet(spark, [table], dead_letters.DEAD_LETTER).drop("day")
 
 
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected records that a repair of their encoding turns into orders."""
     work = work_folder(spark, "redrive")
-    letters = rejected(parse(unwrap(read_for_decoding(spark, data_dir, "order_topic"))))
+    topic = read_for_decoding(spark, data_dir, "order_topic")
+    letters = dead_letters.dead_letters_in(parse(unwrap(topic)))
     dead_letters.redrive(letters, f"{work}/recovered", f"{work}/dead_letters")
     recovered = read_parquet(spark, [f"{work}/recovered"], f"{topic_schema()}, repair string")
     customer = F.col("record_key").alias("customer_number")

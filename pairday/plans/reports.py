@@ -97,14 +97,20 @@ def promo_rules_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(orders.distinct(), rules, ARCHIVE_ORDER)
 
 
-def same_day_event_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A user's events from the moment they have both viewed and purchased on that day."""
-    events = read_table(spark, data_dir, "events").select("event_id", "user_id", "ts", "event_type")
-    kind = F.col("event_type")
-    paired = same_day_events(
-        events, "user_id", "ts", "event_id", kind == "view", kind == "purchase"
-    )
-    return paired.select("event_id", "user_id", "event_day", "event_type")
+def same_day_event_pair(
+    spark: SparkSession,
+    data_dir: str,
+    key: str = "user_id",
+    time: str = "ts",
+    condition_a: str = "event_type = 'view'",
+    condition_b: str = "event_type = 'purchase'",
+) -> DataFrame:
+    """The events of each ``key`` from the moment both SQL conditions have been met that day."""
+    conditions = F.expr(condition_a).alias("meets_a"), F.expr(condition_b).alias("meets_b")
+    events = read_table(spark, data_dir, "events")
+    events = events.select("event_id", key, time, "event_type", *conditions)
+    paired = same_day_events(events, key, time, "event_id", F.col("meets_a"), F.col("meets_b"))
+    return paired.select("event_id", key, "event_day", "event_type")
 
 
 def same_day_sku_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """A replay of a data folder's topics with a working folder of its own."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from pairday.settings import StreamSettings
@@ -8,12 +10,15 @@ from pairday.sources.tables import table_path
 from pairday.storage import work_folder
 from pairday.streaming.replay import Replay
 
+log = logging.getLogger(__name__)
+
 
 class Trial(Replay):
     """Replays the named topics, with any ``StreamSettings`` given by name."""
 
     def __init__(self, spark: SparkSession, data_dir: str, *names: str, **settings: str) -> None:
         self._root = work_folder(spark, "trial")
+        log.info("the outputs and reports of this run go to %s", self._root)
         topics = [stored_topic(data_dir, name) for name in names]
         super().__init__(spark, topics, StreamSettings(self.folder("checkpoint"), **settings))
 

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pairday.cli import build_parser, main
 from pairday.cli.endpoints import sink_from, source_from
 from pairday.sources.tables import table_path
-from tests.brute_force import promotions as slow
+from tests.brute_force import promotions as slow_promotions
+from tests.brute_force import records as slow_records
+from tests.brute_force import reports as slow_reports
 from tests.brute_force.reading import A, B
 from tests.compare import assert_rows, rows_of
 from tests.made_up import at, order_text, record, write_rows
@@ -61,13 +63,32 @@ def test_feeds_with_their_own_codecs_are_merged_and_their_flags_exported(spark,
     run("export-flags --checkpoint {out}/checkpoint --table {out}/flags", odd_data, tmp_path)
 
     published = spark.read.parquet(str(tmp_path / "table"))
-    expected = [row[:3] for row in slow.promo_merged_feeds_job(odd_data)]
+    expected = [row[:3] for row in slow_promotions.promo_merged_feeds_job(odd_data)]
     assert_rows(published.select("feed", "partition_id", "log_offset"), expected)
     quarantined = spark.read.parquet(str(tmp_path / "aside"))
     assert_rows(quarantined.select("feed").distinct(), [("plain",), ("gzip",)])
     assert not spark.read.parquet(str(tmp_path / "flags")).isEmpty()
 
 
+def test_a_plan_takes_its_parameters_from_the_command_line(spark, odd_data, tmp_path):
+    def result(plan, *settings):
+        table = str(tmp_path / plan)
+        main(["run", plan, "--data", odd_data, "--table", table, *(f"--set={s}" for s in settings)])
+        return spark.read.parquet(table)
+
+    zone = "Europe/Berlin"
+    expected = slow_reports.flag_expiry_timers(odd_data, zone)
+    assert_rows(result("flag_expiry_timers", f"zone={zone}"), expected)
+
+    cities = result("json_path_values", 'paths={"town": ["shipping", "address", "city"]}')
+    assert cities.columns == ["payload_id", "town"]
+    assert_rows(cities, [(row[0], row[3]) for row in slow_records.json_path_values(odd_data)])
+
+    assert result("same_day_event_pair", "condition_a=event_id < 0").isEmpty()
+    with pytest.raises(SystemExit, match="zone"):
+        result("promo_backfill_job", "colour=red")
+
+
 def returning(**results):
     """A stand-in for a Java object whose named methods give the named results."""
     return Mock(**{f"{method}.return_value": result for method, result in results.items()})

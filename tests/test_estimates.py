@@ -206,6 +206,17 @@ def test_a_small_catalogue_is_offered_as_far_as_it_goes(spark, odd_data, tmp_pat
     assert offers["hot"] == set() and any(offers.values())
 
 
+def test_models_cope_with_a_single_customer(spark, tmp_path):
+    order = {"customer": {"customer_number": "c1"}, "products": [{"sku": "x"}, {"sku": "542"}]}
+    history = [order | {"message_id": n, "arrived_at": at(day)} for n, day in enumerate((-60, 0))]
+    data = write_tables(tmp_path, order_history=history)
+
+    assert_rows(targeting.promo_mail_recommendations(spark, data), [])
+    assert_rows(targeting.customer_segments(spark, data), [("c1", 2, 0, 0, 1.0, 0)])
+    assert_rows(targeting.pair_completion_model(spark, data), [(1, "c1", False, 0.0)])
+    assert_rows(targeting.promo_mail_uplift(spark, data).select("uplift"), [(None,)])
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_sample_data, tmp_path):
     path = str(tmp_path / "offers")
     report = recommend(read_archive(spark, large_sample_data), HOLDOUT_START, path)
