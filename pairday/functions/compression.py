@@ -3,12 +3,34 @@
 import zlib
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
 
+def from_gzip(data: Column | str) -> Column:
+    """The joined content of one or more complete gzip members; null for anything else."""
+    return F.arrow_udf(_unpack_batch, BinaryType())(data)
+
+
+def to_gzip(data: Column | str) -> Column:
+    """Bytes as one gzip member; null when there is nothing to compress."""
+    return F.arrow_udf(_pack_batch, BinaryType())(data)
+
+
+def _pack_batch(values: pa.Array) -> pa.Array:
+    packed = [
+        zlib.compress(data, wbits=_GZIP_FRAMING) if data else None for data in values.to_pylist()
+    ]
+    return pa.array(packed, pa.binary())
+
+
+def _unpack_batch(values: pa.Array) -> pa.Array:
+    return pa.array([_unpack(data) if data else None for data in values.to_pylist()], pa.binary())
+
+
 def _unpack(data: bytes) -> bytes | None:
     parts = []
     while data:
@@ -21,18 +43,3 @@ def _unpack(data: bytes) -> bytes | None:
             return None
         data = member.unused_data
     return b"".join(parts)
-
-
-@F.arrow_udf(BinaryType())
-def from_gzip(values: pa.Array) -> pa.Array:
-    """The joined content of one or more complete gzip members; null for anything else."""
-    return pa.array([_unpack(data) if data else None for data in values.to_pylist()], pa.binary())
-
-
-@F.arrow_udf(BinaryType())
-def to_gzip(values: pa.Array) -> pa.Array:
-    """Bytes as one gzip member; null when there is nothing to compress."""
-    packed = [
-        zlib.compress(data, wbits=_GZIP_FRAMING) if data else None for data in values.to_pylist()
-    ]
-    return pa.array(packed, pa.binary())

@@ -4,9 +4,9 @@ Whatever their source, orders come out with ``arrived_at``, ``customer_number``
 """
 
 from enum import StrEnum
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairday.functions import json_nodes
@@ -109,12 +109,13 @@ def parse(records: DataFrame, *paths: str) -> DataFrame:
     columns = {"customer_number": _customer(order), "reason": F.coalesce("reason", fault)}
     if {"products", SKU_PATH}.intersection(paths):
         columns["skus"] = held_skus(order["products"])
-    return records.withColumn("order", _parsed_payload(paths)).withColumns(columns)
+    parsed = records.withColumn("order", _parsed_payload(records.sparkSession, paths))
+    return parsed.withColumns(columns)
 
 
-@cache
-def _parsed_payload(paths: tuple[str, ...]) -> Column:
-    """Kept for reuse, as building the expression takes hundreds of calls into the JVM."""
+@lru_cache(maxsize=32)
+def _parsed_payload(session: SparkSession, paths: tuple[str, ...]) -> Column:
+    """Kept per ``session``, as building the expression takes hundreds of calls into its JVM."""
     return pinned(read_shape(F.col("payload"), order_shape(CUSTOMER_PATH, *paths)))
 
 

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pairday.operators.orders import rejected
 from pairday.operators.rules import check_rules, usable_rules
 from pairday.schemas import TABLES
+from pairday.storage import materialize
 
 log = logging.getLogger(__name__)
 
 
 def load_rules(spark: SparkSession, path: str) -> DataFrame:
-    """The usable rules of the table at ``path``. Each of the others is logged with its fault."""
-    checked = check_rules(spark.read.schema(TABLES["promo_rules"]).parquet(path))
+    """The usable rules of the table at ``path``. Each of the others is logged with its fault.
+
+    The result is a copy, so that editing the table does not disturb a running job.
+    """
+    checked = materialize(check_rules(spark.read.schema(TABLES["promo_rules"]).parquet(path)))
     for rule in rejected(checked).select("rule_id", "reason").toLocalIterator():
         log.warning("rule %d is not used: %s", *rule)
     return usable_rules(checked)
