@@ -19,6 +19,7 @@ def reading(parser: ArgumentParser) -> None:
     """The options that ``source_from`` and ``settings_from`` read."""
     add = parser.add_argument_group("reading").add_argument
     add("--source", required=True, help="kafka:TOPIC, text:FOLDER or the path of a stored topic")
+    add("--time-column", default="arrived_at", help="of a stored topic (default: %(default)s)")
     add("--brokers", help="Kafka bootstrap servers")
     add("--group", help="consumer group, from whose committed offsets a new job starts")
     add("--kafka", **SETTINGS, help="a setting for consumer and producer, such as for security")
@@ -47,9 +48,7 @@ def _needed(args: Namespace, option: str, purpose: str) -> str:
     return value
 
 
-def source_from(
-    spark: SparkSession, args: Namespace, address: str, time_column: str = "arrived_at"
-) -> Source:
+def source_from(spark: SparkSession, args: Namespace, address: str) -> Source:
     """The source at ``address``, placed at the offsets of ``--group`` if there is one."""
     if address.startswith(_TEXT):
         return TextFolder(address.removeprefix(_TEXT), args.batch_limit)
@@ -62,7 +61,7 @@ def source_from(
             records_per_batch=args.batch_limit,
         )
         return broker_from_commits(spark, live) if args.group else live
-    stored = FolderTopic(address, time_column, args.batch_limit)
+    stored = FolderTopic(address, args.time_column, args.batch_limit)
     if not args.commits or address != args.source:
         return stored
     commits = spark.read.schema(TABLES["offset_commits"]).parquet(args.commits)

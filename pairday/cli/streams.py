@@ -30,11 +30,10 @@ def _run(
     args: Namespace,
     job_for: Callable[..., Job],
     more_sources: Sequence[str] = (),
-    time_column: str = "arrived_at",
 ) -> None:
     """Run the job that ``job_for`` makes of the command's sources."""
     addresses = [args.source, *more_sources]
-    sources = [source_from(spark, args, address, time_column) for address in addresses]
+    sources = [source_from(spark, args, address) for address in addresses]
     if not args.replay:
         run_job(spark, job_for(*sources), settings_from(args))
     elif all(isinstance(source, FolderTopic) for source in sources):
@@ -116,13 +115,14 @@ def _contacts(spark: SparkSession, args: Namespace) -> None:
 
 def _drop_resends(spark: SparkSession, args: Namespace) -> None:
     """Append orders to a table, without those that a sender repeated on the same day."""
-    _run(spark, args, lambda source: ResendFilterJob(source, args.table, args.zone, args.codec))
+    settings = args.table, args.quarantine, args.zone, args.codec
+    _run(spark, args, lambda source: ResendFilterJob(source, *settings))
 
 
 def _mail(spark: SparkSession, args: Namespace) -> None:
     """Turn published records into one message per customer and day."""
     settings = args.outbox, args.quarantine, args.zone
-    _run(spark, args, lambda source: MailingJob(source, *settings), time_column="published_at")
+    _run(spark, args, lambda source: MailingJob(source, *settings))
 
 
 def add_commands(commands) -> None:
@@ -157,9 +157,10 @@ def add_commands(commands) -> None:
     command(commands, "remind", _remind, *orders, pair, table=_TABLE)
     command(commands, "qualified-days", _qualified_days, *orders, pair, table=_TABLE)
     command(commands, "feed-health", _feed_health, *orders, table=_TABLE)
-    command(commands, "ingest", _ingest, *orders, table=_TABLE, quarantine=_QUARANTINE)
-    paths = {"archive": _ARCHIVE, "table": _TABLE}
-    command(commands, "current-orders", _current_orders, *orders, **paths, quarantine=_QUARANTINE)
-    command(commands, "contacts", _contacts, *orders, **paths)
-    command(commands, "drop-resends", _drop_resends, *orders, zone, table=_TABLE)
-    command(commands, "mail", _mail, reading, zone, outbox=_TABLE, quarantine=_QUARANTINE)
+    paths = {"table": _TABLE, "quarantine": _QUARANTINE}
+    command(commands, "ingest", _ingest, *orders, **paths)
+    command(commands, "drop-resends", _drop_resends, *orders, zone, **paths)
+    command(commands, "current-orders", _current_orders, *orders, archive=_ARCHIVE, **paths)
+    command(commands, "contacts", _contacts, *orders, archive=_ARCHIVE, table=_TABLE)
+    mail = command(commands, "mail", _mail, reading, zone, outbox=_TABLE, quarantine=_QUARANTINE)
+    mail.set_defaults(time_column="published_at")

@@ -82,7 +82,7 @@ def customer_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders left once those that a sender repeated on the same day are removed."""
     trial = Trial(spark, data_dir, "order_topic")
-    job = ResendFilterJob(trial.sources[0], trial.folder("orders"))
+    job = ResendFilterJob(trial.sources[0], trial.folder("orders"), trial.folder("quarantine"))
     trial.run(job)
     columns = "partition_id long, log_offset long, customer_number string, order_day date"
     return read_parquet(spark, [job.table], columns)

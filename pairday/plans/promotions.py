@@ -32,14 +32,10 @@ def _job(
     return PromotionJob(feeds, sink, trial.folder("quarantine"), **options)
 
 
-def _as_records(spark: SparkSession, sink: FolderSink) -> DataFrame:
-    return sink.read(spark, _RECORD_ID, key="record_key", value="record_value")
-
-
 def _as_orders(spark: SparkSession, sink: FolderSink, tags: str) -> DataFrame:
-    published = sink.read(spark, f"{_RECORD_ID}, {tags}", key="customer_number").drop("value")
+    published = sink.read(spark, f"{_RECORD_ID}, {tags}", key="customer_number")
     leading = ["partition_id", "log_offset", "customer_number"]
-    return published.select(*leading, *published.drop(*leading).columns)
+    return published.select(*leading, *published.drop(*leading, "record_value").columns)
 
 
 def promo_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +43,7 @@ def promo_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir, "order_topic")
     job = _job(trial)
     trial.run(job)
-    return _as_records(spark, job.sink)
+    return job.sink.read(spark, _RECORD_ID)
 
 
 def promo_order_job_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +51,7 @@ def promo_order_job_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir, "order_topic")
     job = _job(trial, legacy_keys=True, report=trial.folder("report"))
     trial.run(job)
-    return _as_records(spark, job.sink)
+    return job.sink.read(spark, _RECORD_ID)
 
 
 def promo_gzip_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +59,7 @@ def promo_gzip_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir, "gzip_topic")
     job = _job(trial, Feed(trial.sources[0], Codec.GZIP, "gzip"))
     trial.run(job)
-    return _as_records(spark, job.sink)
+    return job.sink.read(spark, _RECORD_ID)
 
 
 def promo_once_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +123,7 @@ def promo_live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Trial(spark, data_dir, "order_topic", trigger_interval="1 second")
     job = _job(trial, wall_clock=True)
     trial.run(job)
-    return _as_records(spark, job.sink)
+    return job.sink.read(spark, _RECORD_ID)
 
 
 def promo_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def output_record_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, failures = FolderSink(f"{work}/published"), f"{work}/dead_letters"
     texts = read_for_decoding(spark, data_dir, "order_payloads")
     payloads.publish_payloads(texts, ["arrived_at", "payload_id"], sink, failures)
-    published = sink.read(spark, "payload_id long", key="record_key", value="record_value")
+    published = sink.read(spark, "payload_id long")
     failed = read_parquet(spark, [failures], "payload_id long")
     both = published.unionByName(failed, allowMissingColumns=True)
     return both.withColumn("failed", F.col("record_key").isNull())

@@ -34,8 +34,8 @@ def _keyed_records(orders: DataFrame, value_format: ValueFormat) -> DataFrame:
         case ValueFormat.GZIP:
             value = to_gzip(value.cast("binary"))
     return orders.select(
-        F.col("customer_number").cast("binary").alias("key"),
-        value.cast("binary").alias("value"),
+        F.col("customer_number").cast("binary").alias("record_key"),
+        value.cast("binary").alias("record_value"),
         *(name for name in orders.columns if name not in CONTENT),
     )
 
@@ -49,7 +49,10 @@ def _header(tag: StructField) -> Column:
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Exactly-once delivery to Parquet. Read in path order, each key's records are in order."""
+    """Exactly-once delivery to Parquet, as a stored topic that another job can read.
+
+    Read in the order of their paths, the files have each key's records in order.
+    """
 
     path: str
     value_format: ValueFormat = ValueFormat.JSON_STRING
@@ -60,12 +63,12 @@ class FolderSink:
         append_batch(records, self.path, batch_id)
 
     def read(
-        self, spark: SparkSession, tags: str, key: str = "key", value: str = "value"
+        self, spark: SparkSession, tags: str, key: str = "record_key", value: str = "record_value"
     ) -> DataFrame:
         """What was published: the columns that ``tags`` declares, then key and value as text."""
-        records = read_parquet(spark, [self.path], f"{tags}, key binary, value binary")
-        texts = records.withColumns({name: F.col(name).cast("string") for name in ("key", "value")})
-        return texts.withColumnsRenamed({"key": key, "value": value})
+        layout = f"{tags}, record_key string, record_value string"
+        names = {"record_key": key, "record_value": value}
+        return read_parquet(spark, [self.path], layout).withColumnsRenamed(names)
 
 
 @dataclass(frozen=True)
@@ -94,9 +97,9 @@ class BrokerSink:
         """
         headers = [_header(tag) for tag in orders.drop(*CONTENT).schema]
         ordered = orders.repartition("customer_number").sortWithinPartitions(*order)
-        messages = _keyed_records(ordered, self.value_format).select(
-            "key", "value", F.array(*headers).alias("headers")
-        )
+        records = _keyed_records(ordered, self.value_format)
+        columns = records.select("record_key", "record_value", F.array(*headers))
+        messages = columns.toDF("key", "value", "headers")
         messages.write.format("kafka").options(**self.options()).mode("append").save()
 
 

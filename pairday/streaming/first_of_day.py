@@ -37,15 +37,22 @@ def _first_positions(records: DataFrame, kind: str, order: Sequence[str], zone:
 
 
 def _only_first(records: DataFrame, firsts: DataFrame) -> DataFrame:
-    return records.join(broadcast_if_small(firsts), firsts.columns, "left_semi").drop("read_at")
+    content = records.drop("read_at", "reason", "record_value")
+    return content.join(broadcast_if_small(firsts), firsts.columns, "left_semi")
 
 
 @dataclass(frozen=True)
 class ResendFilterJob:
-    """Append orders to ``table``, leaving out those whose exact text already came that day."""
+    """Append orders to ``table``, leaving out those whose exact text already came that day.
+
+    Attributes:
+        quarantine: Table for the records that are no orders, and for orders that were delivered
+            after their day had been forgotten.
+    """
 
     source: Source
     table: str
+    quarantine: str
     zone: str = UTC
     codec: Codec = Codec.BASE64
     name: str = "resend_filter"
@@ -54,21 +61,23 @@ class ResendFilterJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         order = runner.arrival_order(self.source)
-        orders = runner.narrowed(
-            accepted(parse(unwrap(stream, self.codec))),
+        records = runner.narrowed(
+            parse(unwrap(stream, self.codec)),
             order,
             "customer_number",
             local_day("arrived_at", self.zone).alias("order_day"),
             "payload",
             F.unhex(F.sha2("payload", 256)).alias("digest"),
         )
-        orders = runner.shared(orders.drop("reason", "record_value"), order)
-        firsts = _first_positions(orders, "digest", order, self.zone)
-        orders = runner.each_once(orders.drop("digest"), order)
-        return runner.start_with_state(orders, firsts, self.name, settings, self._write)
+        records = runner.shared(records, order)
+        firsts = _first_positions(accepted(records), "digest", order, self.zone)
+        records = runner.each_once(records.drop("digest"), order)
+        return runner.start_with_state(records, firsts, self.name, settings, self._write)
 
-    def _write(self, orders: DataFrame, firsts: DataFrame, batch_id: int) -> None:
-        append_batch(_only_first(orders, firsts), self.table, batch_id)
+    def _write(self, records: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        checked = runner.reject_late(records, firsts, local_day("arrived_at", self.zone))
+        runner.set_aside(checked, [*firsts.columns, "payload"], self.quarantine, batch_id)
+        append_batch(_only_first(records, firsts), self.table, batch_id)
 
 
 @dataclass(frozen=True)
@@ -76,7 +85,8 @@ class MailingJob:
     """Read published records and put one message per customer and day into ``outbox``.
 
     Attributes:
-        set_aside: Table for records that are no quoted order, or have no email address.
+        set_aside: Table for records that are no quoted order, have no email address, or were
+            delivered after their day had been forgotten.
     """
 
     source: Source
@@ -105,6 +115,7 @@ class MailingJob:
         return runner.start_with_state(records, firsts, self.name, settings, self._write)
 
     def _write(self, records: DataFrame, firsts: DataFrame, batch_id: int) -> None:
-        runner.set_aside(records, firsts.columns, self.set_aside, batch_id)
-        messages = _only_first(records.drop("reason", "record_value"), firsts)
-        append_batch(messages, self.outbox, batch_id)
+        checked = runner.reject_late(records, firsts, local_day("arrived_at", self.zone))
+        tags = [*firsts.columns, "customer_number", "email"]
+        runner.set_aside(checked, tags, self.set_aside, batch_id)
+        append_batch(_only_first(records, firsts), self.outbox, batch_id)

@@ -61,6 +61,8 @@ class QualifiedDaysJob:
 class FeedHealthJob:
     """Keep a table that counts, per hour of arrival, what is wrong with a feed's records.
 
+    The state is one row per hour and never expires, so a record counts however late it comes.
+
     Attributes:
         delay_limit: Seconds from creation to arrival beyond which an order counts as delayed.
     """
@@ -94,14 +96,11 @@ class FeedHealthJob:
             "delayed_orders": F.count_if(is_order & (delay > self.delay_limit)),
             "undated_orders": F.count_if(is_order & delay.isNull()),
         }
-        hour = time_slot("arrived_at", HOUR)
+        hour_start = F.timestamp_seconds(time_slot("arrived_at", HOUR) * HOUR)
         hours = (
             runner.each_once(records, order)
-            .withColumn("hour_start", F.timestamp_seconds(hour * HOUR))
-            .select("*", runner.expiry(stream, F.timestamp_seconds((hour + 1) * HOUR)))
-            .groupBy("hour_start", "expires_at")
+            .groupBy(hour_start.alias("hour_start"))
             .agg(*(count.alias(name) for name, count in counts.items()))
-            .drop("expires_at")
         )
         return runner.start_stream(hours, self.name, settings, self._stored.upsert)
 

@@ -15,15 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from pairday.functions.days import day_end, last_millisecond_before, local_day
-from pairday.operators.orders import (
-    SKU_PATH,
-    Reason,
-    accepted,
-    parse,
-    reject_if,
-    unwrap,
-    with_legacy_keys,
-)
+from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap, with_legacy_keys
 from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, completion, is_due, with_sightings
 from pairday.operators.skew import lookup_join
 from pairday.schemas import SAVED_FLAGS
@@ -150,10 +142,7 @@ class PromotionJob:
         )
 
     def _write(self, records: DataFrame, flags: DataFrame, batch_id: int) -> None:
-        # Days that have ended get no flags, so they are those before the first that has some.
-        first_open_day = flags.agg(F.min("order_day")).scalar()
-        too_late = ~(F.col("order_day") >= first_open_day).eqNullSafe(True)
-        checked = records.withColumn("reason", reject_if(too_late, Reason.LATE))
+        checked = runner.reject_late(records, flags, F.col("order_day"))
         tags = ["feed", *self._order]
         runner.set_aside(checked, [*tags, "payload"], self.quarantine, batch_id)
 

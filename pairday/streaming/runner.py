@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairday.operators.orders import rejected, without_accepted_values
+from pairday.operators.orders import Reason, reject_if, rejected, without_accepted_values
 from pairday.session import cached, session_settings
 from pairday.settings import StreamSettings
 from pairday.sinks.tables import append_batch
@@ -102,6 +102,15 @@ def each_once(records: DataFrame, identity: Sequence[str]) -> DataFrame:
     )
 
 
+def reject_late(records: DataFrame, state: DataFrame, day: Column) -> DataFrame:
+    """Give a reason to a batch's records of a ``day`` whose state had already been dropped.
+
+    Such days get no ``state``, so they are those before the first day that has some.
+    """
+    in_time = day >= state.agg(F.min(day)).scalar()
+    return records.withColumn("reason", reject_if(~in_time.eqNullSafe(True), Reason.LATE))
+
+
 def set_aside(records: DataFrame, tags: Sequence[str], path: str, batch_id: int) -> None:
     """Append a batch's rejected records, with reason and original bytes, to a quarantine table."""
     append_batch(rejected(records).select(*tags, "reason", "record_value"), path, batch_id)

@@ -15,7 +15,7 @@ from tests.brute_force import records as slow_records
 from tests.brute_force import reports as slow_reports
 from tests.brute_force.reading import A, B
 from tests.compare import assert_rows, rows_of
-from tests.made_up import at, order_text, record, write_rows
+from tests.made_up import at, order_text, record, write_rows, write_tables
 
 STREAM = "--source {order_topic} --checkpoint {out}/checkpoint"
 COMMANDS = [
@@ -28,7 +28,7 @@ COMMANDS = [
     f"ingest {STREAM} --table {{table}} {{aside}}",
     f"current-orders {STREAM} --archive {{order_history}} --table {{table}} {{aside}}",
     f"contacts {STREAM} --archive {{order_history}} --table {{table}}",
-    f"drop-resends {STREAM} --table {{table}}",
+    f"drop-resends {STREAM} --table {{table}} {{aside}}",
     "mail --source {promo_topic} --checkpoint {out}/checkpoint --outbox {table} {aside}",
     "backfill --source {gzip_topic} --codec gzip --first-day 2024-04-01 --table {table} {aside}",
     "dead-letters --source {order_topic} --table {table}",
@@ -70,6 +70,18 @@ def test_feeds_with_their_own_codecs_are_merged_and_their_flags_exported(spark,
     assert not spark.read.parquet(str(tmp_path / "flags")).isEmpty()
 
 
+def test_the_mail_job_reads_what_the_promotion_job_published(spark, tmp_path):
+    texts = [order_text("c1", sku, email=f"{n}@example.org") for n, sku in enumerate([A, B, "x"])]
+    data = write_tables(tmp_path, order_topic=[record(n, at(0), t) for n, t in enumerate(texts)])
+
+    run(f"promote {STREAM} --sink {{out}}/published {{aside}}", data, tmp_path)
+    source = "--source {out}/published --time-column arrived_at --checkpoint {out}/mail"
+    run(f"mail {source} --outbox {{table}} --quarantine {{out}}/unusable", data, tmp_path)
+
+    outbox = spark.read.parquet(str(tmp_path / "table"))
+    assert_rows(outbox.select("customer_number", "email"), [("c1", "1@example.org")])
+
+
 def test_a_plan_takes_its_parameters_from_the_command_line(spark, odd_data, tmp_path):
     def result(plan, *settings):
         table = str(tmp_path / plan)

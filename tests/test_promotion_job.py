@@ -49,7 +49,7 @@ def test_the_second_of_two_orders_completes_the_pair_and_goes_out_unchanged(shop
 
     shop.run(job_for(shop), record(1, at(0, 9), first), record(2, at(0, 10), second))
 
-    published = shop.table("published", "key binary, value binary")
+    published = shop.table("published", "record_key binary, record_value binary")
     assert_rows(published, [(b"c1", json.dumps(second).encode())])
 
 
@@ -140,7 +140,7 @@ def test_orders_can_be_published_compressed(shop):
     shop.sink = replace(shop.sink, value_format=ValueFormat.GZIP)
     shop.run(job_for(shop), record(1, at(0), order_text("c1", A, B)))
 
-    (value,) = shop.table("published", "value binary").first()
+    (value,) = shop.table("published", "record_value binary").first()
     assert gzip.decompress(value).decode() == order_text("c1", A, B)
 
 
@@ -167,7 +167,7 @@ def test_each_customers_records_are_published_in_arrival_order(shop):
     files = sorted(shop.folder.glob("published/batch=*/*.parquet"))
     read = [row for file in files for row in pq.read_table(file).to_pylist()]
     for customer in ("c0", "c1"):
-        offsets = [row["log_offset"] for row in read if row["key"] == customer.encode()]
+        offsets = [row["log_offset"] for row in read if row["record_key"] == customer.encode()]
         assert offsets == [n for n, _, owner in arrivals if owner == customer]
 
 

@@ -81,6 +81,16 @@ def test_feed_health_updates_an_hour_without_counting_twice(spark, shop):
     assert_rows(job.read(spark), [(at(0, 9), 2, 0, 1, 1, 1, 0), (at(0, 10), 1, 1, 0, 0, 0, 0)])
 
 
+def test_feed_health_counts_a_record_that_is_stored_days_late(spark, shop):
+    job = FeedHealthJob(shop.topic, shop.path("health"))
+
+    shop.run(job, record(1, at(0), "[]"), record(3, at(4), "[]"))
+    shop.run(job, record(4, at(4), "[]"))
+    shop.run(job, record(2, at(0), "[]"))
+
+    assert_rows(job.read(spark).select("hour_start", "records"), [(at(0), 2), (at(4), 2)])
+
+
 def test_a_reminder_waits_for_any_record_of_a_later_day(spark, tmp_path):
     shop = Deployment(spark, tmp_path, lateness="0 seconds")
     job = ReminderJob(shop.topic, shop.path("reminders"))
@@ -96,16 +106,18 @@ def test_a_reminder_waits_for_any_record_of_a_later_day(spark, tmp_path):
 
 
 def test_resends_are_recognised_after_a_restart_and_forgotten_with_their_day(shop):
-    job = ResendFilterJob(shop.topic, shop.path("kept"))
+    job = ResendFilterJob(shop.topic, shop.path("kept"), shop.path("quarantine"))
     same, other = order_text("c1", A), order_text("c1", B)
 
     shop.run(job, record(2, at(0, 10), same), record(1, at(0, 9), same))
     crash_and_recover(shop, job)
     shop.run(job, record(3, at(0, 11), same), record(4, at(0, 11), other), record(5, at(1), same))
     last = shop.run(job, record(6, at(1, 13), same))
+    shop.run(job, record(0, at(0, 8), other))
 
     kept = shop.table("kept", "log_offset long, payload string")
     assert_rows(kept, [(1, same), (4, other), (5, same)])
+    assert_rows(shop.table("quarantine", "reason string, payload string"), [("late", other)])
     assert state_rows(last, "stateStoreSave") == 1
 
 
