@@ -94,9 +94,8 @@ class FolderTopic:
     Attributes:
         start_offsets: Path of a table of ``partition_id`` and ``start_offset``. Records before
             their partition's start are not read.
-        in_arrival_order: A promise that no record is delivered late. Records are then remembered
-            from their arrival rather than from the landing of their file, which is what keeps the
-            state small when old data is replayed.
+        has_repeats: Whether a record may be stored twice. If not, jobs need not remember records,
+            which is most of their state.
         tasks: Deal each batch out to this many tasks, for files too few to keep all cores busy.
     """
 
@@ -104,7 +103,7 @@ class FolderTopic:
     time_column: str = "arrived_at"
     files_per_batch: int | None = None
     start_offsets: str | None = None
-    in_arrival_order: bool = False
+    has_repeats: bool = True
     tasks: int | None = None
 
     record_id: ClassVar = RECORD_ID
@@ -122,15 +121,15 @@ class FolderTopic:
             # The file source takes folders and patterns, so a single file is given as a pattern.
             parent, name = posixpath.split(path)
             path = posixpath.join(parent, f"{{{name}}}")
-        delivered_at = "arrived_at" if self.in_arrival_order else "_metadata.file_modification_time"
         records = (
             _file_reader(spark, self.files_per_batch)
             .schema(topic_schema(self.time_column))
             .parquet(path, recursiveFileLookup=True)
             .withColumnRenamed(self.time_column, "arrived_at")
-            .withColumn("delivered_at", F.col(delivered_at))
             .drop("record_key")
         )
+        if self.has_repeats:
+            records = records.withColumn("delivered_at", F.col("_metadata.file_modification_time"))
         if self.tasks:
             records = records.repartition(self.tasks, *RECORD_ID)
         if not self.start_offsets:

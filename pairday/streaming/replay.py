@@ -30,8 +30,8 @@ class Replay:
     """A bounded run of a job over finished topics whose stored rows lie in any order.
 
     Topics that fit one micro-batch are read where they are, since no job depends on the order
-    within a batch. Larger ones are cut once into spans of arrival time, the same for all topics,
-    and handed to the job span by span, so that neither a batch nor the state grows with them.
+    within a batch. Larger ones are rid of repeats and cut into spans of arrival time, the same
+    for all topics. The job gets one span per batch, so neither batch nor state grows with them.
     A batch is 64 MB of stored data per shuffle partition, or ``spark.pairday.replay.batchBytes``.
     The spans are kept with the checkpoint, so an interrupted replay resumes where it stopped.
 
@@ -56,10 +56,10 @@ class Replay:
         self.sources = [self._source(index, topic) for index, topic in enumerate(topics)]
 
     def _source(self, index: int, topic: FolderTopic) -> FolderTopic:
-        source = replace(topic, files_per_batch=None, in_arrival_order=True)
+        source = replace(topic, files_per_batch=None)
         if self._is_cut:
             inbox = self._work / "inbox" / "*" / f"topic={index}"
-            return replace(source, path=inbox.path, time_column="arrived_at")
+            return replace(source, path=inbox.path, time_column="arrived_at", has_repeats=False)
         if Folder(self._spark, topic.path).is_read_by_few_tasks():
             return replace(source, tasks=self._spark.sparkContext.defaultParallelism)
         return source
@@ -83,11 +83,11 @@ class Replay:
 
     def _with_spans(self) -> DataFrame:
         tables = (
-            topic.snapshot(self._spark).withColumn("topic", F.lit(index))
+            topic.snapshot(self._spark).drop("record_key").withColumn("topic", F.lit(index))
             for index, topic in enumerate(self._topics)
         )
         records, millis = reduce(DataFrame.union, tables), F.unix_millis("arrived_at")
         first, last = records.agg(F.min(millis), F.max(millis)).fillna(0).first()
         width = (last - first) // self._spans + 1
-        spans = records.withColumn("span", F.floor((millis - first) / width))
-        return spans.hint("rebalance", "span", "topic")
+        # Each task of this shuffle writes one file per span, of about a batch's share of one task.
+        return records.distinct().withColumn("span", F.floor((millis - first) / width))

@@ -1,5 +1,7 @@
 """Driving a streaming job batch by batch, with a stop and a restart after each."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,13 @@ class Deployment:
     def path(self, name: str) -> str:
         return str(self.folder / name)
 
-    def land(self, *records: tuple) -> None:
+    def land(self, *records: tuple, time: datetime | None = None) -> None:
+        """Store ``records`` as a file that lands now, or at ``time``."""
         self._files += 1
-        write_rows(self.folder / "topic" / f"{self._files}.parquet", topic_schema(), list(records))
+        file = self.folder / "topic" / f"{self._files}.parquet"
+        write_rows(file, topic_schema(), list(records))
+        if time:
+            os.utime(file, (time.timestamp(), time.timestamp()))
 
     def run(self, job: Job, *records: tuple) -> StreamingQuery:
         """Deliver ``records`` as one batch and run ``job`` until it has read them."""

@@ -1,7 +1,7 @@
 """The other streaming jobs: what they keep over a crash, and what they let go of."""
 
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 import pytest
@@ -56,13 +56,15 @@ def test_ingest_keeps_every_record_once_even_if_it_is_stored_days_late(spark, sh
 
 
 def test_qualified_days_count_each_order_once_and_release_finished_days(spark, shop):
-    job = QualifiedDaysJob(replace(shop.topic, in_arrival_order=True), shop.path("days"))
+    job = QualifiedDaysJob(shop.topic, shop.path("days"))
     second = record(2, at(0, 10), order_text("c1", B))
 
-    shop.run(job, record(1, at(0, 9), order_text("c1", A)), second)
+    shop.land(record(1, at(0, 9), order_text("c1", A)), second, time=at(0, 10))
+    shop.run(job)
     crash_and_recover(shop, job)
     assert_rows(job.read(spark), [("c1", DAY_0, at(0, 10), 2, at(0, 10))])
-    shop.run(job, second, record(3, at(0, 11), order_text("c1")), record(4, at(1), "{}"))
+    shop.land(second, record(3, at(0, 11), order_text("c1")), time=at(0, 11))
+    shop.run(job, record(4, at(1), "{}"))
     last = shop.run(job, record(5, at(1, 13), order_text("c2")))
 
     assert_rows(job.read(spark), [("c1", DAY_0, at(0, 10), 3, at(0, 11))])
