@@ -1,4 +1,4 @@
-"""Connected components of a graph with text ids.
+"""Connected components of a graph whose ids are texts or numbers.
 
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
 Beyond", 2014) turn every component into a star around its smallest id, in a number of steps that
@@ -28,9 +28,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     the smallest of its component gets no row.
     """
     while True:
-        edges = materialize(
-            edges.select("node", "parent").mapInArrow(_merge_locally, "node string, parent string")
-        )
+        edges = edges.select("node", "parent")
+        edges = materialize(edges.mapInArrow(_merge_locally, edges.schema.toNullable()))
         if _is_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -76,18 +75,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the smallest that the edges from left to right lead to."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        lower = np.minimum(root[left], root[right])
+        np.minimum.at(root, np.maximum(root[left], root[right]), lower)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of edges by stars that connect the same nodes."""
     for chunk in batched(batches, _ARROW_BATCHES_PER_CHUNK):
         ends = pa.Table.from_batches(chunk).columns
         ids = pa.chunked_array(ends[0].chunks + ends[1].chunks).unique().sort()
         left, right = (pc.index_in(end, ids).to_numpy() for end in ends)
-        nodes = np.arange(len(ids))
-        root = nodes.copy()
-        while (root[left] != root[right]).any():
-            lower = np.minimum(root[left], root[right])
-            np.minimum.at(root, np.maximum(root[left], root[right]), lower)
-            while (root[root] != root).any():
-                root = root[root]
-        attached = root != nodes
+        root = smallest_reachable(len(ids), left, right)
+        attached = root != np.arange(len(ids))
         yield pa.record_batch({"node": ids.filter(attached), "parent": ids.take(root[attached])})

@@ -1,11 +1,13 @@
 """Per-key computations that hold up when one key owns a large share of all rows.
 
 A window over a key, or a join on it, sends all of the key's rows to one task. The operators here
-aggregate first, which Spark does partly before the shuffle, and then meet the rows again on the
-key plus a second column that cuts a big group into many small ones.
+aggregate first, which Spark does partly before the shuffle. That shows which keys are busy, and
+only the rows of those are dealt into lanes; every other key is joined as usual, with one copy.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,14 +15,24 @@ from pyspark.sql import functions as F
 from pairday.session import shuffle_partitions
 from pairday.storage import materialize
 
-LANES = 4096
+ROWS_PER_LANE = 250
+MAX_LANES = 65_536
+BUSY_KEYS = 4096
 BROADCAST_ROWS = "spark.pairday.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def _with_lane(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    # A hash rather than a random number, so that a retried task picks the same lanes.
-    return rows.withColumn("_lane", F.hash(*spread_by).bitwiseAND(LANES - 1))
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
+
+
+def _busiest(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``_rows`` need several lanes, few enough to broadcast.
+
+    A key that misses the limit has at most one row in ``BUSY_KEYS``, which one task can take.
+    """
+    busy = counted.where(F.col("_rows") > ROWS_PER_LANE)
+    return F.broadcast(busy.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -34,6 +46,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def into_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a ``_lane`` each, and ``lookup`` with a copy for every lane of its key.
+
+    A key gets one lane for every ``ROWS_PER_LANE`` of its rows, so most keys get just one.
+    """
+    busy = _busiest(_keyed(rows, keys).groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
+    wanted = F.ceil(F.coalesce("_rows", F.lit(1)) / ROWS_PER_LANE)
+    lanes = F.least(wanted, F.lit(MAX_LANES)).cast("int")
+    # A hash rather than a random number, so that a retried task picks the same lanes.
+    one, each = F.pmod(F.hash(*spread_by), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    return (
+        rows.join(busy, list(keys), "left").select(*rows.columns, one.alias("_lane")),
+        lookup.join(busy, list(keys), "left").select(*lookup.columns, each.alias("_lane")),
+    )
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -43,11 +73,9 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has few rows per key.
 
-    The rows are dealt into lanes by ``spread_by``, and each lookup row is copied to just the lanes
-    in which its key occurs. So only big groups pay for being split. ``rows`` is read twice.
+    The rows of a busy key are spread over tasks by ``spread_by``. ``rows`` is read twice.
     """
-    laned = _with_lane(rows, spread_by)
-    copies = lookup.join(laned.select(*keys, "_lane").distinct(), list(keys))
+    laned, copies = into_lanes(rows, lookup, keys, spread_by)
     return laned.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -73,17 +101,30 @@ def with_group_values(
 ) -> DataFrame:
     """Add aggregates of each row's group, like a window over ``keys`` without an order.
 
-    Rows with a null key, and groups whose ``values`` fail ``having``, are left out.
+    Rows with a null key, and groups whose ``values`` fail ``having``, are left out. The values of
+    the busiest groups are broadcast, and their rows take lanes of their own past the join.
     """
-    laned = _with_lane(rows, spread_by)
-    groups = laned.groupBy(*keys).agg(
-        *(value.alias(name) for name, value in values.items()),
-        F.collect_set("_lane").alias("_lanes"),
+    rows = _keyed(rows, keys)
+    groups = rows.groupBy(*keys).agg(
+        *(value.alias(name) for name, value in values.items()), F.count("*").alias("_rows")
     )
     if having is not None:
         groups = groups.where(having)
-    copies = groups.select(*keys, *values, F.explode("_lanes").alias("_lane"))
-    return laned.join(copies, [*keys, "_lane"]).select(*rows.columns, *values)
+    groups = groups.select(*keys, "_rows", F.struct(*values).alias("_values"))
+    busy = _busiest(groups.withColumnRenamed("_values", "_busy"), keys)
+    lane = F.when(F.col("_busy").isNull(), 0).otherwise(F.hash(*spread_by).bitwiseOR(1))
+    # Lane 0 is derived from the count. A literal would be folded out of the join's keys, and with
+    # the count pruned from this side, the two sides could not share the aggregate's shuffle.
+    first_lane = F.least("_rows", F.lit(0)).cast("int")
+    ordinary = groups.select(*keys, "_values", first_lane.alias("_lane"))
+    found = F.coalesce("_busy", "_values")
+    return (
+        rows.join(busy, list(keys), "left")
+        .withColumn("_lane", lane)
+        .join(ordinary, [*keys, "_lane"], "left")
+        .where(found.isNotNull())
+        .select(*rows.columns, *(found[name].alias(name) for name in values))
+    )
 
 
 def with_running_values(

@@ -3,10 +3,14 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairday.session import session_settings
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALLEST_SPLIT = 4 * 2**20
 
 
@@ -68,6 +72,11 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+@cache
+def _local_work_root() -> str:
+    return tempfile.mkdtemp(prefix="pairday-")
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -75,15 +84,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="pairday-")
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_work_root()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once into a table in the shared folder, safe from lost executors."""
+    """``rows`` computed once into a table in the shared folder, safe from lost executors.
+
+    Nothing needs the shuffles that led to the table any more, so Spark may release them at once.
+    """
     path = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

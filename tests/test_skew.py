@@ -83,7 +83,30 @@ def test_a_large_lookup_is_joined_without_broadcast_or_a_big_task(spark, rows, h
 def test_a_lookup_is_broadcast_only_below_the_limit(spark, rows, capsys):
     for size, broadcast in ((100, True), (101, False)):
         skew.lookup_join(rows, spark.range(size).toDF("key"), ["key"], ["id"]).explain()
-        assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+        assert ("SortMergeJoin" not in capsys.readouterr().out) == broadcast
+
+
+def test_only_a_busy_key_has_its_lookup_row_copied(spark, rows):
+    _, copies = skew.into_lanes(rows, spark.range(-1, 5000).toDF("key"), ["key"], ["id"])
+
+    lanes = ROWS // 3 // skew.ROWS_PER_LANE
+    assert_rows(copies.groupBy("key").count(), [(-1, lanes), *((key, 1) for key in range(5000))])
+
+
+@pytest.mark.parametrize("busy_keys", [1, 100])
+def test_group_values_equal_a_window_however_many_keys_are_busy(rows, monkeypatch, busy_keys):
+    monkeypatch.setattr(skew, "BUSY_KEYS", busy_keys)
+    rows = rows.withColumn("key", F.nullif(F.col("key") % 90, F.lit(3)))
+
+    found = skew.with_group_values(rows, ["key"], {"last": F.max("id")}, ["id"], F.col("key") != 4)
+
+    expected = rows.withColumn("last", F.max("id").over(Window.partitionBy("key")))
+    assert_rows(found, rows_of(expected.where("key != 4")))
+
+
+def test_group_values_are_aggregated_once(rows, capsys):
+    skew.with_group_values(rows, ["key"], {"last": F.max("id")}, ["id"]).explain()
+    assert capsys.readouterr().out.count("partial_max") == 1
 
 
 def test_components_join_long_chains_and_big_stars_across_tasks(spark):
