@@ -3,16 +3,16 @@
 Spark brings the documents that may be similar together, and DivideSkip finds the links among them.
 Each step on the way drops only what provably has no link:
 
-1. A document is set aside if too many of its shingles occur nowhere else.
-2. The others keep their shared shingles, rarest first. Documents that agree in those and in size
-   are *twins*: they relate alike to everyone, so one node stands for all. That folds exact copies
-   and filled-in templates, however many there are.
+1. Identical texts become one, which is set aside if too many of its shingles are in no other.
+2. The others keep their shared shingles, rarest first. Texts that agree in those and in size are
+   *twins*: they relate alike to everyone, so one node stands for all. That folds filled-in
+   templates, however many there are.
 3. Two linked nodes share one of their rarest shingles. The nodes that have such a shingle meet in
    the *cell* of the smallest of them, and a pair belongs to the first cell in which it meets.
 4. A cell is cut into blocks of bounded size, and each pair of blocks is searched on its own. A task
    returns a count and a representative per node, never the pairs.
 
-Shingles are compared by 64-bit hashes.
+Shingles are compared by 64-bit hashes, and texts and twins by 128-bit ones.
 """
 
 from collections import defaultdict
@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from pairday.llm import batches
 from pairday.llm.divide_skip import InvertedIndex
-from pairday.llm.documents import by_identity, doc_id, identity, text_of
+from pairday.llm.documents import by_identity, identity, text_of
 from pairday.operators.components import smallest_connected, smallest_reachable
-from pairday.operators.skew import broadcast_if_small, lookup_join, with_group_values
+from pairday.operators.skew import lookup_join, with_group_values
 from pairday.session import shuffle_partitions
 from pairday.storage import materialize
 
@@ -75,30 +75,37 @@ def link_similar(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
     row of each component, which has that id) and ``identity``. A null text or one without words
     links to nothing. Repeated rows link like any copies, and null ids count as the largest.
     """
-    sets = materialize(_candidate_sets(docs, similarity))
-    rows = materialize(_shared_shingles(sets, similarity))
+    rows = materialize(
+        docs.select(F.monotonically_increasing_id().alias("row"), identity(), _digest())
+    )
+    sets = materialize(_candidate_sets(docs, rows, similarity))
+    texts = materialize(_shared_shingles(sets, similarity))
     nodes = materialize(
-        rows.groupBy("twins").agg(
-            F.min("row").alias("node"),
-            F.count("*").alias("weight"),
+        texts.groupBy("twins").agg(
+            F.min("node").alias("node"),
+            F.sum("copies").alias("weight"),
             *(F.first(name).alias(name) for name in ("n_shingles", "shared")),
         )
     )
     found = materialize(_search(_tiles(nodes, similarity), similarity))
     linked = materialize(_linked_twins(nodes, found, similarity))
 
-    members = lookup_join(rows.select("row", "twins"), linked, ["twins"], ["row"])
-    placed = materialize(
-        sets.drop("shingles")
-        .join(members.drop("twins"), "row", "left")
-        .withColumn("root", F.coalesce("root", "row"))
+    members = lookup_join(texts.select("node", "twins"), linked, ["twins"], ["node"])
+    to_own_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+    verdicts = sets.join(members, "node", "left").select(
+        *("digest", "n_shingles"),
+        F.coalesce("n_links", to_own_copies).alias("n_links"),
+        F.coalesce("root", "node").alias("root"),
     )
+    root = F.when(F.col("n_links") > 0, F.col("root")).otherwise(F.col("row"))
+    placed = lookup_join(rows, materialize(verdicts), ["digest"], ["row"])
+    placed = materialize(placed.withColumn("root", root).drop("digest"))
     first = F.min(F.struct(F.isnull("identity.doc_id"), "identity", "row"))
     return with_group_values(placed, ["root"], {"first": first}, ["row"]).select(
         "identity.doc_id",
         "n_shingles",
         F.col("first.identity.doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        "n_links",
         (F.col("row") == F.col("first.row")).alias("kept"),
         "identity",
     )
@@ -110,39 +117,53 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> D
     return by_identity(docs).join(kept, "identity", "left_semi").select("document.*")
 
 
-def _own_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """A lower bound on how many shingles each document has all to itself.
+def _wide_hash(*values: Column | str) -> Column:
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
+def _digest() -> Column:
+    return _wide_hash(F.col("text").cast("string")).alias("digest")
+
 
-    Counting one range of hash values is enough for a bound, and spares most of the shuffle. An id
-    that several rows share gets none.
+def _own_shingles(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """By ``digest``, a lower bound on how many shingles a text shares with no different text.
+
+    Counting one range of hash values is enough for a bound, and spares most of the shuffle. So does
+    sending only half of the digest along; texts that agree in just that half get no bound.
     """
     witnessed = F.pmod("shingle", F.lit(100)) < _WITNESSES * max(100 - similarity.percent, 1)
-    ids = docs.groupBy(doc_id()).count().where("count = 1")
+
+    def sole(name: str) -> Column:
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+    digests = rows.select("digest.*").groupBy("high").agg(sole("low")).dropna()
+    shingle = F.explode_outer(shingles(similarity.words)).alias("shingle")
     return (
-        docs.select(doc_id(), F.explode_outer(shingles(similarity.words)).alias("shingle"))
+        docs.select(_digest()["high"].alias("high"), shingle)
         .where(witnessed)
         .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("uses"))
-        .where("uses = 1")
-        .groupBy("doc_id")
+        .agg(sole("high"))
+        .groupBy("high")
         .agg(F.count("*").alias("own"))
-        .join(ids, "doc_id", "right")
-        .select("doc_id", "own")
+        .join(digests, "high")
+        .select(F.struct("high", "low").alias("digest"), "own")
     )
 
 
-def _candidate_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every row with a number and its set's size, and with the set itself if it may have links."""
-    own = broadcast_if_small(materialize(_own_shingles(docs, similarity)))
+def _candidate_sets(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every distinct text with its set's size, and with the set itself if it may have links."""
+    own = materialize(_own_shingles(docs, rows, similarity))
+    copies = rows.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     size = F.size("shingles").cast("long")
     may_link = size - F.zeroifnull("own") >= similarity.least_overlap(size)
     return (
-        docs.select(doc_id(), "text")
-        .join(own, "doc_id", "left")
-        .select(identity(), "own", shingles(similarity.words).alias("shingles"))
+        docs.select(_digest(), "text")
+        .dropDuplicates(["digest"])
+        .join(copies, "digest")
+        .join(own, "digest", "left")
+        .withColumn("shingles", shingles(similarity.words))
         .select(
-            F.monotonically_increasing_id().alias("row"),
-            "identity",
+            *("digest", "node", "copies"),
             size.alias("n_shingles"),
             F.when(may_link, F.col("shingles")).alias("shingles"),
         )
@@ -150,16 +171,17 @@ def _candidate_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows that share enough shingles, with those rarest first and a key for their twins."""
-    postings = sets.select("row", "n_shingles", F.explode("shingles").alias("shingle"))
+    """The texts that share enough shingles, with those rarest first and a key for their twins."""
+    postings = sets.select("node", F.explode("shingles").alias("shingle"))
+    uses = {"uses": F.count("*")}
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", "shingle")))["shingle"]
-    twins = F.struct(*(F.xxhash64(F.lit(seed), "n_shingles", "shared") for seed in (0, 1)))
     return (
-        with_group_values(postings, ["shingle"], {"uses": F.count("*")}, ["row"], F.col("uses") > 1)
-        .groupBy("row", "n_shingles")
+        with_group_values(postings, ["shingle"], uses, ["node"], F.col("uses") > 1)
+        .groupBy("node")
         .agg(rarest_first.alias("shared"))
+        .join(sets.select("node", "copies", "n_shingles"), "node")
         .where(F.size("shared") >= similarity.least_overlap(F.col("n_shingles")))
-        .withColumn("twins", twins)
+        .withColumn("twins", _wide_hash("n_shingles", "shared"))
     )
 
 
