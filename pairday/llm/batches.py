@@ -17,7 +17,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of rows with at most ``SLICE_BYTES`` of ``text``; a longer text stands alone."""
     offsets = np.append(0, np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64))
     start = 0
@@ -32,7 +32,7 @@ def per_text(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, *columns:
     """A column of type ``kind``, computed from slices of ``columns``, among them ``text``."""
 
     def over_slices(rows: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(compute, _slices(pa.RecordBatch.from_struct_array(rows)))))
+        return pa.concat_arrays(list(map(compute, slices(pa.RecordBatch.from_struct_array(rows)))))
 
     return F.arrow_udf(over_slices, kind)(F.struct(*columns))
 
@@ -55,7 +55,7 @@ def tally(rows: DataFrame, count: Callable[[pa.RecordBatch], pa.Table], keys: st
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for part in (part for batch in batches for part in _slices(batch)):
+        for part in (part for batch in batches for part in slices(batch)):
             held.append(count(part))
             if sum(map(len, held)) > _HELD_COUNTS:
                 held = [added_up(held)]

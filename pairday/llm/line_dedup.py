@@ -1,25 +1,25 @@
 """Removing repeated lines, paragraphs and passages from a corpus by hashing them.
 
 Every unit is normalised and hashed, the digests of the whole corpus are grouped, and all but the
-earliest occurrence of each are cut from their texts. Only digests and offsets are grouped; the
-texts cross one shuffle at most, to meet their list of cuts.
+earliest occurrence of each are cut from their texts. Each task first settles the repeats among its
+own documents, so a line that is everywhere reaches its group about once per task. Only digests and
+offsets are grouped; the texts cross one shuffle at most, to meet their list of cuts.
 """
 
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairday.llm import batches
 from pairday.llm.documents import identity, text_of
-from pairday.operators.skew import with_group_values
 from pairday.storage import materialize
 
 _LINE_END = re.compile(r"\n")
@@ -31,7 +31,7 @@ _SENTENCE_END = re.compile(
     rf"[\s。！？](?:(?<=[.!?]\s)|(?<=[\n。！？])|(?=[{_CAPITALS}][^{_CAPITALS}]))\s*"
 )
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
-_UNIT = pa.struct([("digest", pa.binary()), *_SPAN])
+_REMEMBERED_DIGESTS = 1_000_000
 _RESULT = "text string, removed array<struct<start: int, end: int>>, removed_chars long"
 
 
@@ -85,41 +85,31 @@ def normalise(unit: str) -> str:
 def find_repeats(
     docs: DataFrame, units: Units = LINES_AND_PASSAGES, rank: Column | None = None
 ) -> DataFrame:
-    """Every occurrence of a unit but the earliest, with where that earliest one is.
+    """The spans, which may overlap, that hold an occurrence of a unit other than its earliest.
 
     Occurrences are ordered by the documents' ``rank``, then by id, with nulls last in both, and
     then by offset, so a unit that repeats within one text is found too. The columns are the
-    document's ``identity``, ``start`` and ``end`` (code points, end exclusive), ``first_doc_id``
-    and ``first_start``. Rows equal in id and text are one document, and do not repeat each other.
+    document's ``identity``, and ``start`` and ``end`` in code points, end exclusive. Rows equal in
+    rank, id and text are one document, and do not repeat each other.
     """
 
-    def hash_units(part: pa.RecordBatch) -> pa.Array:
-        hashed = [
-            [(xxhash.xxh3_128_digest(content.encode()), *span) for content, *span in units.of(text)]
-            for text in part["text"].to_pylist()
-        ]
-        return pa.array(hashed, pa.list_(_UNIT))
+    def hash_units(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = _Hasher(units)
+        return (hasher.occurrences(part) for batch in parts for part in batches.slices(batch))
 
-    kind = "array<struct<digest: binary, start: int, end: int>>"
-    ranked = docs.select(
-        (F.lit(0) if rank is None else rank).alias("rank"),
-        identity(),
-        F.inline_outer(batches.per_text(hash_units, kind, text_of())),
-    )
-    nulls_last = F.isnull("rank"), "rank", F.isnull("identity.doc_id")
-    earliest = {"first": F.min(F.struct(*nulls_last, "identity", "start")), "uses": F.count("*")}
-    repeated = with_group_values(
-        materialize(ranked), ["digest"], earliest, ["identity", "start"], F.col("uses") > 1
-    )
-    first = F.col("first")
-    return repeated.where(
-        (F.col("identity") != first["identity"]) | (F.col("start") != first["start"])
-    ).select(
-        "identity",
-        "start",
-        "end",
-        first["identity"]["doc_id"].alias("first_doc_id"),
-        first["start"].alias("first_start"),
+    order = [F.asc_nulls_last(name) for name in ("rank", "doc_id", "content")]
+    ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), identity(), text_of())
+    ranked = ranked.select("rank", "identity.*", "text").sortWithinPartitions(*order)
+    layout = f"{ranked.drop('text').schema.toNullable().toDDL()}, digest binary, start int, end int"
+
+    is_settled = F.isnull("digest")
+    # Repeats that are already settled have no digest, and pass the shuffle spread by document.
+    same_unit = Window.partitionBy("digest", F.when(is_settled, F.xxhash64("doc_id", "content")))
+    return (
+        ranked.mapInArrow(hash_units, layout)
+        .withColumn("place", F.rank().over(same_unit.orderBy(*order, "start")))
+        .where(is_settled | (F.col("place") > 1))
+        .select(F.struct("doc_id", "content").alias("identity"), "start", "end")
     )
 
 
@@ -148,14 +138,51 @@ def remove_repeats(
     )
 
 
+class _Hasher:
+    """Hashes the units of one task's documents, which it must be given in their order."""
+
+    def __init__(self, units: Units) -> None:
+        self._units, self._seen, self._previous = units, set(), None
+
+    def occurrences(self, part: pa.RecordBatch) -> pa.RecordBatch:
+        """A row with a digest for each unit new to this task, and without one for the others."""
+        documents = part.drop_columns("text")
+        found = [
+            (row, *occurrence)
+            for row, (document, text) in enumerate(zip(documents.to_pylist(), part["text"]))
+            for occurrence in self._in_text(document, text.as_py())
+        ]
+        rows, digests, starts, ends = zip(*found) if found else [()] * 4
+        return (
+            documents.take(pa.array(rows, pa.int32()))
+            .append_column("digest", pa.array(digests, pa.binary()))
+            .append_column("start", pa.array(starts, pa.int32()))
+            .append_column("end", pa.array(ends, pa.int32()))
+        )
+
+    def _in_text(self, document: dict, text: str) -> Iterator[tuple[bytes | None, int, int]]:
+        if document == self._previous:
+            return
+        self._previous, repeats = document, []
+        if len(self._seen) > _REMEMBERED_DIGESTS:
+            self._seen.clear()
+        for content, start, end in self._units.of(text):
+            if (digest := xxhash.xxh3_128_digest(content.encode())) in self._seen:
+                repeats.append((start, end))
+            else:
+                self._seen.add(digest)
+                yield digest, start, end
+        yield from ((None, *span) for span in _joined(repeats))
+
+
 def _pieces(text: str, ending: re.Pattern) -> Iterator[tuple[int, int]]:
     """The spans into which ``text`` falls when it is cut after every ``ending``."""
     return pairwise([0, *(match.end() for match in ending.finditer(text)), len(text)])
 
 
-def _joined(spans: list[dict]) -> list[tuple[int, int]]:
+def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     joined = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for start, end in sorted(spans):
         if joined and start <= joined[-1][1]:
             joined[-1] = joined[-1][0], max(end, joined[-1][1])
         else:
@@ -164,7 +191,10 @@ def _joined(spans: list[dict]) -> list[tuple[int, int]]:
 
 
 def _cut(part: pa.RecordBatch) -> pa.Array:
-    removed = [_joined(spans or []) for spans in part["spans"].to_pylist()]
+    removed = [
+        _joined((span["start"], span["end"]) for span in spans or [])
+        for spans in part["spans"].to_pylist()
+    ]
     rest = [
         "".join(text[a:b] for (_, a), (b, _) in pairwise([(0, 0), *spans, (len(text), 0)]))
         for text, spans in zip(part["text"].to_pylist(), removed)

@@ -24,11 +24,12 @@ def test_later_lines_go_whatever_their_case_and_spacing(spark):
     assert [tuple(span) for span in second.removed] == [(2, 3 + len(variant))]
 
 
-def test_the_earliest_ranked_occurrence_stays(spark):
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_the_earliest_ranked_occurrence_stays(spark, tasks):
     rows = [(1, LINE, "en", "web"), (2, LINE, "en", None), (3, f"x\n{LINE}", "en", "books")]
-    repeats = find_repeats(documents(spark, rows), rank=F.col("source"))
-    found = repeats.select("identity.doc_id", "first_doc_id", "first_start")
-    assert_rows(found, [(1, 3, 2), (2, 3, 2)])
+    repeats = find_repeats(documents(spark, rows).coalesce(tasks), rank=F.col("source"))
+    found = repeats.select("identity.doc_id", "start", "end")
+    assert_rows(found, [(1, 0, len(LINE)), (2, 0, len(LINE))])
 
 
 def test_paragraphs_are_compared_as_a_whole(spark):
