@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairday.functions.expressions import bind
 from pairday.llm.documents import exact_column, text_of
-from pairday.operators.skew import broadcast_if_small, spread_join
+from pairday.operators.skew import spread_join
 from pairday.sinks.tables import read_parquet, write_once
 from pairday.storage import materialize
 
@@ -108,7 +108,7 @@ def scan_secrets(
     unseen = materialize(_unseen_pairs(paths, ledger, rules))
     if not unseen.isEmpty():
         # Only one path of each blob supplies the text, so copies never meet in one task.
-        ledger.add(_scan(addressed.join(broadcast_if_small(unseen), ["blob", "holder"]), rules))
+        ledger.add(_scan(addressed.join(unseen, ["blob", "holder"]), rules))
 
     findings = _current_findings(ledger.entries(versions.sparkSession), rules)
     return spread_join(paths, findings, ["blob"], ["holder"], "left").select(
