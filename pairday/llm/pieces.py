@@ -2,7 +2,9 @@
 
 The search runs over the lattice of vocabulary pieces. A new piece can only continue a path that
 ends at most one longest piece back. Whenever all those paths lead back through one boundary, the
-ids before it are final: they are given out and forgotten.
+ids before it are final: they are given out and forgotten. That is certain to happen between two
+bytes that follow each other in no piece, as at the end of a word. Texts are cut there beforehand,
+so that a task searches each distinct stretch once.
 
 A unigram model's best path has the highest sum of scores. The scores of a BPE model are merge
 priorities, which cannot be summed. But BPE's result is the one segmentation in which every two
@@ -32,9 +34,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from pairday.llm import batches
 from pairday.llm.documents import doc_id, text_of
 
-_WORDS = re.compile(" *[^ ]+| +")
-_REMEMBERED = 400_000
+_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 # The best path to a boundary: its score and its last piece, which is also its backpointer.
 _Path = tuple[float, str]
 
@@ -47,8 +49,8 @@ class PieceModel:
         ids: The id of each piece of text.
         scores: The score of each piece of text.
         surfaces: The bytes that each id decodes to.
-        byte_ids: The id of each byte, or nothing if the model has no byte fallback.
-        unknown_id: What stands for unknown characters in that case.
+        byte_ids: The id of each byte, for characters that are no piece.
+        unknown_id: The id that no text gets, and that invalid ids are read as.
         merges: Whether this is a BPE model rather than a unigram model.
         prefix: What is put before every text that is not empty.
     """
@@ -65,12 +67,13 @@ class PieceModel:
 def load_model(name: str, folder: str | None = None) -> PieceModel:
     """Read a model file from ``folder``, by default the one named by ``TOKENIZER_DIR``.
 
-    Models that rewrite text before encoding it, or have user-defined pieces, are refused.
+    Models that rewrite text, lack byte fallback or have user-defined pieces are refused.
     """
     proto = ModelProto.FromString(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes())
     trainer, normalizer, kinds = proto.trainer_spec, proto.normalizer_spec, proto.SentencePiece
     if (
         trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
+        or not trainer.byte_fallback
         or trainer.treat_whitespace_as_suffix
         or normalizer.precompiled_charsmap
         or normalizer.remove_extra_whitespaces
@@ -93,9 +96,8 @@ def load_model(name: str, folder: str | None = None) -> PieceModel:
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """One row per document: ``doc_id``, its ``ids``, ``n_tokens`` and ``round_trip``.
 
-    ``round_trip`` says whether decoding the ids gives the text back, which it always does with
-    byte fallback. A null or empty text has no ids. Unlike the library, which reads a literal
-    U+2581 as a space, this encodes it as the unknown character it is, so it is not lost.
+    ``round_trip`` confirms that decoding the ids gives the text back. A null or empty text has no
+    ids. The library reads a literal U+2581 as a space; this encodes its bytes, so it is not lost.
     """
     kind = "ids array<int>, n_tokens long, round_trip boolean"
     encoded = batches.per_text(Segmenter(model).encode_all, kind, text_of())
@@ -139,8 +141,10 @@ class Segmenter:
         self._reach = max(map(len, model.ids))
         alphabet = re.escape("".join(piece for piece in model.ids if len(piece) == 1))
         self._unknown = re.compile(f"([^{alphabet}]+)")
-        # If no piece runs on from one word into the next, all paths converge at every word's end.
-        self._by_words = not any(" " in piece.lstrip(" ") for piece in model.ids)
+        self._inseparable = np.zeros((256, 256), bool)
+        self._inseparable[:, _CONTINUATION_BYTES] = True
+        for pair in {pair for piece in model.ids for pair in pairwise(piece.encode())}:
+            self._inseparable[pair] = True
 
     @cached_property
     def _lattice(self) -> ahocorasick.Automaton:
@@ -156,7 +160,7 @@ class Segmenter:
 
     @cached_property
     def _packed_ids(self) -> Mapping[str, bytes]:
-        return _Memo(self._encode_word)
+        return _Memo(self._encode_stretch)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -186,14 +190,18 @@ class Segmenter:
 
     def encode_all(self, part: pa.RecordBatch) -> pa.Array:
         """The ids of each text of ``part``, their number and whether they decode to the text."""
-        texts = (text and self._model.prefix + text for text in part["text"].to_pylist())
-        words = (_WORDS.findall(text) if self._by_words else [text] for text in texts)
-        packed = [b"".join(map(self._packed_ids.__getitem__, each)) for each in words]
-        flat = np.frombuffer(b"".join(packed), np.int32)
-        counts = np.array([len(ids) // flat.itemsize for ids in packed])
-        ids = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), flat)
-        round_trip = pc.equal(self.decode_all(ids), part["text"])
-        return batches.struct_of(ids=ids, n_tokens=counts, round_trip=round_trip)
+        texts = part["text"]
+        prefixed = pc.binary_join_element_wise(self._model.prefix, texts, "")
+        stretches, firsts = self._cut(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        distinct = stretches.dictionary_encode()
+        known = map(self._packed_ids.__getitem__, distinct.dictionary.to_pylist())
+        packed = pa.array(known, pa.binary()).take(distinct.indices)
+        data, offsets = _buffers(packed)
+        flat = data.view(np.int32)
+        ids = pa.ListArray.from_arrays(offsets[firsts] // flat.itemsize, flat)
+        n_tokens = ids.value_lengths().cast(pa.int64())
+        round_trip = pc.equal(self.decode_all(ids), texts)
+        return batches.struct_of(ids=ids, n_tokens=n_tokens, round_trip=round_trip)
 
     def decode_all(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -209,16 +217,24 @@ class Segmenter:
         ]
         return pa.array(texts, pa.string())
 
-    def _encode_word(self, word: str) -> bytes:
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The stretches that no piece can leave, and the first one of each text and of the end."""
+        data, offsets = _buffers(texts)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._inseparable[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        stretches = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        return stretches, np.searchsorted(cuts, offsets)
+
+    def _encode_stretch(self, stretch: str) -> bytes:
         model, ids = self._model, array("i")
-        for place, run in enumerate(self._unknown.split(word)):
-            if place % 2 == 0:
-                for pieces in self.best_path(run):
-                    ids.extend(map(model.ids.__getitem__, pieces))
-            elif model.byte_ids:
+        for place, run in enumerate(self._unknown.split(stretch)):
+            if place % 2:
                 ids.extend(map(model.byte_ids.__getitem__, run.encode()))
             else:
-                ids.append(model.unknown_id)
+                for pieces in self.best_path(run):
+                    ids.extend(map(model.ids.__getitem__, pieces))
         return ids.tobytes()
 
     def _survives_merging(self, neighbours: tuple[str, str]) -> bool:
@@ -232,6 +248,13 @@ class Segmenter:
         return parts == [piece for piece in neighbours if piece]
 
 
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of newly built, non-null strings end to end, and the offsets that part them."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1)
+    return np.frombuffer(data or b"", np.uint8, offsets[-1]), offsets
+
+
 def _convergence(window: Sequence[_Path], reach: int) -> int:
     """The last boundary that the paths to the last ``reach`` boundaries have in common."""
     ends = set(range(len(window) - reach, len(window)))
