@@ -137,9 +137,9 @@ def _own_shingles(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> D
         return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
 
     digests = rows.select("digest.*").groupBy("high").agg(sole("low")).dropna()
-    shingle = F.explode_outer(shingles(similarity.words)).alias("shingle")
     return (
-        docs.select(_digest()["high"].alias("high"), shingle)
+        docs.select(_digest()["high"].alias("high"), shingles(similarity.words).alias("shingles"))
+        .select("high", F.explode_outer("shingles").alias("shingle"))
         .where(witnessed)
         .groupBy("shingle")
         .agg(sole("high"))
