@@ -7,6 +7,8 @@ from pairday.functions.expressions import bind
 
 # What stands between the quotes of a JSON string. Possessive, so long texts need no stack.
 JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# A string, a run of other text without brackets, or else one character such as a bracket.
+JSON_TOKEN = rf'"{JSON_STRING_BODY}"|[^"{{}}\[\]]+|.'
 
 
 def from_base64(value: Column) -> Column:

@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairday.functions.encoding import JSON_STRING_BODY
+from pairday.functions.encoding import JSON_STRING_BODY, JSON_TOKEN
 from pairday.functions.expressions import bind
 
 JsonPath = Sequence[str | int]
 """Steps from the root of a document: member names, and positions in arrays counted from 0."""
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 
 _NEXT_VALUE_TO_MARK = rf"""(?x) \G
     ( (?: [^"0-9-]++                              # punctuation, true, false, null
@@ -31,23 +32,49 @@ _NEXT_VALUE_TO_MARK = rf"""(?x) \G
 """
 _MARKED_NUMBER = r'(?<=[:,\[])"~([^~"]+)~"(?!:)'
 _MARKED_STRING = rf'(?<=[:,\[])"~~({JSON_STRING_BODY})"(?!:)'
-_NUMERIC_NODE = r"\A(?:[+-]?\d+(\.\d+)?|~[-.\d]+([eE][+-]?\d{1,3})?~)\z"
+_NUMERIC_NODE = r"\A(?:[+-]?\d+(\.\d+)?|~[-.\d]+([eE][+-]?\d+)?~)\z"
+# Beyond this many places to either side of the point, no decimal type has a digit.
+_FARTHEST_PLACE = 40
+_DEEPEST = 900
 
 
 def document(payload: Column) -> Column:
-    """The members, as a map of nodes, of the JSON object that ``payload`` starts with, or null."""
-    marked = F.regexp_replace(payload, _NEXT_VALUE_TO_MARK, '$1"~$2~$3"')
-    return F.from_json(marked, "map<string,string>", STRICT_JSON)
+    """The members, as a map of nodes, of the JSON object that ``payload`` starts with, or null.
+
+    Spark can check and skip values of any depth, but not hand them on as text. A document that is
+    too deep for that is read again without what lies below its first 900 levels.
+    """
+
+    def read(text: Column) -> Column:
+        marked = F.regexp_replace(text, _NEXT_VALUE_TO_MARK, '$1"~$2~$3"')
+        return F.from_json(marked, "map<string,string>", STRICT_JSON)
+
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_bad"}
+    checked = F.from_json(payload, "_bad string", options)
+    is_too_deep = (F.octet_length(payload) > _DEEPEST) & checked["_bad"].isNull()
+    return F.coalesce(read(payload), F.when(is_too_deep, read(_upper_levels(payload))))
+
+
+def _upper_levels(payload: Column) -> Column:
+    def step(so_far: Column, token: Column) -> Column:
+        outside = so_far["depth"] - token.isin("]", "}").cast("int")
+        text = F.concat(so_far["text"], F.when(outside < _DEEPEST, token).otherwise(""))
+        depth = outside + token.isin("[", "{").cast("int")
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    tokens = F.regexp_extract_all(payload, F.lit(JSON_TOKEN), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(tokens, start, step)["text"]
 
 
 def members(node: Column) -> Column:
     """The members of an object node as a map of nodes; null for any other node."""
-    return F.when(node.startswith("{"), F.from_json(node, "map<string,string>"))
+    return F.when(node.startswith("{"), F.from_json(node, "map<string,string>", _NO_LIMITS))
 
 
 def elements(node: Column) -> Column:
     """The elements of an array node as an array of nodes; null for any other node."""
-    return F.when(node.startswith("["), F.from_json(node, "array<string>"))
+    return F.when(node.startswith("["), F.from_json(node, "array<string>", _NO_LIMITS))
 
 
 def objects_in(node: Column) -> Column:
@@ -81,12 +108,36 @@ def as_text_or_json(node: Column) -> Column:
 
 def as_decimal(node: Column, decimal_type: str) -> Column:
     """A number, or a string spelling a plain decimal, rounded half up; null if it does not fit."""
-    return F.when(node.rlike(_NUMERIC_NODE), F.btrim(node, F.lit("~")).try_cast(decimal_type))
+    return _as_number(node, decimal_type, only_whole=False)
 
 
 def as_whole_number(node: Column) -> Column:
-    """Like ``as_decimal``, as a bigint; null if there is a fraction."""
-    return bind(
-        as_decimal(node, "decimal(38,19)"),
-        lambda number: F.when(number % 1 == 0, number.try_cast("long")),
+    """Like ``as_decimal``, as a bigint; null if there is any fraction, however small."""
+    return _as_number(node, "decimal(38,0)", only_whole=True).try_cast("long")
+
+
+def _as_number(node: Column, decimal_type: str, only_whole: bool) -> Column:
+    """Cast a number from its significant digits and the place of the point among them.
+
+    That way no exponent is too long to read, and wholeness is decided before anything is rounded.
+    """
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(node, pattern, 1)
+
+    def cast(number: Column) -> Column:
+        digits = F.rtrim(number["digits"], F.lit("0"))
+        point = F.length(number["digits"]) + number["shift"]
+        near = F.greatest(F.least(point, F.lit(_FARTHEST_PLACE)), F.lit(-_FARTHEST_PLACE))
+        leading = F.substring(digits, 1, 2 * _FARTHEST_PLACE)
+        spelled = F.format_string("%s0.%sE%d", number["sign"], leading, near.cast("int"))
+        fits = F.length(digits) <= point if only_whole else F.lit(True)
+        return F.when(digits == "", "0").when(fits, spelled).try_cast(decimal_type)
+
+    exponent = F.zeroifnull(part(r"[eE]([+-]?\d+)").try_cast("double"))
+    number = F.struct(
+        part(r"\A~?(-?)").alias("sign"),
+        F.ltrim(F.replace(part(r"([.\d]+)"), F.lit(".")), F.lit("0")).alias("digits"),
+        (exponent - F.length(part(r"\.(\d+)"))).alias("shift"),
     )
+    return F.when(node.rlike(_NUMERIC_NODE), bind(number, cast))

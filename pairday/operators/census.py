@@ -1,13 +1,17 @@
 """A census of the fields that senders actually use."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairday.functions.encoding import JSON_TOKEN
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -17,6 +21,9 @@ _JSON_TYPES = {
     type(None): "null",
 }
 _TALLY = "path string, json_type string, occurrences long, documents long, first_seen long"
+_TOKENS = re.compile(JSON_TOKEN)
+# Python's decoder takes a few constants that JSON lacks. One serves as a marker, so none may occur.
+_MARKER, _CONSTANT = "NaN", re.compile(r'[^"]*?(NaN|Infinity)')
 
 
 def field_census(payloads: DataFrame) -> DataFrame:
@@ -42,11 +49,40 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _decode(text: str, decoder: json.JSONDecoder) -> object:
+    """The JSON value that ``text`` starts with, at any depth."""
+    try:
+        return decoder.raw_decode(text)[0]
+    except RecursionError:
+        return _decode_inside_out(text)
+
+
+def _decode_inside_out(text: str) -> object:
+    """Decode each object and array as it closes, with a marker in place of each one within it."""
+    # The text so far and the finished inner values of everything that is still open.
+    open_values: list[tuple[list[str], list[object]]] = []
+    for token in _TOKENS.findall(text):
+        if token in ("{", "["):
+            open_values.append(([], []))
+        elif not open_values or _CONSTANT.match(token):
+            break
+        open_values[-1][0].append(token)
+        if token in ("}", "]"):
+            parts, inner = open_values.pop()
+            next_inner = partial(next, iter(inner))
+            value = json.loads("".join(parts), parse_int=float, parse_constant=next_inner)
+            if not open_values:
+                return value
+            open_values[-1][0].append(f" {_MARKER} ")
+            open_values[-1][1].append(value)
+    raise ValueError("the text is no JSON object or array")
+
+
 def _fields(payload: str, decoder: json.JSONDecoder) -> Iterator[tuple[str, str]]:
     """The path and type of every value in the object that ``payload`` starts with, if any."""
     try:
-        root, _ = decoder.raw_decode(payload.lstrip(" \t\r\n"))
-    except (ValueError, RecursionError):
+        root = _decode(payload.lstrip(" \t\r\n"), decoder)
+    except ValueError:
         return
     pending = [("$", root)] if isinstance(root, dict) else []
     while pending:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pairday.functions import days, encoding, json_nodes, json_paths
 from pairday.functions.compression import from_gzip, to_gzip
 from pairday.functions.json_shapes import read_shape
+from pairday.operators.census import field_census
 from pairday.schemas import order_shape
 from tests.brute_force import reading
 from tests.brute_force.reading import Number
@@ -122,6 +123,49 @@ def test_a_shape_reads_every_field_as_a_json_parser_would(spark, payloads):
     assert_alike(payloads, [order and flattened(order) for order in found], expected)
 
 
+def test_numbers_are_judged_by_their_spelled_digits(spark):
+    cases = {
+        "5081E-33": (None, "0"),
+        "1.00000000000000000001": (None, "1"),
+        '"2.99999999999999999999"': (None, "3"),
+        "1e0001": (10, "10"),
+        "-1250E-0003": (None, "-1.25"),
+        "0e99999999999999999999": (0, "0"),
+        "1e-99999999999999999999": (None, "0"),
+        "1e99999999999999999999": (None, None),
+        "7" + "0" * 1500 + "e-1500": (7, "7"),
+        "-9223372036854775808.0": (-(2**63), None),
+        "9223372036854775808": (None, None),
+    }
+    payloads = [f'{{"products":[{{"quantity":{n},"weight":{n}}}]}}' for n in cases]
+    shape = order_shape("products.quantity", "products.weight")
+    found = evaluate(spark, lambda payload: read_shape(payload, shape)["products"][0], payloads)
+    expected = [(whole, amount and Decimal(amount)) for whole, amount in cases.values()]
+    assert [tuple(line.values()) for line in found] == expected
+
+
+@pytest.mark.parametrize("sku", ['"542"', "5.420"])
+def test_a_very_deep_member_does_not_hide_the_others(spark, sku):
+    def order(deep):
+        return f'{{"unused":{deep},"products":[{{"sku":{sku},"unused":{deep}}}]}}'
+
+    sound = ['[{"a":' * depth + '"]"' + "}]" * depth for depth in (450, 550, 10_000)]
+    shape = order_shape("products.sku")
+    payloads = [*map(order, sound), order(sound[1].replace('"]"', "1 2"))]
+    found = evaluate(spark, lambda payload: read_shape(payload, shape)["products"]["sku"], payloads)
+    assert found == [[sku.strip('"')]] * 3 + [None]
+
+
+def test_the_census_walks_a_document_of_any_depth(spark):
+    depth = 12_000
+    sound = '{"a":' + "[" * depth + '"NaN ]",1' + "]" * depth + "} [NaN"
+    payloads = [sound, sound.replace(",1", ",NaN"), sound.replace("]}", "}}"), sound[:depth]]
+    table = spark.createDataFrame([(text,) for text in payloads], "payload string")
+    census = field_census(table.withColumn("arrived_at", F.current_timestamp()))
+    found = dict(census.groupBy("json_type").sum("occurrences").collect())
+    assert found == {"array": depth, "string": 1, "number": 1}
+
+
 @pytest.mark.parametrize("path", [["unknown"], ["products", 0, "sku"], ["customer", "a"]])
 def test_a_path_gives_values_as_they_were_spelled(spark, payloads, path):
     def look_up(payload):
