@@ -1,8 +1,8 @@
 """Products bought together. A basket is the set of skus that one customer bought on one day.
 
-A basket can be no larger than the catalogue, but that can be large. So no task works through a
-basket's combinations on its own: the sorted basket is cut into *stripes*, each a sku with the skus
-after it, and the stripes are spread over the cluster and counted where they land.
+A basket can be no larger than the catalogue, but that can be large. A sorted basket is cut into
+*stripes*, each a sku with the skus after it. A large basket is first copied to several tasks, each
+of which cuts and counts its share of the stripes, so no one task builds all of its combinations.
 """
 
 from functools import reduce
@@ -17,6 +17,7 @@ from pairday.session import shuffle_partitions
 from pairday.storage import materialize
 
 PAIR = ("sku_a", "sku_b")
+_STRIPES_PER_SHARE = 64
 
 
 def _order_skus(orders: DataFrame) -> DataFrame:
@@ -40,16 +41,25 @@ def _baskets(orders: DataFrame) -> DataFrame:
     )
 
 
-def _stripes(rows: DataFrame) -> DataFrame:
-    """Each row once per ``sku`` in its sorted ``skus``, which shrink to those after that one."""
-    after = F.slice("skus", F.col("_index") + 2, F.size("skus"))
-    exploded = rows.select("*", F.posexplode("skus").alias("_index", "sku"))
-    return exploded.withColumn("skus", after).where(F.size("skus") > 0).drop("_index")
+def _stripes(rows: DataFrame, first: Column | int = 0, step: Column | int = 1) -> DataFrame:
+    """Each row once per ``step``-th ``sku`` of its ``skus``, which shrink to those after it."""
+    index, size = F.col("_index"), F.size("skus")
+    return (
+        rows.where(size > first + 1)
+        .withColumn("_index", F.explode(F.sequence(F.lit(first), size - 2, F.lit(step))))
+        .withColumns({"sku": F.col("skus")[index], "skus": F.slice("skus", index + 2, size)})
+        .drop("_index")
+    )
 
 
-def _spread(stripes: DataFrame, *keys: str) -> DataFrame:
-    """Stripes are few and small before they are expanded, so Spark must not coalesce them."""
-    return stripes.repartition(shuffle_partitions(stripes.sparkSession), *keys)
+def spread_stripes(rows: DataFrame, *keys: str) -> DataFrame:
+    """The stripes of ``rows``, cut after each row's shares of them have been dealt to tasks."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    shares = F.least(F.size("skus") / _STRIPES_PER_SHARE + 1, F.lit(partitions)).cast("int")
+    task = F.pmod(F.pmod(F.hash(*keys), F.lit(partitions)) + F.col("_share"), F.lit(partitions))
+    copies = rows.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = copies.repartitionById(partitions, task)
+    return _stripes(dealt, F.col("_share"), shares).drop("_share")
 
 
 def _sku_counts(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -76,7 +86,7 @@ def sku_pairs(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     pair = (F.col("sku").alias("sku_a"), F.explode("skus").alias("sku_b"))
 
     in_baskets = (
-        _spread(_stripes(_without_rare(baskets, counts)), "customer_number", "sku")
+        spread_stripes(_without_rare(baskets, counts), *CUSTOMER_DAY)
         .select("customer_number", "one_order", *pair)
         .groupBy("customer_number", *PAIR)
         .agg(F.count("*").alias("baskets"), F.count_if("one_order").alias("joint"))
@@ -85,7 +95,7 @@ def sku_pairs(orders: DataFrame, min_baskets: int = 3) -> DataFrame:
     mixed = baskets.where(~F.col("one_order")).select(*CUSTOMER_DAY)
     parts = _order_skus(orders).where(F.size("skus") > 1).distinct()
     in_orders = (
-        _stripes(lookup_join(parts, mixed, CUSTOMER_DAY, ["skus"], "left_semi"))
+        spread_stripes(lookup_join(parts, mixed, CUSTOMER_DAY, ["skus"], "left_semi"), "skus")
         .select(*CUSTOMER_DAY, *pair)
         .distinct()
         .withColumn("joint", F.lit(1))
@@ -124,10 +134,10 @@ def frequent_bundles(
     empty = F.array().cast("array<string>").alias("bundle")
     whole = common.select(F.hash(*CUSTOMER_DAY).alias("basket"), empty, "skus")
 
-    stripes = _spread(_extended(whole), "basket", "bundle")
+    stripes = _extended(spread_stripes(whole, "basket"))
     levels = [_frequent(stripes, needed)]
     for _ in range(2, max_size):
-        stripes = _extended(_narrowed(stripes, levels[-1]))
+        stripes = _extended(_stripes(_narrowed(stripes, levels[-1])))
         levels.append(_frequent(stripes, needed))
 
     return reduce(DataFrame.union, levels).select(
@@ -143,8 +153,8 @@ def _grown() -> Column:
 
 
 def _extended(stripes: DataFrame) -> DataFrame:
-    """Move each of a stripe's skus in turn into its bundle."""
-    return _stripes(stripes).select("basket", _grown().alias("bundle"), "skus")
+    """Move the sku that each stripe was cut at into its bundle."""
+    return stripes.select("basket", _grown().alias("bundle"), "skus")
 
 
 def _frequent(stripes: DataFrame, needed: int) -> DataFrame:

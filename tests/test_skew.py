@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pairday.operators import skew
+from pairday.operators.baskets import spread_stripes
 from pairday.operators.components import smallest_connected
 from pairday.operators.pairs import qualifying_rows
 from pairday.session import session_settings
@@ -109,6 +110,16 @@ def test_group_values_are_aggregated_once(rows, capsys):
     assert capsys.readouterr().out.count("partial_max") == 1
 
 
+def test_the_pairs_of_a_catalogue_sized_basket_are_spread_over_all_tasks(spark):
+    size = 3000
+    basket = spark.range(1).select("id", F.sequence(F.lit(1), F.lit(size)).alias("skus"))
+
+    pairs = spread_stripes(basket, "id").select("sku", F.explode("skus").alias("other"))
+
+    assert pairs.where("sku < other").count() == pairs.count() == size * (size - 1) // 2
+    assert_evenly_spread(pairs)
+
+
 def test_components_join_long_chains_and_big_stars_across_tasks(spark):
     names = [f"n{number}" for number in range(1500)]
     random.Random(0).shuffle(names)
