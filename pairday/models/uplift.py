@@ -1,78 +1,88 @@
 """Estimating by how much a promotion mail raises a customer's later spending.
 
-One regression learns the spending of mailed customers from their traits, another that of the
-rest, and a customer's uplift is the difference of the two predictions. Mails go to customers who
-bought the pair, not to a random sample, so the estimate is causal only as far as the traits
-explain who was mailed. Hold out a random group before relying on its size.
+Customers are sorted into groups by what was known of them before the first mail, and within each
+group the mean spending of the mailed is compared with that of the rest. Those who never order
+again count with a spend of 0, since bringing customers back is most of what a mail does.
+
+Mails go to customers who bought the pair, not to a random sample, so the estimate is causal only as
+far as the groups explain who was mailed. If the archive starts after the mails, unmailed customers
+are known only if they ordered later, and the estimate is too low. Hold out a random group before
+relying on its size.
 """
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairday.operators.skew import with_group_values
 from pairday.schemas import ARCHIVE_ORDER
 from pairday.storage import materialize
 
-_TRAITS = {
-    "country": "shipping.address.country_code",
-    "delivery": "shipping.method.description",
-    "payment": "payment_details.brand",
-}
-_PREDICTIONS = {True: "spend_if_mailed", False: "spend_if_not_mailed"}
+_TRAITS = ("shipping.address.country_code", "shipping.method.description", "payment_details.brand")
 
 
 def spending_after_mails(orders: DataFrame, mails: DataFrame) -> DataFrame:
-    """Per customer who ordered after the last of ``mails``: their traits, spend and ``mailed``.
+    """Every customer of ``orders`` or ``mails``, with ``traits``, ``mailed`` and later ``spend``.
 
-    Traits are taken from the first such order. A purchase counts once, at its last version.
+    Traits come from the last order before the first mail, and spend from the orders after the last
+    mail. A purchase counts once, at its last version.
     """
-    campaign_end = mails.agg(F.max("published_at")).scalar()
-    position = F.struct(*ARCHIVE_ORDER)
-    traits = F.struct(*ARCHIVE_ORDER, *(F.col(path).alias(name) for name, path in _TRAITS.items()))
-    paid = F.when(~F.col("status").eqNullSafe("cancelled"), F.col("totals.grand"))
-    recipients = mails.select("customer_number", F.lit(True).alias("mailed")).distinct()
+    start, end = mails.agg(*(F.unix_micros(at("published_at")) for at in (F.min, F.max))).first()
+    arrived, position = F.unix_micros("arrived_at"), F.struct(*ARCHIVE_ORDER)
+    earlier = F.when(arrived < start, F.struct(position, F.struct(*_TRAITS).alias("traits")))
+    counts = ~(arrived <= end).eqNullSafe(True) & ~F.col("status").eqNullSafe("cancelled")
+    purchases = orders.groupBy(
+        "customer_number", "order_number", F.when(F.isnull("order_number"), position)
+    ).agg(
+        F.max(earlier).alias("earlier"),
+        F.max_by(F.when(counts, F.col("totals.grand")), position).alias("paid"),
+    )
+    recipients = mails.select("customer_number", F.lit(True).alias("mailed"))
     return (
-        orders.where(campaign_end.isNull() | (F.col("arrived_at") > campaign_end))
-        .groupBy("customer_number", "order_number", F.when(F.isnull("order_number"), position))
-        .agg(F.min(traits).alias("first"), F.max_by(paid, position).alias("paid"))
+        purchases.unionByName(recipients, allowMissingColumns=True)
         .groupBy("customer_number")
-        .agg(F.min("first").alias("first"), F.zeroifnull(F.sum("paid")).alias("spend"))
-        .select("customer_number", *(f"first.{name}" for name in _TRAITS), "spend")
-        .join(recipients, "customer_number", "left")
-        .fillna({"mailed": False})
+        .agg(
+            F.struct(F.max("earlier")["traits"].alias("known")).alias("traits"),
+            (F.count("mailed") > 0).alias("mailed"),
+            F.zeroifnull(F.sum("paid")).alias("spend"),
+        )
     )
 
 
 def estimate_uplift(
-    orders: DataFrame, mails: DataFrame, mail_cost: float = 0.0, clip_quantile: float = 0.99
+    orders: DataFrame,
+    mails: DataFrame,
+    mail_cost: float = 0.0,
+    confidence: float = 0.95,
+    min_group: int = 30,
 ) -> DataFrame:
     """Each customer's expected spend with and without a mail, and whether the gap beats its cost.
 
-    ``mails`` has ``customer_number`` and ``published_at``. For learning, spend is clipped at
-    ``clip_quantile`` so that one marketplace account does not outweigh all households. Without
-    both mailed and unmailed customers there is nothing to compare, and the uplift is null.
+    ``mails`` has ``customer_number`` and ``published_at``. The true uplift lies within ``margin``
+    of the estimate with the given ``confidence``, and a customer is ``worth_mailing`` only if all
+    of that range is above ``mail_cost``. A group with fewer than ``min_group`` mailed or unmailed
+    customers gets the figures of all customers. With nothing to compare, the uplift is null.
     """
-    customers = materialize(spending_after_mails(orders, mails))
-    ceiling, groups = customers.agg(
-        F.percentile_approx(F.col("spend").cast("double"), clip_quantile), F.collect_set("mailed")
-    ).first()
-    hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=512)
-    examples = hasher.transform(customers).withColumn("label", F.least("spend", F.lit(ceiling)))
 
-    scored = examples
-    for mailed, name in _PREDICTIONS.items():
-        if mailed in groups:
-            ridge = LinearRegression(predictionCol=name, regParam=1.0)
-            scored = ridge.fit(examples.where(F.col("mailed") == mailed)).transform(scored)
-        else:
-            scored = scored.withColumn(name, F.lit(None).cast("double"))
-    uplift = F.col(_PREDICTIONS[True]) - F.col(_PREDICTIONS[False])
-    return scored.select(
-        "customer_number",
-        "mailed",
-        "spend",
-        *_PREDICTIONS.values(),
-        uplift.alias("uplift"),
-        (uplift > mail_cost).alias("worth_mailing"),
+    def comparison() -> Column:
+        spend = F.col("spend").cast("double")
+        mailed, others = F.when(F.col("mailed"), spend), F.when(~F.col("mailed"), spend)
+        variance = sum(F.try_divide(F.var_samp(arm), F.count(arm)) for arm in (mailed, others))
+        return F.struct(
+            F.avg(mailed).alias("spend_if_mailed"),
+            F.avg(others).alias("spend_if_not_mailed"),
+            (F.sqrt(variance) * NormalDist().inv_cdf((1 + confidence) / 2)).alias("margin"),
+            (F.avg(mailed) - F.avg(others)).alias("uplift"),
+        )
+
+    customers = materialize(spending_after_mails(orders, mails))
+    large_enough = F.least(F.count_if("mailed"), F.count_if(~F.col("mailed"))) >= min_group
+    in_group = {"in_group": F.when(large_enough, comparison())}
+    surely_pays = (F.col("uplift") - F.col("margin") > mail_cost).eqNullSafe(True)
+    return (
+        with_group_values(customers, ["traits"], in_group, ["customer_number"])
+        .withColumn("figures", F.coalesce("in_group", customers.agg(comparison()).scalar()))
+        .select("customer_number", "mailed", "spend", "figures.*")
+        .withColumn("worth_mailing", surely_pays)
     )

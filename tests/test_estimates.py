@@ -241,34 +241,53 @@ def test_uplift_covers_every_customer(spark, sample_data, empty_data):
     found = rows_of(targeting.promo_mail_uplift(spark, sample_data))
 
     mailed = {order.customer for order in orders(sample_data, "promo_topic")}
-    customers = {order.customer for order in archive(sample_data)}
+    customers = mailed | {order.customer for order in archive(sample_data)}
     assert sorted(row[:2] for row in found) == sorted((c, c in mailed) for c in customers)
     assert all(math.isfinite(row[-2]) for row in found)
     assert targeting.promo_mail_uplift(spark, empty_data).isEmpty()
 
 
+def _uplift_of(spark, folder, customers):
+    """The estimates for (country, mailed, later spend) triples that each ordered once before."""
+    history, mails = [], []
+    for number, (country, mailed, spend) in enumerate(customers):
+        name = f"{country}-{number}"
+        for day, grand in [(-5, 70), (5, spend)][: 1 + bool(spend)]:
+            history.append(
+                {
+                    "message_id": len(history),
+                    "arrived_at": at(day),
+                    "customer": {"customer_number": name},
+                    "shipping": {"address": {"country_code": country}},
+                    "totals": {"grand": Decimal(grand)},
+                }
+            )
+        if mailed:
+            mails.append((0, number, at(0), None, json.dumps(order_text(name)).encode()))
+    data = write_tables(folder, order_history=history, promo_topic=mails)
+    return targeting.promo_mail_uplift(spark, data).collect()
+
+
 def test_uplift_finds_a_planted_effect_despite_uneven_mailing(spark, tmp_path):
-    chance = random.Random(0)
+    chance, customers = random.Random(0), []
     usual, effect = {"AA": 100, "BB": 300}, {"AA": 40, "BB": -10}
     mail_share = {"AA": 0.2, "BB": 0.7}
-    history, mails = [], []
-    for number in range(2000):
-        country = chance.choice(["AA", "BB"])
-        customer, mailed = f"{country}-{number}", chance.random() < mail_share[country]
+    for country in chance.choices(["AA", "BB"], k=2000):
+        mailed = chance.random() < mail_share[country]
         spend = usual[country] + mailed * effect[country] + chance.randint(-20, 20)
-        history.append(
-            {
-                "message_id": number,
-                "arrived_at": at(5),
-                "customer": {"customer_number": customer},
-                "shipping": {"address": {"country_code": country}},
-                "totals": {"grand": Decimal(spend)},
-            }
-        )
-        if mailed:
-            mails.append((0, number, at(0), None, json.dumps(order_text(customer)).encode()))
-    data = write_tables(tmp_path, order_history=history, promo_topic=mails)
+        customers.append((country, mailed, spend))
+
+    for row in _uplift_of(spark, tmp_path, customers):
+        assert row.uplift == pytest.approx(effect[row.customer_number[:2]], abs=4)
+        assert row.worth_mailing == row.customer_number.startswith("AA")
+
+
+def test_uplift_counts_customers_who_return_and_recommends_no_mail_on_noise(spark, tmp_path):
+    returning = {("AA", False): 20, ("AA", True): 80, ("BB", False): 49, ("BB", True): 51}
+    customers = [(*who, 100 * (n < share)) for who, share in returning.items() for n in range(100)]
+
+    found = _uplift_of(spark, tmp_path, customers)
 
-    for customer, *_, uplift, worth_mailing in rows_of(targeting.promo_mail_uplift(spark, data)):
-        assert uplift == pytest.approx(effect[customer[:2]], abs=4)
-        assert worth_mailing == customer.startswith("AA")
+    assert len(found) == len(customers) and all(10 < row.margin < 15 for row in found)
+    estimates = {(row.customer_number[:2], round(row.uplift), row.worth_mailing) for row in found}
+    assert estimates == {("AA", 60, True), ("BB", 2, False)}
