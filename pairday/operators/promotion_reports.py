@@ -15,6 +15,7 @@ from pairday.functions.days import (
     day_start,
     last_millisecond_before,
     seconds_between,
+    time_slot,
 )
 from pairday.operators.pairs import (
     CUSTOMER_DAY,
@@ -84,24 +85,36 @@ def flag_lifetimes(
     )
 
 
-def flag_load(orders: DataFrame, promotion: Promotion = STANDARD_PROMOTION) -> DataFrame:
-    """How a day's state builds up: customers seen and flagged by the end of each hour of it.
+def flag_load(
+    records: DataFrame, promotion: Promotion = STANDARD_PROMOTION, lateness_seconds: int = HOUR
+) -> DataFrame:
+    """The most ``state_rows`` that the detector holds in each hour, and how many have a flag.
 
-    Hours are counted from the day's start; one in which neither number grows has no row.
+    There is a row per customer and day, and one per day for all ``records`` that are no orders.
+    Each is held from its first record until the lateness after its midnight, so the load peaks
+    while two days overlap. Every hour is listed up to the last in which a record arrived.
     """
-    flagged_at = F.when(F.col("has_a") | F.col("has_b"), F.col("arrived_at"))
-    firsts = {"customers": F.min("arrived_at"), "flagged_customers": F.min(flagged_at)}
-    hour = F.floor(seconds_between(day_start("order_day", promotion.zone), "since") / HOUR)
-    so_far = Window.partitionBy("order_day").orderBy("hour")
-    return (
-        with_sightings(orders, promotion)
+    arrival = time_slot("arrived_at", HOUR)
+    flagged = F.when(F.isnull("reason") & (F.col("has_a") | F.col("has_b")), arrival)
+    firsts = {"state_rows": F.min(arrival), "flagged_rows": F.min(flagged)}
+    added = materialize(
+        with_sightings(records, promotion)
         .groupBy(*CUSTOMER_DAY)
-        .agg(*(first.alias(name) for name, first in firsts.items()))
-        .unpivot("order_day", list(firsts), "counted_in", "since")
+        .agg(F.max(arrival).alias("last"), *(first.alias(name) for name, first in firsts.items()))
+        .unpivot(["order_day", "last"], list(firsts), "counted_in", "since")
         .dropna(subset="since")
-        .groupBy("order_day", hour.cast("int").alias("hour"))
-        .agg(*(F.count_if(F.col("counted_in") == name).alias(name) for name in firsts))
-        .withColumns({name: F.sum(name).over(so_far) for name in firsts})
+        .groupBy("order_day", "counted_in", "since")
+        .agg(F.count("*").alias("rows"), F.max("last").alias("last"))
+    )
+    released_at = F.unix_seconds(day_end("order_day", promotion.zone)) + lateness_seconds
+    held = added.withColumn("hour", F.explode(F.sequence("since", F.ceil(released_at / HOUR) - 1)))
+    hours = added.agg(F.sequence(F.min("since"), F.max("last")).alias("hours"))
+    totals = (F.sum(F.when(F.col("counted_in") == name, F.col("rows"))) for name in firsts)
+    return (
+        hours.select(F.explode("hours").alias("hour"))
+        .join(held, "hour", "left")
+        .groupBy(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
+        .agg(*(F.zeroifnull(total).alias(name) for name, total in zip(firsts, totals)))
     )
 
 

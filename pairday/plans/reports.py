@@ -12,7 +12,7 @@ from pairday.operators import (
     promotion_reports,
     promotion_variants,
 )
-from pairday.operators.orders import SKU_PATH, topic_orders
+from pairday.operators.orders import SKU_PATH, parse, topic_orders, unwrap
 from pairday.operators.pairs import same_day_events
 from pairday.operators.published import audit_published, days_with_lost_records
 from pairday.operators.rules import backtest
@@ -48,9 +48,10 @@ def flag_expiry_timers(
     return promotion_reports.flag_lifetimes(orders, topic, Promotion(zone=zone))
 
 
-def flag_state_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers the detector holds state for, hour by hour, for sizing its store."""
-    return promotion_reports.flag_load(_topic_orders(spark, data_dir, SKU_PATH))
+def flag_state_load(spark: SparkSession, data_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    """How many rows of state the detector holds, hour by hour, for sizing its store."""
+    records = parse(unwrap(read_for_decoding(spark, data_dir, "order_topic")), SKU_PATH)
+    return promotion_reports.flag_load(records, lateness_seconds=lateness_seconds)
 
 
 def qualified_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:

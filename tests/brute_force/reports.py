@@ -56,15 +56,16 @@ def flag_expiry_timers(data, zone="Australia/Sydney"):
 
 
 def flag_state_load(data):
-    for day, group in grouped(orders(data), lambda order: order.day).items():
-        before = (0, 0)
-        for hour in range(24):
-            so_far = [order for order in group if order.arrived.hour <= hour]
-            flagged = {order.customer for order in so_far if order.skus & PAIR}
-            counts = len({order.customer for order in so_far}), len(flagged)
-            if counts != before:
-                yield day, hour, *counts
-            before = counts
+    by_hour = grouped(records(data), lambda r: r.arrived.replace(minute=0, second=0, microsecond=0))
+    hour, state = min(by_hour, default=None), {}
+    while by_hour and hour <= max(by_hour):
+        oldest_open_day = (hour - timedelta(hours=1)).date()
+        state = {key: flagged for key, flagged in state.items() if key[1] >= oldest_open_day}
+        for record in by_hour.get(hour, []):
+            key = customer_day(record)
+            state[key] = state.get(key) or bool(record.customer and record.skus & PAIR)
+        yield hour, len(state), sum(state.values())
+        hour += timedelta(hours=1)
 
 
 def qualified_customer_days(data):
