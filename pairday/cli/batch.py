@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairday.cli.options import SETTINGS, codec, command, emit, pair, promotion_from, value_format
 from pairday.jobs import dead_letters, order_tables, payloads
 from pairday.jobs.backfill import backfill
+from pairday.jobs.reconcile import reconcile
 from pairday.plans import live_tables, promotions, records, reports, targeting
 from pairday.schemas import TABLES
 from pairday.sinks.tables import read_parquet
@@ -70,6 +71,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(_topic(spark, args), *outputs, promotion_from(args), *days, args.codec)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Find the promotions that a stored sink topic lacks, repeats or should not hold."""
+    published = spark.read.schema(TABLES["promo_topic"]).parquet(args.published)
+    reconcile(_topic(spark, args), published, args.table, args.quarantine, promotion_from(args))
+
+
 def _dead_letters(spark: SparkSession, args: Namespace) -> None:
     """Keep the records of a stored topic that are no orders, with reason and original bytes."""
     dead_letters.collect_dead_letters(_topic(spark, args), args.table, args.codec)
@@ -124,6 +131,8 @@ def add_commands(commands) -> None:
     command(commands, "dead-letters", _dead_letters, codec, **paths)
     command(commands, "order-lines", _order_lines, codec, **paths)
     command(commands, "redrive", _redrive, table="the dead-letter table", recovered=_NEW)
+    paths = {"source": _TOPIC, "published": "the stored sink topic", "table": _NEW}
+    command(commands, "reconcile", _reconcile, pair, emit, **paths, quarantine=_NEW)
 
     command(commands, "decode", _decode, source=_TOPIC, table=_NEW)
     command(commands, "unpack", _unpack, source=_TOPIC, table=_NEW, quarantine=_NEW)

@@ -5,11 +5,17 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from pairday.cli.options import SETTINGS, value_format
-from pairday.schemas import TABLES
 from pairday.settings import StreamSettings
 from pairday.sinks.topics import BrokerSink, ConsoleSink, FolderSink, Sink
-from pairday.sources.commits import broker_from_commits, folder_from_commits
+from pairday.sources.commits import (
+    BrokerCommits,
+    CommitLog,
+    FolderCommits,
+    broker_from_commits,
+    folder_from_commits,
+)
 from pairday.sources.streams import BrokerTopic, FolderTopic, Source, TextFolder
+from pairday.storage import Folder
 
 _KAFKA = "kafka:"
 _TEXT = "text:"
@@ -25,13 +31,13 @@ def reading(parser: ArgumentParser) -> None:
     add("--kafka", **SETTINGS, help="a setting for consumer and producer, such as for security")
     add("--consumer", **SETTINGS, help="a setting for the consumer alone")
     add("--commits", metavar="PATH", help="the log of the group's offsets in a stored topic")
-    add("--batch-limit", type=int, help="most Kafka records, or files, in one micro-batch")
+    add("--batch-limit", type=int, help="most Kafka records, or Parquet files, in one micro-batch")
 
     add = parser.add_argument_group("running").add_argument
     add("--checkpoint", required=True, metavar="PATH", help="shared folder to resume from")
     add("--every", metavar="INTERVAL", help="run without end, such as every '10 seconds'")
     add("--lateness", default=StreamSettings.lateness, help="how late records may be delivered")
-    add("--replay", action="store_true", help="the stored topic is finished and in any order")
+    add("--replay", action="store_true", help="the folder is finished; cut it into batches")
 
 
 def publishing(parser: ArgumentParser) -> None:
@@ -51,22 +57,32 @@ def _needed(args: Namespace, option: str, purpose: str) -> str:
 def source_from(spark: SparkSession, args: Namespace, address: str) -> Source:
     """The source at ``address``, placed at the offsets of ``--group`` if there is one."""
     if address.startswith(_TEXT):
-        return TextFolder(address.removeprefix(_TEXT), args.batch_limit)
+        return TextFolder(address.removeprefix(_TEXT))
     if address.startswith(_KAFKA):
         live = BrokerTopic(
             _needed(args, "brokers", "to read from Kafka"),
             address.removeprefix(_KAFKA),
             args.group,
             dict(args.kafka + args.consumer),
-            records_per_batch=args.batch_limit,
+            records_per_batch=args.batch_limit or BrokerTopic.records_per_batch,
         )
         return broker_from_commits(spark, live) if args.group else live
     stored = FolderTopic(address, args.time_column, args.batch_limit)
     if not args.commits or address != args.source:
         return stored
-    commits = spark.read.schema(TABLES["offset_commits"]).parquet(args.commits)
-    group = _needed(args, "group", "with --commits")
-    return folder_from_commits(stored, commits, group, args.checkpoint)
+    commits = FolderCommits(args.commits, _needed(args, "group", "with --commits"))
+    return folder_from_commits(stored, commits.read(spark), commits.group, args.checkpoint)
+
+
+def commit_log_for(spark: SparkSession, args: Namespace, source: Source) -> CommitLog | None:
+    """Where the progress in ``source`` goes: to its group, or to a ``--commits`` folder."""
+    if isinstance(source, BrokerTopic):
+        return BrokerCommits(source) if source.group else None
+    if not getattr(source, "start_offsets", None) or Folder(spark, args.commits).is_file():
+        return None
+    commits = FolderCommits(args.commits, args.group)
+    commits.advance(source.starts(spark).withColumnRenamed("start_offset", "next_offset"))
+    return commits
 
 
 def sink_from(args: Namespace) -> Sink:

@@ -2,18 +2,30 @@
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from pairday.cli.endpoints import publishing, reading, settings_from, sink_from, source_from
+from pairday.cli.endpoints import (
+    commit_log_for,
+    publishing,
+    reading,
+    settings_from,
+    sink_from,
+    source_from,
+)
 from pairday.cli.options import codec, command, emit, pair, promotion_from, zone
 from pairday.settings import Codec
-from pairday.sources.streams import FolderTopic, Source
+from pairday.sinks.topics import FolderSink
+from pairday.sources.streams import BrokerTopic, FolderTopic, LateOrders, Source
+from pairday.streaming.catch_up import CatchUpJob
+from pairday.streaming.clock import WallClock
 from pairday.streaming.created_days import CreatedDayJob
 from pairday.streaming.first_of_day import MailingJob, ResendFilterJob
+from pairday.streaming.flag_state import ReleaseLog, export_flags
 from pairday.streaming.ingest import IngestJob
 from pairday.streaming.live_totals import FeedHealthJob, QualifiedDaysJob
-from pairday.streaming.promotion import Feed, PromotionJob, export_flags
+from pairday.streaming.promotion import Feed, PromotionJob
 from pairday.streaming.reminders import ReminderJob
 from pairday.streaming.replay import Replay
 from pairday.streaming.rules import RulesJob
@@ -29,37 +41,50 @@ def _run(
     spark: SparkSession,
     args: Namespace,
     job_for: Callable[..., Job],
-    more_sources: Sequence[str] = (),
+    sources: Sequence[Source] = (),
 ) -> None:
-    """Run the job that ``job_for`` makes of the command's sources."""
-    addresses = [args.source, *more_sources]
-    sources = [source_from(spark, args, address) for address in addresses]
+    """Run the job that ``job_for`` makes of ``sources``, by default the command's one source."""
+    sources = sources or [source_from(spark, args, args.source)]
     if not args.replay:
         run_job(spark, job_for(*sources), settings_from(args))
-    elif all(isinstance(source, FolderTopic) for source in sources):
+    elif any(isinstance(source, BrokerTopic) for source in sources):
+        raise SystemExit("pairday: --replay is for folders only")
+    else:
         replay = Replay(spark, sources, settings_from(args))
         replay.run(job_for(*replay.sources))
-    else:
-        raise SystemExit("pairday: --replay is for stored topics only")
 
 
 def _promote(spark: SparkSession, args: Namespace) -> None:
     """Publish the orders of customers who have bought both promoted products that day."""
-    feeds = [(Feed.name, args.source, args.codec), *args.merge]
+    feeds = []
+    for name, address, how in [(Feed.name, args.source, args.codec), *args.merge]:
+        source = source_from(spark, args, address)
+        feeds.append(Feed(source, Codec(how), name, commit_log_for(spark, args, source)))
 
     def job_for(*sources: Source) -> PromotionJob:
         return PromotionJob(
-            [Feed(source, Codec(how), name) for source, (name, _, how) in zip(sources, feeds)],
+            [replace(feed, source=source) for feed, source in zip(feeds, sources)],
             sink_from(args),
             args.quarantine,
             promotion_from(args),
             saved_flags=args.saved_flags,
             legacy_keys=args.legacy_keys,
-            wall_clock=args.wall_clock,
+            clock=WallClock() if args.wall_clock else None,
+            releases=args.releases and ReleaseLog(args.releases),
             report=args.report,
         )
 
-    _run(spark, args, job_for, [address for _, address, _ in args.merge])
+    _run(spark, args, job_for, [feed.source for feed in feeds])
+
+
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Take in orders that landed after their day was closed, and publish what was missed."""
+    late = LateOrders(args.source) if args.quarantined else FolderTopic(args.source)
+    sink = sink_from(args)
+    if isinstance(sink, FolderSink):
+        sink = replace(sink, writer="late-")
+    job = CatchUpJob(late, FolderTopic(args.topic), sink, args.table, promotion_from(args))
+    run_job(spark, job, settings_from(args))
 
 
 def _export_flags(spark: SparkSession, args: Namespace) -> None:
@@ -82,8 +107,8 @@ def _promote_by_created_day(spark: SparkSession, args: Namespace) -> None:
 
 def _remind(spark: SparkSession, args: Namespace) -> None:
     """List the customers whose day ended with only one of the two products bought."""
-    promotion = promotion_from(args)
-    _run(spark, args, lambda source: ReminderJob(source, args.table, promotion, args.codec))
+    settings = args.table, args.late_orders, promotion_from(args), args.codec
+    _run(spark, args, lambda source: ReminderJob(source, *settings))
 
 
 def _qualified_days(spark: SparkSession, args: Namespace) -> None:
@@ -142,6 +167,7 @@ def add_commands(commands) -> None:
         help="another feed whose orders count together with those of --source",
     )
     add("--wall-clock", action="store_true", help="date orders by when they are processed")
+    add("--releases", metavar="PATH", help="folder for the flags released at each midnight")
     add("--saved-flags", metavar="PATH", help="flags to take over on the first start")
     add("--legacy-keys", action="store_true", help="keep orders without a customer, as of old")
     add("--report", metavar="PATH", help="table for counts of dropped and keyless records")
@@ -154,7 +180,12 @@ def add_commands(commands) -> None:
     options = (*detector, pair, emit)
     command(commands, "promote-by-created-day", _promote_by_created_day, *options, **paths)
 
-    command(commands, "remind", _remind, *orders, pair, table=_TABLE)
+    paths = {"topic": "the stored topic of the live job", "table": "the late orders taken in"}
+    catch_up = command(commands, "catch-up", _catch_up, reading, publishing, pair, emit, **paths)
+    catch_up.add_argument("--quarantined", action="store_true", help="--source is a quarantine")
+
+    paths = {"table": _TABLE, "late_orders": "table for orders of days that had ended"}
+    command(commands, "remind", _remind, *orders, pair, **paths)
     command(commands, "qualified-days", _qualified_days, *orders, pair, table=_TABLE)
     command(commands, "feed-health", _feed_health, *orders, table=_TABLE)
     paths = {"table": _TABLE, "quarantine": _QUARANTINE}

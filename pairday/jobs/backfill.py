@@ -47,19 +47,32 @@ def backfill(
     if last_day:
         topic = topic.where(F.col("arrived_at") < day_end(F.lit(last_day), promotion.zone))
 
+    records = narrow_records(topic, promotion, codec)
+    store_dead_letters(records, quarantine, promotion.zone)
+    covered = records.select(F.col("order_day").alias("local_day"))
+    replace_days(qualifying_orders(topic, records, promotion, codec), table, covered)
+
+
+def narrow_records(
+    topic: DataFrame, promotion: Promotion, codec: Codec = Codec.BASE64
+) -> DataFrame:
+    """Each record once, stored: an order's customer, day and sightings, or why it is no order."""
     parsed = with_sightings(parse(unwrap(topic, codec), SKU_PATH), promotion)
     narrow = (*TOPIC_ORDER, *CUSTOMER_DAY, *SIGHTINGS, "reason", "record_value")
-    records = materialize(without_accepted_values(parsed).select(*narrow).distinct())
-    store_dead_letters(records, quarantine, promotion.zone)
+    return materialize(without_accepted_values(parsed).select(*narrow).distinct())
 
-    day = F.col("order_day").alias("local_day")
+
+def qualifying_orders(
+    topic: DataFrame, records: DataFrame, promotion: Promotion, codec: Codec = Codec.BASE64
+) -> DataFrame:
+    """The orders that qualify among a topic's ``narrow_records``, with their payloads."""
     due = qualifying_rows(accepted(records), CUSTOMER_DAY, TOPIC_ORDER, promotion.emit)
+    day = F.col("order_day").alias("local_day")
     due = materialize(due.select(*RECORD_ID, "customer_number", day))
     fetched = topic.select(*TOPIC_ORDER, "record_value").join(
         broadcast_if_small(due), list(RECORD_ID)
     )
-    orders = unwrap(fetched, codec).drop("record_value", "reason").distinct()
-    replace_days(orders, table, records.select(day))
+    return unwrap(fetched, codec).drop("record_value", "reason").distinct()
 
 
 def backfill_shopper_days(

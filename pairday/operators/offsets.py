@@ -20,6 +20,11 @@ def current_commits(commits: DataFrame) -> DataFrame:
     )
 
 
+def positions_after(records: DataFrame) -> DataFrame:
+    """For each partition, the ``next_offset`` of a reader that is done with ``records``."""
+    return records.groupBy("partition_id").agg((F.max("log_offset") + 1).alias("next_offset"))
+
+
 def consumer_lag(commits: DataFrame, topic: DataFrame) -> DataFrame:
     """Each current commit with the number of records still to read, and when the oldest came."""
     current = current_commits(commits)

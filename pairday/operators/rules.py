@@ -15,10 +15,12 @@ from pairday.functions.days import UTC, day_end, day_start, last_millisecond_bef
 from pairday.functions.expressions import pinned
 from pairday.operators.orders import accepted
 from pairday.operators.pairs import completion, is_due
-from pairday.operators.skew import broadcast_if_small, spread_join
+from pairday.operators.skew import broadcast_if_small, lookup_join
 from pairday.settings import Emit
+from pairday.storage import materialize
 
 RULE_DAY = ("rule_id", "customer_number", "local_day")
+RULE_WINDOW = (*RULE_DAY, "day_start", "midnight", "emit_mode")
 
 # IANA names that Java does not list but Spark resolves.
 _FIXED_ZONES = ("EST", "MST", "HST", "GMT+0", "GMT-0")
@@ -70,41 +72,39 @@ def rule_sightings(orders: DataFrame, rules: DataFrame, order: Sequence[str]) ->
     )
 
 
-def utc_days_left(instant: Column | str) -> Column:
-    """The UTC days from ``instant`` to a rule's ``midnight``, by which later orders are found."""
-    return F.sequence(local_day(instant), local_day(last_millisecond_before("midnight")))
+def utc_days() -> Column:
+    """The UTC days that a rule's local day touches, by which its orders are found."""
+    return F.sequence(local_day("day_start"), local_day(last_millisecond_before("midnight")))
 
 
-def emitted_orders(
-    orders: DataFrame, rules: DataFrame, order: Sequence[str], earlier: DataFrame | None = None
-) -> DataFrame:
+def due_orders(orders: DataFrame, completed: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each order once for every rule that sends it out, with ``rule_id`` and ``local_day``.
 
-    ``earlier`` holds ``rule_sightings`` that count in addition to those of these orders.
+    ``completed`` is stored or cached, and has each ``RULE_WINDOW`` that holds both products with
+    the position ``completed_at``, which is null if that was before all of these orders.
     """
-    position, arrived_at = F.struct(*order), F.col("arrived_at")
-    sightings = rule_sightings(orders, rules, order)
-    if earlier is not None:
-        sightings = sightings.unionByName(earlier)
-    completed = (
-        sightings.groupBy(*RULE_DAY, "day_start", "midnight", "emit_mode")
-        .agg(completion(position).alias("completed_at"))
-        .dropna(subset="completed_at")
-        .withColumn("utc_day", F.explode(utc_days_left("completed_at.arrived_at")))
-    )
+    arrived_at = F.col("arrived_at")
+    by_day = completed.withColumn("utc_day", F.explode(utc_days()))
     dated = orders.withColumn("utc_day", local_day("arrived_at"))
+    due = is_due(F.struct(*order), F.col("completed_at"), F.col("emit_mode"))
     return (
-        spread_join(dated, completed, ["customer_number", "utc_day"], order)
+        lookup_join(dated, by_day, ["customer_number", "utc_day"], order)
         .where((arrived_at >= F.col("day_start")) & (arrived_at < F.col("midnight")))
-        .where(is_due(position, F.col("completed_at"), F.col("emit_mode")))
+        .where(F.coalesce(due, F.col("emit_mode") == Emit.ALL.value))
         .select("rule_id", "local_day", *orders.columns)
     )
 
 
 def backtest(orders: DataFrame, rules: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per usable rule, the customers, customer days and messages it would have produced."""
+    completed = materialize(
+        rule_sightings(orders, rules, order)
+        .groupBy(*RULE_WINDOW)
+        .agg(completion(F.struct(*order)).alias("completed_at"))
+        .dropna(subset="completed_at")
+    )
     totals = (
-        emitted_orders(orders, rules, order)
+        due_orders(orders, completed, order)
         .groupBy(*RULE_DAY)
         .agg(F.count("*").alias("orders"))
         .groupBy("rule_id")

@@ -15,7 +15,7 @@ from pairday.streaming.upserts import ContactsJob, CurrentOrdersJob
 
 def order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the typed order table that the ingest job fills."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = IngestJob(trial.sources[0], trial.folder("orders"), trial.folder("quarantine"))
     trial.run(job)
     return read_parquet(spark, [job.table], TYPED_ORDER).select(
@@ -37,7 +37,7 @@ def order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualified_customer_days_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who have qualified on each day, the unfinished last day included."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = QualifiedDaysJob(trial.sources[0], trial.folder("qualified_days"))
     trial.run(job)
     return job.read(spark)
@@ -45,7 +45,7 @@ def qualified_customer_days_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of undecodable, unusable, delayed and undated records."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = FeedHealthJob(trial.sources[0], trial.folder("feed_health"))
     trial.run(job)
     return job.read(spark)
@@ -53,15 +53,15 @@ def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_half_pair_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reminders for every day that has ended, which it does with the next day's first record."""
-    trial = Trial(spark, data_dir, "order_topic", lateness="0 seconds")
-    job = ReminderJob(trial.sources[0], trial.folder("reminders"))
+    trial = Trial.of(spark, data_dir, "order_topic", lateness="0 seconds")
+    job = ReminderJob(trial.sources[0], trial.folder("reminders"), trial.folder("late"))
     trial.run(job)
     return read_parquet(spark, [job.table], REMINDER)
 
 
 def order_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every purchase, over the archive and the stream."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     archive = table_path(data_dir, "order_history")
     job = CurrentOrdersJob(
         trial.sources[0], archive, trial.folder("purchases"), trial.folder("set_aside")
@@ -72,7 +72,7 @@ def order_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's newest email address, over the archive and the stream."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     archive = table_path(data_dir, "order_history")
     job = ContactsJob(trial.sources[0], archive, trial.folder("contacts"))
     trial.run(job)
@@ -81,7 +81,7 @@ def customer_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders left once those that a sender repeated on the same day are removed."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = ResendFilterJob(trial.sources[0], trial.folder("orders"), trial.folder("quarantine"))
     trial.run(job)
     columns = "partition_id long, log_offset long, customer_number string, order_day date"
@@ -90,7 +90,7 @@ def order_resend_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per customer and day, from the records of the sink topic."""
-    trial = Trial(spark, data_dir, "promo_topic")
+    trial = Trial.of(spark, data_dir, "promo_topic")
     job = MailingJob(trial.sources[0], trial.folder("outbox"), trial.folder("set_aside"))
     trial.run(job)
     return read_parquet(spark, [job.outbox], MESSAGE)

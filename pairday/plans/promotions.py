@@ -1,22 +1,30 @@
 """The promotion detector in each of its settings, run over stored topics."""
 
-from dataclasses import replace
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pairday.functions.days import day_end, last_millisecond_before
 from pairday.jobs.backfill import QUALIFYING_ORDER, backfill
+from pairday.jobs.dead_letters import dead_letters_in, redrive
+from pairday.jobs.reconcile import DIFFERENCE, reconcile
 from pairday.plans.trial import Trial, stored_topic
 from pairday.schemas import SAVED_FLAGS
-from pairday.settings import Codec, Emit, Promotion, StreamSettings, ValueFormat
+from pairday.settings import STANDARD_PROMOTION, Codec, Emit, Promotion, StreamSettings, ValueFormat
 from pairday.sinks.tables import read_parquet
-from pairday.sinks.topics import FolderSink
-from pairday.sources.commits import folder_from_commits
-from pairday.sources.streams import TextFolder
+from pairday.sinks.topics import FolderSink, Sink
+from pairday.sources.commits import FolderCommits, folder_from_commits
+from pairday.sources.streams import FolderTopic, TextFolder
 from pairday.sources.tables import read_for_decoding, read_table, table_path
-from pairday.storage import Folder, work_folder
+from pairday.storage import materialize, work_folder
+from pairday.streaming.catch_up import CatchUpJob
+from pairday.streaming.clock import Clock, RecordedClock, WallClock
 from pairday.streaming.created_days import CreatedDayJob
-from pairday.streaming.promotion import Feed, PromotionJob, export_flags
-from pairday.streaming.replay import sized_for
+from pairday.streaming.flag_state import ReleaseLog, export_flags
+from pairday.streaming.promotion import Feed, PromotionJob
+from pairday.streaming.replay import Stored
 from pairday.streaming.rules import RulesJob
 from pairday.streaming.runner import run_job
 
@@ -40,7 +48,7 @@ def _as_orders(spark: SparkSession, sink: FolderSink, tags: str) -> DataFrame:
 
 def promo_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records published for each order from the moment its customer has both products."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = _job(trial)
     trial.run(job)
     return job.sink.read(spark, _RECORD_ID)
@@ -48,7 +56,7 @@ def promo_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_order_job_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with the old handling of orders without a customer, for comparing deployments."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = _job(trial, legacy_keys=True, report=trial.folder("report"))
     trial.run(job)
     return job.sink.read(spark, _RECORD_ID)
@@ -56,7 +64,7 @@ def promo_order_job_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_gzip_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records published for outside senders, whose orders arrive compressed."""
-    trial = Trial(spark, data_dir, "gzip_topic")
+    trial = Trial.of(spark, data_dir, "gzip_topic")
     job = _job(trial, Feed(trial.sources[0], Codec.GZIP, "gzip"))
     trial.run(job)
     return job.sink.read(spark, _RECORD_ID)
@@ -64,7 +72,7 @@ def promo_gzip_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_once_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the order that completes the pair, so that a customer gets one promotion a day."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = _job(trial, promotion=Promotion(emit=Emit.FIRST), value_format=ValueFormat.RAW)
     trial.run(job)
     published = job.sink.read(spark, f"order_day date, {_RECORD_ID}", "customer_number", "payload")
@@ -73,7 +81,7 @@ def promo_once_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_merged_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifying orders when a customer's plain and compressed orders count together."""
-    trial = Trial(spark, data_dir, "order_topic", "gzip_topic")
+    trial = Trial.of(spark, data_dir, "order_topic", "gzip_topic")
     plain, compressed = trial.sources
     job = _job(trial, Feed(plain), Feed(compressed, Codec.GZIP, "gzip"))
     trial.run(job)
@@ -85,21 +93,17 @@ def promo_resume_from_offsets_job(
     spark: SparkSession, data_dir: str, group: str = "promo-mail"
 ) -> DataFrame:
     """The qualifying orders when the job starts, without flags, where ``group`` left off."""
-    trial = Trial(spark, data_dir, "order_topic")
-    positioned = folder_from_commits(
-        stored_topic(data_dir, "order_topic"),
-        read_table(spark, data_dir, "offset_commits"),
-        group,
-        trial.settings.checkpoint,
-    )
-    job = _job(trial, Feed(replace(trial.sources[0], start_offsets=positioned.start_offsets)))
+    topic, work = stored_topic(data_dir, "order_topic"), work_folder(spark, "start")
+    commits = read_table(spark, data_dir, "offset_commits")
+    trial = Trial(spark, [folder_from_commits(topic, commits, group, work)])
+    job = _job(trial)
     trial.run(job)
     return _as_orders(spark, job.sink, "order_day date")
 
 
 def promo_resume_from_saved_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifying orders when the job takes over the flags of a stopped deployment."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     job = _job(trial, saved_flags=table_path(data_dir, "saved_flags"))
     trial.run(job)
     return _as_orders(spark, job.sink, "order_day date, needs_saved_flags boolean")
@@ -107,28 +111,119 @@ def promo_resume_from_saved_flags_job(spark: SparkSession, data_dir: str) -> Dat
 
 def open_flag_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags still live when the job has read the whole topic, ready to be handed over."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     trial.run(_job(trial))
     flags = trial.folder("saved_flags")
     export_flags(spark, trial.settings.checkpoint, flags)
     return read_parquet(spark, [flags], SAVED_FLAGS)
 
 
+def live_job(
+    feed: Feed, sink: Sink, quarantine: str, clock: Clock | None = None, **options
+) -> PromotionJob:
+    """The job as it runs without end between any source and sink, by default on the wall clock."""
+    return PromotionJob([feed], sink, quarantine, clock=clock or WallClock(), **options)
+
+
 def promo_live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The endless wall-clock job, with folders for brokers, stopped once it has caught up.
+    """What the ``live_job`` publishes, with stand-ins for what a broker and a day would give.
 
-    It dates orders by when it sees them, so a backlog counts as one day and far more of it
-    qualifies than by arrival time. ``python -m pairday promote`` runs the same job on Kafka.
+    Folders take the place of the two topics and the group's offsets, the clock shows each record's
+    arrival, and the endless query is stopped once it has caught up. On Kafka and the wall clock,
+    the same job is ``python -m pairday promote --wall-clock --every``.
     """
-    trial = Trial(spark, data_dir, "order_topic", trigger_interval="1 second")
-    job = _job(trial, wall_clock=True)
+    trial = Trial.of(spark, data_dir, "order_topic")
+    feed = Feed(trial.sources[0], commits=FolderCommits(trial.folder("commits"), "promo-mail"))
+    sink = FolderSink(trial.folder("published"))
+    trial.run(live_job(feed, sink, trial.folder("quarantine"), RecordedClock()))
+    return sink.read(spark, _RECORD_ID)
+
+
+def release_flags_by_clock(
+    spark: SparkSession,
+    topic: Stored,
+    heartbeat: Stored,
+    time: str,
+    cuts: Sequence[datetime] = (),
+    log: str | None = None,
+    promotion: Promotion = STANDARD_PROMOTION,
+) -> DataFrame:
+    """The flags that the ``live_job`` releases, and how many orders it ``published`` under each.
+
+    The job's clock is the column ``time`` of the topic and of the ``heartbeat``.
+    """
+    trial = Trial(spark, [topic, heartbeat], time=time, cuts=cuts)
+    records, ticks = trial.sources
+    sink, releases = FolderSink(trial.folder("published")), ReleaseLog(log or trial.folder("flags"))
+    options = {"clock": RecordedClock(time, ticks), "releases": releases, "promotion": promotion}
+    trial.run(live_job(Feed(records), sink, trial.folder("quarantine"), **options))
+
+    expires_at = last_millisecond_before(day_end("order_day", promotion.zone))
+    counts = (
+        sink.read(spark, "order_day date", key="customer_number")
+        .groupBy("customer_number", expires_at.alias("expires_at"))
+        .agg(F.count("*").alias("published"))
+    )
+    released = releases.released(spark).join(counts, ["customer_number", "expires_at"], "left")
+    return released.fillna({"published": 0})
+
+
+def run_as_group(spark: SparkSession, topic: FolderTopic, log: str, group: str) -> DataFrame:
+    """Run a new job from the commits of ``group`` in ``log``, to which it adds its own.
+
+    The result says for each of the topic's partitions where the run started, how many records it
+    read and published, and where it left the group.
+    """
+    commits = FolderCommits(log, group)
+    unread = folder_from_commits(topic, commits.read(spark), group, work_folder(spark, "start"))
+    partitions = topic.snapshot(spark).select("partition_id").distinct()
+    starts = unread.starts(spark).join(partitions, "partition_id")
+    commits.advance(starts.withColumnRenamed("start_offset", "next_offset"))
+
+    trial = Trial(spark, [unread])
+    job = _job(trial, Feed(trial.sources[0], commits=commits), report=trial.folder("report"))
     trial.run(job)
-    return job.sink.read(spark, _RECORD_ID)
+
+    report = read_parquet(spark, [job.report], "partition_id long, records long")
+    read = report.groupBy("partition_id").agg(F.sum("records").alias("records_read"))
+    published = job.sink.read(spark, "partition_id long").groupBy("partition_id")
+    # Stored, because Spark takes two readings of one folder for the same, though the log grows.
+    return materialize(
+        starts.join(read, "partition_id", "left")
+        .join(published.agg(F.count("*").alias("published")), "partition_id", "left")
+        .join(commits.current(spark).select("partition_id", "next_offset"), "partition_id")
+        .fillna(0)
+    )
+
+
+def promo_late_catchup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every qualifying order once badly encoded ones have been recovered and landed late.
+
+    The ``outcome`` says whether it went out ``live``, was ``late``, or was ``unlocked`` by those.
+    """
+    trial = Trial.of(spark, data_dir, "order_topic")
+    live = _job(trial)
+    trial.run(live)
+
+    late, topic = FolderTopic(trial.folder("recovered")), stored_topic(data_dir, "order_topic")
+    redrive(dead_letters_in(spark.read.parquet(live.quarantine)), late.path, trial.folder("dead"))
+    sink = FolderSink(live.sink.path, writer="late-")
+    catch_up = CatchUpJob(late, topic, sink, trial.folder("taken"))
+    checkpoint, partitions = trial.folder("catch_up"), trial.settings.state_partitions
+    run_job(spark, catch_up, StreamSettings(checkpoint, state_partitions=partitions))
+    return _as_orders(spark, sink, "order_day date, outcome string").fillna({"outcome": "live"})
+
+
+def reconcile_sink(source: DataFrame, sink: DataFrame) -> DataFrame:
+    """The promotions that a stored ``sink`` topic lacks, repeats or should not hold."""
+    work = work_folder(source.sparkSession, "reconcile")
+    reconcile(source, sink, f"{work}/differences", f"{work}/quarantine")
+    return read_parquet(source.sparkSession, [f"{work}/differences"], DIFFERENCE)
 
 
 def promo_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that qualify by creation day, with those that were late or undated."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     sink = FolderSink(trial.folder("published"))
     job = CreatedDayJob(trial.sources[0], sink, trial.folder("late"), trial.folder("quarantine"))
     trial.run(job)
@@ -138,7 +233,7 @@ def promo_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_rules_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once for every configured promotion that sends it out."""
-    trial = Trial(spark, data_dir, "order_topic")
+    trial = Trial.of(spark, data_dir, "order_topic")
     sink = FolderSink(trial.folder("published"))
     rules = table_path(data_dir, "promo_rules")
     trial.run(RulesJob(trial.sources[0], rules, sink, trial.folder("quarantine")))
@@ -156,11 +251,9 @@ def promo_backfill_job(
     return read_parquet(spark, [f"{work}/orders"], QUALIFYING_ORDER)
 
 
-def replay_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def replay_text_files(spark: SparkSession, folder: TextFolder) -> DataFrame:
     """The qualifying orders in a ``folder`` of text files with one encoded order per line."""
-    work = work_folder(spark, "file-replay")
-    sink = FolderSink(f"{work}/published", ValueFormat.RAW)
-    job = PromotionJob([Feed(TextFolder(folder))], sink, f"{work}/quarantine")
-    settings = sized_for(spark, StreamSettings(f"{work}/checkpoint"), Folder(spark, folder).size())
-    run_job(spark, job, settings)
-    return sink.read(spark, "file_name string, line_no int", "customer_number", "payload")
+    trial = Trial(spark, [folder])
+    job = _job(trial, value_format=ValueFormat.RAW)
+    trial.run(job)
+    return job.sink.read(spark, "file_name string, line_no int", "customer_number", "payload")

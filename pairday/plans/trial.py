@@ -1,6 +1,7 @@
-"""A replay of a data folder's topics with a working folder of its own."""
+"""A replay of stored topics with a working folder of its own."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -8,19 +9,30 @@ from pairday.settings import StreamSettings
 from pairday.sources.streams import FolderTopic
 from pairday.sources.tables import table_path
 from pairday.storage import work_folder
-from pairday.streaming.replay import Replay
+from pairday.streaming.replay import Replay, Stored
 
 log = logging.getLogger(__name__)
 
 
 class Trial(Replay):
-    """Replays the named topics, with any ``StreamSettings`` given by name."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, *names: str, **settings: str) -> None:
+    """Replays ``topics`` under a new checkpoint, with any further options of a ``Replay``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        topics: Sequence[Stored],
+        lateness: str = StreamSettings.lateness,
+        **options,
+    ) -> None:
         self._root = work_folder(spark, "trial")
         log.info("the outputs and reports of this run go to %s", self._root)
-        topics = [stored_topic(data_dir, name) for name in names]
-        super().__init__(spark, topics, StreamSettings(self.folder("checkpoint"), **settings))
+        settings = StreamSettings(self.folder("checkpoint"), lateness=lateness)
+        super().__init__(spark, topics, settings, **options)
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, *names: str, **options) -> "Trial":
+        """A trial over the named topics of a data folder."""
+        return cls(spark, [stored_topic(data_dir, name) for name in names], **options)
 
     def folder(self, name: str) -> str:
         """A path in the working folder, for an output of the job."""

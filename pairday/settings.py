@@ -1,5 +1,6 @@
 """Settings shared by the batch and the streaming jobs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
@@ -63,9 +64,12 @@ class StreamSettings:
             its use.
         state_partitions: Number of state partitions, fixed at the first start. Defaults to
             ``spark.sql.shuffle.partitions``.
+        after_batch: Called with each batch's id once its output is written, and before the job
+            looks for more input. A batch that is repeated after a crash calls it again.
     """
 
     checkpoint: str
     trigger_interval: str | None = None
     lateness: str = "1 hour"
     state_partitions: int | None = None
+    after_batch: Callable[[int], None] | None = None

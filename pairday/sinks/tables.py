@@ -7,6 +7,7 @@ Nothing is ever deleted: abandoned and superseded folders are left to the storag
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,10 @@ def write_once(rows: DataFrame, path: str, name: str, partition_by: Sequence[str
 
 
 def append_batch(
-    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), writer: str = ""
 ) -> None:
-    """Add a micro-batch to the table at ``path`` exactly once."""
-    write_once(rows, path, f"batch={batch_id:010d}", partition_by)
+    """Add a micro-batch to the table at ``path`` exactly once. Each ``writer`` counts its own."""
+    write_once(rows, path, f"batch={writer}{batch_id:010d}", partition_by)
 
 
 def replace_days(
@@ -107,7 +108,7 @@ class UpsertTable:
     Each version stores only its changes, and ``merge`` reduces them to one row per key on reading.
     Every ``fold_every`` versions are folded into one folder, as are every ``fold_every`` of those,
     which keeps the number of folders to read small. ``merge`` must return the columns it is given
-    and must not depend on how its input is ordered, grouped or repeated.
+    and must not depend on how its input is ordered or grouped. It sees each version once.
     """
 
     path: str
@@ -130,19 +131,21 @@ class UpsertTable:
         """Whether any version is stored."""
         return bool(self._current_folders(spark))
 
-    def read(self, spark: SparkSession, schema: Schema = None) -> DataFrame:
-        """The current row of every key."""
-        folders = self._current_folders(spark)
+    def read(self, spark: SparkSession, schema: Schema = None, before: float = inf) -> DataFrame:
+        """The row of every key: the current one, or as it was ``before`` a version."""
+        folders = self._current_folders(spark, before=before)
         rows = read_parquet(spark, folders, schema)
         return self.merge(rows) if len(folders) > 1 else rows
 
-    def _current_folders(self, spark: SparkSession, first: int = 0) -> list[str]:
-        """The fewest folders that hold all versions from ``first`` on."""
+    def _current_folders(
+        self, spark: SparkSession, first: int = 0, before: float = inf
+    ) -> list[str]:
+        """The fewest folders that hold all versions from ``first`` on and below ``before``."""
         table = Folder(spark, self.path)
         spans = [tuple(map(int, name.split("-")[1:])) for name in table.names("versions-")]
         folders = []
         for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
-            if start >= first:
+            if start >= first and end < before:
                 folders.append((table / f"versions-{start}-{end}").path)
                 first = end + 1
         return folders

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, TimestampType
 
 from pairday.functions.compression import to_gzip
 from pairday.functions.encoding import to_string_literal
+from pairday.session import cached
 from pairday.settings import ValueFormat
 from pairday.sinks.tables import append_batch, read_parquet
 
@@ -51,16 +52,20 @@ def _header(tag: StructField) -> Column:
 class FolderSink:
     """Exactly-once delivery to Parquet, as a stored topic that another job can read.
 
-    Read in the order of their paths, the files have each key's records in order.
+    Read in the order of their paths, the files have each key's records in order. A second job that
+    publishes to the same folder needs a ``writer`` name, which keeps its batches apart.
     """
 
     path: str
     value_format: ValueFormat = ValueFormat.JSON_STRING
+    writer: str = ""
 
     def publish(self, orders: DataFrame, order: Sequence[str], batch_id: int) -> None:
         """Write one batch; a busy key runs over several consecutive files."""
-        records = _keyed_records(orders.orderBy("customer_number", *order), self.value_format)
-        append_batch(records, self.path, batch_id)
+        # Sorting samples its input first, which would otherwise compute the batch twice.
+        with cached(orders):
+            records = _keyed_records(orders.orderBy("customer_number", *order), self.value_format)
+            append_batch(records, self.path, batch_id, writer=self.writer)
 
     def read(
         self, spark: SparkSession, tags: str, key: str = "record_key", value: str = "record_value"

@@ -1,13 +1,16 @@
-"""Starting a source where a consumer group left off, and at the end where it has no commit."""
+"""A consumer group's positions: starting a source from them, and writing progress back."""
 
 import logging
+import uuid
 from contextlib import closing
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairday.operators.offsets import current_commits
+from pairday.schemas import TABLES
 from pairday.sinks.tables import read_parquet, write_once
 from pairday.sources.streams import BrokerTopic, FolderTopic
 from pairday.storage import Folder
@@ -18,6 +21,62 @@ _KAFKA_END = -1
 _STARTS = "start_offsets"
 
 
+class CommitLog(Protocol):
+    """Where a consumer group's progress is kept."""
+
+    def advance(self, positions: DataFrame) -> None:
+        """Commit the ``next_offset`` of each ``partition_id``. Doing so again is harmless."""
+
+
+@dataclass(frozen=True)
+class FolderCommits:
+    """A folder of commits that stands in for a broker. It is only added to."""
+
+    path: str
+    group: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every commit of every group."""
+        paths = [self.path] if Folder(spark, self.path).exists() else []
+        return spark.read.schema(TABLES["offset_commits"]).parquet(*paths, recursiveFileLookup=True)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The group's latest commit for each partition."""
+        return current_commits(self.read(spark).where(F.col("consumer_group") == self.group))
+
+    def advance(self, positions: DataFrame) -> None:
+        """Add commits that are newer than the group's others, whatever clock dated those.
+
+        A position never goes back, which it would for a batch of records that were stored late.
+        """
+        current = self.current(positions.sparkSession).withColumnRenamed("next_offset", "so_far")
+        just_after = F.timestamp_micros(F.unix_micros("committed_at") + 1)
+        commits = positions.join(current, "partition_id", "left").select(
+            F.lit(self.group).alias("consumer_group"),
+            "partition_id",
+            F.greatest("next_offset", "so_far").alias("next_offset"),
+            F.greatest(F.current_timestamp(), just_after).alias("committed_at"),
+        )
+        write_once(commits.repartition(1), self.path, f"commit-{uuid.uuid4().hex}")
+
+
+@dataclass(frozen=True)
+class BrokerCommits:
+    """The offsets that Kafka holds for the consumer group of ``topic``."""
+
+    topic: BrokerTopic
+
+    def advance(self, positions: DataFrame) -> None:
+        """Set the group's offsets. Kafka allows that because Spark's readers are no members."""
+        spark = positions.sparkSession
+        kafka = _kafka(spark)
+        place, mark = kafka.common.TopicPartition, kafka.clients.consumer.OffsetAndMetadata
+        rows = positions.select("partition_id", "next_offset").collect()
+        if offsets := {place(self.topic.topic, number): mark(offset) for number, offset in rows}:
+            with closing(_admin_client(spark, self.topic)) as admin:
+                admin.alterConsumerGroupOffsets(self.topic.group, offsets).all().get()
+
+
 def folder_from_commits(
     topic: FolderTopic, commits: DataFrame, group: str, checkpoint: str
 ) -> FolderTopic:
@@ -59,10 +118,14 @@ def broker_from_commits(spark: SparkSession, topic: BrokerTopic) -> BrokerTopic:
     return replace(topic, start_offsets=offsets)
 
 
+def _kafka(spark: SparkSession):
+    """Kafka's own client library, which comes with Spark's Kafka connector."""
+    return spark._jvm.org.apache.kafka
+
+
 def _admin_client(spark: SparkSession, topic: BrokerTopic):
-    """Kafka's own admin client, which comes with Spark's Kafka connector."""
     settings = {**topic.consumer, "bootstrap.servers": topic.servers}
-    return spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+    return _kafka(spark).clients.admin.AdminClient.create(settings)
 
 
 def _report_uncommitted(partitions: list[int], group: str) -> None:

@@ -2,16 +2,18 @@
 
 import json
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from pairday.functions.days import DAY
+from pairday.functions.encoding import to_base64
+from pairday.operators.orders import Reason
 from pairday.operators.skew import broadcast_if_small
-from pairday.schemas import RECORD_ID, topic_schema
+from pairday.schemas import RECORD_ID, TOPIC_ORDER, topic_schema
 from pairday.session import shuffle_partitions
 from pairday.storage import Folder
 
@@ -32,11 +34,6 @@ class Source(Protocol):
         """The records as a streaming DataFrame."""
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 @dataclass(frozen=True)
 class BrokerTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
@@ -47,6 +44,8 @@ class BrokerTopic:
         consumer: Consumer settings such as ``security.protocol``, passed through unchanged.
         start_offsets: Where each partition starts on the first run, -1 meaning its end.
             Without them, every partition starts at its end.
+        records_per_batch: Most records in one micro-batch; the others wait for the next. This also
+            bounds the share of a busy customer that one producer has to publish.
     """
 
     servers: str
@@ -54,7 +53,7 @@ class BrokerTopic:
     group: str | None = None
     consumer: Mapping[str, str] = field(default_factory=dict, repr=False)
     start_offsets: Mapping[int, int] | None = None
-    records_per_batch: int | None = None
+    records_per_batch: int | None = 1_000_000
 
     record_id: ClassVar = RECORD_ID
 
@@ -94,17 +93,15 @@ class FolderTopic:
     Attributes:
         start_offsets: Path of a table of ``partition_id`` and ``start_offset``. Records before
             their partition's start are not read.
-        has_repeats: Whether a record may be stored twice. If not, jobs need not remember records,
-            which is most of their state.
-        tasks: Deal each batch out to this many tasks, for files too few to keep all cores busy.
+        repeat_days: How long after its arrival a record may be stored a second time. Jobs remember
+            it that long at most, so their state stays bounded while they work off a backlog.
     """
 
     path: str
     time_column: str = "arrived_at"
     files_per_batch: int | None = None
     start_offsets: str | None = None
-    has_repeats: bool = True
-    tasks: int | None = None
+    repeat_days: int = 7
 
     record_id: ClassVar = RECORD_ID
 
@@ -112,7 +109,7 @@ class FolderTopic:
         """The rows stored so far, as a batch."""
         reader = spark.read.schema(topic_schema(self.time_column))
         rows = reader.parquet(self.path, recursiveFileLookup=True)
-        return rows.withColumnRenamed(self.time_column, "arrived_at")
+        return self._from_start(rows.withColumnRenamed(self.time_column, "arrived_at"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored records, and those of files that land later."""
@@ -121,22 +118,25 @@ class FolderTopic:
             # The file source takes folders and patterns, so a single file is given as a pattern.
             parent, name = posixpath.split(path)
             path = posixpath.join(parent, f"{{{name}}}")
-        records = (
-            _file_reader(spark, self.files_per_batch)
-            .schema(topic_schema(self.time_column))
-            .parquet(path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(topic_schema(self.time_column))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        latest = F.timestamp_seconds(F.unix_seconds("arrived_at") + self.repeat_days * DAY)
+        return self._from_start(
+            reader.parquet(path, recursiveFileLookup=True)
             .withColumnRenamed(self.time_column, "arrived_at")
+            .withColumn("delivered_at", F.least("_metadata.file_modification_time", latest))
             .drop("record_key")
         )
-        if self.has_repeats:
-            records = records.withColumn("delivered_at", F.col("_metadata.file_modification_time"))
-        if self.tasks:
-            records = records.repartition(self.tasks, *RECORD_ID)
+
+    def starts(self, spark: SparkSession) -> DataFrame:
+        """The table of ``start_offsets``."""
+        return spark.read.schema("partition_id long, start_offset long").parquet(self.start_offsets)
+
+    def _from_start(self, records: DataFrame) -> DataFrame:
         if not self.start_offsets:
             return records
-        starts = spark.read.schema("partition_id long, start_offset long").parquet(
-            self.start_offsets
-        )
+        starts = self.starts(records.sparkSession)
         start = F.col("start_offset")
         return (
             records.join(broadcast_if_small(starts), "partition_id", "left")
@@ -145,34 +145,72 @@ class FolderTopic:
         )
 
 
+@dataclass(frozen=True)
+class LateOrders:
+    """The orders that a promotion job has put into its quarantine as late, as records again."""
+
+    path: str
+
+    record_id: ClassVar = RECORD_ID
+    _layout: ClassVar = f"{topic_schema()}, reason string, payload string"
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The late orders so far, as a batch."""
+        return self._as_records(spark.read)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The late orders, and those that are set aside later."""
+        return self._as_records(spark.readStream)
+
+    def _as_records(self, reader) -> DataFrame:
+        rows = reader.schema(self._layout).parquet(self.path, recursiveFileLookup=True)
+        value = to_base64(F.col("payload")).cast("binary").alias("record_value")
+        return rows.where(F.col("reason") == Reason.LATE.value).select(*TOPIC_ORDER, value)
+
+
+def name_and_modification_time(metadata: Column) -> tuple[Column, Column]:
+    """A file's name and time of arrival as its file system tells them."""
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(metadata["file_name"], F.lit("+"), F.lit("%2B")))
+    return name, metadata["file_modification_time"]
+
+
 @dataclass(frozen=True)
 class TextFolder:
-    """Text files with one record per non-empty line, which arrived when its file was modified.
+    """Text files with one record per non-empty line, numbered from 1 with empty ones included.
+
+    As a stream, it gives all files that have landed in one batch, since Spark's own limit would
+    part files of the same time. A ``Replay`` cuts a large folder into batches that do not.
 
-    Lines are numbered from 1, empty ones included. Spark batches files by modification time
-    alone, so set ``files_per_batch`` only where files do not share their time.
+    Attributes:
+        describe: Gives a file's name and time of arrival from its ``_metadata``. Copies lose their
+            modification times, so an archive may keep those in its paths instead.
     """
 
     path: str
-    files_per_batch: int | None = None
+    describe: Callable[[Column], tuple[Column, Column]] = name_and_modification_time
 
     record_id: ClassVar = ("file_name", "line_no")
 
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The lines of the files stored so far, as a batch."""
+        return self._lines(spark.read)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The lines of the folder's files."""
-        files = _file_reader(spark, self.files_per_batch).text(self.path, wholetext=True)
-        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        lines = files.select(
+        # One task has to number a file's lines, but decoding them is what takes the time.
+        return self._lines(spark.readStream).repartition(*self.record_id)
+
+    def _lines(self, reader) -> DataFrame:
+        name, arrived_at = self.describe(F.col("_metadata"))
+        lines = reader.text(self.path, wholetext=True, recursiveFileLookup=True).select(
             name.alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            arrived_at.alias("arrived_at"),
             F.posexplode(F.split("value", r"\r\n?|\n")).alias("index", "line"),
         )
-        records = lines.where(F.col("line") != "").select(
+        return lines.where(F.col("line") != "").select(
             "file_name",
             (F.col("index") + 1).alias("line_no"),
             "arrived_at",
             F.col("line").cast("binary").alias("record_value"),
         )
-        # One task has to number a file's lines, but decoding them is what takes the time.
-        return records.repartition(*self.record_id)

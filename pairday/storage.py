@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cache
 
@@ -56,6 +57,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def read_text(self) -> str:
+        """The content of the small file at the path."""
+        file_system, location = self._resolve()
+        with closing(file_system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+
     def touch(self) -> None:
         """Make an empty file at the path."""
         file_system, location = self._resolve()

@@ -1,83 +1,48 @@
 """Detecting the pair on a stream by creation day, with an output for orders that come too late."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from pairday.functions.days import created_time
 from pairday.operators.created_days import CREATED_DAY, Outcome, with_outcomes
 from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
 from pairday.operators.pairs import SIGHTINGS, with_sightings
+from pairday.operators.skew import broadcast_if_small
 from pairday.session import cached
 from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings
-from pairday.sinks.tables import append_batch
+from pairday.sinks.tables import UpsertTable, append_batch
 from pairday.sinks.topics import CONTENT, Sink
 from pairday.sources.streams import Source
 from pairday.streaming import runner
 
-# The latest creation day of any of a customer's orders, and of one with each product. They are
-# days since the epoch, because senders write dates that Python's own type cannot hold.
-_DAYS = StructType([StructField(name, IntegerType()) for name in ("day", "day_a", "day_b")])
-_CUSTOMER_DAYS = StructType([StructField("customer_number", StringType()), *_DAYS])
-_ARROW_BATCHES_PER_CHUNK = 100
+# The latest creation day of any of a customer's orders, and of one with each product.
+_DAYS = ("created_day", "day_a", "day_b")
 
 
-class LatestDays(StatefulProcessor):
-    """Keeps a customer's latest creation days, however long the customer stays away.
+def _latest_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("customer_number").agg(*(F.max(name).alias(name) for name in _DAYS))
 
-    It gives back the days as they were before the batch. A built-in aggregate would only tell
-    what they are after it, which is too late to settle the orders within the batch.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("latest_days", _DAYS)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        before = self._state.get()
-        latest = before or (None,) * len(_DAYS)
-        for row in rows:
-            latest = tuple(map(_later, latest, row[1:]))
-        if latest != before:
-            self._state.update(latest)
-        if before:
-            yield Row(*_CUSTOMER_DAYS.fieldNames())(*key, *before)
-
-
-def _later(*days: int | None) -> int | None:
-    return max((day for day in days if day is not None), default=None)
 
-
-def _latest_per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine each customer's rows before the shuffle, which Spark does not for custom state."""
-    for chunk in batched(batches, _ARROW_BATCHES_PER_CHUNK):
-        customers = pa.Table.from_batches(chunk).group_by("customer_number", use_threads=False)
-        latest = customers.aggregate([(name, "max") for name in _DAYS.fieldNames()])
-        yield from latest.rename_columns(_CUSTOMER_DAYS.fieldNames()).to_batches()
-
-
-def _carried_days(orders: DataFrame) -> DataFrame:
-    """The current day and flags that each customer in a batch had before it."""
-    day = F.col("day")
+def _carry_days(table: UpsertTable, orders: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's ``orders`` to ``table``, and give their customers' day and flags before it."""
+    day = F.col("created_day")
+    days = orders.dropna(subset="created_day").select(
+        "customer_number",
+        day,
+        F.when(F.col("has_a"), day).alias("day_a"),
+        F.when(F.col("has_b"), day).alias("day_b"),
+    )
+    table.upsert(days, batch_id)
+    customers = broadcast_if_small(days.select("customer_number").distinct())
     return (
-        orders.dropna(subset="created_day")
-        .withColumn("day", F.unix_date("created_day"))
-        .withColumns({"day_a": F.when(F.col("has_a"), day), "day_b": F.when(F.col("has_b"), day)})
-        .select(*_CUSTOMER_DAYS.fieldNames())
-        .mapInArrow(_latest_per_task, _CUSTOMER_DAYS)
-        .groupBy("customer_number")
-        .transformWithState(LatestDays(), _CUSTOMER_DAYS, "Update", "None")
-        .select(
-            "customer_number",
-            F.date_from_unix_date(day).alias("created_day"),
-            (F.col("day_a") == day).alias("has_a"),
-            (F.col("day_b") == day).alias("has_b"),
-        )
+        table.read(orders.sparkSession, days.schema, before=batch_id)
+        .join(customers, "customer_number", "left_semi")
+        .withColumns({"has_a": F.col("day_a") == day, "has_b": F.col("day_b") == day})
+        .select(*CREATED_DAY, *SIGHTINGS)
     )
 
 
@@ -85,6 +50,9 @@ def _carried_days(orders: DataFrame) -> DataFrame:
 class CreatedDayJob:
     """Publish the orders that qualify within their customer's current creation day.
 
+    A customer's day never expires, and a batch needs it as it was before the batch, which a
+    streaming aggregate does not tell. So the days are kept in a table beside the checkpoint.
+
     Attributes:
         late_orders: Table for orders of a day that was already closed, or without a created time.
         quarantine: Table for the records that are no orders.
@@ -106,17 +74,17 @@ class CreatedDayJob:
         dated = dated.withColumnRenamed("order_day", "created_day")
         order = runner.arrival_order(self.source)
         records = runner.narrowed(dated, order, *CREATED_DAY, *SIGHTINGS, "payload")
-        records = runner.shared(records, order)
-        carried = _carried_days(accepted(records))
-        records = runner.each_once(records, order)
-        return runner.start_with_state(records, carried, self.name, settings, self._write)
+        write = partial(self._write, UpsertTable(f"{settings.checkpoint}/days", _latest_days))
+        return runner.start_stream(runner.each_once(records, order), self.name, settings, write)
 
-    def _write(self, records: DataFrame, carried: DataFrame, batch_id: int) -> None:
+    def _write(self, days: UpsertTable, records: DataFrame, batch_id: int) -> None:
         order = runner.arrival_order(self.source)
-        runner.set_aside(records, order, self.quarantine, batch_id)
-        settled = with_outcomes(accepted(records), order, carried, self.promotion.emit)
-        settled = settled.select(*CONTENT, *order, "created_day", "outcome")
-        with cached(settled.dropna(subset="outcome")) as orders:
-            qualified = F.col("outcome") == Outcome.QUALIFIED.value
-            append_batch(orders.where(~qualified), self.late_orders, batch_id)
-            self.sink.publish(orders.where(qualified), order, batch_id)
+        with cached(records):
+            runner.set_aside(records, order, self.quarantine, batch_id)
+            carried = _carry_days(days, accepted(records), batch_id)
+            settled = with_outcomes(accepted(records), order, carried, self.promotion.emit)
+            settled = settled.select(*CONTENT, *order, "created_day", "outcome")
+            with cached(settled.dropna(subset="outcome")) as orders:
+                qualified = F.col("outcome") == Outcome.QUALIFIED.value
+                append_batch(orders.where(~qualified), self.late_orders, batch_id)
+                self.sink.publish(orders.where(qualified), order, batch_id)

@@ -29,7 +29,7 @@ def _first_positions(records: DataFrame, kind: str, order: Sequence[str], zone:
     """Where each ``kind`` in a batch first occurred on its day; forgotten when that day ends."""
     midnight = day_end(local_day("arrived_at", zone), zone)
     return (
-        records.select("*", runner.expiry(records, midnight))
+        records.select("*", runner.expiry(midnight))
         .groupBy(kind, "expires_at")
         .agg(F.min(F.struct(*runner.as_read(order))).alias("first"))
         .select(*(f"first.{name}" for name in order))

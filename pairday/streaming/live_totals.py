@@ -6,18 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairday.functions.days import HOUR, created_time, day_end, seconds_between, time_slot
+from pairday.functions.days import HOUR, created_time, seconds_between, time_slot
 from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
-from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, completion, with_sightings
+from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, with_sightings
 from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings
 from pairday.sinks.tables import UpsertTable, keep_greatest
 from pairday.sources.streams import Source
 from pairday.streaming import runner
 
+_DAY_PART = (
+    "customer_number string, order_day date, first_a timestamp, first_b timestamp, orders long, "
+    "last_order_at timestamp"
+)
+
+
+def _add_up_days(parts: DataFrame) -> DataFrame:
+    folds = {"first_a": F.min, "first_b": F.min, "orders": F.sum, "last_order_at": F.max}
+    return parts.groupBy(*CUSTOMER_DAY).agg(*(f(name).alias(name) for name, f in folds.items()))
+
 
 @dataclass(frozen=True)
 class QualifiedDaysJob:
-    """Keep a table of the customers who have qualified each day, with their orders so far."""
+    """Keep a table of the customers who have qualified each day, with their orders so far.
+
+    Each batch upserts what it saw of each customer and day, and those parts add up on reading. So
+    the job holds no state for days, and an order counts however late it comes.
+    """
 
     source: Source
     table: str
@@ -27,34 +41,28 @@ class QualifiedDaysJob:
 
     @property
     def _stored(self) -> UpsertTable:
-        return UpsertTable(self.table, keep_greatest(CUSTOMER_DAY, "orders"))
+        return UpsertTable(self.table, _add_up_days)
 
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         orders = accepted(parse(unwrap(stream, self.codec), SKU_PATH))
         order, sighted = runner.arrival_order(self.source), with_sightings(orders, self.promotion)
-        qualified = (
-            runner.each_once(runner.narrowed(sighted, order, *CUSTOMER_DAY, *SIGHTINGS), order)
-            .select("*", runner.expiry(stream, day_end("order_day", self.promotion.zone)))
-            .groupBy(*CUSTOMER_DAY, "expires_at")
-            .agg(
-                completion(F.col("arrived_at")).alias("qualified_at"),
-                F.count("*").alias("orders"),
-                F.max("arrived_at").alias("last_order_at"),
-            )
-            .dropna(subset="qualified_at")
-            .drop("expires_at")
+        records = runner.narrowed(sighted, order, *CUSTOMER_DAY, *SIGHTINGS)
+        parts = runner.each_once(records, order).select(
+            *CUSTOMER_DAY,
+            F.when(F.col("has_a"), F.col("arrived_at")).alias("first_a"),
+            F.when(F.col("has_b"), F.col("arrived_at")).alias("first_b"),
+            F.lit(1).cast("long").alias("orders"),
+            F.col("arrived_at").alias("last_order_at"),
         )
-        return runner.start_stream(qualified, self.name, settings, self._stored.upsert)
+        return runner.start_stream(parts, self.name, settings, self._stored.upsert)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it stands."""
-        return self._stored.read(
-            spark,
-            "customer_number string, order_day date, qualified_at timestamp, orders long, "
-            "last_order_at timestamp",
-        )
+        days = self._stored.read(spark, _DAY_PART).dropna(subset=["first_a", "first_b"])
+        qualified_at = F.greatest("first_a", "first_b").alias("qualified_at")
+        return days.select(*CUSTOMER_DAY, qualified_at, "orders", "last_order_at")
 
 
 @dataclass(frozen=True)

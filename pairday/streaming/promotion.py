@@ -12,32 +12,39 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
-from pairday.functions.days import day_end, last_millisecond_before, local_day
+from pairday.functions.days import day_end, local_day
+from pairday.operators.offsets import positions_after
 from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap, with_legacy_keys
 from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, completion, is_due, with_sightings
 from pairday.operators.skew import lookup_join
 from pairday.schemas import SAVED_FLAGS
-from pairday.session import session_settings
 from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings
 from pairday.sinks.tables import append_batch, write_once
 from pairday.sinks.topics import CONTENT, Sink
+from pairday.sources.commits import CommitLog
 from pairday.sources.streams import Source
 from pairday.storage import Folder
 from pairday.streaming import runner
+from pairday.streaming.clock import Clock, on_clock
+from pairday.streaming.flag_state import EXPORTED, ReleaseLog
 
 _INHERITED_FLAGS = "inherited_flags"
-_EXPORTED = ("seen_a", "seen_b", "last_arrival")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A source of orders with its own encoding. ``name`` tags its records in every output."""
+    """A source of orders with its own encoding.
+
+    Attributes:
+        name: Tags the feed's records in every output.
+        commits: Where each batch's positions are written once its output is published.
+    """
 
     source: Source
     codec: Codec = Codec.BASE64
     name: str = "plain"
+    commits: CommitLog | None = None
 
 
 @dataclass(frozen=True)
@@ -52,8 +59,10 @@ class PromotionJob:
             Published records then tell in ``needs_saved_flags`` whether they rest on one.
         legacy_keys: Treat payloads without a customer as older deployments did, publishing a
             record with null key and value where they did. See ``with_legacy_keys``.
-        wall_clock: Date an order by when it is processed rather than by when it arrived.
-        report: Table for each batch's numbers of records read, dropped and keyless.
+        clock: Date an order by this clock as it is processed, rather than by when it arrived.
+            Flags are then released at the clock's midnight, whether or not records come.
+        releases: Where to log the flags that are released.
+        report: Table for each batch's numbers of records read, dropped and keyless, by partition.
     """
 
     feeds: Sequence[Feed]
@@ -62,7 +71,8 @@ class PromotionJob:
     promotion: Promotion = STANDARD_PROMOTION
     saved_flags: str | None = None
     legacy_keys: bool = False
-    wall_clock: bool = False
+    clock: Clock | None = None
+    releases: ReleaseLog | None = None
     report: str | None = None
     name: str = "promotion"
 
@@ -81,14 +91,24 @@ class PromotionJob:
         """Start the job, or resume it if its checkpoint exists."""
         columns = ("feed", *CUSTOMER_DAY, *SIGHTINGS, "payload", "keyless")
         records = runner.narrowed(self._records(spark, settings), self._order, *columns)
-        records = runner.shared(records, self._order)
+        if self.clock and "delivered_at" in records.columns:
+            # Both branches hold state that the clock must expire, so they cannot share a shuffle.
+            records = records.withColumn("read_at", F.current_timestamp())
+        else:
+            records = runner.shared(records, self._order)
         flags = self._flags(records, self._inherited_flags(spark, settings))
         records = runner.each_once(records, self._order)
-        return runner.start_with_state(records, flags, self.name, settings, self._write)
+        write, on_time = partial(self._write, settings), bool(self.clock)
+        return runner.start_with_state(
+            records, flags, self.name, settings, write, expires_at_once=on_time
+        )
 
     def _records(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
+        def opened(source: Source) -> DataFrame:
+            return source.read(spark) if self.clock else runner.open_stream(spark, source, settings)
+
         feeds = (
-            unwrap(runner.open_stream(spark, feed.source, settings), feed.codec).withColumns(
+            unwrap(opened(feed.source), feed.codec).withColumns(
                 {"feed": F.lit(feed.name), "feed_rank": F.lit(rank)}
             )
             for rank, feed in enumerate(self.feeds)
@@ -99,8 +119,9 @@ class PromotionJob:
             records = with_legacy_keys(records)
         else:
             records = records.withColumn("keyless", F.lit(False))
-        clock = F.current_timestamp() if self.wall_clock else F.col("arrived_at")
-        return with_sightings(records, self.promotion, clock)
+        if not self.clock:
+            return with_sightings(records, self.promotion)
+        return with_sightings(on_clock(records, self.clock, settings), self.promotion, "clock_at")
 
     def _inherited_flags(self, spark: SparkSession, settings: StreamSettings) -> DataFrame | None:
         """Saved flags as a one-time stream of sightings that precede every order of their day."""
@@ -122,14 +143,14 @@ class PromotionJob:
     def _flags(self, records: DataFrame, inherited: DataFrame | None) -> DataFrame:
         """What was seen and where the pair was completed, for each customer day in a batch."""
         position = F.struct(*runner.as_read(self._order))
-        # ``export_flags`` reads the first three back from the state store by their places.
+        # ``flag_state`` reads the first three back from the state store by their places.
         flags = [
             F.bool_or("has_a").alias("seen_a"),
             F.bool_or("has_b").alias("seen_b"),
             F.max("arrived_at").alias("last_arrival"),
             completion(position).alias("completed_at"),
         ]
-        expires_at = runner.expiry(records, day_end("order_day", self.promotion.zone))
+        expires_at = runner.expiry(day_end("order_day", self.promotion.zone))
         if inherited is not None:
             records = records.unionByName(inherited, allowMissingColumns=True)
             own_position = F.when(F.col("arrived_at").isNotNull(), position)
@@ -141,12 +162,29 @@ class PromotionJob:
             .drop("expires_at")
         )
 
-    def _write(self, records: DataFrame, flags: DataFrame, batch_id: int) -> None:
+    def _write(
+        self, settings: StreamSettings, records: DataFrame, flags: DataFrame, batch_id: int
+    ) -> None:
+        self._publish(records, flags, batch_id)
+        if self.releases:
+            self.releases.record(flags, settings, self.promotion.zone, batch_id)
+        if self.report:
+            counts = records.groupBy("feed", self.feeds[0].source.record_id[0]).agg(
+                F.count("*").alias("records"),
+                F.count("reason").alias("dropped"),
+                F.count_if("keyless").alias("keyless"),
+            )
+            append_batch(counts, self.report, batch_id)
+        for feed in self.feeds:
+            if feed.commits:
+                feed.commits.advance(positions_after(records.where(F.col("feed") == feed.name)))
+
+    def _publish(self, records: DataFrame, flags: DataFrame, batch_id: int) -> None:
         checked = runner.reject_late(records, flags, F.col("order_day"))
         tags = ["feed", *self._order]
         runner.set_aside(checked, [*tags, "payload"], self.quarantine, batch_id)
 
-        completions = flags.dropna(subset="completed_at").drop(*_EXPORTED)
+        completions = flags.dropna(subset="completed_at").drop(*EXPORTED)
         position = F.struct(*runner.as_read(self._order))
         due = lookup_join(accepted(records), completions, CUSTOMER_DAY, self._order).where(
             is_due(position, F.col("completed_at"), self.promotion.emit)
@@ -160,38 +198,3 @@ class PromotionJob:
             keyed = ~F.col("keyless")
             due = due.withColumns({name: F.when(keyed, F.col(name)) for name in CONTENT})
         self.sink.publish(due.select(*CONTENT, *tags), self._order, batch_id)
-
-        if self.report:
-            counts = records.agg(
-                F.count("*").alias("records"),
-                F.count("reason").alias("dropped"),
-                F.count_if("keyless").alias("keyless"),
-            )
-            append_batch(counts, self.report, batch_id)
-
-
-def export_flags(spark: SparkSession, checkpoint: str, path: str) -> None:
-    """Write a stopped job's live flags as a table that another job can take as ``saved_flags``.
-
-    Flags are live if their day had not ended when the last record arrived. An unset flag is null.
-    """
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    aggregate = operators.where(F.col("operatorName") == "stateStoreSave").first()
-    if aggregate is None:
-        raise ValueError(f"no promotion job has finished a batch in {checkpoint}")
-    with session_settings(spark, runner.ROCKSDB_STATE):
-        stored = spark.read.load(checkpoint, "statestore", operatorId=aggregate["operatorId"])
-        # Spark names stored aggregates after their functions, so they are told apart by place.
-        layout = stored.schema["value"].dataType
-        names = [*_EXPORTED, *(f"other_{place}" for place in range(len(layout)))]
-        named = StructType([StructField(name, f.dataType) for name, f in zip(names, layout)])
-        state = stored.withColumn("value", F.col("value").cast(named)).select("key.*", "value.*")
-        seen_a, seen_b = F.col("seen_a"), F.col("seen_b")
-        now = state.agg(F.coalesce(F.max("last_arrival"), F.timestamp_seconds(F.lit(0)))).scalar()
-        live = state.where((F.col("expires_at") > now) & (seen_a | seen_b))
-        live.dropna(subset="customer_number").select(
-            "customer_number",
-            F.when(seen_a, True).alias("product_one"),
-            F.when(seen_b, True).alias("product_two"),
-            last_millisecond_before("expires_at").alias("expires_at"),
-        ).write.parquet(path)

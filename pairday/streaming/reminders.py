@@ -1,14 +1,15 @@
 """Reminders for customers whose day ended with only one of the two products bought."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pairday.functions.days import day_end
 from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
-from pairday.operators.pairs import CUSTOMER_DAY, with_sightings
+from pairday.operators.pairs import CUSTOMER_DAY, SIGHTINGS, with_sightings
 from pairday.settings import STANDARD_PROMOTION, Codec, Promotion, StreamSettings
 from pairday.sinks.tables import append_batch
 from pairday.sources.streams import Source
@@ -23,10 +24,15 @@ class ReminderJob:
 
     A day ends with the first record, from anyone, that arrives at least the stream's ``lateness``
     after its midnight. The email is that of the day's last order of the product that was bought.
+
+    Attributes:
+        late_orders: Table for the orders of either product that were delivered after their day had
+            ended, so that a reminder which they would have changed can be put right.
     """
 
     source: Source
     table: str
+    late_orders: str
     promotion: Promotion = STANDARD_PROMOTION
     codec: Codec = Codec.BASE64
     name: str = "half_pair_reminders"
@@ -35,25 +41,35 @@ class ReminderJob:
         """Start the job, or resume it if its checkpoint exists."""
         stream = runner.open_stream(spark, self.source, settings)
         orders = accepted(parse(unwrap(stream, self.codec), SKU_PATH, "customer.email"))
-        position = F.struct(*runner.arrival_order(self.source))
+        order = runner.arrival_order(self.source)
+        sightings = (
+            with_sightings(orders, self.promotion)
+            .where(F.col("has_a") | F.col("has_b"))
+            .select(*order, *CUSTOMER_DAY, *SIGHTINGS, "order.customer.email")
+        )
+        sightings = runner.shared(sightings, order).drop("read_at")
         missing = F.when(~F.bool_or("has_a"), self.promotion.sku_a).when(
             ~F.bool_or("has_b"), self.promotion.sku_b
         )
         reminders = (
-            with_sightings(orders, self.promotion)
-            .where(F.col("has_a") | F.col("has_b"))
-            .select("*", runner.expiry(stream, day_end("order_day", self.promotion.zone)))
+            sightings.select("*", runner.expiry(self._midnight()))
             .groupBy(*CUSTOMER_DAY, "expires_at")
-            .agg(
-                missing.alias("missing_sku"),
-                F.max_by("order.customer.email", position).alias("email"),
-            )
+            .agg(missing.alias("missing_sku"), F.max_by("email", F.struct(*order)).alias("email"))
             .dropna(subset="missing_sku")
             .drop("expires_at")
         )
-        return runner.start_stream(
-            reminders, self.name, settings, self._write, emits_on_expiry=True
+        write = partial(self._write, settings)
+        return runner.start_with_state(
+            sightings, reminders, self.name, settings, write, emits_on_expiry=True
         )
 
-    def _write(self, reminders: DataFrame, batch_id: int) -> None:
+    def _midnight(self) -> Column:
+        return day_end("order_day", self.promotion.zone)
+
+    def _write(
+        self, settings: StreamSettings, sightings: DataFrame, reminders: DataFrame, batch_id: int
+    ) -> None:
+        closed_until = runner.watermark(sightings.sparkSession, settings, batch_id - 1)
+        late = sightings.where(self._midnight() <= closed_until).distinct()
+        append_batch(late, self.late_orders, batch_id)
         append_batch(reminders, self.table, batch_id)

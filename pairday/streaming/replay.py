@@ -1,93 +1,132 @@
-"""Playing stored topics through a streaming job in order of arrival."""
+"""Playing stored records through a streaming job in order of arrival."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import reduce
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial, reduce
+from typing import Protocol
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pairday.session import shuffle_partitions
 from pairday.settings import StreamSettings
 from pairday.sinks.tables import write_once
-from pairday.sources.streams import FolderTopic
 from pairday.storage import Folder
 from pairday.streaming.runner import Job, run_job
 
 BATCH_BYTES = "spark.pairday.replay.batchBytes"
 _BYTES_PER_PARTITION = 64 * 2**20
+_FEWEST_SPANS = 2
 
 
-def sized_for(spark: SparkSession, settings: StreamSettings, stored_bytes: int) -> StreamSettings:
-    """``settings`` with no more state partitions than an input of known size has use for."""
-    useful = max(spark.sparkContext.defaultParallelism, stored_bytes // _BYTES_PER_PARTITION)
-    partitions = min(shuffle_partitions(spark), useful)
-    return replace(settings, state_partitions=settings.state_partitions or partitions)
+class Stored(Protocol):
+    """Records that lie finished under ``path``, in any order and possibly more than once."""
+
+    path: str
+    record_id: tuple[str, ...]
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The records as a batch."""
+
+
+@dataclass(frozen=True)
+class _Inbox:
+    """One topic's share of the spans that have been let in."""
+
+    path: str
+    schema: StructType
+    record_id: tuple[str, ...]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
 
 class Replay:
-    """A bounded run of a job over finished topics whose stored rows lie in any order.
+    """A bounded run of a job over stored topics, the same at every size.
 
-    Topics that fit one micro-batch are read where they are, since no job depends on the order
-    within a batch. Larger ones are rid of repeats and cut into spans of arrival time, the same
-    for all topics. The job gets one span per batch, so neither batch nor state grows with them.
-    A batch is 64 MB of stored data per shuffle partition, or ``spark.pairday.replay.batchBytes``.
-    The spans are kept with the checkpoint, so an interrupted replay resumes where it stopped.
+    The topics are rid of repeats and cut at quantiles of their ``time``, so the spans are equally
+    full and records of one instant stay together. There is one span for every 64 MB of stored data
+    per shuffle partition, or ``spark.pairday.replay.batchBytes``, and one more for each of
+    ``cuts``. One running query takes a span per micro-batch: at the end of each, the next span is
+    moved into the folder it watches and the one before is moved out. The spans are kept with the
+    checkpoint, so an interrupted replay resumes where it stopped.
 
     Attributes:
         sources: What the job must read in place of each of the given topics.
     """
 
     def __init__(
-        self, spark: SparkSession, topics: Sequence[FolderTopic], settings: StreamSettings
+        self,
+        spark: SparkSession,
+        topics: Sequence[Stored],
+        settings: StreamSettings,
+        time: str = "arrived_at",
+        cuts: Sequence[datetime] = (),
     ) -> None:
-        self._spark = spark
-        self._topics = topics
+        self._spark, self._time, self._cuts = spark, time, cuts
         self._work = Folder(spark, settings.checkpoint) / "replay"
+        self._tables = [topic.snapshot(spark).drop("record_key") for topic in topics]
 
         stored = sum(Folder(spark, topic.path).size() for topic in topics)
         partitions = shuffle_partitions(spark)
         batch_bytes = int(spark.conf.get(BATCH_BYTES, str(partitions * _BYTES_PER_PARTITION)))
-        self._spans = math.ceil(stored / batch_bytes)
-        self._is_cut = self._spans > 1 or self._work.exists()
-
-        self.settings = sized_for(spark, settings, stored)
-        self.sources = [self._source(index, topic) for index, topic in enumerate(topics)]
-
-    def _source(self, index: int, topic: FolderTopic) -> FolderTopic:
-        source = replace(topic, files_per_batch=None)
-        if self._is_cut:
-            inbox = self._work / "inbox" / "*" / f"topic={index}"
-            return replace(source, path=inbox.path, time_column="arrived_at", has_repeats=False)
-        if Folder(self._spark, topic.path).is_read_by_few_tasks():
-            return replace(source, tasks=self._spark.sparkContext.defaultParallelism)
-        return source
-
-    def run(self, job: Job) -> None:
+        self._spans = max(_FEWEST_SPANS, math.ceil(stored / batch_bytes))
+        useful = max(spark.sparkContext.defaultParallelism, stored // _BYTES_PER_PARTITION)
+        self._tasks = settings.state_partitions or min(partitions, useful)
+
+        self.settings = replace(settings, state_partitions=self._tasks)
+        self.sources = [
+            _Inbox(f"{self._work.path}/inbox/*/topic={index}", table.schema, topic.record_id)
+            for index, (topic, table) in enumerate(zip(topics, self._tables))
+        ]
+
+    def run(self, job: Job) -> StreamingQuery:
         """Run ``job`` until it has read every record."""
-        if not self._is_cut:
-            self._catch_up(job)
-            return
-        waiting, inbox = self._work / "waiting", self._work / "inbox"
-        if waiting.exists():
-            self._catch_up(job)
-        else:
+        waiting, inbox, done = (self._work / name for name in ("waiting", "inbox", "done"))
+        if not waiting.exists():
             write_once(self._with_spans(), self._work.path, "waiting", ["span", "topic"])
-        for span in sorted(waiting.names("span="), key=lambda name: int(name.split("=")[1])):
-            (waiting / span).move_to(inbox / span)
-            self._catch_up(job)
-
-    def _catch_up(self, job: Job) -> None:
-        run_job(self._spark, job, self.settings, until_caught_up=True)
+        spans = [name for place in (waiting, inbox, done) for name in place.names("span=")]
+        if not spans:
+            # Even without records the job runs one batch, and so leaves its outputs and state.
+            spans = ["span=0"]
+            write_once(self._tables[0].limit(0), waiting.path, "span=0/topic=0")
+        spans.sort(key=lambda name: int(name.removeprefix("span=")))
+
+        def move(number: int, source: Folder, target: Folder) -> None:
+            if 0 <= number < len(spans) and (source / spans[number]).exists():
+                (source / spans[number]).move_to(target / spans[number])
+
+        def turn_over(batch_id: int) -> None:
+            move(batch_id + 1, waiting, inbox)
+            move(batch_id - 1, inbox, done)
+
+        move(0, waiting, inbox)
+        interval = self.settings.trigger_interval or "0 seconds"
+        settings = replace(self.settings, trigger_interval=interval, after_batch=turn_over)
+        return run_job(self._spark, job, settings, until_caught_up=True)
 
     def _with_spans(self) -> DataFrame:
-        tables = (
-            topic.snapshot(self._spark).drop("record_key").withColumn("topic", F.lit(index))
-            for index, topic in enumerate(self._topics)
+        tables = (table.withColumn("topic", F.lit(n)) for n, table in enumerate(self._tables))
+        records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        records = records.withColumn("millis", F.unix_millis(self._time).cast("double"))
+        shares = [number / self._spans for number in range(1, self._spans)]
+        cuts = {
+            *records.approxQuantile("millis", shares, relativeError=0.01 / self._spans),
+            *(cut.timestamp() * 1000 for cut in self._cuts),
+        }
+        splits = [-math.inf, *sorted(cuts or {0.0}), math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="millis", outputCol="span").transform(records)
+        span = F.col("span").cast("int")
+        # Each task of this shuffle holds one file of one span, which one task of the job will read.
+        file = span * self._tasks + F.pmod(F.hash(*self.sources[0].record_id), F.lit(self._tasks))
+        return (
+            bucketed.withColumns({"span": span, "file": file})
+            .repartitionById((len(splits) - 1) * self._tasks, "file")
+            .distinct()
+            .drop("millis", "file")
         )
-        records, millis = reduce(DataFrame.union, tables), F.unix_millis("arrived_at")
-        first, last = records.agg(F.min(millis), F.max(millis)).fillna(0).first()
-        width = (last - first) // self._spans + 1
-        # Each task of this shuffle writes one file per span, of about a batch's share of one task.
-        return records.distinct().withColumn("span", F.floor((millis - first) / width))

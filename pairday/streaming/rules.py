@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairday.functions.days import day_end, local_day
-from pairday.operators.orders import SKU_PATH, accepted, parse, unwrap
-from pairday.operators.pairs import SIGHTINGS
-from pairday.operators.rules import RULE_DAY, emitted_orders, rule_sightings, utc_days_left
-from pairday.settings import Codec, StreamSettings
+from pairday.functions.days import day_end, day_start, local_day
+from pairday.operators.orders import SKU_PATH, Reason, accepted, parse, reject_if, unwrap
+from pairday.operators.pairs import SIGHTINGS, both_seen, completion
+from pairday.operators.rules import RULE_WINDOW, due_orders, rule_sightings, utc_days
+from pairday.session import cached
+from pairday.settings import Codec, Emit, StreamSettings
 from pairday.sinks.topics import CONTENT, Sink
 from pairday.sources.rules import load_rules
 from pairday.sources.streams import Source
 from pairday.streaming import runner
 
-# A busy customer's sightings are thinned out in this many groups rather than in one task.
-_THINNING_LANES = 32
-
 
 @dataclass(frozen=True)
 class RulesJob:
@@ -27,7 +25,9 @@ class RulesJob:
 
     Attributes:
         rules: Path of the rules table, read at every start. Unusable rules are logged and skipped.
-        quarantine: Table for the records that are no orders.
+        quarantine: Table for the records that are no orders, and for orders delivered after their
+            day had been cleared in some rule's zone. Under the rules whose day ended after the
+            row's ``closed_until``, such an order still counts as usual.
     """
 
     source: Source
@@ -45,39 +45,63 @@ class RulesJob:
         records = runner.narrowed(parsed, order, "customer_number", "skus", "payload")
         records = runner.shared(records, order)
         flags = self._flags(accepted(records), rules)
-        records, write = runner.each_once(records, order), partial(self._write, rules)
-        return runner.start_with_state(records, flags, self.name, settings, write)
+        records, write = runner.each_once(records, order), partial(self._write, rules, settings)
+        return runner.start_with_state(records.drop("skus"), flags, self.name, settings, write)
 
     def _flags(self, orders: DataFrame, rules: DataFrame) -> DataFrame:
-        """For the customers in a batch, a sighting in proof of each flag they have under any rule.
+        """What a batch's orders need to know of their customers' rule days, from two aggregates.
 
-        A flag is kept until its rule's local midnight. An order must find its customer's flags
-        without knowing their rules, so they are also listed per customer and UTC day.
+        One keeps the least position per rule, customer, day and product, until the rule's local
+        midnight. But an order without any of a rule's products would not touch that state. So for
+        rules that emit all orders, the other lists a customer's flags per UTC day.
         """
         order = runner.as_read(runner.arrival_order(self.source))
         sightings = rule_sightings(orders, rules, order).withMetadata("arrived_at", {})
-        lane = F.pmod(F.hash(*self.source.record_id), F.lit(_THINNING_LANES)).alias("lane")
-        new_flags = (
-            sightings.select("*", lane, runner.expiry(orders, F.col("midnight")))
-            .dropDuplicates([*RULE_DAY, *SIGHTINGS, "lane", "expires_at"])
-            .select(
-                "customer_number",
-                F.struct(*sightings.columns).alias("flag"),
-                F.explode(utc_days_left("arrived_at")).alias("utc_day"),
-            )
+        completions = (
+            sightings.select("*", runner.expiry(F.col("midnight")))
+            .groupBy(*RULE_WINDOW, "expires_at")
+            .agg(completion(F.struct(*order)).alias("completed_at"))
+            .select(*RULE_WINDOW, "completed_at")
+            .dropna(subset="completed_at")
+        )
+        listed = sightings.where(F.col("emit_mode") == Emit.ALL.value).select(
+            "customer_number",
+            F.struct(*RULE_WINDOW, *SIGHTINGS).alias("flag"),
+            F.explode(utc_days()).alias("utc_day"),
         )
         visits = orders.select("customer_number", local_day("arrived_at").alias("utc_day"))
-        return (
-            new_flags.unionByName(visits, allowMissingColumns=True)
-            .select("*", runner.expiry(orders, day_end("utc_day")))
+        # A list outlives its UTC day by one more, by when every local day that touches it is over.
+        lists = (
+            listed.unionByName(visits, allowMissingColumns=True)
+            .select("*", runner.expiry(day_end(F.date_add("utc_day", 1))))
             .groupBy("customer_number", "expires_at")
-            .agg(F.collect_list("flag").alias("flags"))
+            .agg(F.collect_set("flag").alias("flags"))
             .select(F.inline("flags"))
         )
+        return completions.unionByName(lists, allowMissingColumns=True)
 
-    def _write(self, rules: DataFrame, records: DataFrame, flags: DataFrame, batch_id: int) -> None:
-        order = runner.arrival_order(self.source)
-        runner.set_aside(records, order, self.quarantine, batch_id)
-        due = emitted_orders(accepted(records), rules, runner.as_read(order), flags)
-        published = due.select(*CONTENT, *order, "rule_id", "local_day")
-        self.sink.publish(published, [*order, "rule_id"], batch_id)
+    def _write(
+        self,
+        rules: DataFrame,
+        settings: StreamSettings,
+        records: DataFrame,
+        flags: DataFrame,
+        batch_id: int,
+    ) -> None:
+        order, zone = runner.arrival_order(self.source), F.col("time_zone")
+        closed_until = F.lit(runner.watermark(records.sparkSession, settings, batch_id - 1))
+        all_open_from = rules.agg(F.max(day_start(local_day(closed_until, zone), zone))).scalar()
+        reason = reject_if(F.col("arrived_at") < all_open_from, Reason.LATE)
+        checked = records.withColumns({"reason": reason, "closed_until": closed_until})
+        runner.set_aside(checked, [*order, "closed_until", "payload"], self.quarantine, batch_id)
+
+        completed = (
+            flags.where(F.col("midnight") > closed_until)
+            .groupBy(*RULE_WINDOW)
+            .agg(F.min("completed_at").alias("completed_at"), both_seen().alias("listed"))
+            .where(F.isnotnull("completed_at") | F.col("listed"))
+        )
+        with cached(completed):
+            due = due_orders(accepted(records), completed, runner.as_read(order))
+            published = due.select(*CONTENT, *order, "rule_id", "local_day")
+            self.sink.publish(published, [*order, "rule_id"], batch_id)

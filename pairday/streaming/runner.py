@@ -1,8 +1,10 @@
 """What all streaming jobs share: opening a source, keeping state, starting and waiting."""
 
+import json
 import logging
 import zlib
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from threading import Lock
 from typing import Protocol
 
@@ -10,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pairday.functions.days import DAY, HOUR
 from pairday.operators.orders import Reason, reject_if, rejected, without_accepted_values
 from pairday.session import cached, session_settings
 from pairday.settings import StreamSettings
 from pairday.sinks.tables import append_batch
 from pairday.sources.streams import Source
+from pairday.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +30,8 @@ ROCKSDB_STATE = {
 }
 _PROGRESS_POLL_SECONDS = 30
 _STARTING = Lock()
+_DELAY = "spark.watermarkDelayMs"
+_MILLENNIUM_MS = 365_250 * DAY * 1000
 
 
 class Job(Protocol):
@@ -54,12 +60,22 @@ def as_read(order: Sequence[str]) -> list[str]:
     return ["read_at", *order]
 
 
-def expiry(records: DataFrame, instant: Column) -> Column:
+def expiry(instant: Column, delay_ms: int = 0) -> Column:
     """``instant`` as the column ``expires_at``: state ends when the watermark reaches it.
 
     It acts like the end of a ``window``, which cannot follow days that change their length.
+    Only the dropping of repeats heeds ``delay_ms``, and keeps its state that much longer.
     """
-    return instant.alias("expires_at", metadata=records.schema["arrived_at"].metadata)
+    return instant.alias("expires_at", metadata={_DELAY: delay_ms})
+
+
+def watermark(spark: SparkSession, settings: StreamSettings, batch_id: int) -> datetime:
+    """The time up to which a batch drops state. For the next batch, what ends by then is late."""
+    millis = 0
+    if batch_id >= 0:
+        entry = (Folder(spark, settings.checkpoint) / "offsets" / str(batch_id)).read_text()
+        millis = json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+    return datetime.fromtimestamp(millis / 1000, UTC)
 
 
 def narrowed(records: DataFrame, identity: Sequence[str], *columns: Column | str) -> DataFrame:
@@ -89,12 +105,16 @@ def shared(records: DataFrame, identity: Sequence[str]) -> DataFrame:
 def each_once(records: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Each record once, however often a source that has ``delivered_at`` delivers it.
 
-    Records are remembered from their delivery, so one that is stored late is not dropped for it.
+    A record is remembered until the watermark is the stream's lateness past its delivery, or an
+    hour on a job's own clock. None is dropped for being late: Spark is given a time a millennium
+    ahead, and a delay that takes that back.
     """
     if "delivered_at" not in records.columns:
         return records
+    lateness = records.schema["arrived_at"].metadata.get(_DELAY, HOUR * 1000)
+    ahead = F.unix_millis(F.greatest("delivered_at", "arrived_at")) + _MILLENNIUM_MS
     return (
-        records.select("*", expiry(records, F.greatest("delivered_at", "arrived_at")))
+        records.select("*", expiry(F.timestamp_millis(ahead), lateness - _MILLENNIUM_MS))
         .drop("delivered_at")
         .withMetadata("arrived_at", {})
         .dropDuplicatesWithinWatermark(list(identity))
@@ -123,17 +143,25 @@ def start_stream(
     write: Callable[[DataFrame, int], None],
     *,
     emits_on_expiry: bool = False,
+    expires_at_once: bool = False,
 ) -> StreamingQuery:
     """Start ``stream`` and pass each micro-batch to ``write``.
 
     The query's name stays the same over restarts and differs between deployments of one job.
     State normally gives its rows as they change; with ``emits_on_expiry``, only once they end.
+    Otherwise ended state waits for the next batch of records, unless it ``expires_at_once``.
     """
+
+    def write_and_tell(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if settings.after_batch:
+            settings.after_batch(batch_id)
+
     writer = (
         stream.writeStream.queryName(f"{name}_{zlib.crc32(settings.checkpoint.encode()):08x}")
         .outputMode("append" if emits_on_expiry else "update")
         .option("checkpointLocation", settings.checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(write_and_tell)
     )
     if settings.trigger_interval:
         writer = writer.trigger(processingTime=settings.trigger_interval)
@@ -145,8 +173,7 @@ def start_stream(
         # Batches are cached for seconds and consist mostly of unique text.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
-        # Unless expiry gives output, it can wait for the next batch of records.
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_expiry),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_expiry or expires_at_once),
     }
     if settings.state_partitions:
         tuning["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
@@ -161,12 +188,13 @@ def start_with_state(
     name: str,
     settings: StreamSettings,
     write: Callable[[DataFrame, DataFrame, int], None],
+    **options: bool,
 ) -> StreamingQuery:
     """Start a stream whose ``write`` gets each batch's ``rows`` and the ``state`` of their keys.
 
     The two are branches of one query, so they advance and recover together. Keeping the rows out
     of the stateful branch is what lets a busy key spread over the cluster: only a summary of its
-    rows goes to the task that holds its state.
+    rows goes to the task that holds its state. The ``options`` are those of ``start_stream``.
     """
 
     def write_both(batch: DataFrame, batch_id: int) -> None:
@@ -178,10 +206,12 @@ def start_with_state(
                 batch_id,
             )
 
-    both = rows.withColumn("_is_state", F.lit(False)).unionByName(
-        state.withColumn("_is_state", F.lit(True)), allowMissingColumns=True
+    # The state comes first. When Spark looks ahead for a batch without records, a later branch that
+    # reuses a shuffle gets no watermark, and its state would never expire.
+    both = state.withColumn("_is_state", F.lit(True)).unionByName(
+        rows.withColumn("_is_state", F.lit(False)), allowMissingColumns=True
     )
-    return start_stream(both, name, settings, write_both)
+    return start_stream(both, name, settings, write_both, **options)
 
 
 def run_job(

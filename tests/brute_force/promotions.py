@@ -8,7 +8,9 @@ from tests.brute_force.reading import (
     PAIR,
     A,
     B,
+    Record,
     at,
+    document,
     grouped,
     held,
     orders,
@@ -17,6 +19,8 @@ from tests.brute_force.reading import (
     records,
     table,
     text,
+    unbase64,
+    utf8,
 )
 
 
@@ -32,9 +36,22 @@ def promo_gzip_order_job(data):
     return [(*o.id, o.customer, quote(o.payload)) for o in qualifying(orders(data, "gzip_topic"))]
 
 
-def promo_live_broker_job(data):
-    due = qualifying(orders(data), lambda order: order.customer)
-    return [(*o.id, o.customer, quote(o.payload)) for o in due]
+promo_live_broker_job = promo_order_job
+
+
+def promo_late_catchup_job(data):
+    def recovered(record):
+        value = record.value or b""
+        relaxed = value.translate(bytes.maketrans(b"-_", b"+/"), b" \t\r\n=")
+        readings = (utf8(each) for each in (value, unbase64(relaxed), unbase64(unbase64(value))))
+        attempts = (Record(record.id, record.arrived, document(each)) for each in readings)
+        return next((attempt for attempt in attempts if attempt.customer), None)
+
+    on_time = {order.id for order in orders(data)}
+    live = {order.id for order in qualifying(orders(data))}
+    for o in qualifying(filter(None, (r if r.customer else recovered(r) for r in records(data)))):
+        outcome = "live" if o.id in live else "unlocked" if o.id in on_time else "late"
+        yield *o.id, o.customer, o.day, outcome
 
 
 def legacy_key(record):

@@ -9,6 +9,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pairday.cli import build_parser, main
 from pairday.cli.endpoints import sink_from, source_from
+from pairday.operators.offsets import consumer_lag
+from pairday.schemas import TABLES
+from pairday.sources.commits import FolderCommits
+from pairday.sources.streams import FolderTopic
 from pairday.sources.tables import table_path
 from tests.brute_force import promotions as slow_promotions
 from tests.brute_force import records as slow_records
@@ -22,7 +26,9 @@ COMMANDS = [
     f"promote {STREAM} --skus x y --zone Asia/Tokyo --emit first --sink {{table}} {{aside}}",
     f"promote-by-rules {STREAM} --rules {{promo_rules}} --sink {{table}} {{aside}}",
     f"promote-by-created-day {STREAM} --sink console --late-orders {{table}} {{aside}}",
-    f"remind {STREAM} --table {{table}}",
+    f"remind {STREAM} --table {{table}} --late-orders {{out}}/late",
+    f"catch-up {STREAM} --topic {{gzip_topic}} --sink {{table}} --table {{out}}/taken",
+    "reconcile --source {order_topic} --published {promo_topic} --table {table} {aside}",
     f"qualified-days {STREAM} --table {{table}}",
     f"feed-health {STREAM} --table {{table}}",
     f"ingest {STREAM} --table {{table}} {{aside}}",
@@ -107,7 +113,7 @@ def returning(**results):
 
 
 @pytest.fixture
-def kafka_arguments(tmp_path, monkeypatch):
+def admin(monkeypatch):
     partitions = returning(partitions=[returning(partition=number) for number in range(3)])
     offsets = {
         returning(topic="orders", partition=0): returning(offset=7),
@@ -119,7 +125,15 @@ def kafka_arguments(tmp_path, monkeypatch):
         listConsumerGroupOffsets=returning(partitionsToOffsetAndMetadata=returning(get=offsets)),
     )
     monkeypatch.setattr("pairday.sources.commits._admin_client", lambda spark, topic: admin)
+    kafka = Mock()
+    kafka.common.TopicPartition = lambda topic, partition: (topic, partition)
+    kafka.clients.consumer.OffsetAndMetadata = int
+    monkeypatch.setattr("pairday.sources.commits._kafka", lambda spark: kafka)
+    return admin
 
+
+@pytest.fixture
+def kafka_arguments(tmp_path, admin):
     # The broker address is made up for the test.
     settings = tmp_path / "job.args"
     settings.write_text(
@@ -155,7 +169,7 @@ def test_kafka_settings_and_committed_offsets_are_passed_through(spark, kafka_ar
 
 
 def test_the_job_runs_between_stand_ins_for_the_kafka_connector(
-    spark, tmp_path, kafka_arguments, monkeypatch
+    spark, tmp_path, kafka_arguments, admin, monkeypatch
 ):
     layout = "partition int, offset long, timestamp timestamp, key string, value binary"
     texts = [order_text("c1", A), order_text("c1", B), order_text("c1")]
@@ -171,6 +185,33 @@ def test_the_job_runs_between_stand_ins_for_the_kafka_connector(
 
     assert [row[:2] for row in sent] == [(b"c1", json.dumps(text).encode()) for text in texts[1:]]
     assert [dict(headers)["log_offset"] for *_, headers in sent] == [b"1", b"2"]
+    positions = {("orders", 2): 1, ("orders", 1): 2, ("orders", 0): 3}
+    admin.alterConsumerGroupOffsets.assert_called_once_with("promo-mail", positions)
+
+
+def test_a_batch_from_kafka_is_bounded_by_default(spark, kafka_arguments):
+    args = build_parser().parse_args(kafka_arguments)
+    assert source_from(spark, args, args.source).options()["maxOffsetsPerTrigger"] == "1000000"
+
+
+def test_a_successor_starts_from_the_commits_and_leaves_no_lag(spark, tmp_path):
+    def promote(name, *offsets):
+        records = [record(offset, at(0), order_text("c1", A, B)) for offset in offsets]
+        write_rows(tmp_path / "topic" / f"{name}.parquet", TABLES["order_topic"], records)
+        source = "--source {out}/topic --group g --commits {out}/log"
+        outputs = (f"--{to} {{out}}/{name}/{to}" for to in ("checkpoint", "sink", "quarantine"))
+        run(" ".join(["promote", source, *outputs]), None, tmp_path)
+        return spark.read.parquet(f"{tmp_path}/{name}/sink").select("log_offset")
+
+    commits = [("g", 0, 2, at(10_000)), ("other", 0, 1, at(0))]
+    write_rows(tmp_path / "log" / "0.parquet", TABLES["offset_commits"], commits)
+
+    assert_rows(promote("first", 1, 2, 3), [(2,), (3,)])
+    assert_rows(promote("second", 4), [(4,)])
+
+    log, topic = FolderCommits(f"{tmp_path}/log", "g"), FolderTopic(f"{tmp_path}/topic")
+    lag = consumer_lag(log.read(spark), topic.snapshot(spark))
+    assert_rows(lag.select("consumer_group", "records_behind"), [("g", 0), ("other", 4)])
 
 
 def test_kafka_needs_brokers(spark, tmp_path):

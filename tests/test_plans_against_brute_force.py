@@ -38,7 +38,7 @@ def test_sample_tables(spark, sample_data, plan, slow):
 
 @pytest.mark.parametrize(("plan", "slow"), EXACT_PLANS)
 def test_odd_tables_handled_as_if_they_were_huge(spark, odd_data, plan, slow):
-    """Nothing may be broadcast, and streams run as several batches with a restart after each."""
+    """Nothing may be broadcast, and streams run as more batches."""
     topic_bytes = Folder(spark, table_path(odd_data, "order_topic")).size()
     as_if_huge = {
         BROADCAST_ROWS: "0",

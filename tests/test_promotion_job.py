@@ -16,7 +16,8 @@ from pairday.settings import Emit, Promotion, ValueFormat
 from pairday.sinks.topics import Sink
 from pairday.sources.commits import folder_from_commits
 from pairday.sources.streams import TextFolder
-from pairday.streaming.promotion import Feed, PromotionJob, export_flags
+from pairday.streaming.flag_state import export_flags
+from pairday.streaming.promotion import Feed, PromotionJob
 from tests.brute_force.reading import A, B
 from tests.compare import assert_rows
 from tests.made_up import at, order_text, record, write_rows

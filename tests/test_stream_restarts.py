@@ -1,23 +1,17 @@
 """The other streaming jobs: what they keep over a crash, and what they let go of."""
 
 import json
-from dataclasses import dataclass
 from datetime import date
 
 import pytest
 
-from pairday.schemas import TABLES, topic_schema
-from pairday.session import session_settings
-from pairday.sources.streams import FolderTopic
+from pairday.schemas import TABLES
 from pairday.streaming.created_days import CreatedDayJob
 from pairday.streaming.first_of_day import MailingJob, ResendFilterJob
 from pairday.streaming.ingest import IngestJob
 from pairday.streaming.live_totals import FeedHealthJob, QualifiedDaysJob
-from pairday.streaming.promotion import Feed, PromotionJob
 from pairday.streaming.reminders import REMINDER, ReminderJob
-from pairday.streaming.replay import BATCH_BYTES, Replay
 from pairday.streaming.rules import RulesJob
-from pairday.streaming.runner import Job
 from pairday.streaming.upserts import ContactsJob, CurrentOrdersJob
 from tests.brute_force.reading import A, B
 from tests.compare import assert_rows
@@ -68,8 +62,30 @@ def test_qualified_days_count_each_order_once_and_release_finished_days(spark, s
     last = shop.run(job, record(5, at(1, 13), order_text("c2")))
 
     assert_rows(job.read(spark), [("c1", DAY_0, at(0, 10), 3, at(0, 11))])
-    assert state_rows(last, "stateStoreSave") == 1
-    assert state_rows(last, "dedupeWithinWatermark") == 1
+    assert [state.numRowsTotal for state in last.lastProgress.stateOperators] == [1]
+
+
+def test_qualified_days_count_an_order_that_is_stored_two_days_late(spark, shop):
+    job = QualifiedDaysJob(shop.topic, shop.path("days"))
+
+    shop.run(job, record(1, at(0, 9), order_text("c1", A)), record(4, at(2), "{}"))
+    shop.run(job, record(5, at(2), "{}"))
+    late = record(2, at(0, 8), order_text("c1", B)), record(3, at(0), order_text("c2", A, B))
+    shop.run(job, *late)
+
+    expected = [("c1", DAY_0, at(0, 9), 2, at(0, 9)), ("c2", DAY_0, at(0), 1, at(0))]
+    assert_rows(job.read(spark), expected)
+
+
+def test_a_backlog_does_not_remember_all_its_records_and_still_drops_none(spark, shop):
+    job = FeedHealthJob(shop.topic, shop.path("health"))
+
+    shop.run(job, *(record(day, at(day), "[]") for day in range(1, 31)))
+    last = shop.run(job, record(0, at(0), "[]"), record(30, at(30), "[]"))
+    shop.run(job, record(99, at(-50), "[]"))
+
+    assert state_rows(last, "dedupeWithinWatermark") == shop.topic.repeat_days + 1
+    assert_rows(job.read(spark).groupBy().sum("records"), [(32,)])
 
 
 def test_feed_health_updates_an_hour_without_counting_twice(spark, shop):
@@ -95,7 +111,7 @@ def test_feed_health_counts_a_record_that_is_stored_days_late(spark, shop):
 
 def test_a_reminder_waits_for_any_record_of_a_later_day(spark, tmp_path):
     shop = Deployment(spark, tmp_path, lateness="0 seconds")
-    job = ReminderJob(shop.topic, shop.path("reminders"))
+    job = ReminderJob(shop.topic, shop.path("reminders"), shop.path("late"))
 
     shop.run(job, record(1, at(0, 9), order_text("c1", A, email="old@example.org")))
     shop.run(job, record(2, at(0, 23.99), order_text("c1", A, email="new@example.org")))
@@ -103,8 +119,10 @@ def test_a_reminder_waits_for_any_record_of_a_later_day(spark, tmp_path):
     shop.run(job, (0, 3, at(1, 0), None, None))
     crash_and_recover(shop, job)
     shop.run(job, record(4, at(1, 1), order_text("c1", B)))
+    shop.run(job, record(0, at(0, 8), order_text("c1", B)), record(5, at(1), order_text("c2", B)))
 
     assert_rows(shop.table("reminders", REMINDER), [("c1", DAY_0, B, "new@example.org")])
+    assert_rows(shop.table("late", "log_offset long, order_day date"), [(0, DAY_0)])
 
 
 def test_resends_are_recognised_after_a_restart_and_forgotten_with_their_day(shop):
@@ -223,8 +241,11 @@ def test_each_rule_clears_its_flags_at_its_own_midnight(shop, caplog):
     )
 
     assert_rows(shop.table("published", "rule_id long, log_offset long"), [(1, 4), (1, 5)])
-    # The second batch sets two more flags, and the two set before midnight in Tokyo are cleared.
-    assert [state_rows(query, "dedupe") for query in (first, second)] == [3, 3 + 2 - 2]
+    # Three customers are listed throughout. Of three rule days, the second batch clears the two
+    # that ended at midnight in Tokyo, and it opens one.
+    for run, sizes in ((first, [3, 3]), (second, [3 - 2 + 1, 3])):
+        held = (s for s in run.lastProgress.stateOperators if s.operatorName == "stateStoreSave")
+        assert sorted(state.numRowsTotal for state in held) == sizes
     assert "rule 3 is not used: unknown_zone" in caplog.text
 
 
@@ -241,29 +262,18 @@ def test_a_lagging_order_completes_a_rule_only_within_its_own_local_day(shop):
     assert shop.published_offsets() == [2]
 
 
-@dataclass
-class InterruptedJob:
-    job: Job
-    starts_left: int
-
-    def start(self, spark, settings):
-        if not self.starts_left:
-            raise InterruptedError
-        self.starts_left -= 1
-        return self.job.start(spark, settings)
-
-
-def test_an_interrupted_replay_resumes_and_orders_a_shuffled_table(spark, shop):
-    stored = shop.folder / "stored.parquet"
-    skus = [A, "x", B, "x"]
-    rows = [record(n, at(0, 5 * n), order_text("c1", sku)) for n, sku in enumerate(skus)]
-    write_rows(stored, topic_schema(), rows[::-1])
+def test_a_late_order_is_set_aside_and_counts_only_where_its_day_is_still_open(shop):
+    zones = {1: "UTC", 2: "America/Los_Angeles"}
+    rules = [(number, A, B, zone, "first", None, None) for number, zone in zones.items()]
+    write_rows(shop.folder / "rules.parquet", TABLES["promo_rules"], rules)
+    job = RulesJob(shop.topic, shop.path("rules.parquet"), shop.sink, shop.path("quarantine"))
+    again, new = order_text("c1", A, B), order_text("c2", A, B)
 
-    with session_settings(spark, {BATCH_BYTES: str(stored.stat().st_size // 4 + 1)}):
-        replay = Replay(spark, [FolderTopic(str(stored))], shop.settings)
-    job = PromotionJob([Feed(replay.sources[0])], shop.sink, shop.path("quarantine"))
-    with pytest.raises(InterruptedError):
-        replay.run(InterruptedJob(job, starts_left=2))
-    Replay(spark, [FolderTopic(str(stored))], shop.settings).run(job)
+    shop.run(job, record(1, at(0), again), record(4, at(2, 3), order_text("c3")))
+    shop.run(job, record(5, at(2, 3), order_text("c3")))
+    shop.run(job, record(2, at(0, 13), again), record(3, at(1, 20), new))
 
-    assert_rows(shop.table("published", "log_offset long, batch int"), [(2, 2), (3, 3)])
+    published = shop.table("published", "rule_id long, log_offset long")
+    assert_rows(published, [(1, 1), (2, 1), (2, 3)])
+    set_aside = shop.table("quarantine", "reason string, payload string, closed_until timestamp")
+    assert_rows(set_aside, [("late", again, at(2, 2)), ("late", new, at(2, 2))])
