@@ -144,8 +144,9 @@ def with_running_values(
     measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
 
     # The cuts come from a sample, so they are stored for both readers to see the same ones.
+    ranges = shuffle_partitions(rows.sparkSession)
     ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
     )
     earlier_ranges = (
         Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -167,7 +168,7 @@ def with_running_values(
         name: combine(F.col("_before")[name], fold(value).over(this_range))
         for name, value, fold, combine in measures
     }
-    one_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    one_per_task = ranged.repartitionById(ranges, "_range")
     continued = one_per_task.join(F.broadcast(carried), [*keys, "_range"], "left")
     return continued.withColumns(totals).select(*rows.columns, *totals)
 
