@@ -6,7 +6,9 @@ aside, merges the others with a heap to find the sets that occur in T - L of the
 those up in the long lists, by binary search.
 
 Near copies share most of their elements, whose lists are then equal. Equal lists are stored once,
-and a query weighs each by the number of its elements that lead there.
+and a query weighs each by the number of its elements that lead there. In a full block of near
+copies even the shortest lists name nearly every set, so a merge could rule none out; then every
+list counts as long.
 """
 
 import heapq
@@ -20,6 +22,7 @@ from pairday.llm.batches import scrambled
 
 # The paper's coefficient: the cost of a binary search step against that of a merge step.
 _PROBE_COST = 0.0085
+_MOST_MERGED_IDS = 1000
 
 
 def merge_skip(
@@ -84,13 +87,16 @@ class InvertedIndex:
         set_aside = need / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)
         long = np.searchsorted(weights.cumsum(), min(set_aside, need - 1), "right")
 
-        merged = merge_skip(
-            [self._lists[number] for number in lists[long:]],
-            weights[long:].tolist(),
-            need - int(weights[:long].sum()),
-            first=int(reachable.argmax()),
-        )
-        candidates, overlaps = np.array(list(merged), np.int64).reshape(-1, 2).T
+        if self._lengths[lists[long:]].sum() > max(_MOST_MERGED_IDS, self._size):
+            long, candidates, overlaps = len(lists), np.flatnonzero(reachable), 0
+        else:
+            merged = merge_skip(
+                [self._lists[number] for number in lists[long:]],
+                weights[long:].tolist(),
+                need - int(weights[:long].sum()),
+                first=int(reachable.argmax()),
+            )
+            candidates, overlaps = np.array(list(merged), np.int64).reshape(-1, 2).T
         probes = lists[:long, None] * self._size + candidates
         overlaps = overlaps + weights[:long] @ (_find(self._postings, probes) >= 0)
         return candidates[overlaps >= required[candidates]]

@@ -12,6 +12,10 @@ Each step on the way drops only what provably has no link:
 4. A cell is cut into blocks of bounded size, and each pair of blocks is searched on its own. A task
    returns a count and a representative per node, never the pairs.
 
+Where only components are wanted, nodes that are already connected need not be compared. One block
+of a large cell is searched against the others first, and after that only the nodes that this left
+outside the cell's main component. A huge group of near copies then takes linear time.
+
 Shingles are compared by 64-bit hashes, and texts and twins by 128-bit ones.
 """
 
@@ -67,13 +71,16 @@ def shingles(words: int) -> Column:
     return batches.per_text(partial(_shingle_sets, words), "array<long>", text_of())
 
 
-def link_similar(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
+def link_similar(
+    docs: DataFrame, similarity: Similarity = NEAR_COPIES, count_links: bool = True
+) -> DataFrame:
     """One row per row of ``docs``, with its place among the documents linked by ``similarity``.
 
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
-    to, its own included), ``n_links`` (the other rows it links to directly), ``kept`` (true for one
-    row of each component, which has that id) and ``identity``. A null text or one without words
-    links to nothing. Repeated rows link like any copies, and null ids count as the largest.
+    to, its own included), with ``count_links`` also ``n_links`` (the other rows it links to
+    directly), ``kept`` (true for one row of each component, which has that id) and ``identity``.
+    A null text or one without words links to nothing. Repeated rows link like any copies, and null
+    ids count as the largest.
     """
     rows = materialize(
         docs.select(F.monotonically_increasing_id().alias("row"), identity(), _digest())
@@ -87,7 +94,11 @@ def link_similar(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
             *(F.first(name).alias(name) for name in ("n_shingles", "shared")),
         )
     )
-    found = materialize(_search(_tiles(nodes, similarity), similarity))
+    seats = materialize(_seats(nodes, similarity))
+    if count_links:
+        found = _search(seats.withColumn("leads", F.lit(True)), nodes, similarity)
+    else:
+        found = _search_until_connected(seats, nodes, similarity)
     linked = materialize(_linked_twins(nodes, found, similarity))
 
     members = lookup_join(texts.select("node", "twins"), linked, ["twins"], ["node"])
@@ -105,7 +116,7 @@ def link_similar(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
         "identity.doc_id",
         "n_shingles",
         F.col("first.identity.doc_id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
         (F.col("row") == F.col("first.row")).alias("kept"),
         "identity",
     )
@@ -113,7 +124,7 @@ def link_similar(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataF
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """The rows of ``docs`` that ``link_similar`` keeps; of rows equal in id and text, just one."""
-    kept = link_similar(docs, similarity).where("kept").select("identity")
+    kept = link_similar(docs, similarity, count_links=False).where("kept").select("identity")
     return by_identity(docs).join(kept, "identity", "left_semi").select("document.*")
 
 
@@ -185,37 +196,81 @@ def _shared_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node once for every pair of blocks, ``low`` and ``high``, of a cell that it is in."""
+def _seats(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node``, with the ``size`` of its set, once for every ``cell`` that it is in."""
     size = F.size("shared")
     rarest = F.slice("shared", 1, size - similarity.least_overlap(F.col("n_shingles")) + 1)
     postings = nodes.select("node", size.alias("size"), F.explode(rarest).alias("shingle"))
     meeting = {"cell": F.min("node"), "uses": F.count("*")}
-    seats = materialize(
+    return (
         with_group_values(postings, ["shingle"], meeting, ["node"], F.col("uses") > 1)
         .select("node", "size", "cell")
         .distinct()
     )
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_SHINGLES))
+
+
+def _blocks(chosen: Column) -> Column:
+    """Aggregate: how many blocks the ``chosen`` seats of a cell fill."""
+    volume = F.sum(F.when(chosen, F.col("size")))
+    return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_NODES, volume / BLOCK_SHINGLES))
+
+
+def _tiles(seats: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node once for every pair of blocks, ``low`` and ``high``, in which it is searched.
+
+    The blocks of a cell's seats that ``leads`` marks come first and meet all of its blocks. The
+    others do not meet each other.
+    """
+    leads, leading, following = F.col("leads"), F.col("leading"), F.col("following")
+    counts = {"leading": _blocks(leads), "following": _blocks(~leads)}
+    dealt = F.xxhash64("node", "cell")
+    block = F.when(leads, F.pmod(dealt, leading)).otherwise(leading + F.pmod(dealt, following))
+    meets = F.when(leads, leading + following).otherwise(leading)
+    seat = F.struct("cell", block.alias("block"), meets.alias("meets"))
     return (
-        with_group_values(seats, ["cell"], {"blocks": blocks}, ["node"])
+        with_group_values(seats, ["cell"], counts, ["node"], leading > 0)
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "blocks"))).alias("cells"))
+        .agg(F.sort_array(F.collect_list(seat)).alias("cells"))
         .join(nodes, "node")
         .select("*", F.posexplode("cells").alias("place", "seat"))
         .select(
-            *("seat.cell", "node", "weight", "n_shingles", "shared"),
+            *("seat.cell", "seat.block", "node", "weight", "n_shingles", "shared"),
             F.slice("cells.cell", 1, F.col("place")).alias("earlier_cells"),
-            F.pmod(F.xxhash64("node"), "seat.blocks").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.col("seat.blocks") - 1)).alias("other"),
+            F.explode(F.sequence(F.lit(0), F.col("seat.meets") - 1)).alias("other"),
         )
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
     )
 
 
-def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked ``node``: the rows it links to there, and a node it is connected to."""
+def _search_until_connected(
+    seats: DataFrame, nodes: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Like ``_search``, but with only as many links as it takes to get all components right."""
+    seats = materialize(
+        with_group_values(seats, ["cell"], {"blocks": _blocks(F.lit(True))}, ["node"])
+    )
+    in_first_block = F.pmod(F.xxhash64("node"), "blocks") == 0
+    found = _search(seats.withColumn("leads", in_first_block), nodes, similarity)
+    crowded = seats.where("blocks > 1")
+    if crowded.isEmpty():
+        return found
+
+    rooted = crowded.join(_roots(found), "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("parent", "node")))
+    largest = F.max(F.struct("count", "root"))["root"].alias("main")
+    mains = materialize(rooted.groupBy("cell", "root").count().groupBy("cell").agg(largest))
+    marked = lookup_join(rooted, mains, ["cell"], ["node"])
+    outside = F.col("root") != F.col("main")
+    return found.union(_search(marked.withColumn("leads", outside), nodes, similarity))
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    return smallest_connected(found.where("node != parent"))
+
+
+def _search(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile and linked ``node``, stored: how many rows it links to, and a connected node."""
 
     def search(tile: pa.Table) -> pa.Table:
         left, right = _links_in(tile, similarity.percent)
@@ -227,8 +282,9 @@ def _search(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     keys = "cell", "low", "high"
     # Tiles take more time than their bytes suggest, so Spark must not merge their partitions.
-    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(search, "node long, parent long, links long")
+    tiles = _tiles(seats, nodes).repartition(shuffle_partitions(nodes.sparkSession), *keys)
+    layout = "node long, parent long, links long"
+    return materialize(tiles.groupBy(*keys).applyInArrow(search, layout))
 
 
 def _links_in(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -265,7 +321,7 @@ def _linked_twins(nodes: DataFrame, found: DataFrame, similarity: Similarity) ->
     n_links = F.zeroifnull("links") + F.when(among_themselves, F.col("weight") - 1).otherwise(0)
     return (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(smallest_connected(found.where("node != parent")), "node", "left")
+        .join(_roots(found), "node", "left")
         .select("twins", n_links.alias("n_links"), F.coalesce("parent", "node").alias("root"))
         .where("n_links > 0")
     )

@@ -70,6 +70,15 @@ def test_the_index_finds_the_sets_that_overlap_enough(sets, query, rng):
     assert list(found) == [n for n, each in enumerate(sets) if len(each & query) >= required[n]]
 
 
+def test_the_index_searches_a_full_block_of_near_copies():
+    rng = random.Random(0)
+    sets = [set(rng.sample(range(100), 90)) for _ in range(400)]
+    found = InvertedIndex([np.array([*each]) for each in sets]).search(
+        np.array([*sets[0]]), np.full(len(sets), 82)
+    )
+    assert list(found) == [n for n, each in enumerate(sets) if len(each & sets[0]) >= 82]
+
+
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50)])
 def test_small_blocks_give_the_links_of_all_pairs(spark, as_if_large, monkeypatch, similarity):
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 12)
@@ -82,8 +91,11 @@ def test_small_blocks_give_the_links_of_all_pairs(spark, as_if_large, monkeypatc
     rows = list(enumerate(texts))
 
     found = link_similar(documents(spark, rows), similarity)
+    connected = link_similar(documents(spark, rows), similarity, count_links=False)
 
-    assert_rows(found.select(*RESULT), compared_pairwise(rows, similarity))
+    expected = list(compared_pairwise(rows, similarity))
+    assert_rows(found.select(*RESULT), expected)
+    assert_rows(connected.select(*RESULT[:-1]), (row[:-1] for row in expected))
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
