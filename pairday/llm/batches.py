@@ -26,6 +26,12 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         stop = max(start + 1, fitting)
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker outlives its task, and would keep it while idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.RecordBatch], pa.Array], kind: str, *columns: Column) -> Column:
@@ -62,7 +68,9 @@ def tally(rows: DataFrame, count: Callable[[pa.RecordBatch], pa.Table], keys: st
                 if len(held[0]) > _HELD_COUNTS // 2:
                     yield from held.pop().to_batches()
         if held:
-            yield from added_up(held).to_batches()
+            held = [added_up(held)]
+            yield from held.pop().to_batches()
+        release_memory()
 
     counts = rows.mapInArrow(count_all, f"{keys}, n long")
     return counts.groupBy(*counts.columns[:-1]).agg(F.sum("n").alias("n"))

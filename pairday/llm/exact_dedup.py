@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairday.llm.batches import release_memory
 from pairday.llm.documents import doc_id, exact_column
 from pairday.storage import materialize
 
@@ -118,7 +119,8 @@ def _keyed(docs: DataFrame, members: Column, *carried: Column) -> DataFrame:
 
 def _within_batches(groups: DataFrame, keep_largest: bool) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(partial(_merge_equal, keep_largest), batches)
+        yield from map(partial(_merge_equal, keep_largest), batches)
+        release_memory()
 
     return groups.mapInArrow(merge, groups.schema.toNullable())
 
@@ -132,6 +134,7 @@ def _across_batches(groups: DataFrame, keep_largest: bool) -> DataFrame:
             unfinished = [merged.filter(is_last)]
             yield merged.slice(0, len(merged) - len(unfinished[0]))
         yield from unfinished
+        release_memory()
 
     by_subtree = groups.repartition(*_SUBTREE).sortWithinPartitions(*_SUBTREE)
     return by_subtree.mapInArrow(merge, groups.schema.toNullable())
