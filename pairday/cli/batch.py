@@ -14,7 +14,7 @@ from pairday.jobs.backfill import backfill
 from pairday.jobs.reconcile import reconcile
 from pairday.plans import live_tables, promotions, records, reports, targeting
 from pairday.schemas import TABLES
-from pairday.sinks.tables import read_parquet
+from pairday.sinks.tables import finish_replacing, read_parquet
 from pairday.sinks.topics import FolderSink
 from pairday.sources.streams import FolderTopic
 
@@ -84,6 +84,7 @@ def _dead_letters(spark: SparkSession, args: Namespace) -> None:
 
 def _redrive(spark: SparkSession, args: Namespace) -> None:
     """Move the dead letters whose encoding can be repaired into a new stored topic."""
+    finish_replacing(spark, args.table)
     letters = read_parquet(spark, [args.table], dead_letters.DEAD_LETTER)
     dead_letters.redrive(letters, args.recovered, args.table)
 

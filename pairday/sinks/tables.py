@@ -20,6 +20,7 @@ Schema = StructType | str | None
 
 # Giving many small days to one task would save no file, only write them one after the other.
 _USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+_DECIDED = "_replacing"
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: Schema = None) -> DataFrame:
@@ -72,23 +73,40 @@ def replace_days(
 
     ``covered`` has one column, the table's day column. A covered day without rows ends up empty,
     which a dynamic partition overwrite would miss. Replaced days are kept under ``_replaced``.
+
+    One rename decides the whole replacement, before any day is touched. If the job dies after it,
+    ``finish_replacing`` completes the swap. A table must have one writer at a time.
     """
     (day,) = covered.columns
     prefix = f"{day}="
     table = Folder(rows.sparkSession, path)
+    finish_replacing(table.spark, path)
     with session_settings(table.spark, _USE_ALL_CORES):
         pending = _write_pending(rows.hint("rebalance", day, *also_by), table, [day, *also_by])
 
-    stored, written = set(table.names(prefix)), set(pending.names(prefix))
-    outdated = stored & written
-    if stored - written:
-        outdated |= stored & {f"{prefix}{row[day]}" for row in covered.distinct().collect()}
-    kept = table / "_replaced" / uuid.uuid4().hex
-    for name in sorted(outdated | written):
-        if name in outdated:
-            (table / name).move_to(kept / name)
+    if unwritten := set(table.names(prefix)) - set(pending.names(prefix)):
+        for name in unwritten & {f"{prefix}{row[day]}" for row in covered.distinct().collect()}:
+            (pending / "emptied" / name).touch()
+    pending.move_to(table / _DECIDED)
+    finish_replacing(table.spark, path)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Swap in the days that ``replace_days`` has decided on, if any are left; safe to repeat.
+
+    A job that reads the table it replaces must call this first, or it could miss a day.
+    """
+    table = Folder(spark, path)
+    decided = table / _DECIDED
+    if not decided.exists():
+        return
+    written = [name for name in decided.names() if "=" in name]
+    for name in (*written, *(decided / "emptied").names()):
+        if (table / name).exists():
+            (table / name).move_to(decided / "old" / name)
         if name in written:
-            (pending / name).move_to(table / name)
+            (decided / name).move_to(table / name)
+    decided.move_to(table / "_replaced" / uuid.uuid4().hex)
 
 
 def keep_greatest(keys: Sequence[str], measure: str) -> Callable[[DataFrame], DataFrame]:
