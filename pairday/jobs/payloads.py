@@ -20,6 +20,7 @@ from pairday.operators.orders import (
     unwrap,
     without_accepted_values,
 )
+from pairday.operators.repeats import without_repeats
 from pairday.schemas import ARCHIVE_ORDER, ORDER_JSON, RECORD_ID, TOPIC_ORDER
 from pairday.session import cached
 from pairday.settings import Codec
@@ -35,7 +36,8 @@ def decode_topic(topic: DataFrame, table: str) -> int:
     """
     data = F.col("data")
     counts = Observation()
-    decoded = topic.select(*RECORD_ID, from_base64(F.col("record_value")).alias("data")).distinct()
+    records = without_repeats(topic.select(*RECORD_ID, "record_value"), RECORD_ID)
+    decoded = records.select(*RECORD_ID, from_base64(F.col("record_value")).alias("data"))
     decoded.observe(counts, F.count_if(data.isNull()).alias("dropped")).dropna().select(
         *RECORD_ID,
         utf8_text(data).alias("payload"),
@@ -49,8 +51,7 @@ def decode_topic(topic: DataFrame, table: str) -> int:
 
 def unpack_topic(topic: DataFrame, table: str, quarantine: str) -> None:
     """Write the text of every sound gzip record to ``table``, and the others to ``quarantine``."""
-    # Repeats are dropped while the values are still small.
-    records = topic.select(*TOPIC_ORDER, "record_value").distinct()
+    records = without_repeats(topic.select(*TOPIC_ORDER, "record_value"), RECORD_ID)
     with cached(without_accepted_values(unwrap(records, Codec.GZIP))) as unpacked:
         accepted(unpacked).select(*TOPIC_ORDER, "payload").write.parquet(table)
         rejected(unpacked).drop("payload").write.parquet(quarantine)
@@ -86,7 +87,9 @@ def republish_archive(history: DataFrame, folder: str, partitions: int = 1024) -
     records = archived_orders(history).select(
         *ARCHIVE_ORDER, F.col("customer_number").alias("record_key"), F.to_json(order).alias("text")
     )
-    records.distinct().orderBy(*ARCHIVE_ORDER).select(
+    # Repeated rows fall into one range, so the shuffle that sorts them also brings them together.
+    ranged = records.repartitionByRange(*ARCHIVE_ORDER).distinct()
+    ranged.sortWithinPartitions(*ARCHIVE_ORDER).select(
         F.pmod(F.xxhash64("record_key"), F.lit(partitions)).alias("partition_id"),
         F.col("message_id").alias("log_offset"),
         "arrived_at",

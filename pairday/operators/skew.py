@@ -138,7 +138,8 @@ def with_running_values(
 
     The rows are cut into equal ranges of key and order, and sorted within a key and range only.
     What a key had in earlier ranges is carried in from a summary. Only one key can cross each cut,
-    so that summary has fewer rows than there are ranges and is safe to broadcast.
+    so that summary has fewer rows than there are ranges and is safe to broadcast. Without ``keys``,
+    the values run over all rows.
     """
     measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     measures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]

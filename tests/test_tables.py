@@ -7,12 +7,19 @@ import pytest
 
 from pairday.jobs import dead_letters, order_tables, payloads
 from pairday.jobs.backfill import backfill, backfill_shopper_days
+from pairday.operators import repeats
 from pairday.schemas import topic_schema
 from pairday.session import session_settings
 from pairday.settings import Promotion
-from pairday.sinks.tables import UpsertTable, keep_greatest, read_parquet
+from pairday.sinks.tables import (
+    UpsertTable,
+    finish_replacing,
+    keep_greatest,
+    read_parquet,
+    replace_days,
+)
 from pairday.sources.tables import read_table
-from pairday.storage import CHECKPOINT_DIR, materialize, work_folder
+from pairday.storage import CHECKPOINT_DIR, Folder, materialize, work_folder
 from tests.brute_force import reading
 from tests.brute_force.reading import A, B
 from tests.compare import assert_rows
@@ -62,6 +69,41 @@ def test_order_lines_are_not_doubled_by_a_rerun(spark, tmp_path):
     assert_rows(stored, [(1, 1), (1, 2), (2, 1)])
 
 
+@pytest.mark.parametrize("renames", range(6))
+def test_a_crash_at_any_rename_ends_in_all_old_days_or_all_new_ones(
+    spark, tmp_path, monkeypatch, renames
+):
+    table, move, allowed = str(tmp_path), Folder.move_to, iter(range(renames))
+
+    def days(first, stop, version):
+        return spark.range(first, stop, 1, 1).selectExpr("id AS day", f"'{version}' AS version")
+
+    def move_or_crash(folder, target):
+        if next(allowed, None) is None:
+            raise OSError("crash")
+        move(folder, target)
+
+    replace_days(days(0, 3, "old"), table, days(0, 3, "old").select("day"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Folder, "move_to", move_or_crash)
+        replace_days(days(2, 4, "new"), table, days(1, 4, "new").select("day"))
+    finish_replacing(spark, table)
+
+    rest = [(2, "new"), (3, "new")] if renames else [(1, "old"), (2, "old")]
+    assert_rows(read_parquet(spark, [table], "day long, version string"), [(0, "old"), *rest])
+
+
+@pytest.mark.parametrize("words, most_compared", [(repeats.FILTER_WORDS, 210), (1, 10_100)])
+def test_only_rows_that_may_repeat_are_compared(spark, monkeypatch, words, most_compared):
+    rows = spark.range(10_100).selectExpr("nullif(id % 10000, 0) AS key", "id = 7 AS value")
+    distinct, compared = type(rows).distinct, []
+    monkeypatch.setattr(repeats, "FILTER_WORDS", words)
+    monkeypatch.setattr(type(rows), "distinct", lambda of: compared.append(of) or distinct(of))
+
+    assert_rows(repeats.without_repeats(rows, ["key"]), distinct(rows).collect())
+    assert 200 <= compared[0].count() <= most_compared
+
+
 def test_a_redrive_moves_what_it_repairs_out_of_the_dead_letters(spark, tmp_path):
     table, recovered = str(tmp_path / "dead"), str(tmp_path / "recovered")
     text = order_text("c1", A)
