@@ -7,13 +7,14 @@
 4. Slots and blocks meet in a join on source and block index.
 
 Everything runs as Spark SQL expressions, and all chance comes from hashes, so reruns and retried
-tasks agree. No step gathers a source's documents or blocks in one task.
+tasks agree. No step gathers all sources, or a source's documents or blocks, in one task.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairday.functions.expressions import bind
@@ -23,6 +24,8 @@ from pairday.session import shuffle_partitions
 from pairday.storage import materialize
 
 _SHUFFLE_STEPS = 24
+# Weights are summed as decimals, so the order of summing cannot change a target.
+_EXACT = "decimal(28,12)"
 
 
 @dataclass(frozen=True)
@@ -182,32 +185,42 @@ def _words_in(words: Column, span: Column) -> Column:
     return F.slice(words, (span["first_word"] + 1).cast("int"), span["words"].cast("int"))
 
 
+def _total(rows: DataFrame, value: Column) -> Column:
+    """An aggregate over all of the stored ``rows``, as a column that any row can use."""
+    return rows.agg(value).scalar()
+
+
+def _weighed(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per source, with its ``source_size``, ``rank`` by name and ``weight``."""
+    sources = sizes.groupBy("origin").agg(
+        F.sum("size").alias("source_size"), F.isnull("origin.source").alias("unnamed")
+    )
+    return (
+        with_running_values(sources, [], ["unnamed", "origin"], {"rank": F.lit(1)})
+        .select("origin", "source_size", (F.col("rank") - 1).cast("int").alias("rank"))
+        .withColumn("weight", recipe.weight(F.col("origin.source"), F.col("rank")).cast(_EXACT))
+    )
+
+
 def _targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source with its ``target``. The windows see only these rows, not documents.
+    """One row per source with its ``target``.
 
     Sources run out in order of their capacity per weight. Whichever leading ones are assumed to be
     used up, the words per weight that this leaves for the rest are at most the true level, and for
     the right ones they equal it.
     """
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("origin.source"))) - 1
     capacity, weight = F.col("source_size") * recipe.max_epochs, F.col("weight")
-    as_used_up = Window.orderBy(F.try_divide(capacity, weight).asc_nulls_last(), "rank")
-    before = as_used_up.rowsBetween(Window.unboundedPreceding, -1)
-    everything = as_used_up.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def left_over(whole: Column, used: Column) -> Column:
-        return whole - F.zeroifnull(F.sum(used).over(before))
+    lasts = F.coalesce(F.try_divide(capacity, weight.cast("double")), F.lit(math.inf))
+    lasting = _weighed(sizes, recipe).withColumn("lasts", lasts)
+    used = {"used_words": capacity, "used_weight": weight}
+    sources = materialize(with_running_values(lasting, [], ["lasts", "rank"], used))
 
-    words = left_over(F.sum("source_size").over(everything) * recipe.volume, capacity)
-    weights = left_over(F.sum(weight).over(everything), weight)
-    return (
-        sizes.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("rank", rank)
-        .withColumn("weight", recipe.weight(F.col("origin.source"), F.col("rank")))
-        .withColumn("level", F.when(weight > 0, F.try_divide(words, weights)).otherwise(0))
-        .withColumn("target", F.least(capacity, weight * F.max("level").over(everything)))
-    )
+    words = _total(sources, F.sum("source_size")) * recipe.volume - (F.col("used_words") - capacity)
+    weights = _total(sources, F.sum(weight)) - (F.col("used_weight") - weight)
+    level = F.try_divide(words, weights.cast("double")).alias("level")
+    levels = sources.where(weight > 0).select(level)
+    share = weight.cast("double") * F.zeroifnull(_total(levels, F.max("level")))
+    return sources.select("origin", "source_size", "rank", F.least(capacity, share).alias("target"))
 
 
 def _quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -215,14 +228,10 @@ def _quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
     length, size, quota = recipe.block_words, F.greatest("source_size", F.lit(1)), F.col("quota")
     blocks = _div(size + length - 1, length)
     draws = _div(quota, size) * blocks + _div(quota % size + length - 1, length)
-    by_rank = Window.orderBy("rank")
-    everything = by_rank.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        sources.withColumn("quota", F.round("target").cast("long"))
-        .withColumns({"blocks": blocks, "draws": draws})
-        .withColumn("first_ticket", F.sum("draws").over(by_rank) - F.col("draws"))
-        .withColumn("tickets", F.sum("draws").over(everything))
-    )
+    drawn = sources.withColumn("quota", F.round("target").cast("long"))
+    drawn = drawn.withColumns({"blocks": blocks, "draws": draws})
+    counted = with_running_values(drawn, [], ["rank"], {"so_far": F.col("draws")})
+    return counted.withColumn("first_ticket", F.col("so_far") - F.col("draws")).drop("so_far")
 
 
 def _lay_out(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -247,6 +256,7 @@ def _draw_shards(sources: DataFrame, recipe: Recipe) -> DataFrame:
     position = permuted(ticket, F.col("tickets"), F.lit(recipe.seed))
     return (
         sources.where("draws > 0")
+        .withColumn("tickets", _total(sources, F.sum("draws")))
         .withColumn("bundle", F.explode(F.sequence(F.lit(0), last, F.lit(size))))
         .repartition(shuffle_partitions(sources.sparkSession), "rank", "bundle")
         .withColumn("ticket", F.explode(F.sequence(bundle, F.least(bundle + size - 1, last))))

@@ -69,6 +69,12 @@ def test_each_source_gives_its_target(mix, rows):
     assert_on_target(mix.usage(), rows)
 
 
+def test_thousands_of_sources_give_their_targets(spark, as_if_large):
+    rng = random.Random(1)
+    rows = [(n, "a " * rng.choice([0, 1, 3, 20, 200]), "en", f"s{n % 2500}") for n in range(3000)]
+    assert_on_target(mix_sources(documents(spark, rows), RECIPE).usage(), rows)
+
+
 def test_blocks_and_documents_hold_the_words_that_are_reported(mix, rows):
     blocks = mix.blocks().collect()
     uses = Counter(word for block in blocks for word in block.words)
