@@ -8,7 +8,8 @@ those up in the long lists, by binary search.
 Near copies share most of their elements, whose lists are then equal. Equal lists are stored once,
 and a query weighs each by the number of its elements that lead there. In a full block of near
 copies even the shortest lists name nearly every set, so a merge could rule none out; then every
-list counts as long.
+list counts as long. Each set's overlap with the elements that most sets have is known beforehand,
+so only the lists in which the query differs from that majority are probed.
 """
 
 import heapq
@@ -69,6 +70,9 @@ class InvertedIndex:
         # All lists end to end, as one sorted array in which many probes can run at once.
         offsets = np.repeat(np.arange(len(lists)) * self._size, self._lengths)
         self._postings = offsets + np.concatenate(lists)
+        is_common = 2 * lengths > self._size
+        self._majority = np.bincount(self._list_of[is_common], minlength=len(lists))
+        self._in_majority = np.bincount(holders[is_common.repeat(lengths)], minlength=self._size)
 
     def search(self, query: np.ndarray, required: np.ndarray) -> np.ndarray:
         """The places of the sets that share their ``required`` number of elements with ``query``.
@@ -88,7 +92,10 @@ class InvertedIndex:
         long = np.searchsorted(weights.cumsum(), min(set_aside, need - 1), "right")
 
         if self._lengths[lists[long:]].sum() > max(_MOST_MERGED_IDS, self._size):
-            long, candidates, overlaps = len(lists), np.flatnonzero(reachable), 0
+            difference = -self._majority
+            difference[lists] += weights
+            probed, weights = np.flatnonzero(difference), difference[difference != 0]
+            candidates, overlaps = np.flatnonzero(reachable), self._in_majority[reachable]
         else:
             merged = merge_skip(
                 [self._lists[number] for number in lists[long:]],
@@ -97,8 +104,9 @@ class InvertedIndex:
                 first=int(reachable.argmax()),
             )
             candidates, overlaps = np.array(list(merged), np.int64).reshape(-1, 2).T
-        probes = lists[:long, None] * self._size + candidates
-        overlaps = overlaps + weights[:long] @ (_find(self._postings, probes) >= 0)
+            probed, weights = lists[:long], weights[:long]
+        probes = probed[:, None] * self._size + candidates
+        overlaps = overlaps + weights @ (_find(self._postings, probes) >= 0)
         return candidates[overlaps >= required[candidates]]
 
 

@@ -9,12 +9,16 @@ Each step on the way drops only what provably has no link:
    templates, however many there are.
 3. Two linked nodes share one of their rarest shingles. The nodes that have such a shingle meet in
    the *cell* of the smallest of them, and a pair belongs to the first cell in which it meets.
+   A cell whose nodes all have one larger cell as their largest adds no pair, and is left out.
 4. A cell is cut into blocks of bounded size, and each pair of blocks is searched on its own. A task
    returns a count and a representative per node, never the pairs.
 
-Where only components are wanted, nodes that are already connected need not be compared. One block
-of a large cell is searched against the others first, and after that only the nodes that this left
-outside the cell's main component. A huge group of near copies then takes linear time.
+A cell of several blocks is *crowded*, and pairs whose outcome is known are not searched there:
+
+- Where links are counted, the nodes close to the cell's majority wording form its *core*. Any two
+  of them provably link, so their links are a sum, and only the other nodes are searched.
+- Where only components are wanted, one block is searched against the others first, and after that
+  only the nodes that this left outside the cell's main component.
 
 Shingles are compared by 64-bit hashes, and texts and twins by 128-bit ones.
 """
@@ -27,14 +31,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairday.llm import batches
 from pairday.llm.divide_skip import InvertedIndex
 from pairday.llm.documents import by_identity, identity, text_of
 from pairday.operators.components import smallest_connected, smallest_reachable
-from pairday.operators.skew import lookup_join, with_group_values
+from pairday.operators.skew import lookup_join, spread_join, with_group_values
 from pairday.session import shuffle_partitions
 from pairday.storage import materialize
 
@@ -95,11 +99,8 @@ def link_similar(
         )
     )
     seats = materialize(_seats(nodes, similarity))
-    if count_links:
-        found = _search(seats.withColumn("leads", F.lit(True)), nodes, similarity)
-    else:
-        found = _search_until_connected(seats, nodes, similarity)
-    linked = materialize(_linked_twins(nodes, found, similarity))
+    search = _search_all_links if count_links else _search_until_connected
+    linked = materialize(_linked_twins(nodes, search(seats, nodes, similarity), similarity))
 
     members = lookup_join(texts.select("node", "twins"), linked, ["twins"], ["node"])
     to_own_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
@@ -197,16 +198,26 @@ def _shared_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seats(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node``, with the ``size`` of its set, once for every ``cell`` that it is in."""
+    """Each ``node``, with the ``size`` of its set, once for every ``cell`` that it is in.
+
+    ``blocks`` is how many blocks that cell fills, and ``home`` is the largest of the node's cells.
+    """
     size = F.size("shared")
     rarest = F.slice("shared", 1, size - similarity.least_overlap(F.col("n_shingles")) + 1)
     postings = nodes.select("node", size.alias("size"), F.explode(rarest).alias("shingle"))
     meeting = {"cell": F.min("node"), "uses": F.count("*")}
-    return (
+    seats = materialize(
         with_group_values(postings, ["shingle"], meeting, ["node"], F.col("uses") > 1)
         .select("node", "size", "cell")
         .distinct()
     )
+    sizes = {"blocks": _blocks(F.lit(True)), "seats": F.count("*")}
+    largest = F.max(F.struct("blocks", "seats", "cell")).over(Window.partitionBy("node"))
+    seats = materialize(
+        with_group_values(seats, ["cell"], sizes, ["node"]).withColumn("home", largest["cell"])
+    )
+    adds_pairs = (F.min("home") != F.max("home")) | (F.min("home") == F.col("cell"))
+    return with_group_values(seats, ["cell"], {"needed": adds_pairs}, ["node"], F.col("needed"))
 
 
 def _blocks(chosen: Column) -> Column:
@@ -229,12 +240,12 @@ def _tiles(seats: DataFrame, nodes: DataFrame) -> DataFrame:
     seat = F.struct("cell", block.alias("block"), meets.alias("meets"))
     return (
         with_group_values(seats, ["cell"], counts, ["node"], leading > 0)
-        .groupBy("node")
+        .groupBy("node", "root")
         .agg(F.sort_array(F.collect_list(seat)).alias("cells"))
         .join(nodes, "node")
         .select("*", F.posexplode("cells").alias("place", "seat"))
         .select(
-            *("seat.cell", "seat.block", "node", "weight", "n_shingles", "shared"),
+            *("seat.cell", "seat.block", "node", "root", "weight", "n_shingles", "shared"),
             F.slice("cells.cell", 1, F.col("place")).alias("earlier_cells"),
             F.explode(F.sequence(F.lit(0), F.col("seat.meets") - 1)).alias("other"),
         )
@@ -243,26 +254,74 @@ def _tiles(seats: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def _cores(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` that is in a core, with its ``links`` there and the smallest as ``parent``.
+
+    A node can join the core of its largest cell only, so no pair is counted twice. If two sets hold
+    a and b of the c shingles that most of these nodes have, they share at least a + b - c. Sets
+    that each bring their half of what a link takes are therefore linked.
+    """
+    members = materialize(seats.where("cell = home").select("cell", "node").join(nodes, "node"))
+    centres = (
+        with_group_values(members, ["cell"], {"voters": F.count("*")}, ["node"])
+        .select("cell", "voters", F.explode("shared").alias("shingle"))
+        .groupBy("cell", "voters", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("voters"))
+        # A majority has at most twice as many shingles as its average voter.
+        .groupBy("cell")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    brought = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
+    core = materialize(
+        spread_join(members, centres, ["cell"], ["node"])
+        .where((100 + similarity.percent) * brought >= 2 * similarity.percent * F.col("n_shingles"))
+        .select("cell", "node", "weight")
+    )
+    totals = {"parent": F.min("node"), "total": F.sum("weight")}
+    return with_group_values(core, ["cell"], totals, ["node"]).select(
+        "node", "parent", (F.col("total") - F.col("weight")).alias("links")
+    )
+
+
+def _search_all_links(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Like ``_search`` over all pairs, but with the links inside a core added up instead."""
+    crowded = seats.where("blocks > 1")
+    if crowded.isEmpty():
+        return _search_first_blocks(seats, nodes, similarity)
+    cores = materialize(_cores(crowded, nodes, similarity))
+    return cores.union(_search_between(cores.drop("links"), seats, nodes, similarity))
+
+
 def _search_until_connected(
     seats: DataFrame, nodes: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Like ``_search``, but with only as many links as it takes to get all components right."""
-    seats = materialize(
-        with_group_values(seats, ["cell"], {"blocks": _blocks(F.lit(True))}, ["node"])
-    )
-    in_first_block = F.pmod(F.xxhash64("node"), "blocks") == 0
-    found = _search(seats.withColumn("leads", in_first_block), nodes, similarity)
+    found = _search_first_blocks(seats, nodes, similarity)
     crowded = seats.where("blocks > 1")
     if crowded.isEmpty():
         return found
+    return found.union(_search_between(_roots(found), crowded, nodes, similarity))
+
 
-    rooted = crowded.join(_roots(found), "node", "left")
+def _search_first_blocks(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Search one block of each cell against the whole cell, which is all unless it is crowded."""
+    leads = F.pmod(F.xxhash64("node"), "blocks") == 0
+    return _search(seats.withColumns({"leads": leads, "root": F.col("node")}), nodes, similarity)
+
+
+def _search_between(
+    groups: DataFrame, seats: DataFrame, nodes: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Search all pairs of ``seats`` but those whose nodes have one ``parent`` in ``groups``."""
+    rooted = seats.join(groups, "node", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("parent", "node")))
     largest = F.max(F.struct("count", "root"))["root"].alias("main")
-    mains = materialize(rooted.groupBy("cell", "root").count().groupBy("cell").agg(largest))
-    marked = lookup_join(rooted, mains, ["cell"], ["node"])
-    outside = F.col("root") != F.col("main")
-    return found.union(_search(marked.withColumn("leads", outside), nodes, similarity))
+    sizes = rooted.where("blocks > 1").groupBy("cell", "root").count()
+    mains = materialize(sizes.groupBy("cell").agg(largest))
+    marked = lookup_join(rooted, mains, ["cell"], ["node"], "left")
+    outside = ~F.col("root").eqNullSafe(F.col("main"))
+    return _search(marked.withColumn("leads", outside), nodes, similarity)
 
 
 def _roots(found: DataFrame) -> DataFrame:
@@ -288,9 +347,9 @@ def _search(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 
 
 def _links_in(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The links from a tile's low block to its high block, as places in the tile."""
+    """The links between different roots, from a tile's low block to its high one, as places."""
     sets, cells = (tile[name].to_numpy() for name in ("shared", "earlier_cells"))
-    sizes, block = tile["n_shingles"].to_numpy(), tile["block"].to_numpy()
+    sizes, block, roots = (tile[name].to_numpy() for name in ("n_shingles", "block", "root"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     queries, indexed = np.flatnonzero(block == low), np.flatnonzero(block == high)
     met_in = defaultdict(list)
@@ -302,6 +361,7 @@ def _links_in(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     for query in queries:
         required = -(-percent * (sizes[query] + sizes[indexed]) // (100 + percent))
         out_of_reach = len(sets[query]) + 1
+        required[roots[indexed] == roots[query]] = out_of_reach
         for cell in cells[query].tolist():
             required[met_in[cell]] = out_of_reach
         if low == high:

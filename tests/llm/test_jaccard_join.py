@@ -52,6 +52,14 @@ def family(rng, size, length):
     return [" ".join(text) for text in texts]
 
 
+def reworded(rng, size, length, edits):
+    """Copies of one text, each with words of its own in as many places as one of ``edits`` says."""
+    original = prose(rng, length).split()
+    for number in range(size):
+        places = rng.sample(range(length), rng.choice(edits))
+        yield " ".join(f"own{number}" if at in places else word for at, word in enumerate(original))
+
+
 @settings(deadline=None, derandomize=True)
 @given(SETS, st.integers(1, 12), st.integers(0, 9))
 def test_the_heap_merge_finds_the_ids_of_enough_weight(sets, need, first):
@@ -70,13 +78,14 @@ def test_the_index_finds_the_sets_that_overlap_enough(sets, query, rng):
     assert list(found) == [n for n, each in enumerate(sets) if len(each & query) >= required[n]]
 
 
-def test_the_index_searches_a_full_block_of_near_copies():
+@pytest.mark.parametrize("extras", [0, 6])
+def test_the_index_searches_a_full_block_of_near_copies(extras):
     rng = random.Random(0)
-    sets = [set(rng.sample(range(100), 90)) for _ in range(400)]
-    found = InvertedIndex([np.array([*each]) for each in sets]).search(
-        np.array([*sets[0]]), np.full(len(sets), 82)
-    )
-    assert list(found) == [n for n, each in enumerate(sets) if len(each & sets[0]) >= 82]
+    sets = [{*rng.sample(range(100), 90), *rng.sample(range(100, 130), extras)} for _ in range(410)]
+    index = InvertedIndex([np.array([*each]) for each in sets[:400]])
+    for query in [sets[0], *sets[400:]]:
+        found = index.search(np.array([*query]), np.full(400, 82))
+        assert list(found) == [n for n, each in enumerate(sets[:400]) if len(each & query) >= 82]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(5, 80), Similarity(1, 50)])
@@ -98,6 +107,34 @@ def test_small_blocks_give_the_links_of_all_pairs(spark, as_if_large, monkeypatc
     assert_rows(connected.select(*RESULT[:-1]), (row[:-1] for row in expected))
 
 
+def test_links_inside_and_outside_of_cores_add_up(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 25)
+    rng, similarity = random.Random(3), Similarity(3, 90)
+    texts = [*reworded(rng, 200, 173, range(7)), *reworded(rng, 120, 116, range(1, 4))]
+    rows = list(enumerate(texts + rng.choices(texts, k=60)))
+
+    found = link_similar(documents(spark, rows), similarity)
+
+    assert_rows(found.select(*RESULT), compared_pairwise(rows, similarity))
+
+
+def test_a_tight_group_of_different_texts_is_counted_without_a_search(spark, monkeypatch):
+    searched, tiles_of, size = [], jaccard_join._tiles, 3000
+
+    def counted_tiles(seats, nodes):
+        tiles = tiles_of(seats, nodes)
+        searched.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    docs = documents(spark, reworded(random.Random(4), size, 200, [3]))
+
+    found = link_similar(docs, Similarity(3, 80)).groupBy("component_id", "n_links").count()
+
+    assert_rows(found, [(0, size - 1, size)])
+    assert sum(searched) < size
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"w{n}" for n in range(length)) for length in (11, 12, 14)]
     found = link_similar(documents(spark, [*texts, "É a", "é A", "É  A"]), Similarity(3, 90))
