@@ -3,13 +3,19 @@
 Every unit is normalised and hashed, the digests of the whole corpus are grouped, and all but the
 earliest occurrence of each are cut from their texts. Each task first settles the repeats among its
 own documents, so a line that is everywhere reaches its group about once per task. Only digests and
-offsets are grouped; the texts cross one shuffle at most, to meet their list of cuts.
+offsets are grouped.
+
+A window of words starts at every word, which makes too many to shuffle. So they are first compared
+in whole stretches (see ``word_windows``), and a stretch that occurs earlier is cut. A window of any
+other stretch can only repeat one of a different stretch with the same anchor, so only there are the
+windows hashed one by one. The cuts are those that hashing every window would give. A text crosses
+two shuffles at most: to meet such stretches, and to meet its list of cuts.
 """
 
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -20,6 +26,8 @@ from pyspark.sql import functions as F
 
 from pairday.llm import batches
 from pairday.llm.documents import identity, text_of
+from pairday.llm.word_windows import WordWindows
+from pairday.operators.skew import with_group_values
 from pairday.storage import materialize
 
 _LINE_END = re.compile(r"\n")
@@ -31,8 +39,11 @@ _SENTENCE_END = re.compile(
     rf"[\s。！？](?:(?<=[.!?]\s)|(?<=[\n。！？])|(?=[{_CAPITALS}][^{_CAPITALS}]))\s*"
 )
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_ORDER = ["rank", "doc_id", "content"]
 _REMEMBERED_DIGESTS = 1_000_000
 _RESULT = "text string, removed array<struct<start: int, end: int>>, removed_chars long"
+# From a row with a ``text`` to the content, start, end and anchor, if any, of what is hashed in it.
+_Splitter = Callable[[dict], Iterator[tuple[str, int, int, int | None]]]
 
 
 @dataclass(frozen=True)
@@ -43,15 +54,25 @@ class Units:
         paragraphs: Compare blocks between blank lines instead of lines.
         min_chars: Shorter lines or paragraphs repeat by chance, and are left alone.
         passage_chars: A passage pasted into the middle of a line changes that line's hash. So each
-            run of sentences that just reaches this length is a unit too; ``None`` turns that off.
+            run of sentences that just reaches this length is a unit too. With ``None``, no passages
+            are compared, neither of sentences nor of words.
+        passage_words: Every run of this many words is a unit as well, so a repeat that is at least
+            as long goes from its first word to its last, whatever its punctuation.
     """
 
     paragraphs: bool = False
     min_chars: int = 25
     passage_chars: int | None = 100
+    passage_words: int = 51
 
     def of(self, text: str) -> Iterator[tuple[str, int, int]]:
         """Each unit's normalised content, and its start and end in ``text``."""
+        yield from self.delimited(text)
+        if self.passage_chars:
+            yield from WordWindows(text, self.passage_words)
+
+    def delimited(self, text: str) -> Iterator[tuple[str, int, int]]:
+        """Those units that start and end with a line, a paragraph or a sentence."""
         for start, end in _pieces(text, _PARAGRAPH_END if self.paragraphs else _LINE_END):
             if len(content := normalise(text[start:end])) >= max(self.min_chars, 1):
                 yield content, start, end
@@ -90,27 +111,33 @@ def find_repeats(
     Occurrences are ordered by the documents' ``rank``, then by id, with nulls last in both, and
     then by offset, so a unit that repeats within one text is found too. The columns are the
     document's ``identity``, and ``start`` and ``end`` in code points, end exclusive. Rows equal in
-    rank, id and text are one document, and do not repeat each other.
+    rank, id and text are one document, and do not repeat each other. Occurrences may overlap, so of
+    a phrase that is said over and over, the first saying stays.
     """
 
-    def hash_units(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = _Hasher(units)
-        return (hasher.occurrences(part) for batch in parts for part in batches.slices(batch))
+    def units_and_stretches(row: dict) -> Iterator[tuple]:
+        yield from ((*unit, None) for unit in units.delimited(row["text"]))
+        if units.passage_chars:
+            yield from WordWindows(row["text"], units.passage_words).stretches()
 
-    order = [F.asc_nulls_last(name) for name in ("rank", "doc_id", "content")]
-    ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), identity(), text_of())
-    ranked = ranked.select("rank", "identity.*", "text").sortWithinPartitions(*order)
-    layout = f"{ranked.drop('text').schema.toNullable().toDDL()}, digest binary, start int, end int"
+    def windows(row: dict) -> Iterator[tuple]:
+        for at, stop in sorted((span["start"], span["end"]) for span in row["spans"]):
+            for content, start, end in WordWindows(row["text"][at:stop], units.passage_words):
+                yield content, at + start, at + end, None
 
-    is_settled = F.isnull("digest")
-    # Repeats that are already settled have no digest, and pass the shuffle spread by document.
-    same_unit = Window.partitionBy("digest", F.when(is_settled, F.xxhash64("doc_id", "content")))
-    return (
-        ranked.mapInArrow(hash_units, layout)
-        .withColumn("place", F.rank().over(same_unit.orderBy(*order, "start")))
-        .where(is_settled | (F.col("place") > 1))
-        .select(F.struct("doc_id", "content").alias("identity"), "start", "end")
-    )
+    ranked = docs.select((F.lit(0) if rank is None else rank).alias("rank"), identity(), text_of())
+    found = _compare(ranked, units_and_stretches)
+    if units.passage_chars:
+        found = materialize(found.where(F.col("is_repeat") | F.isnotnull("anchor")))
+        alike = with_group_values(
+            found.where(~F.col("is_repeat")),
+            ["anchor"],
+            {"stretches": F.count("*")},
+            spread_by=["identity", "start"],
+            having=F.col("stretches") > 1,
+        )
+        found = found.union(_compare(ranked.join(_stored_spans(alike), "identity"), windows))
+    return found.where("is_repeat").select("identity", "start", "end")
 
 
 def remove_repeats(
@@ -122,8 +149,7 @@ def remove_repeats(
     joined, and ``removed_chars`` is their length. A line goes with its line break. Everything else
     stays as it was, and a null text stays null. See ``find_repeats`` for what counts as a repeat.
     """
-    spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    cuts = materialize(find_repeats(docs, units, rank).groupBy("identity").agg(spans))
+    cuts = _stored_spans(find_repeats(docs, units, rank))
     texts = docs.select(identity(), text_of(), F.isnotnull("text").alias("has_text"))
     result = batches.per_text(_cut, _RESULT, F.col("text"), F.col("spans")).alias("result")
     return (
@@ -138,41 +164,72 @@ def remove_repeats(
     )
 
 
+def _stored_spans(found: DataFrame) -> DataFrame:
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    return materialize(found.groupBy("identity").agg(spans))
+
+
+def _compare(ranked: DataFrame, split: _Splitter) -> DataFrame:
+    """The spans that ``split`` finds in the rows, and whether their content occurs earlier."""
+
+    def hash_units(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = _Hasher(split)
+        return (hasher.occurrences(part) for batch in parts for part in batches.slices(batch))
+
+    order = [F.asc_nulls_last(name) for name in _ORDER]
+    ranked = ranked.select("*", "identity.*").drop("identity").sortWithinPartitions(*order)
+    document = ranked.select(*_ORDER).schema.toNullable().toDDL()
+    layout = f"{document}, digest binary, start int, end int, anchor long"
+
+    is_settled = F.isnull("digest")
+    # Repeats that are already settled have no digest, and pass the shuffle spread by document.
+    same_unit = Window.partitionBy("digest", F.when(is_settled, F.xxhash64("doc_id", "content")))
+    place = F.rank().over(same_unit.orderBy(*order, "start"))
+    return ranked.mapInArrow(hash_units, layout).select(
+        F.struct("doc_id", "content").alias("identity"),
+        "start",
+        "end",
+        "anchor",
+        (is_settled | (place > 1)).alias("is_repeat"),
+    )
+
+
 class _Hasher:
     """Hashes the units of one task's documents, which it must be given in their order."""
 
-    def __init__(self, units: Units) -> None:
-        self._units, self._seen, self._previous = units, set(), None
+    def __init__(self, split: _Splitter) -> None:
+        self._split, self._seen, self._previous = split, set(), None
 
     def occurrences(self, part: pa.RecordBatch) -> pa.RecordBatch:
         """A row with a digest for each unit new to this task, and without one for the others."""
-        documents = part.drop_columns("text")
         found = [
-            (row, *occurrence)
-            for row, (document, text) in enumerate(zip(documents.to_pylist(), part["text"]))
-            for occurrence in self._in_text(document, text.as_py())
+            (number, *occurrence)
+            for number, row in enumerate(part.to_pylist())
+            for occurrence in self._in_row(row)
         ]
-        rows, digests, starts, ends = zip(*found) if found else [()] * 4
+        rows, digests, starts, ends, anchors = zip(*found) if found else [()] * 5
         return (
-            documents.take(pa.array(rows, pa.int32()))
+            part.select(_ORDER)
+            .take(pa.array(rows, pa.int32()))
             .append_column("digest", pa.array(digests, pa.binary()))
             .append_column("start", pa.array(starts, pa.int32()))
             .append_column("end", pa.array(ends, pa.int32()))
+            .append_column("anchor", pa.array(anchors, pa.int64()))
         )
 
-    def _in_text(self, document: dict, text: str) -> Iterator[tuple[bytes | None, int, int]]:
-        if document == self._previous:
+    def _in_row(self, row: dict) -> Iterator[tuple[bytes | None, int, int, int | None]]:
+        if (document := [row[name] for name in _ORDER]) == self._previous:
             return
         self._previous, repeats = document, []
         if len(self._seen) > _REMEMBERED_DIGESTS:
             self._seen.clear()
-        for content, start, end in self._units.of(text):
+        for content, start, end, anchor in self._split(row):
             if (digest := xxhash.xxh3_128_digest(content.encode())) in self._seen:
                 repeats.append((start, end))
             else:
                 self._seen.add(digest)
-                yield digest, start, end
-        yield from ((None, *span) for span in _joined(repeats))
+                yield digest, start, end, anchor
+        yield from ((None, *span, None) for span in _joined(repeats))
 
 
 def _pieces(text: str, ending: re.Pattern) -> Iterator[tuple[int, int]]:

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,28 @@ def cleaned(spark, texts, *args):
     return remove_repeats(documents(spark, texts), *args).orderBy("doc_id").collect()
 
 
+def bare_words(rng, length):
+    return prose(rng, length).lower().replace(".", "").split()
+
+
+def repeated_words(texts, size=51):
+    """For each text, the starts of the words in a run of ``size`` that occurs earlier."""
+    seen = set()
+    for text in texts:
+        words, starts = list(re.finditer(r"\S+", text)), set()
+        for first in range(len(words) - size + 1):
+            run = words[first : first + size]
+            if (content := tuple(word[0].casefold() for word in run)) in seen:
+                starts.update(word.start() for word in run)
+            seen.add(content)
+        yield starts
+
+
+def cut_words(row, text):
+    cut = {place for start, end in row.removed for place in range(start, end)}
+    return {word.start() for word in re.finditer(r"\S+", text) if cut >= set(range(*word.span()))}
+
+
 def test_later_lines_go_whatever_their_case_and_spacing(spark):
     variant = "  ＡＬＬ rights  reserved by the example company.\r"
     first, second = cleaned(spark, [f"{LINE}\nok\n{LINE}\nok", f"😀\n{variant}\nok"], LINES_ONLY)
@@ -46,7 +69,58 @@ def test_a_passage_pasted_into_the_middle_of_a_line_is_cut_out(spark):
 
     found = [row.text for row in cleaned(spark, texts)]
 
-    assert found == [texts[0], *(f"{before} {after}" for before, after in hosts[1:]), texts[-1]]
+    # Every host goes on with "as", so that word belongs to the repeat.
+    rests = [f"{before} {after.removeprefix('as ')}" for before, after in hosts[1:]]
+    assert found == [texts[0], *rests, texts[-1]]
+
+
+@pytest.mark.parametrize("length", [50, 51, 52, 200])
+def test_an_unpunctuated_repeat_of_over_50_words_goes_whole(spark, length):
+    passage = " ".join(bare_words(random.Random(length), length))
+    copies = [passage, passage, passage.upper(), passage.replace(" ", " \u00a0")]
+    texts = [f"😀 ﬁ{n} {copy} end{n}" for n, copy in enumerate(copies)]
+
+    expected = [texts[0], *(f"😀 ﬁ{n} end{n}" for n in (1, 2, 3))] if length > 50 else texts
+    assert [row.text for row in cleaned(spark, texts)] == expected
+
+
+def test_a_repeat_from_mid_sentence_to_mid_sentence_goes_by_rank(spark):
+    rng = random.Random(4)
+    passage = f"{' '.join(bare_words(rng, 30))}. Then {' '.join(bare_words(rng, 30))}"
+    texts = [f"It starts at {n} {passage} {n} ends it." for n in range(2)]
+
+    found = cleaned(spark, texts, Units(), -F.col("doc_id"))
+
+    assert [row.text for row in found] == ["It starts at 0 0 ends it.", texts[1]]
+
+
+def test_a_repeat_in_a_script_without_spaces_goes(spark):
+    # Random Han characters, made up for the test.
+    passage = "".join(map(chr, random.Random(5).sample(range(0x5000, 0x6000), 51)))
+    texts = [f"一{passage}二", f"三{passage}五"]
+    assert [row.text for row in cleaned(spark, texts)] == [texts[0], "三五"]
+
+
+@pytest.mark.parametrize("punctuated", [False, True])
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_every_word_that_a_search_of_all_windows_finds_is_cut(
+    spark, as_if_large, punctuated, tasks
+):
+    rng = random.Random(6)
+    pool = [prose(rng, 200).split() if punctuated else bare_words(rng, 200) for _ in range(30)]
+    pool += [["la"] * 200, ["tick", "tock", "tack"] * 70, rng.choices("01", k=200)]
+    texts = []
+    for number in range(200):
+        parts = [rng.choice(pool)[rng.randrange(120) :][: rng.randint(40, 110)] for _ in range(3)]
+        texts.append(" ".join([f"text{number}", *(word for part in parts for word in part)]))
+
+    found = remove_repeats(documents(spark, texts).repartition(tasks)).orderBy("doc_id").collect()
+
+    expected = list(repeated_words(texts))
+    assert sum(map(bool, expected)) > 100
+    for row, text, repeated in zip(found, texts, expected, strict=True):
+        # Runs of whole sentences are cut even if they have fewer words.
+        assert cut_words(row, text) >= repeated if punctuated else cut_words(row, text) == repeated
 
 
 @pytest.mark.parametrize("units", [LINES_ONLY, Units()])
