@@ -10,7 +10,6 @@ from pyspark.sql.types import StructField, TimestampType
 
 from pairday.functions.compression import to_gzip
 from pairday.functions.encoding import to_string_literal
-from pairday.session import cached
 from pairday.settings import ValueFormat
 from pairday.sinks.tables import append_batch, read_parquet
 
@@ -24,6 +23,7 @@ class Sink(Protocol):
         """Send one batch so that a reader sees each customer's records in ``order``.
 
         All columns besides ``customer_number`` and ``payload`` are tags that describe a record.
+        ``orders`` may be read more than once, so derive them from something stored or cached.
         """
 
 
@@ -62,10 +62,10 @@ class FolderSink:
 
     def publish(self, orders: DataFrame, order: Sequence[str], batch_id: int) -> None:
         """Write one batch; a busy key runs over several consecutive files."""
-        # Sorting samples its input first, which would otherwise compute the batch twice.
-        with cached(orders):
-            records = _keyed_records(orders.orderBy("customer_number", *order), self.value_format)
-            append_batch(records, self.path, batch_id, writer=self.writer)
+        # Sorting samples its input first, which repeats only the step after the last shuffle or
+        # cache. A cache here would hold a payload once for every record that carries it.
+        records = _keyed_records(orders.orderBy("customer_number", *order), self.value_format)
+        append_batch(records, self.path, batch_id, writer=self.writer)
 
     def read(
         self, spark: SparkSession, tags: str, key: str = "record_key", value: str = "record_value"

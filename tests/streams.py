@@ -62,3 +62,10 @@ def state_rows(query: StreamingQuery, operator: str) -> int:
     """The rows that the named stateful operator held after the query's last batch."""
     (state,) = (s for s in query.lastProgress.stateOperators if s.operatorName == operator)
     return state.numRowsTotal
+
+
+def cache_sizes(spark: SparkSession) -> dict[int, int]:
+    """The bytes that each cached dataset takes in memory and on disk, by its id."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return {info.id(): info.memSize() + info.diskSize() for info in context.getRDDStorageInfo()}

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from pairday.schemas import TABLES
+from pairday.sinks.tables import append_batch
 from pairday.streaming.created_days import CreatedDayJob
 from pairday.streaming.first_of_day import MailingJob, ResendFilterJob
 from pairday.streaming.ingest import IngestJob
@@ -16,7 +17,7 @@ from pairday.streaming.upserts import ContactsJob, CurrentOrdersJob
 from tests.brute_force.reading import A, B
 from tests.compare import assert_rows
 from tests.made_up import at, order_text, record, write_rows
-from tests.streams import Deployment, state_rows
+from tests.streams import Deployment, cache_sizes, state_rows
 
 DAY_0, DAY_1 = date(2024, 3, 29), date(2024, 3, 30)
 
@@ -277,3 +278,24 @@ def test_a_late_order_is_set_aside_and_counts_only_where_its_day_is_still_open(s
     assert_rows(published, [(1, 1), (2, 1), (2, 3)])
     set_aside = shop.table("quarantine", "reason string, payload string, closed_until timestamp")
     assert_rows(set_aside, [("late", again, at(2, 2)), ("late", new, at(2, 2))])
+
+
+def test_an_order_is_held_once_however_many_rules_publish_it(shop, monkeypatch):
+    rule_ids, offsets, size = range(30), range(20), 50_000
+    rules = [(number, A, B, "UTC", "all", None, None) for number in rule_ids]
+    write_rows(shop.folder / "rules.parquet", TABLES["promo_rules"], rules)
+    job = RulesJob(shop.topic, shop.path("rules.parquet"), shop.sink, shop.path("quarantine"))
+    earlier, held = cache_sizes(shop.spark), {}
+
+    def append_and_measure(*arguments, **options):
+        append_batch(*arguments, **options)
+        held.update(cache_sizes(shop.spark))
+
+    monkeypatch.setattr("pairday.sinks.topics.append_batch", append_and_measure)
+    # The order is made up for the test, and padded so that its text outweighs all else.
+    text = order_text("c1", A, B, note="x" * size)
+    shop.run(job, *(record(offset, at(0), text) for offset in offsets))
+
+    published = shop.table("published", "rule_id long, log_offset long")
+    assert_rows(published, [(rule, offset) for rule in rule_ids for offset in offsets])
+    assert 0 < sum(held[cache] for cache in held.keys() - earlier) < 2 * len(offsets) * size
